@@ -61,7 +61,7 @@ def wait_and_run_times(
         *(F.min(time).alias(time) for time in ("load_start", "load_end", "created_at"))
     )
     timeline = running(
-        moments, FILE, ["moment"], find_crowds(events, FILE), delivered_at=max_before("created_at")
+        moments, FILE, ["moment"], find_crowds(FILE, events), delivered_at=max_before("created_at")
     )
     arrived_at = F.coalesce("created_at", "delivered_at")
     return timeline.filter(F.isnotnull("load_start")).select(
@@ -91,7 +91,7 @@ def peak_load_concurrency(load_log: DataFrame) -> DataFrame:
         .groupBy(*day, "moment")
         .agg(F.sum("change").alias("change"))
     )
-    crowds = find_crowds(_cut_at_midnight(runs), day)
+    crowds = find_crowds(day, _cut_at_midnight(runs))
     swept = running(changes, day, ["moment"], crowds, before=sum_before("change"))
 
     after = F.col("before") + F.col("change")

@@ -33,7 +33,7 @@ def zone_dwell(file_inventory: DataFrame) -> DataFrame:
     dwells = first_seen.unpivot("tenant", hops, "hop", "seconds").filter(F.isnotnull("seconds"))
     counts = stage(tally(dwells, *group, "seconds"))
     return (
-        cumulate(counts, group, "seconds", find_crowds(counts, group))
+        cumulate(counts, group, "seconds", find_crowds(group, counts))
         .groupBy(*group)
         .agg(
             F.sum("n").alias("n_files"),
@@ -58,12 +58,12 @@ def step_handoffs(step_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         "tenant", "in_path AS path", "started_at", "function", "false AS is_write"
     )
     writes = steps.groupBy("tenant", "out_path", "started_at").agg(F.min("function"), F.lit(True))
-    touched = steps.select("tenant", F.explode(F.array("in_path", "out_path")).alias("path"))
+    touched = (steps.withColumnRenamed(side, "path") for side in ("in_path", "out_path"))
     timeline = running(
         reads.union(writes).filter(F.isnotnull("path")),
         FILE,
         ["started_at", "is_write"],
-        find_crowds(touched.filter(F.isnotnull("path")), FILE),
+        find_crowds(FILE, *touched),
         writer=max_before(F.when(F.col("is_write"), F.struct("started_at", "function"))),
     )
     handoffs = timeline.filter("NOT is_write AND writer IS NOT NULL").select(

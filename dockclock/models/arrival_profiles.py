@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +13,6 @@ from pyspark.sql import functions as F
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.clock import HOURS_PER_DAY
 from dockclock.functions.paths import canonical_path
-from dockclock.models.training import feature_vector
 from dockclock.operators.staging import RAW, in_zone
 from dockclock.sources.scratch import stage_measured
 from dockclock.sources.store import Store
@@ -38,19 +39,27 @@ def arrival_profiles(file_inventory: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 def cluster_profiles(profiles: DataFrame, store: Store, n_clusters: int = 4) -> DataFrame:
     """Give each folder a cluster and its distance from that cluster's mean, and store the means."""
-    profiles, seen = stage_measured(profiles.select("*", feature_vector(F.col("profile"))), n=F.count("*"))
-    if seen["n"] == 0:
-        assigned = profiles.withColumn("cluster_no", F.lit(0))
-    else:
-        k_means = KMeans(k=n_clusters, seed=1, maxIter=100, tol=1e-3, predictionCol="cluster_no")
-        assigned = k_means.fit(profiles).transform(profiles)
+    profiles, seen = stage_measured(profiles, n=F.count("*"))
+    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    centres = [[0.0] * HOURS_PER_DAY]
+    if seen["n"]:
+        fitted = KMeans(k=n_clusters, seed=1, maxIter=100, tol=1e-3).fit(profiles)
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
 
+    known = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    assigned = profiles.withColumn("distances", F.transform(known, _distance_from)).withColumn(
+        "cluster_no", F.expr("int(array_position(distances, array_min(distances)) - 1)")
+    )
     mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile")
     means = store.write(
         "mean_profiles", assigned.groupBy("cluster_no").agg(F.count("*").alias("n_folders"), mean)
     )
-    squares = F.zip_with("profile", "mean_profile", lambda own, typical: F.pow(own - typical, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    distance = _distance_from(F.col("mean_profile")).alias("distance")
     return assigned.join(means, "cluster_no").select(
-        "tenant", "folder", "n_rows", "peak_hour", "cluster_no", distance.alias("distance")
+        "tenant", "folder", "n_rows", "peak_hour", "cluster_no", distance
     )
+
+
+def _distance_from(other: Column) -> Column:
+    squares = F.zip_with("profile", other, lambda own, theirs: F.pow(own - theirs, 2))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -10,8 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from dockclock.flow.backlog import load_clearings, raw_arrivals, with_first_clea
 from dockclock.functions.clock import hour_boundaries, midnight
 from dockclock.functions.figures import hours_until_missed
 from dockclock.functions.paths import parent_folder
-from dockclock.models.training import feature_vector, one_hot, report, stable, with_prior
+from dockclock.models.training import Weights, features, report, stable
 from dockclock.session import side_by_side
 from dockclock.sources.scratch import stage
 from dockclock.sources.store import Store
@@ -40,7 +38,7 @@ class LateRiskModel:
     """Counts of all and of late files per folder, and the regression that uses them."""
 
     folders: DataFrame
-    regression: LogisticRegressionModel
+    weights: Weights
 
     @classmethod
     def train(cls, files: DataFrame) -> LateRiskModel:
@@ -55,32 +53,33 @@ class LateRiskModel:
         others = _with_habits(files, folders).withColumns(
             {"folder_files": F.col("folder_files") - 1, "folder_late": F.col("folder_late") - label}
         )
-        examples = with_prior(others.select(_features(), label.alias("label")), N_FEATURES, [0, 1])
-        return cls(folders, LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples))
+        examples = others.select(_features(), label.alias("label"))
+        return cls(folders, Weights.classifier(examples, N_FEATURES, n_labels=2, penalty=2e-3))
 
     def score(self, files: DataFrame) -> DataFrame:
         """Add ``risk`` to files with ``tenant``, ``path`` and ``arrived_at``."""
         described = _with_habits(files, self.folders).select(*files.columns, _features())
-        risk = stable(vector_to_array(F.col("probability"))[1])
-        return self.regression.transform(described).select(*files.columns, risk.alias("risk"))
+        risk = stable(F.col("chances")[1]).alias("risk")
+        return self.weights.with_chances(described).select(*files.columns, risk)
 
     def save(self, store: Store) -> None:
         """Keep the model for later scoring."""
         store.write("folders", self.folders)
-        self.regression.write().overwrite().save(store.path("regression"))
+        self.weights.save(store)
 
     @classmethod
     def load(cls, store: Store) -> LateRiskModel:
         """The model that ``save`` stored."""
-        return cls(store.read("folders"), LogisticRegressionModel.load(store.path("regression")))
+        return cls(store.read("folders"), Weights.load(store))
 
 
 def _with_habits(files: DataFrame, folders: DataFrame) -> DataFrame:
     tenants = folders.groupBy("tenant").agg(
         ((F.sum("folder_late") + 1) / (F.sum("folder_files") + 2)).alias("tenant_rate")
     )
+    shift = F.expr(f"(weekday(arrived_at) * 24 + hour(arrived_at)) div {HOURS_PER_SHIFT}")
     return (
-        files.withColumn("folder", parent_folder("path"))
+        files.withColumns({"folder": parent_folder("path"), "shift": shift})
         .join(folders, FOLDER, "left")
         .join(tenants, "tenant", "left")
         .fillna({"folder_files": 0, "folder_late": 0, "tenant_rate": 0.5})
@@ -93,8 +92,7 @@ def _features() -> Column:
         F.col("folder_files") + PRIOR_FILES
     )
     log_odds = [F.log(rate / (1 - rate)) for rate in (folder_rate, tenant_rate)]
-    shift = F.floor((F.weekday("arrived_at") * 24 + F.hour("arrived_at")) / HOURS_PER_SHIFT)
-    return feature_vector(F.array(*log_odds), one_hot(shift, SHIFTS_PER_WEEK))
+    return features(*log_odds, *(F.expr(f"shift = {shift}") for shift in range(SHIFTS_PER_WEEK)))
 
 
 def finished_files(

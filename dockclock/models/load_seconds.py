@@ -10,14 +10,13 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockclock.functions.clock import elapsed_seconds, midnight
 from dockclock.functions.paths import MAP_ENDINGS, basename
 from dockclock.functions.text import fold
-from dockclock.models.training import feature_vector, report, stable, with_prior
+from dockclock.models.training import Weights, features, report, stable
 from dockclock.session import side_by_side
 from dockclock.sources.scratch import stage, stage_measured
 from dockclock.sources.store import Store
@@ -37,41 +36,40 @@ SHORTEST_SECONDS, LONGEST_SECONDS = 1e-5, 1e9
 class RunTimeModel:
     """The regression of log seconds, and each known map's deviation from it."""
 
-    curve: LinearRegressionModel
+    curve: Weights
     maps: DataFrame
 
     @classmethod
     def train(cls, runs: DataFrame) -> RunTimeModel:
         """Learn from runs with ``tenant``, ``map_name``, ``file_size`` and ``actual_seconds``."""
         examples = _described(runs).withColumn("label", F.log("actual_seconds"))
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        curve = regression.fit(with_prior(examples.select("features", "label"), N_FEATURES, [0]))
-        deviation = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + PRIOR_RUNS)
-        return cls(curve, stage(curve.transform(examples).groupBy(*MAP).agg(deviation.alias("deviation"))))
+        curve = Weights.regression(examples, N_FEATURES)
+        deviation = F.sum(F.col("label") - curve.output()) / (F.count("*") + PRIOR_RUNS)
+        return cls(curve, stage(examples.groupBy(*MAP).agg(deviation.alias("deviation"))))
 
     def score(self, loads: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``; an unknown or null map gets the plain curve."""
-        estimated = self.curve.transform(_described(loads)).join(self.maps, MAP, "left")
-        seconds = F.exp(F.col("prediction") + F.coalesce("deviation", F.lit(0.0)))
+        estimated = _described(loads).join(self.maps, MAP, "left")
+        seconds = F.exp(self.curve.output() + F.coalesce("deviation", F.lit(0.0)))
         bounded = F.least(F.greatest(seconds, F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))
         return estimated.select(*loads.columns, stable(bounded).alias("predicted_seconds"))
 
     def save(self, store: Store) -> None:
         """Keep the model for later scoring."""
         store.write("maps", self.maps)
-        self.curve.write().overwrite().save(store.path("curve"))
+        self.curve.save(store)
 
     @classmethod
     def load(cls, store: Store) -> RunTimeModel:
         """The model that ``save`` stored."""
-        return cls(LinearRegressionModel.load(store.path("curve")), store.read("maps"))
+        return cls(Weights.load(store), store.read("maps"))
 
 
 def _described(loads: DataFrame) -> DataFrame:
     beyond_bends = [F.greatest(F.log("file_size") - math.log(bend), F.lit(0.0)) for bend in BENDS]
     kinds = [F.col("map_file").endswith(ending) for ending in MAP_ENDINGS]
     named = loads.withColumn("map_file", F.coalesce(basename(fold("map_name")), F.lit("")))
-    return named.select("*", feature_vector(F.array(*beyond_bends), F.array(*kinds)))
+    return named.select("*", features(*beyond_bends, *kinds))
 
 
 def completed_runs(load_log: DataFrame) -> DataFrame:

@@ -9,12 +9,10 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockclock.models.training import feature_vector, report, stable, with_prior
+from dockclock.models.training import Weights, features, report, stable
 from dockclock.operators.catalog import sole_schedules
 from dockclock.quality.deliveries import DATASET, INTERVAL_DAYS, run_days
 from dockclock.session import side_by_side
@@ -36,41 +34,41 @@ HOLD_OUT_EVERY = 5
 class ScheduleModel:
     """A multinomial regression from a dataset's rhythm to its schedule."""
 
-    regression: LogisticRegressionModel
+    weights: Weights
 
     @classmethod
     def train(cls, rhythms: DataFrame) -> ScheduleModel:
         """Learn from rows of ``job_rhythms`` that have a ``known_schedule``."""
         label = F.array_position(F.lit(SCHEDULES), F.col("known_schedule")) - 1
-        examples = rhythms.select(feature_vector(F.col("rhythm")), label.alias("label"))
-        regression = LogisticRegression(family="multinomial", regParam=1e-2, tol=1e-4)
-        return cls(regression.fit(with_prior(examples, N_FEATURES, range(len(SCHEDULES)))))
+        examples = rhythms.withColumn("label", label)
+        return cls(Weights.classifier(examples, N_FEATURES, len(SCHEDULES), penalty=1e-2))
 
     def score(self, rhythms: DataFrame) -> DataFrame:
         """Add ``predicted_schedule`` and its ``confidence`` to rows of ``job_rhythms``."""
-        scored = self.regression.transform(rhythms.select("*", feature_vector(F.col("rhythm"))))
-        return scored.select(
+        best = F.array_max("chances")
+        position = F.array_position("chances", best).cast("int")
+        return self.weights.with_chances(rhythms).select(
             *rhythms.columns,
-            F.get(F.lit(SCHEDULES), F.col("prediction").cast("int")).alias("predicted_schedule"),
-            stable(F.array_max(vector_to_array(F.col("probability")))).alias("confidence"),
+            F.element_at(F.lit(SCHEDULES), position).alias("predicted_schedule"),
+            stable(best).alias("confidence"),
         )
 
     def save(self, store: Store) -> None:
         """Keep the model for later scoring."""
-        self.regression.write().overwrite().save(store.path("regression"))
+        self.weights.save(store)
 
     @classmethod
     def load(cls, store: Store) -> ScheduleModel:
         """The model that ``save`` stored."""
-        return cls(LogisticRegressionModel.load(store.path("regression")))
+        return cls(Weights.load(store))
 
 
 def job_rhythms(job_log: DataFrame) -> DataFrame:
-    """Per dataset, its ``n_run_days`` and its ``rhythm``: numbers that describe those days."""
+    """Per dataset, its ``n_run_days`` and the ``features`` that describe their rhythm."""
     previous = F.lag("run_day").over(Window.partitionBy(*DATASET).orderBy("run_day"))
     gap = F.col("gap")
     span = F.sum(gap) + 1
-    rhythm = F.array(
+    rhythm = features(
         F.log(F.count("*")),
         F.log(span),
         F.log1p(F.max(gap)),
@@ -82,7 +80,7 @@ def job_rhythms(job_log: DataFrame) -> DataFrame:
         run_days(job_log)
         .withColumn("gap", F.coalesce(F.datediff("run_day", previous), F.lit(0)).cast("long"))
         .groupBy(*DATASET)
-        .agg(F.count("*").alias("n_run_days"), rhythm.alias("rhythm"))
+        .agg(F.count("*").alias("n_run_days"), rhythm)
     )
 
 
@@ -103,7 +101,7 @@ def infer_schedule(job_log: DataFrame, datasets: DataFrame, store: Store) -> Dat
     model = ScheduleModel.train(rhythms.filter("known_schedule IS NOT NULL AND NOT held_out"))
     scored, _ = side_by_side(
         store.spark,
-        lambda: store.write("predictions", model.score(rhythms).drop("rhythm")),
+        lambda: store.write("predictions", model.score(rhythms).drop("features")),
         lambda: model.save(store.section("model")),
     )
     report(

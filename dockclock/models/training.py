@@ -1,42 +1,91 @@
-"""What the models share: feature vectors, a neutral prior, repeatable scores and a quality report."""
+"""What the models share: fitted weights as plain columns, repeatable scores and a quality report."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
+from dockclock.sources.schemas import schema_of, small_frame
 from dockclock.sources.scratch import stage
 from dockclock.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+WEIGHTS_SCHEMA = schema_of(outputs=ArrayType(ArrayType(DoubleType())))
 
-def feature_vector(*arrays: Column) -> Column:
-    """Arrays of numbers put together as the ``features`` column of Spark's estimators."""
-    return array_to_vector(F.concat(*(part.cast("array<double>") for part in arrays))).alias("features")
 
+@dataclass(frozen=True)
+class Weights:
+    """A linear model over an array column ``features``: per output, an intercept and coefficients.
 
-def one_hot(position: Column, size: int) -> Column:
-    """An array of zeros with a one at the position, counted from 0; all zeros for a null one."""
-    positions = F.sequence(F.lit(0), F.lit(size - 1))
-    return F.transform(positions, lambda at: at.eqNullSafe(position).cast("double"))
-
+    Spark ML fits it. Scoring is a plain expression, which stays inside generated code and works on
+    streams as well.
+    """
 
-def with_prior(examples: DataFrame, n_features: int, labels: Sequence[int]) -> DataFrame:
-    """The ``features`` and ``label`` rows, written out for repeated passes, plus a neutral prior.
+    outputs: list[list[float]]
+
+    @classmethod
+    def regression(cls, examples: DataFrame, n_features: int) -> Weights:
+        """Least squares for a numeric ``label``."""
+        estimator = LinearRegression(solver="normal", regParam=1e-4)
+        fitted = estimator.fit(_with_prior(examples, n_features, 1))
+        return cls([[fitted.intercept, *fitted.coefficients.toArray().tolist()]])
+
+    @classmethod
+    def classifier(
+        cls, examples: DataFrame, n_features: int, n_labels: int, penalty: float
+    ) -> Weights:
+        """Logistic regression for a ``label`` that counts from 0, with an output for each label."""
+        estimator = LogisticRegression(family="multinomial", regParam=penalty, tol=1e-4)
+        fitted = estimator.fit(_with_prior(examples, n_features, n_labels))
+        intercepts, rows = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
+        return cls([[float(first), *row.tolist()] for first, row in zip(intercepts, rows, strict=True)])
+
+    def output(self, number: int = 0) -> Column:
+        """The weighted sum of the features."""
+        intercept, *coefficients = self.outputs[number]
+        terms = (f"features[{at}] * {weight!r}D" for at, weight in enumerate(coefficients))
+        return F.expr(" + ".join([f"{intercept!r}D", *terms]))
+
+    def with_chances(self, described: DataFrame) -> DataFrame:
+        """Add ``chances``: the probability of each label."""
+        sums = F.array(*map(self.output, range(len(self.outputs))))
+        softmax = "transform(sums, own -> 1 / aggregate(sums, 0D, (all, sum) -> all + exp(sum - own)))"
+        return described.withColumn("sums", sums).withColumn("chances", F.expr(softmax)).drop("sums")
+
+    def save(self, store: Store) -> None:
+        """Store the weights."""
+        store.write("weights", small_frame(store.spark, WEIGHTS_SCHEMA, [(self.outputs,)]))
+
+    @classmethod
+    def load(cls, store: Store) -> Weights:
+        """The weights that ``save`` stored."""
+        return cls(store.read("weights", WEIGHTS_SCHEMA).first().outputs)
+
+
+def _with_prior(examples: DataFrame, n_features: int, n_labels: int) -> DataFrame:
+    """The examples, written out for the estimator's repeated passes, plus a neutral prior.
 
     The prior is one featureless row per label. It is lost among real examples, but lets a new
     installation train even before every label has occurred.
     """
-    prior = examples.sparkSession.range(0, 1, 1, 1).select(
-        feature_vector(F.array_repeat(F.lit(0.0), n_features)),
-        F.explode(F.lit(list(labels))).alias("label"),
+    prior = examples.sparkSession.range(0, n_labels, 1, 1).select(
+        F.array_repeat(F.lit(0.0), n_features), "id"
     )
-    return stage(examples.unionByName(prior))
+    written = stage(examples.select("features", "label").union(prior))
+    return written.withColumn("features", array_to_vector(F.col("features")))
+
+
+def features(*numbers: Column) -> Column:
+    """Numbers and conditions put together as the ``features`` column."""
+    return F.array(*(number.cast("double") for number in numbers)).alias("features")
 
 
 def stable(score: Column) -> Column:

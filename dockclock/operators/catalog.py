@@ -19,6 +19,9 @@ ANY_RUN = "%*"
 # Up to this many entries under one map name, a load is simply tried against each of them.
 FEW_ENTRIES = 64
 
+# Where a load's schedule may come from, most trusted first.
+SCHEDULE_SOURCES = ("step", "job", "pattern")
+
 CATALOG_COLUMNS = [
     "tenant",
     "dataset_id",

@@ -6,25 +6,30 @@ runs until it is done, however long the chains are, and drops finished work afte
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import chain, count, repeat
+import math
+from collections.abc import Callable
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockclock.session import side_by_side
 from dockclock.sources.scratch import stage, stage_measured
 
 FILE = ["tenant", "path"]
 INPUT = ["tenant", "in_path"]
 OUTPUT = ["tenant", "out_path"]
+VISIT = ["tenant", "origin", "path"]
 
 LABEL_HOPS = 3
+SHORT_STRIDE, LONG_STRIDE = 2, 9
+FEW_ROWS = 5_000
 
 
-def strides() -> Iterator[int]:
-    """Hops per pass. Most chains are short, so the first pass soon writes down what is left."""
-    return chain([2], repeat(5))
+def stride_for(n_left: int) -> int:
+    """Hops for the next pass: few while dropping finished rows pays, many once little is left."""
+    return LONG_STRIDE if n_left <= FEW_ROWS else SHORT_STRIDE
 
 
 def step_links(steps: DataFrame) -> DataFrame:
@@ -43,26 +48,39 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     ``starts`` holds ``(tenant, origin, path)``: the paths at which an origin's search begins. The
     result has each path that an origin reaches once, with the fewest ``hops`` that lead there.
     """
-    key = ["tenant", "origin", "path"]
-    onward = links.withColumnRenamed("in_path", "path")
-    frontier = starts.select(*key).distinct()
-    levels, found, hops = [frontier.withColumn("hops", F.lit(0))], [], 0
-    for stride in strides():
-        searching = frontier.select("tenant", "origin")
+    return _search(starts, links, lambda visits: visits.groupBy(VISIT).agg(F.min("hops").alias("hops")), True)
+
+
+def routes(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Like ``reachable``, but with a row for every length of route. The links must have no loop."""
+    return _search(starts, links, DataFrame.distinct, False)
+
+
+def _search(
+    starts: DataFrame, links: DataFrame, merge: Callable[[DataFrame], DataFrame], visit_once: bool
+) -> DataFrame:
+    onward = links.selectExpr("tenant AS link_tenant", "in_path", "out_path").dropna()
+    stay_or_move = "stack(2, path, hops, out_path, hops + 1) AS (path, hops)"
+    frontier = starts.selectExpr(*VISIT, "0 AS hops")
+    found, hops, stride = [], 0, SHORT_STRIDE
+    while True:
+        visits = frontier
         for _ in range(stride):
+            leads_on = F.expr(f"tenant = link_tenant AND path = in_path AND hops = {hops}")
+            moved = visits.join(onward, leads_on, "left").selectExpr("tenant", "origin", stay_or_move)
+            visits = merge(moved.filter("path IS NOT NULL"))
             hops += 1
-            arrivals = frontier.join(onward, FILE).selectExpr("tenant", "origin", "out_path AS path")
-            frontier = arrivals.distinct()
-            levels.append(frontier.withColumn("hops", F.lit(hops)))
-        new = reduce(DataFrame.union, levels).groupBy(*key).agg(F.min("hops").alias("hops"))
-        if found:
+        if found and visit_once:
+            searching = frontier.select("tenant", "origin").distinct()
             known = reduce(DataFrame.union, found).join(searching, ["tenant", "origin"], "left_semi")
-            new = new.join(known, key, "left_anti")
-        new, seen = stage_measured(new, farthest=F.max("hops"))
-        found.append(new)
-        if seen["farthest"] != hops:
+            visits = visits.join(known, VISIT, "left_anti")
+        elif found:
+            visits = visits.filter(f"hops > {hops - stride}")
+        visits, seen = stage_measured(visits, n_left=F.expr(f"count_if(hops = {hops})"))
+        found.append(visits)
+        if not seen["n_left"]:
             return reduce(DataFrame.union, found)
-        frontier, levels = new.filter(F.col("hops") == hops).drop("hops"), []
+        frontier, stride = visits.filter(f"hops = {hops}"), stride_for(seen["n_left"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -107,9 +125,9 @@ def loops(links: DataFrame) -> DataFrame:
     found = [links.selectExpr("tenant", "in_path AS path", "in_path AS component").filter("false")]
     links = links.filter("in_path != out_path")
     while (links := _trim(links)) is not None:
-        above = _first_ancestors(links).withColumnRenamed("label", "above")
-        below = _first_ancestors(reverse(links)).withColumnRenamed("label", "below")
-        paths = above.join(below, FILE)
+        searches = (partial(_first_ancestors, graph) for graph in (links, reverse(links)))
+        above, below = side_by_side(links.sparkSession, *searches)
+        paths = above.toDF(*FILE, "above").join(below.toDF(*FILE, "below"), FILE)
         found.append(paths.filter("above = below").selectExpr(*FILE, "above AS component"))
         undecided = paths.filter("above != below").selectExpr(*FILE, "struct(above, below) AS label")
         agreeing = _with_end_labels(links, undecided).filter("in_label = out_label")
@@ -118,21 +136,18 @@ def loops(links: DataFrame) -> DataFrame:
 
 
 def _trim(links: DataFrame) -> DataFrame | None:
-    """Peel links off both ends of all chains while that halves the graph; None if none is left."""
-    n_before = float("inf")
-    for stride in strides():
-        fed = feeding = links
+    """Peel off links that nothing leads to, while that halves a large graph; None if all go."""
+    n_before, stride = math.inf, SHORT_STRIDE
+    while True:
+        fed = links
         for _ in range(stride):
-            outputs = fed.selectExpr("tenant", "out_path AS in_path").distinct()
-            inputs = feeding.selectExpr("tenant", "in_path AS out_path").distinct()
-            fed = links.join(outputs, INPUT, "left_semi")
-            feeding = links.join(inputs, OUTPUT, "left_semi")
-        links, n_links = _stage_links(fed.join(inputs, OUTPUT, "left_semi"))
+            fed = fed.selectExpr("tenant", "out_path AS in_path").distinct().join(links, INPUT)
+        links, n_links = _stage_links(fed)
         if n_links == 0:
             return None
-        if n_links * 2 > n_before:
+        if n_links * 2 > n_before or stride == LONG_STRIDE:
             return links
-        n_before = n_links
+        n_before, stride = n_links, stride_for(n_links)
 
 
 def _first_ancestors(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.paths import strip_fixed
-from dockclock.operators.skew import NO_CROWDS, Crowds, attach
+from dockclock.operators.skew import NO_CROWDS, Crowds, attach, left_join
 from dockclock.operators.staging import RAW, SPLIT, zone_twins
 
 # The witnesses of a landing, most trusted first.
@@ -35,28 +35,31 @@ LANDING_COLUMNS = [
 ]
 
 
+def match_own_scans(loads: DataFrame, inventory: DataFrame, crowds: Crowds = NO_CROWDS) -> DataFrame:
+    """Attach the three witnesses that need no step log: the twin, the RAW and the SPLIT scans."""
+    with_twin = match_twin(loads, zone_twins(inventory))
+    return match_split(match_raw(with_twin, inventory, crowds), inventory, crowds)
+
+
 def load_landings(
-    loads: DataFrame,
+    scanned_loads: DataFrame,
     steps: DataFrame,
     inventory: DataFrame,
     rules: Rules = DEFAULT_RULES,
     crowds: Crowds = NO_CROWDS,
 ) -> DataFrame:
-    """Add ``landed_at`` and its ``landing_source``; columns of loads and steps pass through."""
+    """Add the producing step to rows of ``match_own_scans``, and choose among the four witnesses.
+
+    The choice is returned as ``landed_at`` and ``landing_source``; other columns pass through.
+    """
     # Steps meet the inventory before they meet the loads. Most loads have no step, and joining
     # their null inputs afterwards would send them all to one task.
     producers = match_input_landing(steps.filter(F.isnotnull("out_path")), inventory, crowds)
-    witnessed = (
-        loads.transform(match_lineage, producers, rules, crowds)
-        .transform(match_twin, zone_twins(inventory))
-        .transform(match_raw, inventory, crowds)
-        .transform(match_split, inventory, crowds)
-    )
     times = {source: f"{source}_landed_at" for source in LANDING_SOURCES}
     named = [F.when(F.isnotnull(time), source) for source, time in times.items()]
-    return witnessed.withColumns(
-        {"landed_at": F.coalesce(*times.values()), "landing_source": F.coalesce(*named)}
-    ).drop(*times.values())
+    chosen = {"landed_at": F.coalesce(*times.values()), "landing_source": F.coalesce(*named)}
+    witnessed = match_lineage(scanned_loads, producers, rules, crowds)
+    return witnessed.withColumns(chosen).drop(*times.values())
 
 
 def match_lineage(
@@ -94,7 +97,7 @@ def match_twin(loads: DataFrame, twins: DataFrame) -> DataFrame:
         "raw_landed_at AS twin_landed_at",
         "ftp_landed_at",
     )
-    return loads.join(by_name, ["tenant", "source_file_name", "file_size"], "left")
+    return left_join(loads, by_name, ["tenant", "source_file_name", "file_size"])
 
 
 def _match_zone(loads: DataFrame, inventory: DataFrame, zone: str, crowds: Crowds) -> DataFrame:

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.text import is_one_of
-from dockclock.operators.graph import strides
+from dockclock.operators.graph import INPUT, routes, stride_for
 from dockclock.operators.substring_join import smallest_path_containing
-from dockclock.sources.scratch import stage, stage_measured
+from dockclock.operators.tenants import list_tenants
+from dockclock.sources.schemas import TEXT, schema_of, small_frame
+from dockclock.sources.scratch import stage_measured
 
 STEP_KEY = ["tenant", "dataset_id", "in_path", "out_path"]
+FAILURE_SCHEMA = schema_of(tenant=TEXT, error_text=TEXT)
 
 
 @dataclass(frozen=True)
@@ -23,111 +26,101 @@ class Lineage:
     """The result of following all chains.
 
     ``steps`` has a row per dataset, input and output, with the ``function_name``, ``root_name``
-    and ``depth`` of the deepest chain that ends there. ``failures`` lists, with an ``error_text``,
-    the tenants whose chains are too deep; they have no steps.
+    and ``depth`` of the deepest chain that ends there. The tenants in ``errors`` have chains that
+    are too deep, and no steps.
     """
 
     steps: DataFrame
-    failures: DataFrame
+    errors: dict[str, str]
+
+    def failures(self) -> DataFrame:
+        """The failed tenants, each with its ``error_text``."""
+        return small_frame(self.steps.sparkSession, FAILURE_SCHEMA, self.errors.items())
 
     def without_failed(self, frame: DataFrame) -> DataFrame:
         """The rows of tenants that did not fail."""
-        return frame.join(self.failures, "tenant", "left_anti")
+        return frame.filter(~F.col("tenant").isin(*self.errors))
 
 
 def deepest_chain(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> Lineage:
     """Trace each step back to the name of the file that its longest chain began with.
 
     Among equally long chains the smallest root name wins, and then the smallest function name.
+
+    Each pass looks some hops further back. Steps that stay below the depth it could reach are
+    settled, and only the others go on. If none settles just below that depth, none ever will: what
+    is left hangs on loops, and there is no need to walk on to the limit.
     """
-    as_first_step = F.struct(F.isnull("in_name").alias("unnamed"), "in_name", "function_name")
-    links = stage(
-        steps.groupBy(*STEP_KEY).agg(
-            F.min(as_first_step).alias("first"), F.min("function_name").alias("function_name")
+    traced, reach, settled = _first_hop(steps), 2, []
+    while True:
+        traced, seen = stage_measured(
+            traced,
+            n_left=F.expr(f"count_if(depth = {reach})"),
+            just_below=F.expr(f"count_if(depth = {reach - 1})"),
         )
-    )
-    ends, too_deep = _chain_ends(
-        links.select("tenant", "in_path", "out_path", F.col("first.in_name").alias("root_name")),
-        rules.max_chain_depth,
-    )
+        settled.append(traced.filter(f"depth < {reach}"))
+        left = traced.filter(f"depth = {reach}")
+        if not seen["n_left"] or not seen["just_below"] or reach > rules.max_chain_depth:
+            break
+        hops = min(stride_for(seen["n_left"]), rules.max_chain_depth + 1 - reach)
+        traced, reach = _look_back(left, hops), reach + hops
+
+    failed = list_tenants(left.select("tenant").distinct()) if seen["n_left"] else []
     error = f"steps form a loop or a chain beyond the depth limit of {rules.max_chain_depth}"
-    failures = too_deep.withColumn("error_text", F.lit(error))
+    sound = reduce(DataFrame.unionByName, settled).filter(~F.col("tenant").isin(failed))
+    return Lineage(sound, dict.fromkeys(failed, error))
 
-    leading_in = ends.groupBy("tenant", F.col("out_path").alias("in_path")).agg(
-        F.max("depth").alias("depth"), F.max_by("root_name", "depth").alias("root_name")
+
+def _first_hop(steps: DataFrame) -> DataFrame:
+    """The distinct steps, at depth 2 if another step wrote their input and else at depth 1."""
+    written = steps.groupBy("tenant", F.col("out_path").alias("in_path")).agg(
+        F.min("in_name").alias("earlier_name"), F.lit(True).alias("follows")
+    )
+    distinct = steps.groupBy(*STEP_KEY).agg(
+        F.expr("min(struct(in_name IS NULL, in_name, function_name)) AS own"),
+        F.min("function_name").alias("function_name"),
     )
-    traced = links.join(leading_in, ["tenant", "in_path"], "left").selectExpr(
+    return distinct.join(written, INPUT, "left").selectExpr(
         *STEP_KEY,
-        "if(depth IS NULL, first.function_name, function_name) AS function_name",
-        "if(depth IS NULL, first.in_name, root_name) AS root_name",
-        "coalesce(depth, 0) + 1 AS depth",
+        "if(follows, function_name, own.function_name) AS function_name",
+        "if(follows, earlier_name, own.in_name) AS root_name",
+        "if(follows, 2, 1) AS depth",
     )
-    return Lineage(traced.join(failures, "tenant", "left_anti"), failures)
 
 
-def _chain_ends(links: DataFrame, max_depth: int) -> tuple[DataFrame, DataFrame]:
-    """The smallest root per output and depth of chain, and the tenants whose chains are too deep.
+def _look_back(steps: DataFrame, hops: int) -> DataFrame:
+    """Raise each step's ``depth`` and ``root_name`` by what up to ``hops`` steps before it add.
 
-    Chains that end in the same file are merged at every hop, so there are never more rows than
-    links, however files fan in and out. The ends at one depth are a subset of those at the depth
-    before. When a hop loses none, only loops are left, and there is no need to go on to the limit.
+    Of the chains that end in one file only the best goes on, so there are never more rows than
+    steps, however files fan in and out. Inputs are listed too, so that each step finds its own.
     """
-    smallest_root = F.min("root_name").alias("root_name")
-    found, depth = [], 1
-    for stride in strides():
-        bare_links, last_steps, levels = links.drop("root_name"), links, []
-        for _ in range(min(stride, max_depth + 1 - depth)):
-            ends = last_steps.groupBy("tenant", "out_path").agg(smallest_root)
-            levels.append(ends.withColumn("depth", F.lit(depth)))
-            inputs = ends.withColumnRenamed("out_path", "in_path")
-            last_steps = bare_links.join(inputs, ["tenant", "in_path"])
-            depth += 1
-        written, counts = stage_measured(
-            last_steps.withColumn("depth", F.lit(depth)).unionByName(
-                reduce(DataFrame.union, levels), allowMissingColumns=True
-            ),
-            open_links=F.expr(f"count_if(depth = {depth})"),
-            last_ends=F.expr(f"count_if(depth = {depth - 1})"),
-            earlier_ends=F.expr(f"count_if(depth = {depth - 2})"),
-        )
-        found.append(written.filter(f"depth < {depth}"))
-        links = written.filter(f"depth = {depth}").drop("depth")
-        only_loops = counts["last_ends"] == counts["earlier_ends"]
-        if counts["open_links"] == 0 or only_loops or depth > max_depth:
-            return reduce(DataFrame.union, found), links.select("tenant").distinct()
+    chain = "struct(-depth AS shortness, root_name IS NULL AS nameless, root_name)"
+    both_ends = F.expr(f"stack(2, out_path, {chain}, in_path, NULL) AS (in_path, chain)")
+    best = F.expr("min(chain) AS before")
+    extended = {
+        "depth": F.expr("coalesce(1 - before.shortness, depth)"),
+        "root_name": F.expr("if(before IS NULL, root_name, before.root_name)"),
+    }
+    traced = steps
+    for _ in range(hops):
+        files = traced.select("tenant", both_ends).groupBy(INPUT).agg(best)
+        traced = files.join(steps, INPUT).withColumns(extended)
+    return traced.drop("before")
 
 
 def all_chains(steps: DataFrame, lineage: Lineage) -> DataFrame:
     """Every distinct chain, as its first step's input, its last step and its depth."""
-    sound = lineage.without_failed(steps)
-    chains = stage(
-        sound.selectExpr(
-            "tenant",
-            "in_name AS root_name",
-            "in_path AS root_path",
-            "dataset_id",
-            "in_path",
-            "out_path",
-            "1 AS depth",
-        ).distinct()
-    )
-    later_steps, seen = stage_measured(
-        lineage.steps.filter("depth > 1").selectExpr(*STEP_KEY, "depth AS deepest"),
-        deepest=F.max("deepest"),
+    root = F.struct(F.col("in_name").alias("root_name"), F.col("in_path").alias("root_path"))
+    first_steps = lineage.without_failed(steps).select(root.alias("origin"), *STEP_KEY)
+    later_steps = lineage.steps.filter("depth > 1").select(*STEP_KEY)
+    reached = routes(first_steps.withColumnRenamed("out_path", "path"), later_steps)
+    longer = reached.withColumnRenamed("path", "in_path").join(later_steps, INPUT)
+    columns = ["tenant", "origin.*", "dataset_id", "in_path", "out_path"]
+    return (
+        first_steps.selectExpr(*columns, "1 AS depth")
+        .distinct()
+        .union(longer.selectExpr(*columns, "hops + 2"))
     )
-    found, depth = [chains], 1
-    for stride in strides():
-        levels = []
-        for _ in range(min(stride, (seen["deepest"] or 1) - depth)):
-            depth += 1
-            ends = chains.selectExpr("tenant", "root_name", "root_path", "out_path AS in_path")
-            deep_enough = later_steps.filter(f"deepest >= {depth}").drop("deepest")
-            chains = ends.distinct().join(deep_enough, ["tenant", "in_path"])
-            levels.append(chains.withColumn("depth", F.lit(depth)))
-        if not levels:
-            return reduce(DataFrame.unionByName, found)
-        found.append(stage(reduce(DataFrame.union, levels)))
-        chains = found[-1].filter(f"depth = {depth}")
 
 
 def filter_functions(steps: DataFrame, names: Iterable[str]) -> DataFrame:

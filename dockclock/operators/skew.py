@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +41,17 @@ def crowded_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
-def find_crowds(frame: DataFrame, keys: Sequence[str]) -> Crowds:
+def find_crowds(keys: Sequence[str], *frames: DataFrame) -> Crowds:
     """Estimate the crowded keys from a thin sample, which costs a scan but next to no shuffle.
 
     A key that the bounded list has no room for holds under 0.01% of the rows, and is processed in
     the ordinary way.
     """
-    limit = crowded_rows(frame.sparkSession)
+    limit = crowded_rows(frames[0].sparkSession)
     sightings = min(SIGHTINGS_PER_CROWD, limit)
+    samples = (frame.sample(sightings / limit, seed=0).select(*keys) for frame in frames)
     heaviest = (
-        frame.sample(sightings / limit, seed=0)
+        reduce(DataFrame.union, samples)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .count()
         .filter(F.col("count") >= sightings)
@@ -59,6 +61,19 @@ def find_crowds(frame: DataFrame, keys: Sequence[str]) -> Crowds:
     return Crowds(tuple(row.key_hash for row in heaviest))
 
 
+def left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """``left.join(right, keys, "left")`` for keys that all begin alike, as tenants and paths do.
+
+    Spark sorts on the first eight bytes of the first key and compares whole rows to break ties.
+    Leading with a hash of the keys leaves hardly any ties.
+    """
+    theirs = {key: f"_right_{key}" for key in keys}
+    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs.values())})"
+    condition = " AND ".join([same_hash, *(f"{own} = {other}" for own, other in theirs.items())])
+    joined = left.join(right.withColumnsRenamed(theirs), F.expr(condition), "left")
+    return joined.drop(*theirs.values())
+
+
 def attach(left: DataFrame, right: DataFrame, keys: list[str], crowds: Crowds) -> DataFrame:
     """``left.join(right, keys, "left")``, with the right rows of a crowded key dealt into shares.
 
@@ -66,7 +81,7 @@ def attach(left: DataFrame, right: DataFrame, keys: list[str], crowds: Crowds) -
     cost little beside the result itself.
     """
     if not crowds:
-        return left.join(right, keys, "left")
+        return left_join(left, right, keys)
 
     # One row per crowded key, so at most MAX_CROWDED_KEYS.
     n_shares = F.ceil(F.count("*") / crowded_rows(left.sparkSession))
@@ -83,7 +98,7 @@ def attach(left: DataFrame, right: DataFrame, keys: list[str], crowds: Crowds) -
         "_share", F.explode(F.sequence(F.lit(0), size - 1))
     )
     return (
-        visitors.join(dealt, [*keys, "_share"], "left")
+        left_join(visitors, dealt, [*keys, "_share"])
         .filter(F.col("_matched") | F.isnull("_n_shares"))
         .drop("_share", "_n_shares", "_matched")
     )

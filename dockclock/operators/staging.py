@@ -111,7 +111,7 @@ def attempts_as_loads(load_log: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def collapse_loads(loads: DataFrame) -> DataFrame:
+def collapse_loads(loads: DataFrame, *more: Column) -> DataFrame:
     """One row per file. Order and repeats don't matter, so results can be collapsed again."""
     return loads.groupBy(*LOAD_KEY).agg(
         F.min("map_name").alias("map_name"),
@@ -119,6 +119,7 @@ def collapse_loads(loads: DataFrame) -> DataFrame:
         F.min("load_start").alias("load_start"),
         F.min("load_end").alias("load_end"),
         F.max("last_start").alias("last_start"),
+        *more,
     )
 
 

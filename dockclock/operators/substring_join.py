@@ -19,11 +19,11 @@ from dockclock.functions.text import without
 from dockclock.functions.wildcards import matches_regex, to_regex, widen_classes
 from dockclock.sources.scratch import stage_measured
 
-# An anchor is as wide as its name allows; 0 is for names that are nothing but wildcards.
+# An anchor has as many bytes as its name allows; 0 is for names that are nothing but wildcards.
 ANCHOR_WIDTHS = [0, 1, 2, 4, 8]
 
-# The filter of known anchors has at most 2**21 words of 64 bits, whatever the data.
-FILTER_ADDRESS_BITS = 21
+# The bitmap of known anchors has at most 2**27 bits (16 MB), whatever the data.
+FILTER_ADDRESS_BITS = 27
 
 
 def smallest_path_containing(names: DataFrame, paths: DataFrame) -> DataFrame:
@@ -36,36 +36,39 @@ def smallest_path_containing(names: DataFrame, paths: DataFrame) -> DataFrame:
         widths=F.collect_set(F.length("anchor")),
     )
     layouts = wanted.select("tenant", "anchor", "lead", "span", "blanks").distinct()
-    around_anchor = F.substring("path", F.col("position") - F.col("lead"), F.col("span"))
+    anchor_end = F.expr("length(string(substring(binary(path), 1, last_byte)))")
+    around_anchor = F.substring("path", anchor_end - F.col("lead") + 1, F.col("span"))
     blanked = F.aggregate("blanks", around_anchor, lambda text, at: F.overlay(text, F.lit("_"), at))
     return (
         _possible_anchors(paths.select("tenant", "path"), wanted, seen["widths"])
         .join(layouts, ["tenant", "anchor"])
         .select("tenant", "path", F.coalesce(blanked, F.lit("")).alias("core"))
         .join(wanted.select("tenant", "core", "name", "regex"), ["tenant", "core"])
-        .filter(matches_regex("path", "regex"))
+        .filter(F.isnull("regex") | matches_regex("path", "regex"))
         .groupBy("tenant", "name")
         .agg(F.min("path").alias("path"))
     )
 
 
 def _with_layouts(names: DataFrame) -> DataFrame:
+    """Core, anchor and layout of each name, and a ``regex`` unless the core says it all."""
     stretches = F.regexp_extract_all(widen_classes("name"), F.lit("[^%_](?:[^%]*[^%_])?"), 0)
-    width = F.array_max(F.filter(F.lit(ANCHOR_WIDTHS), lambda w: w <= F.length("run")))
+    width = F.array_max(F.filter(F.lit(ANCHOR_WIDTHS), lambda w: w <= F.octet_length("run")))
     positions = F.sequence(F.lit(1), F.length("core"))
+    anywhere = to_regex(F.format_string("%%%s%%", "name"))
     return (
         names.withColumn("core", _most_literal(stretches))
         .withColumn("run", _most_literal(F.split("core", "_")))
-        .withColumn("anchor", F.right("run", width))
+        .withColumn("anchor", F.substring(F.col("run").cast("binary"), -width, width))
         .select(
             "tenant",
             "name",
             "core",
             "anchor",
-            (F.position("anchor", "core") - 1).alias("lead"),
+            F.expr("position(run, core) + length(run) - 1 AS lead"),
             F.length("core").alias("span"),
             F.filter(positions, lambda at: F.substring("core", at, 1) == "_").alias("blanks"),
-            to_regex(F.format_string("%%%s%%", "name")).alias("regex"),
+            F.when(F.expr("name != core OR contains(name, '[')"), anywhere).alias("regex"),
         )
     )
 
@@ -78,20 +81,23 @@ def _most_literal(pieces: Column) -> Column:
 
 
 def _possible_anchors(paths: DataFrame, wanted: DataFrame, widths: list[int]) -> DataFrame:
-    """The pieces of each path that may be an anchor, sieved by a bitmap before any shuffle."""
-    digest = F.xxhash64("tenant", "anchor")
-    word = F.shiftrightunsigned(digest, 64 - FILTER_ADDRESS_BITS)
-    bit = F.pmod(digest, F.lit(64)).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits"))
-
-    last_start = F.expr("if(width = 0, 1, greatest(length(path) - width + 1, 1))")
+    """The pieces of each path that may be an anchor, sieved by a bitmap before any shuffle.
+
+    Pieces are cut from the bytes, because finding a character in a string means counting up to it.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64("tenant", "anchor"), 64 - FILTER_ADDRESS_BITS)
+    bitmap = (
+        wanted.select(slot.alias("slot"))
+        .groupBy(F.expr("slot >> 6 AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63))) AS bits"))
+    )
+    last_bytes = F.expr("sequence(width, if(width = 0, 0, greatest(length(bytes), width)))")
     return (
-        paths.withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("anchor", F.substring("path", F.col("position"), F.col("width")))
-        .withColumn("word", word)
-        .join(F.broadcast(bitmap), "word")
-        .filter(F.getbit("bits", bit) == 1)
-        .select("tenant", "anchor", "path", "position")
+        paths.withColumn("bytes", F.col("path").cast("binary"))
+        .withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
+        .withColumn("last_byte", F.explode(last_bytes))
+        .withColumn("anchor", F.expr("substring(bytes, last_byte - width + 1, width)"))
+        .withColumn("slot", slot)
+        .join(F.broadcast(bitmap), F.expr("word = slot >> 6 AND getbit(bits, int(slot & 63)) = 1"))
+        .select("tenant", "anchor", "path", "last_byte")
     )

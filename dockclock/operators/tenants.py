@@ -15,14 +15,15 @@ from dockclock.session import few_rows
 MAX_REGISTRY_SIZE = 100_000
 
 
-def active_names(tenants: DataFrame) -> DataFrame:
-    """Each tenant with an active registry entry, once."""
-    return tenants.filter("active").select("tenant").distinct()
+def list_tenants(entries: DataFrame) -> list[str]:
+    """The names in a table with about one row per tenant, for filters that reach the scans."""
+    rows = few_rows(entries.select("tenant"), MAX_REGISTRY_SIZE, "tenants")
+    return sorted({row.tenant for row in rows})
 
 
-def list_tenants(names: DataFrame) -> list[str]:
-    """Names from the registry as a sorted list, for jobs that work folder by folder."""
-    return sorted(row.tenant for row in few_rows(names, MAX_REGISTRY_SIZE, "tenants"))
+def active_names(tenants: DataFrame) -> list[str]:
+    """Each tenant with an active registry entry, once."""
+    return list_tenants(tenants.filter("active"))
 
 
 def active_tenants(frame: DataFrame, tenants: DataFrame) -> DataFrame:

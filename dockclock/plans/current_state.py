@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
@@ -80,23 +80,21 @@ def merge_scan_batch(
     )
 
 
-def newest_scans(files: DataFrame) -> DataFrame:
+def newest_scans(files: DataFrame, *more: Column) -> DataFrame:
     """Per path, all values of the greatest scan, and when the path was first recorded."""
+    newest = F.max(F.struct(*SCAN_PRECEDENCE)).alias("newest")
     return (
         files.groupBy("tenant", "path")
-        .agg(
-            F.max(F.struct(*SCAN_PRECEDENCE)).alias("newest"),
-            F.min("first_recorded_at").alias("first_recorded_at"),
-        )
+        .agg(newest, F.min("first_recorded_at").alias("first_recorded_at"), *more)
         .select("*", "newest.*")
-        .select(*FILE_SCHEMA.names)
+        .drop("newest")
     )
 
 
-def _merge(table: KeyedTable, rows: DataFrame, collapse: Callable[[DataFrame], DataFrame]) -> None:
+def _merge(table: KeyedTable, rows: DataFrame, collapse: Callable[..., DataFrame]) -> None:
     """Write the keys of the batch that are new, or whose stored row the batch changes."""
-    known = table.lookup(rows.select(*table.keys))
-    merged = collapse(rows.unionByName(known))
-    unchanged = F.struct(*table.schema.names) == F.col("stored")
-    stored = known.select(F.struct(*table.schema.names).alias("stored"))
-    table.upsert(merged.join(stored, unchanged, "left_anti"))
+    values = F.struct(*table.values)
+    known = table.lookup(rows.select(*table.keys)).withColumn("stored", values)
+    both = known.unionByName(rows, allowMissingColumns=True)
+    merged = collapse(both, F.max("stored").alias("stored"))
+    table.upsert(merged.filter(~values.eqNullSafe(F.col("stored"))))

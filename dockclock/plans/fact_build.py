@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,13 @@ from dockclock.config import DEFAULT_RULES, Period, Rules
 from dockclock.functions.clock import hour_boundaries, roll_weekend
 from dockclock.operators import catalog, landings, lineage, staging
 from dockclock.operators.skew import Crowds, find_crowds
-from dockclock.operators.tenants import active_tenants
-from dockclock.session import side_by_side
+from dockclock.operators.tenants import active_names
+from dockclock.session import computed_once, side_by_side
 from dockclock.sources.schemas import LONG, TEXT, TIME, schema_of
 from dockclock.sources.scratch import stage
 from dockclock.sources.tables import Tables
 
+FILE = ["tenant", "path"]
 CATALOG_TABLES = ("datasets", "dataset_details", "maps")
 LOG_TABLES = ("file_inventory", "load_log", "step_log", "job_log")
 FACT_INPUTS = ("tenants", *CATALOG_TABLES, *LOG_TABLES)
@@ -49,9 +50,7 @@ class FactBuild:
         cls, tables: Tables, period: Period, rules: Rules = DEFAULT_RULES
     ) -> FactBuild:
         """A build that leaves out inactive and unregistered tenants before any shuffle."""
-        registry = tables["tenants"]
-        logs = {name: active_tenants(tables[name], registry) for name in LOG_TABLES}
-        return cls(tables.replace(**logs), period, rules)
+        return cls.for_tenants(active_names(tables["tenants"]), tables, period, rules)
 
     @classmethod
     def for_tenants(
@@ -62,65 +61,57 @@ class FactBuild:
         logs = {name: tables[name].filter(chosen) for name in LOG_TABLES}
         return cls(tables.replace(**logs), period, rules)
 
-    @cached_property
-    def inventory(self) -> DataFrame:
-        """The period's scans. Each use reads other rows or columns, so they are not written out."""
-        return staging.prepare_inventory(self.tables["file_inventory"], self.period, self.rules)
-
-    @cached_property
+    @computed_once
     def steps(self) -> DataFrame:
         """The processing steps as links between paths."""
         return staging.prepare_steps(self.tables["step_log"], self.period, self.rules)
 
-    @cached_property
+    @computed_once
     def jobs(self) -> DataFrame:
         """The loaded paths that the job log names, with their datasets."""
         return staging.prepare_jobs(self.tables["job_log"], self.period, self.rules)
 
-    @cached_property
+    @computed_once
+    def inventory(self) -> DataFrame:
+        """The period's scans, cut down to what the joins need."""
+        scans = staging.prepare_inventory(self.tables["file_inventory"], self.period, self.rules)
+        return stage(scans.drop("inventory_id", "folder", "modified_at"))
+
+    @computed_once
     def loads(self) -> DataFrame:
         """One load per file."""
         return stage(staging.dedupe_loads(self.tables["load_log"], self.period, self.rules))
 
-    @cached_property
+    @computed_once
     def lineage(self) -> lineage.Lineage:
         """The traced steps, and the tenants that fail."""
         return lineage.deepest_chain(self.steps, self.rules)
 
-    @cached_property
+    @computed_once
     def repaired_steps(self) -> DataFrame:
         """The traced steps, with unlogged outputs filled in."""
-        traced, loads = side_by_side(self.tables.spark, lambda: self.lineage, lambda: self.loads)
-        return lineage.repair_outputs(traced.steps, loads, self.rules)
+        self.prepare("lineage", "loads")
+        return lineage.repair_outputs(self.lineage.steps, self.loads, self.rules)
 
-    @cached_property
+    @computed_once
     def patterns(self) -> catalog.PatternIndex:
         """The catalog, ready to be matched against loads."""
         flat = catalog.dataset_catalog(*(self.tables[name] for name in CATALOG_TABLES))
         return catalog.index_catalog(flat)
 
-    @cached_property
-    def crowds(self) -> Crowds:
-        """The paths that very many scans, steps or jobs name."""
-        return self._crowded_paths(self.inventory, self.jobs)
-
-    def prepare(self) -> None:
-        """Compute all stages that the facts need, the independent ones at the same time."""
-        side_by_side(
-            self.tables.spark,
-            lambda: self.repaired_steps,
-            lambda: self.patterns,
-            lambda: self.crowds,
-        )
+    def prepare(self, *stages: str) -> None:
+        """Compute the named stages at the same time."""
+        side_by_side(self.tables.spark, *(partial(getattr, self, name) for name in stages))
 
     def landings(self) -> DataFrame:
         """Each load with its landing time and the source of that time."""
-        steps, crowds = side_by_side(
-            self.tables.spark, self._producers, lambda: self._crowded_paths(self.inventory)
-        )
-        loads = self.lineage.without_failed(self.loads)
-        landed = landings.load_landings(loads, steps, self.inventory, self.rules, crowds)
-        return landed.select(*landings.LANDING_COLUMNS)
+
+        def scan_loads() -> tuple[DataFrame, Crowds]:
+            crowds = self._crowded_paths(self.inventory)
+            return landings.match_own_scans(self.loads, self.inventory, crowds), crowds
+
+        steps, (loads, crowds) = side_by_side(self.tables.spark, self._producers, scan_loads)
+        return self._land(loads, steps, crowds).select(*landings.LANDING_COLUMNS)
 
     def facts(self, only_paths: DataFrame | None = None) -> DataFrame:
         """The fact table; ``only_paths`` limits it to the loads of some ``(tenant, path)``."""
@@ -128,23 +119,20 @@ class FactBuild:
 
     def detailed_facts(self, only_paths: DataFrame | None = None) -> DataFrame:
         """The facts with what they were derived from: landing, sources and all three schedules."""
-        self.prepare()
-        steps, patterns, crowds = self._producers(), self.patterns, self.crowds
-        loads = self.lineage.without_failed(self.loads)
-        if only_paths is not None:
-            loads = loads.join(only_paths, ["tenant", "path"], "left_semi")
-
-        schedules = catalog.dataset_schedules(patterns.entries)
-        landed = landings.load_landings(
-            catalog.schedule_via_pattern(loads, patterns),
-            catalog.schedule_via_lineage(steps, schedules),
-            self.inventory,
-            self.rules,
-            crowds,
-        )
+
+        def describe_loads() -> tuple[DataFrame, DataFrame, Crowds]:
+            self.prepare("inventory", "jobs", "patterns")
+            crowds = self._crowded_paths(self.inventory, self.jobs)
+            schedules = stage(catalog.dataset_schedules(self.patterns.entries))
+            loads = self.loads if only_paths is None else self.loads.join(only_paths, FILE, "left_semi")
+            loads = catalog.schedule_via_pattern(loads, self.patterns)
+            loads = landings.match_own_scans(loads, self.inventory, crowds)
+            return catalog.schedule_via_jobs(loads, self.jobs, schedules, crowds), schedules, crowds
+
+        steps, (loads, schedules, crowds) = side_by_side(self.tables.spark, self._producers, describe_loads)
         clock_start = roll_weekend("landed_at") if self.rules.weekend_to_monday else "landed_at"
-        schedule = F.coalesce("step_schedule", "job_schedule", "pattern_schedule")
-        return catalog.schedule_via_jobs(landed, self.jobs, schedules, crowds).withColumns(
+        schedule = F.coalesce(*(f"{source}_schedule" for source in catalog.SCHEDULE_SOURCES))
+        return self._land(loads, catalog.schedule_via_lineage(steps, schedules), crowds).withColumns(
             {
                 "turnaround_hours": hour_boundaries(clock_start, "load_end"),
                 "frequency": F.rtrim(schedule),
@@ -154,9 +142,10 @@ class FactBuild:
     def _producers(self) -> DataFrame:
         return self.repaired_steps.select(*lineage.STEP_KEY)
 
+    def _land(self, loads: DataFrame, steps: DataFrame, crowds: Crowds) -> DataFrame:
+        sound = self.lineage.without_failed(loads)
+        return landings.load_landings(sound, steps, self.inventory, self.rules, crowds)
+
     def _crowded_paths(self, *logs: DataFrame) -> Crowds:
         """The paths under which the steps' outputs or the given logs have very many rows."""
-        paths = self.steps.selectExpr("tenant", "out_path AS path")
-        for log in logs:
-            paths = paths.union(log.select("tenant", "path"))
-        return find_crowds(paths.filter(F.isnotnull("path")), ["tenant", "path"])
+        return find_crowds(FILE, self.steps.withColumnRenamed("out_path", "path"), *logs)

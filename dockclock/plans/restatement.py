@@ -33,8 +33,12 @@ def restate(
     before = published.facts().filter(F.col("tenant").isin(tenants))
 
     build = FactBuild.for_tenants(tenants, tables, published.period, rules)
-    build.prepare()
-    affected = stage(build.lineage.without_failed(_affected_paths(late, before, build.loads)))
+    affected, _ = side_by_side(
+        spark,
+        lambda: stage(_affected_paths(late, before, build.loads)),
+        lambda: build.prepare("repaired_steps", "inventory", "patterns"),
+    )
+    affected = build.lineage.without_failed(affected)
     rebuilt, kept = side_by_side(
         spark,
         lambda: stage(build.facts(only_paths=affected)),

@@ -32,7 +32,7 @@ def redelivered_files(file_inventory: DataFrame, rules: Rules = DEFAULT_RULES) -
         deliveries,
         FILE,
         ["created_at"],
-        find_crowds(scans, FILE),
+        find_crowds(FILE, scans),
         n_earlier=sum_before(F.lit(1)),
         previous=max_before(F.struct("created_at", "file_size")),
     )
@@ -65,7 +65,7 @@ def size_outliers(
     )
     files = scans.groupBy(*group, "path").agg(F.max("file_size").alias("file_size"))
     medians = (
-        cumulate(tally(files, *group, "file_size"), group, "file_size", find_crowds(scans, group))
+        cumulate(tally(files, *group, "file_size"), group, "file_size", find_crowds(group, scans))
         .filter(F.col("n_total") >= min_files)
         .groupBy(*group)
         .agg((twice_median("file_size") / 2).alias("median_size"))

@@ -1,4 +1,10 @@
-"""Proposing a landing time for loads that match no scan, from a file that looks like theirs."""
+"""Proposing a landing time for loads that match no scan, from a file that looks like theirs.
+
+A load is compared with the scans of its tenant and exact size in two blocks of days, which are
+normally a handful. Where a size is very common, names at most one edit away are looked up by an
+equi-join first. Only loads without such a neighbour are compared with the whole block, in shares
+that are spread over the cluster. Either way the best candidate is exact.
+"""
 
 from __future__ import annotations
 
@@ -7,34 +13,78 @@ from pyspark.sql import functions as F
 
 from dockclock.functions.clock import HOURS_PER_DAY, day_block, plus_hours
 from dockclock.functions.paths import basename
+from dockclock.sources.scratch import stage, stage_measured
 
 LOAD = ["tenant", "path", "file_size", "load_end"]
 BLOCK = ["tenant", "file_size", "block"]
 
+PAIRS_PER_TASK = 5_000_000
+MAX_TASKS = 100_000
+
 
 def recover_unknown_landings(
-    landings: DataFrame, inventory: DataFrame, days: int = 15, max_distance: int = 10
+    landings: DataFrame,
+    inventory: DataFrame,
+    days: int = 15,
+    max_distance: int = 10,
+    scans_per_share: int = 500,
 ) -> DataFrame:
     """For each load without a landing, the recent file of its size with the most similar name."""
-    earliest = plus_hours("load_end", -days * HOURS_PER_DAY)
-    loads = (
+    scans = (
+        inventory.filter("file_name IS NOT NULL AND file_size > 0")
+        .select("tenant", "file_size", "file_name", "landed_at")
+        .withColumn("block", day_block("landed_at", days))
+    )
+    shares = scans.groupBy(*BLOCK).agg(F.ceil(F.count("*") / scans_per_share).alias("n_shares"))
+    loads, seen = stage_measured(
+        _unlanded(landings, days).join(shares, BLOCK), busy=F.expr("count_if(n_shares > 1)")
+    )
+    if not seen["busy"]:
+        return _best(loads.join(scans, BLOCK), max_distance)
+
+    wanted_blocks = loads.select(*BLOCK, "n_shares").distinct()
+    scans = stage(scans.join(wanted_blocks, BLOCK).distinct())
+    neighbours = loads.withColumn("variant", _variants("name")).join(
+        scans.withColumn("variant", _variants("file_name")), [*BLOCK, "variant"]
+    )
+    near = stage(_best(neighbours, min(max_distance, 1)))
+    far, seen = stage_measured(loads.join(near, LOAD, "left_anti"), n_visits=F.sum("n_shares"))
+    n_tasks = min((seen["n_visits"] or 0) * scans_per_share // PAIRS_PER_TASK + 1, MAX_TASKS)
+    return near.union(_best(_join_in_shares(far, scans, n_tasks), max_distance))
+
+
+def _unlanded(landings: DataFrame, days: int) -> DataFrame:
+    """The loads in question, once for each of the two blocks that their time window touches."""
+    blocks = F.array(day_block("earliest", days), day_block("load_end", days))
+    return (
         landings.filter("landed_at IS NULL AND load_end IS NOT NULL AND file_size > 0")
         .select(*LOAD)
         .distinct()
         .withColumn("name", basename("path"))
-        .withColumn("block", F.explode(F.array(day_block(earliest, days), day_block("load_end", days))))
+        .withColumn("earliest", plus_hours("load_end", -days * HOURS_PER_DAY))
+        .withColumn("block", F.explode(blocks))
     )
-    scans = (
-        inventory.filter(F.isnotnull("file_name"))
-        .select("tenant", "file_size", "file_name", "landed_at")
-        .distinct()
-        .withColumn("block", day_block("landed_at", days))
-    )
-    distance = F.levenshtein("name", "file_name", max_distance)
+
+
+def _variants(name: str) -> Column:
+    """Hashes of a name and of all ways to drop one character; names one edit apart share one."""
+    positions = F.sequence(F.lit(1), F.length(name) + 1)
+    shortened = F.transform(positions, lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)))
+    return F.explode(F.array_distinct(shortened))
+
+
+def _join_in_shares(loads: DataFrame, scans: DataFrame, n_tasks: int) -> DataFrame:
+    """The rows are few beside the comparisons they cause, so the number of tasks is set by hand."""
+    share = [*BLOCK, "share"]
+    visits = loads.withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
+    dealt = scans.withColumn("share", F.expr("pmod(xxhash64(file_name, landed_at), n_shares)"))
+    return visits.repartition(n_tasks, *share).join(dealt.repartition(n_tasks, *share), share)
+
+
+def _best(candidates: DataFrame, max_distance: int) -> DataFrame:
     return (
-        loads.join(scans, BLOCK)
-        .filter(F.col("landed_at").between(earliest, F.col("load_end")))
-        .withColumn("distance", distance)
+        candidates.filter("landed_at BETWEEN earliest AND load_end")
+        .withColumn("distance", F.levenshtein("name", "file_name", max_distance))
         .filter("distance >= 0")
         .groupBy(*LOAD)
         .agg(F.min(F.struct("distance", "landed_at", "file_name")).alias("best"))

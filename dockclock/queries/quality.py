@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.config import DEFAULT_SETTINGS, Settings
-from dockclock.operators import staging
 from dockclock.plans.fact_build import CATALOG_TABLES, FactBuild
 from dockclock.quality import catalog_gaps, coverage, deliveries, recovery, tracking_gaps, validation
+from dockclock.queries import stages
 from dockclock.sources.store import Store
 from dockclock.sources.tables import Tables
 
@@ -38,6 +38,13 @@ def fact_fanout(
     return coverage.fact_fanout(build.facts(), build.loads)
 
 
+def frequency_sources(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Which log each tenant's frequencies come from, and how often the logs disagree."""
+    return coverage.frequency_sources(_active_build(spark, data_dir, settings).detailed_facts())
+
+
 def catalog_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -76,9 +83,12 @@ def untraced_fixed_files(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Hand-corrected files that no logged step explains."""
-    build = FactBuild(Tables(spark, data_dir), settings.period, settings.rules)
-    loads = staging.dedupe_loads(build.tables["load_log"], settings.period, settings.rules)
-    return tracking_gaps.untraced_fixed_files(loads, build.steps, build.inventory, settings.rules)
+    return tracking_gaps.untraced_fixed_files(
+        stages.dedupe_loads(spark, data_dir, settings),
+        stages.prepare_steps(spark, data_dir, settings),
+        stages.prepare_inventory(spark, data_dir, settings),
+        settings.rules,
+    )
 
 
 def path_spellings(

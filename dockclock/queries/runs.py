@@ -56,7 +56,7 @@ def resume_monthly_report(
 ) -> DataFrame:
     """Do the monthly run in two sittings of half the tenants each, and return its run status."""
     tables, store = Tables(spark, data_dir), Store.at(spark, settings.output)
-    half = max(active_names(tables["tenants"]).count() // 2, 1)
+    half = max(len(active_names(tables["tenants"])) // 2, 1)
     for pace in (Pace(tenants_per_wave=half, max_waves=1), RESUME):
         run = monthly_run.run_monthly_report(tables, store, settings.as_of, settings.rules, pace)
     return run.facts.status()

@@ -8,10 +8,8 @@ SELECT
     count(f.tenant) AS n_facts,
     count(*) FILTER (turnaround_hours <> 0) AS n_measured,
     coalesce(sum(turnaround_hours), 0)::BIGINT AS total_hours,
-    CASE
-        WHEN x.tenant IS NOT NULL THEN 'steps form a loop or a chain beyond the depth limit of 101'
-    END AS error_text
+    x.error_text
 FROM (SELECT DISTINCT tenant FROM tenants WHERE active) t
 LEFT JOIN failed_tenants x ON x.tenant = t.tenant
 LEFT JOIN build_facts f ON f.tenant = t.tenant
-GROUP BY t.tenant, x.tenant
+GROUP BY t.tenant, x.tenant, x.error_text

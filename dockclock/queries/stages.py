@@ -16,7 +16,7 @@ def _build(spark: SparkSession, data_dir: str, settings: Settings) -> FactBuild:
 
 
 def _list_failures(build: FactBuild, settings: Settings) -> None:
-    Store.at(build.tables.spark, settings.output).write("failed_tenants", build.lineage.failures)
+    Store.at(build.tables.spark, settings.output).write("failed_tenants", build.lineage.failures())
 
 
 def dataset_catalog(
@@ -38,14 +38,15 @@ def prepare_inventory(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The period's scans with canonical paths and landing times."""
-    return _build(spark, data_dir, settings).inventory
+    scans = Tables(spark, data_dir)["file_inventory"]
+    return staging.prepare_inventory(scans, settings.period, settings.rules)
 
 
 def zone_twins(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Files seen with one name and size in both RAW and SPLIT."""
-    return staging.zone_twins(_build(spark, data_dir, settings).inventory)
+    return staging.zone_twins(prepare_inventory(spark, data_dir, settings))
 
 
 def dedupe_loads(
@@ -78,6 +79,13 @@ def deepest_chain(
     return build.lineage.steps
 
 
+def failed_tenants(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The tenants that a run would leave out for their loops or overlong chains, with the error."""
+    return _build(spark, data_dir, settings).lineage.failures()
+
+
 def trace_lineage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -68,12 +68,19 @@ def order_by_frequency(summary: DataFrame) -> DataFrame:
     return ranked.orderBy("tenant", "sort_order", "frequency")
 
 
-def frequency_summary(counts: DataFrame) -> DataFrame:
-    """The tenants' summaries, with every unknown frequency counted as ``Adhoc``."""
-    labelled = counts.withColumn("frequency", frequency_label("frequency"))
-    return by_frequency(labelled).select(
-        "tenant", "frequency", "n_files", "mean_days", "median_days"
-    )
+def labelled(frame: DataFrame) -> DataFrame:
+    """The frame with null and blank frequencies shown as ``Adhoc``."""
+    return frame.withColumn("frequency", frequency_label("frequency"))
+
+
+def frequency_summary(counts: DataFrame, merge_unknown: bool = True) -> DataFrame:
+    """The tenants' summaries, with every unknown frequency counted as ``Adhoc``.
+
+    Without ``merge_unknown``, missing, blank and named ad-hoc deliveries get a row each. The
+    roll-up and the pivots need them merged.
+    """
+    summary = by_frequency(labelled(counts)) if merge_unknown else labelled(by_frequency(counts))
+    return summary.select("tenant", "frequency", "n_files", "mean_days", "median_days")
 
 
 def raw_summary(counts: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,23 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int
         return [future.result() for future in running]
 
 
+def computed_once(compute: Callable[[Any], Any]) -> property:
+    """A cached property on which threads wait for each other instead of each computing it."""
+
+    @wraps(compute)
+    def get(owner: Any) -> Any:
+        mine = Future()
+        shared = vars(owner).setdefault(f"_{compute.__name__}", mine)
+        if shared is mine:
+            try:
+                mine.set_result(compute(owner))
+            except BaseException as error:
+                mine.set_exception(error)
+        return shared.result()
+
+    return property(get)
+
+
 def few_rows(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a frame that is small by nature; an error, never a cut list, if it is not."""
     rows = frame.take(limit + 1)

@@ -7,6 +7,7 @@ folder name cannot hold are percent-encoded, as Spark does when it writes by par
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 from urllib.parse import unquote
 
@@ -14,7 +15,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from dockclock.operators.tenants import active_names, list_tenants
+from dockclock.operators.tenants import active_names
 from dockclock.session import side_by_side
 from dockclock.sources import filesystem
 from dockclock.sources.schemas import SCHEMAS, TEXT, empty_frame, schema_of, small_frame
@@ -41,7 +42,7 @@ def combine_exports(folder: str, name: str, tenants: DataFrame, store: Store) ->
         for child in filesystem.children(spark, folder)
         if child.startswith(FOLDER_PREFIX)
     }
-    active = list_tenants(active_names(tenants))
+    active = active_names(tenants)
     problems = {tenant: "missing" for tenant in active if tenant not in present}
     read = partial(_read_exports, spark, folder, name)
 
@@ -62,11 +63,15 @@ def combine_exports(folder: str, name: str, tenants: DataFrame, store: Store) ->
     except (Py4JJavaError, PySparkException):
         side_by_side(spark, *(partial(try_export, tenant) for tenant in active if tenant in present))
         combined = store_the_rest()
+    report_problems(store, f"export_problems/{name}", problems)
+    return combined
+
 
+def report_problems(store: Store, name: str, problems: Mapping[str, str]) -> None:
+    """Log why some tenants' rows are absent, and store the list under a name."""
     for tenant, problem in problems.items():
-        log.warning("the %s export of %s is %s", name, tenant, problem)
-    store.write(f"export_problems/{name}", small_frame(spark, PROBLEM_SCHEMA, problems.items()))
-    return combined
+        log.warning("%s: %s: %s", name, tenant, problem)
+    store.write(name, small_frame(store.spark, PROBLEM_SCHEMA, problems.items()))
 
 
 def _tenant_of(child: str) -> str:

@@ -19,6 +19,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(located)]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, located = _locate(spark, folder)
+    return system.getContentSummary(located).getLength()
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

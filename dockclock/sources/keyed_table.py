@@ -30,6 +30,7 @@ class KeyedTable:
     ):
         self.schema = schema
         self.keys = keys
+        self.values = [name for name in schema.names if name not in keys]
         self._store = store.section(name)
         self._max_parts = max_parts
         self._parts = self._committed_parts()
@@ -85,8 +86,7 @@ class KeyedTable:
 
     def _newest(self, history: DataFrame, has_new_part: bool = False) -> DataFrame:
         if len(self._parts) + has_new_part > 1:
-            values = [name for name in self.schema.names if name not in self.keys]
-            newest = F.max_by(F.struct(*values, REMOVED), "_version").alias("_row")
+            newest = F.max_by(F.struct(*self.values, REMOVED), "_version").alias("_row")
             history = history.groupBy(*self.keys).agg(newest).select(*self.keys, "_row.*")
         return history.filter(f"{REMOVED} IS NOT TRUE").select(*self.schema.names)
 

@@ -33,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CRLF, LF = b"\r\n", b"\n"
 CHUNK_BYTES = 8 * 2**20
+PATHS_PER_TASK = 5_000
 
 ENTRY_SCHEMA = schema_of(file_path=TEXT, is_folder=FLAG, error_text=TEXT)
 CONTENT_SCHEMA = schema_of(file_path=TEXT, content=BinaryType())
@@ -108,8 +109,8 @@ def open_folder(location: str) -> Folder:
 
 def _dealt_out(paths: DataFrame) -> DataFrame:
     """A list of paths is tiny beside the work it stands for, so Spark must be told to spread it."""
-    spark = paths.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, 1)
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, paths.count() // PATHS_PER_TASK)
     return paths.select("file_path").repartition(n_tasks, "file_path")
 
 

@@ -18,6 +18,10 @@ from dockclock.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Adaptive execution leaves a table this small in one partition anyway. Saying so in advance spares
+# the shuffles with which it would find out.
+TINY_BYTES = 2**20
+
 _choosing_folder = threading.Lock()
 
 
@@ -46,7 +50,8 @@ def stage(frame: DataFrame) -> DataFrame:
     path = new_folder(spark, "stage")
     frame.write.mode("errorifexists").parquet(path)
     filesystem.remove_at_exit(spark, path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    return table.coalesce(1) if filesystem.total_bytes(spark, path) <= TINY_BYTES else table
 
 
 def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.text import fold
 from dockclock.operators.lineage import filter_functions
 from dockclock.operators.staging import with_step_paths
 from dockclock.operators.tenants import active_tenants
 from dockclock.sources.schemas import LONG, SCHEMAS, TEXT, TIME, schema_of
-from dockclock.sources.store import Store
-from dockclock.sources.tables import Tables
-from dockclock.streaming.job import Feed, StreamJob
+from dockclock.streaming.job import StreamJob
 
 TICKET_KEY = ["tenant", "dataset_id", "function_name", "in_path", "started_at"]
 SCHEMA = schema_of(
@@ -23,26 +20,19 @@ SCHEMA = schema_of(
 
 
 class BrokenSteps(StreamJob):
-    """Appends one ticket per broken step of an active tenant, named after its dataset.
-
-    ``tables`` supplies the registry and the datasets, which stand still while the job runs.
-    """
+    """Appends one ticket per broken step of an active tenant, with the name of its dataset."""
 
     name = "broken_steps"
 
-    def __init__(self, feed: Feed, store: Store, tables: Tables, rules: Rules = DEFAULT_RULES):
-        super().__init__(feed, store, rules)
-        self.tables = tables
-
     def writers(self) -> dict[str, DataStreamWriter]:
         broken = (
             filter_functions(self.feed["step_log"], self.rules.repair_functions)
             .filter("out_folder IS NULL OR out_name IS NULL")
-            .transform(active_tenants, self.tables["tenants"])
+            .transform(active_tenants, self.feed.tables["tenants"])
         )
         untraceable = F.expr("in_folder IS NULL OR in_name IS NULL OR started_at IS NULL")
         dataset = ["tenant", "dataset_id"]
-        names = self.tables["datasets"].groupBy(*dataset).agg(F.min("dataset_name").alias("dataset_name"))
+        names = self.feed.tables["datasets"].groupBy(*dataset).agg(F.min("dataset_name").alias("dataset_name"))
         tickets = (
             with_step_paths(broken.filter(~untraceable), self.rules)
             .withColumn("function_name", fold("function_name"))

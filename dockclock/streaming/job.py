@@ -21,6 +21,7 @@ from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import SCHEMAS, empty_frame
 from dockclock.sources.store import Store
+from dockclock.sources.tables import Tables
 
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,15 +33,17 @@ STATE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Feed:
-    """Logs that arrive as Parquet files in ``<folder>/<log name>/``."""
+    """Logs that arrive as Parquet files in ``<folder>/<log name>/``, beside tables that stand still."""
 
-    spark: SparkSession
+    tables: Tables
     folder: str
     files_per_batch: int = 1000
+    # Fixed for good when a job first starts; by default the session's shuffle partitions.
+    state_partitions: int | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(f"{self.folder}/{name}")
+        reader = self.tables.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}")
 
 
 class StreamJob(ABC):
@@ -59,7 +62,11 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start from the saved progress; ``trigger`` is, say, ``processingTime="1 minute"``."""
-        with _defaults(self.store.spark, STATE_DEFAULTS):
+        conf = self.store.spark.conf
+        settings = {name: conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+        if self.feed.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.feed.state_partitions)
+        with _while_starting(self.store.spark, settings):
             return [
                 writer.option("checkpointLocation", self.store.path(f"progress/{name}"))
                 .trigger(**trigger)
@@ -123,13 +130,16 @@ def held(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, just for the queries started meanwhile."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A query keeps the settings that it was started with, so the session gets its own back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
