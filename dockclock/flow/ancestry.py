@@ -10,6 +10,8 @@ from dockclock.functions.clock import hour_boundaries
 from dockclock.functions.paths import strip_fixed
 from dockclock.operators import graph
 from dockclock.operators.graph import FILE
+from dockclock.operators.reach import first_hops, total_over_reach
+from dockclock.operators.skew import equi_join
 from dockclock.operators.staging import with_step_paths
 from dockclock.session import side_by_side
 from dockclock.sources.scratch import stage
@@ -31,23 +33,18 @@ def lineage_cycles(steps: DataFrame) -> DataFrame:
 
 
 def file_families(step_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every linked path with its family: all that is connected to it by steps of any kind or date."""
+    """Every linked path with its family: all that steps of any kind or date connect to it."""
     links = stage(graph.step_links(with_step_paths(step_log, rules)))
-    derived = links.selectExpr("tenant", "out_path AS path", "false AS is_source").distinct()
-    return (
-        _name_components(graph.connected_components(links), "family_id")
-        .join(derived, FILE, "left")
-        .fillna(True, "is_source")
-    )
+    return _name_components(graph.connected_components(links), "family_id", "is_source")
 
 
-def _name_components(members: DataFrame, id_column: str) -> DataFrame:
+def _name_components(members: DataFrame, id_column: str, *kept: str) -> DataFrame:
     """Name each component after its smallest path. A join, as one may be too large for a window."""
     component = ["tenant", "component"]
     names = members.groupBy(*component).agg(
         F.min("path").alias(id_column), F.count("*").alias("n_paths")
     )
-    return members.join(names, component).select(*FILE, id_column, "n_paths")
+    return equi_join(members, names, component).select(*FILE, id_column, "n_paths", *kept)
 
 
 def downstream_impact(
@@ -56,21 +53,17 @@ def downstream_impact(
     """For each file that no step wrote: the files and loaded records that derive from it."""
     links = stage(graph.step_links(steps))
     written = links.selectExpr("tenant", "out_path AS in_path").distinct()
-    first_links = links.join(written, graph.INPUT, "left_anti")
-    starts = first_links.selectExpr("tenant", "in_path AS origin", "out_path AS path")
+    starts = first_hops(equi_join(links, written, graph.INPUT, "left_anti"))
     loaded = loads.groupBy("tenant", strip_fixed("path", rules).alias("path")).agg(
-        F.coalesce(F.sum("records_written"), F.lit(0)).alias("records")
+        F.sum("records_written").alias("records"), F.lit(1).alias("loaded")
     )
-    return (
-        graph.reachable(starts, links)
-        .join(loaded, FILE, "left")
-        .groupBy("tenant", F.col("origin").alias("source_path"))
-        .agg(
-            F.count("*").alias("n_descendants"),
-            (F.max("hops") + 1).alias("max_hops"),
-            F.count("records").alias("n_loaded"),
-            F.coalesce(F.sum("records"), F.lit(0)).alias("total_records"),
-        )
+    return total_over_reach(starts, links, loaded, {"loaded": F.sum, "records": F.sum}).selectExpr(
+        "tenant",
+        "origin AS source_path",
+        "n_paths AS n_descendants",
+        "hops + 1 AS max_hops",
+        "coalesce(loaded, 0) AS n_loaded",
+        "coalesce(records, 0) AS total_records",
     )
 
 
@@ -80,26 +73,18 @@ def end_to_end_turnaround(
     """Each loaded path's turnaround from the first landing of itself or any of its ancestors."""
     files, links = side_by_side(
         loads.sparkSession,
-        lambda: stage(loads.groupBy(*FILE).agg(F.min("load_end").alias("load_end"))),
-        lambda: stage(graph.step_links(steps)),
+        lambda: stage(loads.groupBy(FILE).agg(F.min("load_end").alias("load_end"))),
+        lambda: stage(graph.reverse(graph.step_links(steps))),
     )
     own_paths = F.explode(F.array("path", strip_fixed("path", rules)))
     starts = files.select("tenant", F.col("path").alias("origin"), own_paths.alias("path"))
-    landed = inventory.groupBy(*FILE).agg(F.min("landed_at").alias("landed_at"))
-    origins = (
-        graph.reachable(starts, graph.reverse(links))
-        .join(landed, FILE, "left")
-        .groupBy("tenant", "origin")
-        .agg(
-            F.count("*").alias("n_origins"),
-            F.min(F.when(F.isnotnull("landed_at"), F.struct("landed_at", "path"))).alias("first"),
-        )
-    )
+    landed = inventory.groupBy(FILE).agg(F.expr("struct(min(landed_at) AS time, path) AS first"))
+    origins = total_over_reach(starts, links, landed, {"first": F.min})
     return files.join(origins.withColumnRenamed("origin", "path"), FILE).select(
         *FILE,
         "load_end",
-        "n_origins",
+        F.col("n_paths").alias("n_origins"),
         F.col("first.path").alias("first_path"),
-        F.col("first.landed_at").alias("first_landed_at"),
-        hour_boundaries("first.landed_at", "load_end").alias("turnaround_hours"),
+        F.col("first.time").alias("first_landed_at"),
+        hour_boundaries("first.time", "load_end").alias("turnaround_hours"),
     )

@@ -15,6 +15,7 @@ from dockclock.functions.clock import days_of, hour_boundaries, midnight
 from dockclock.functions.figures import hours_until_missed
 from dockclock.functions.paths import basename, strip_fixed
 from dockclock.functions.text import ColumnOrName, fold
+from dockclock.operators.skew import equi_join
 from dockclock.operators.staging import processing_steps, raw_scans
 from dockclock.sources.scratch import stage
 
@@ -39,12 +40,13 @@ def raw_arrivals(file_inventory: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
 def load_clearings(load_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``(tenant, name, cleared_at)`` for each load attempt that ended."""
     ended = load_log.filter("file_name IS NOT NULL AND load_end IS NOT NULL")
-    return ended.select("tenant", tracking_name("file_name", rules), F.expr("load_end AS cleared_at"))
+    name = tracking_name("file_name", rules)
+    return ended.select("tenant", name, F.col("load_end").alias("cleared_at"))
 
 
 def clearings(load_log: DataFrame, step_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """``(tenant, name, cleared_at)`` for each load that ended and each processing step begun."""
-    begun = processing_steps(step_log, rules).filter("in_name IS NOT NULL AND started_at IS NOT NULL")
+    begun = processing_steps(step_log, rules).dropna(subset=["in_name", "started_at"])
     by_steps = begun.select("tenant", tracking_name("in_name", rules), "started_at")
     return load_clearings(load_log, rules).union(by_steps)
 
@@ -52,7 +54,7 @@ def clearings(load_log: DataFrame, step_log: DataFrame, rules: Rules = DEFAULT_R
 def with_first_clearing(arrivals: DataFrame, cleared: DataFrame) -> DataFrame:
     """Add ``cleared_at``: the earliest clearing of the file's name, or null."""
     first = cleared.groupBy(*NAME).agg(F.min("cleared_at").alias("cleared_at"))
-    return arrivals.join(first, NAME, "left")
+    return equi_join(arrivals, first, NAME, "left")
 
 
 def unloaded_backlog(files: DataFrame, closed_on: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -75,15 +77,14 @@ def daily_backlog(files: DataFrame, days: Period) -> DataFrame:
     day = ["tenant", "calendar_date"]
     arrival = F.to_date("arrived_at")
     clearing = F.when(F.isnotnull("cleared_at"), F.to_date(F.greatest("cleared_at", "arrived_at")))
-    movements = (
-        files.select("tenant", F.posexplode(F.array(arrival, clearing)).alias("leg", "calendar_date"))
+    legs = F.posexplode(F.array(arrival, clearing)).alias("leg", "calendar_date")
+    movements = stage(
+        files.select("tenant", legs)
         .groupBy(*day)
         .agg(F.expr("count_if(leg = 0) AS n_arrived"), F.expr("count_if(leg = 1) AS n_cleared"))
-        .transform(stage)
-    )
-    quiet_days = movements.select("tenant").distinct().select(
-        "tenant", F.explode(days_of(days)), F.lit(0), F.lit(0)
     )
+    tenants = movements.select("tenant").distinct()
+    quiet_days = tenants.select("tenant", F.explode(days_of(days)), F.lit(0), F.lit(0))
     so_far = Window.partitionBy("tenant").orderBy("calendar_date")
     return (
         movements.filter(F.isnotnull("calendar_date"))

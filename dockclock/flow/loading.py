@@ -9,8 +9,9 @@ from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.clock import elapsed_seconds, midnight
 from dockclock.functions.paths import canonical_path
 from dockclock.operators.ordered import max_before, running, sum_before
-from dockclock.operators.skew import find_crowds
+from dockclock.operators.skew import equi_join, find_crowds
 from dockclock.operators.staging import attempt_failed, load_attempts
+from dockclock.sources.scratch import stage
 
 FILE = ["tenant", "path"]
 
@@ -22,26 +23,27 @@ def started_attempts(load_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def load_retries(load_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each file with a failed attempt: how often it was tried, and when it recovered."""
-    attempts = started_attempts(load_log.distinct(), rules).withColumn("failed", attempt_failed())
-    troubled = (
-        attempts.groupBy(*FILE)
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.count_if("failed").alias("n_failed"),
-            F.min(F.when(F.col("failed"), F.col("load_start"))).alias("first_failure"),
-        )
-        .filter("n_failed > 0")
+    attempts = started_attempts(load_log, rules)
+    troubled = stage(
+        attempts.filter(attempt_failed())
+        .distinct()
+        .groupBy(*FILE)
+        .agg(F.count("*").alias("n_failed"), F.min("load_start").alias("first_failure"))
     )
-    # An inner join, which adaptive execution can split when one path has very many attempts.
-    recoveries = (
-        attempts.filter(~F.col("failed"))
-        .join(troubled, FILE)
-        .filter("load_start > first_failure")
+    recovery = F.when(F.expr("load_start > first_failure"), F.col("load_end"))
+    successes = (
+        equi_join(attempts.filter(~attempt_failed()), troubled, FILE)
+        .distinct()
         .groupBy(*FILE)
-        .agg(F.min("load_end").alias("recovered_at"))
+        .agg(F.count("*").alias("n_succeeded"), F.min(recovery).alias("recovered_at"))
     )
-    return troubled.join(recoveries, FILE, "left").withColumn(
-        "recovery_seconds", elapsed_seconds("first_failure", "recovered_at").cast("double")
+    return troubled.join(successes, FILE, "left").select(
+        *FILE,
+        F.expr("n_failed + coalesce(n_succeeded, 0) AS n_attempts"),
+        "n_failed",
+        "first_failure",
+        "recovered_at",
+        elapsed_seconds("first_failure", "recovered_at").cast("double").alias("recovery_seconds"),
     )
 
 
@@ -127,10 +129,12 @@ def month_end_loads(
     They arrived in an earlier month, arrived even before the look-back and so have no landing, or
     started after the cut-off at 00:00 on the last day and so are in no month's report.
     """
-    started = started_attempts(load_log, rules).groupBy(*FILE).agg(F.min("load_start").alias("start"))
+    attempts = started_attempts(load_log, rules)
+    started = attempts.groupBy(*FILE).agg(F.min("load_start").alias("start"))
     arrived = file_inventory.groupBy("tenant", canonical_path("path", rules).alias("path")).agg(
         F.min("created_at").alias("arrival")
     )
+    cut_off = midnight(F.last_day("month_start"))
     lookback = F.date_sub("month_start", rules.inventory_lookback_days)
     return (
         started.join(arrived, FILE, "left")
@@ -140,6 +144,6 @@ def month_end_loads(
             F.count("*").alias("n_files"),
             F.count_if(F.col("arrival") < midnight("month_start")).alias("n_carried_over"),
             F.count_if(F.col("arrival") < midnight(lookback)).alias("n_beyond_lookback"),
-            F.count_if(F.col("start") > midnight(F.last_day("month_start"))).alias("n_after_cutoff"),
+            F.count_if(F.col("start") > cut_off).alias("n_after_cutoff"),
         )
     )

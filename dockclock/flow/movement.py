@@ -29,7 +29,7 @@ def zone_dwell(file_inventory: DataFrame) -> DataFrame:
         .groupBy("tenant", fold("file_name"), "file_size")
         .agg(*(F.min(F.when(F.col("zone") == z, F.col("created_at"))).alias(z) for z in ROUTE))
     )
-    hops = [elapsed_seconds(start, end).alias(f"{start}_to_{end}") for start, end in pairwise(ROUTE)]
+    hops = [elapsed_seconds(old, new).alias(f"{old}_to_{new}") for old, new in pairwise(ROUTE)]
     dwells = first_seen.unpivot("tenant", hops, "hop", "seconds").filter(F.isnotnull("seconds"))
     counts = stage(tally(dwells, *group, "seconds"))
     return (
@@ -63,7 +63,7 @@ def step_handoffs(step_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         reads.union(writes).filter(F.isnotnull("path")),
         FILE,
         ["started_at", "is_write"],
-        find_crowds(FILE, *touched),
+        find_crowds(FILE, *touched, skip_nulls=True),
         writer=max_before(F.when(F.col("is_write"), F.struct("started_at", "function"))),
     )
     handoffs = timeline.filter("NOT is_write AND writer IS NOT NULL").select(

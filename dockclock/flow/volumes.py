@@ -15,8 +15,8 @@ PERCENTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # A percentile is off by at most one in this many ranks.
 RANK_ACCURACY = 2_000
 
-# A sketch keeps 2**14 hashes (128 KB): exact up to that many files, 0.8% standard error beyond.
-SKETCH_SIZE_BITS = 14
+# A sketch keeps 2**13 hashes (64 KB): exact up to that many files, 1.1% standard error beyond.
+SKETCH_SIZE_BITS = 13
 
 
 def approx_load_percentiles(load_log: DataFrame) -> DataFrame:

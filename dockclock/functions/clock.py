@@ -36,6 +36,11 @@ def plus_hours(time: ColumnOrName, hours: Column | int) -> Column:
     return as_column(time) + F.make_dt_interval(hours=F.lit(hours))
 
 
+def plus_days(time: ColumnOrName, days: int) -> Column:
+    """The same time of day a number of days later."""
+    return plus_hours(time, days * HOURS_PER_DAY)
+
+
 def hour_start(time: ColumnOrName) -> Column:
     """The beginning of the clock hour that holds the time."""
     return plus_hours(midnight(time), F.hour(time))

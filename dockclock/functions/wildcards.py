@@ -64,7 +64,7 @@ def _quoted(text: Column) -> Column:
 
 
 def _class_regex(token: Column) -> Column:
-    """A class as a choice between ranges. One that runs backwards, as in ``[2024-01]``, is empty."""
+    """A class as a choice of ranges. One that runs backwards, as in ``[2024-01]``, is empty."""
 
     def as_range(member: Column) -> Column:
         low, high = F.substring(member, 1, 1), F.substring(member, -1, 1)

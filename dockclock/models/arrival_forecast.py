@@ -37,7 +37,9 @@ CYCLES: dict[str, Callable[[date], int]] = {
 CALENDAR_SCHEMA = schema_of(calendar_date=DATE, cycle=TEXT, point=INT, n_days=INT)
 
 
-def daily_arrivals(file_inventory: DataFrame, until: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def daily_arrivals(
+    file_inventory: DataFrame, until: date, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """The number ``n`` of RAW scans per feed and date of creation, before a day."""
     return tally(
         in_zone(file_inventory, RAW).filter(F.col("created_at") < midnight(until)),
@@ -48,7 +50,7 @@ def daily_arrivals(file_inventory: DataFrame, until: date, rules: Rules = DEFAUL
 
 
 def forecast_feeds(arrivals: DataFrame, history: Period, horizon: Period) -> DataFrame:
-    """``forecast_rows`` per feed and day of the horizon; days on which none is expected are absent."""
+    """``forecast_rows`` per feed and day of the horizon on which any are expected."""
     spark = arrivals.sparkSession
     past, future = (F.broadcast(_calendar(spark, days)) for days in (history, horizon))
     n, n_days = F.col("n").cast("double"), F.col("n_days")
@@ -111,7 +113,8 @@ def forecast_daily_arrivals(
         .groupBy(*DAY)
         .agg(stable(F.sum("forecast_rows")).alias("forecast_rows"))
     )
-    forecast = store.write("forecast", days.join(actual, DAY, "left").join(expected, DAY, "left").fillna(0))
+    compared = days.join(actual, DAY, "left").join(expected, DAY, "left")
+    forecast = store.write("forecast", compared.fillna(0))
     report(
         store,
         forecast.agg(

@@ -26,7 +26,7 @@ LONGEST_MEAN_GAP = {"Daily": 3.5, "Weekly": 10, "BiWeekly": 20, "Monthly": 45}
 
 
 def learn_pattern(stem: ColumnOrName) -> Column:
-    """The stem up to its first varying number, then "a digit and anything"; else the stem itself."""
+    """The stem up to its first varying number, if any, and then "a digit and anything"."""
     varies_from = F.regexp_instr(stem, F.lit(VARYING_NUMBER))
     general = F.concat(as_literal(F.left(stem, varies_from - 1)), F.lit("[0-9]*"))
     return F.when(varies_from > 0, general).otherwise(as_literal(stem))
@@ -62,13 +62,14 @@ def suggest_catalog_patterns(facts: DataFrame, catalog: DataFrame) -> DataFrame:
         F.bool_or("can_look_up").alias("can_look_up"),
         F.min("path").alias("example_path"),
     )
-    active = catalog.select("tenant", map_key("map_name").alias("map_name"), F.lit(True).alias("active"))
+    known_maps = catalog.select("tenant", map_key("map_name").alias("map_name")).distinct()
+    active = known_maps.withColumn("active", F.lit(True))
     action = (
         F.when(F.isnull("map_name") | ~F.col("can_look_up"), "fix_logged_map")
         .when(F.col("active"), "add_pattern")
         .otherwise("add_map")
     )
-    return proposals.join(active.distinct(), ["tenant", "map_name"], "left").select(
+    return proposals.join(active, ["tenant", "map_name"], "left").select(
         *ENTRY,
         _likely_schedule().alias("schedule"),
         action.alias("action"),

@@ -99,7 +99,8 @@ def finished_files(
     file_inventory: DataFrame, load_log: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """RAW files that were loaded: when they arrived and finished, and whether that was ``late``."""
-    files = with_first_clearing(raw_arrivals(file_inventory, rules), load_clearings(load_log, rules))
+    arrivals = raw_arrivals(file_inventory, rules)
+    files = with_first_clearing(arrivals, load_clearings(load_log, rules))
     late = hour_boundaries("arrived_at", "cleared_at") >= hours_until_missed(TARGET_DAYS)
     return files.filter(F.isnotnull("cleared_at")).select(
         "tenant", "path", "arrived_at", late.alias("late"), F.expr("cleared_at AS finished_at")
@@ -107,7 +108,7 @@ def finished_files(
 
 
 def predict_late_loads(files: DataFrame, split_day: date, store: Store) -> DataFrame:
-    """Train on what was known before a day, store the model, and score the files from that day on."""
+    """Train on what was known before a day, store the model, and score the later files."""
     files, split = stage(files), midnight(split_day)
     model = LateRiskModel.train(files.filter(F.greatest("arrived_at", "finished_at") < split))
     later = files.filter(F.col("arrived_at") >= split).drop("finished_at")

@@ -1,10 +1,12 @@
-"""What the models share: fitted weights as plain columns, repeatable scores and a quality report."""
+"""What the models share: fitted weights, repeatable scores and a quality report."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -18,6 +20,9 @@ from dockclock.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Later digits depend on the order in which tasks were summed.
+STABLE_DECIMALS = 6
+
 WEIGHTS_SCHEMA = schema_of(outputs=ArrayType(ArrayType(DoubleType())))
 
 
@@ -36,7 +41,7 @@ class Weights:
         """Least squares for a numeric ``label``."""
         estimator = LinearRegression(solver="normal", regParam=1e-4)
         fitted = estimator.fit(_with_prior(examples, n_features, 1))
-        return cls([[fitted.intercept, *fitted.coefficients.toArray().tolist()]])
+        return cls._of([fitted.intercept], [fitted.coefficients.toArray()])
 
     @classmethod
     def classifier(
@@ -45,8 +50,11 @@ class Weights:
         """Logistic regression for a ``label`` that counts from 0, with an output for each label."""
         estimator = LogisticRegression(family="multinomial", regParam=penalty, tol=1e-4)
         fitted = estimator.fit(_with_prior(examples, n_features, n_labels))
-        intercepts, rows = fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray()
-        return cls([[float(first), *row.tolist()] for first, row in zip(intercepts, rows, strict=True)])
+        return cls._of(fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray())
+
+    @classmethod
+    def _of(cls, intercepts: ArrayLike, coefficients: ArrayLike) -> Weights:
+        return cls(np.column_stack([intercepts, coefficients]).round(STABLE_DECIMALS).tolist())
 
     def output(self, number: int = 0) -> Column:
         """The weighted sum of the features."""
@@ -56,9 +64,9 @@ class Weights:
 
     def with_chances(self, described: DataFrame) -> DataFrame:
         """Add ``chances``: the probability of each label."""
-        sums = F.array(*map(self.output, range(len(self.outputs))))
-        softmax = "transform(sums, own -> 1 / aggregate(sums, 0D, (all, sum) -> all + exp(sum - own)))"
-        return described.withColumn("sums", sums).withColumn("chances", F.expr(softmax)).drop("sums")
+        summed = described.withColumn("sums", F.array(*map(self.output, range(len(self.outputs)))))
+        softmax = "transform(sums, own -> 1 / aggregate(sums, 0D, (t, s) -> t + exp(s - own)))"
+        return summed.withColumn("chances", F.expr(softmax)).drop("sums")
 
     def save(self, store: Store) -> None:
         """Store the weights."""
@@ -89,8 +97,8 @@ def features(*numbers: Column) -> Column:
 
 
 def stable(score: Column) -> Column:
-    """A score without the last digits, which depend on the order in which tasks were summed."""
-    return F.round(score, 6)
+    """A score with only the digits that every run agrees on."""
+    return F.round(score, STABLE_DECIMALS)
 
 
 def report(store: Store, quality: DataFrame) -> None:

@@ -1,30 +1,34 @@
 """Reachability, components and loops among files, computed with joins.
 
 A graph is a frame of links ``(tenant, in_path, out_path)``; tenants never connect. Every algorithm
-runs until it is done, however long the chains are, and drops finished work after each pass.
+runs until it is done, however long the chains are. It works in passes of a few hops, writes down
+where it stands after each, and carries only unfinished work into the next.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import partial, reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockclock.operators.skew import equi_join
 from dockclock.session import side_by_side
 from dockclock.sources.scratch import stage, stage_measured
 
 FILE = ["tenant", "path"]
 INPUT = ["tenant", "in_path"]
 OUTPUT = ["tenant", "out_path"]
+LINK = ["tenant", "in_path", "out_path"]
 VISIT = ["tenant", "origin", "path"]
 
-LABEL_HOPS = 3
-SHORT_STRIDE, LONG_STRIDE = 2, 9
+# Up to this many rows, a hop costs less than writing down its result.
 FEW_ROWS = 5_000
+SHORT_STRIDE, LONG_STRIDE = 2, 9
+# A search keeps every hop's rows, so its plan grows with the square of the stride.
+LONGEST_SEARCH_STRIDE = 4
+LABEL_STRIDE = 3
 
 
 def stride_for(n_left: int) -> int:
@@ -34,90 +38,91 @@ def stride_for(n_left: int) -> int:
 
 def step_links(steps: DataFrame) -> DataFrame:
     """The distinct links of the steps that logged both an input and an output."""
-    return steps.select("tenant", "in_path", "out_path").dropna().distinct()
+    return steps.select(LINK).dropna().distinct()
 
 
 def reverse(links: DataFrame) -> DataFrame:
     """The links turned around."""
-    return links.withColumns({"in_path": F.col("out_path"), "out_path": F.col("in_path")})
+    return links.selectExpr("tenant", "out_path AS in_path", "in_path AS out_path")
 
 
-def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
+def search(starts: DataFrame, links: DataFrame, every_length: bool = False) -> DataFrame:
     """Search breadth-first from all origins at once.
 
     ``starts`` holds ``(tenant, origin, path)``: the paths at which an origin's search begins. The
-    result has each path that an origin reaches once, with the fewest ``hops`` that lead there.
+    result has each path that an origin reaches once, with the fewest ``hops`` that lead there. With
+    ``every_length`` it has a row for each length of route instead, and the links must have no loop.
     """
-    return _search(starts, links, lambda visits: visits.groupBy(VISIT).agg(F.min("hops").alias("hops")), True)
-
-
-def routes(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Like ``reachable``, but with a row for every length of route. The links must have no loop."""
-    return _search(starts, links, DataFrame.distinct, False)
-
-
-def _search(
-    starts: DataFrame, links: DataFrame, merge: Callable[[DataFrame], DataFrame], visit_once: bool
-) -> DataFrame:
-    onward = links.selectExpr("tenant AS link_tenant", "in_path", "out_path").dropna()
-    stay_or_move = "stack(2, path, hops, out_path, hops + 1) AS (path, hops)"
-    frontier = starts.selectExpr(*VISIT, "0 AS hops")
-    found, hops, stride = [], 0, SHORT_STRIDE
+    onward = links.select(LINK).filter("out_path IS NOT NULL").withColumnRenamed("in_path", "path")
+    frontier = starts.select(VISIT).filter("path IS NOT NULL").distinct()
+    found, levels, hops, stride = [], [frontier.withColumn("hops", F.lit(0))], 0, SHORT_STRIDE
     while True:
-        visits = frontier
+        searching = frontier.select("tenant", "origin").distinct()
         for _ in range(stride):
-            leads_on = F.expr(f"tenant = link_tenant AND path = in_path AND hops = {hops}")
-            moved = visits.join(onward, leads_on, "left").selectExpr("tenant", "origin", stay_or_move)
-            visits = merge(moved.filter("path IS NOT NULL"))
             hops += 1
-        if found and visit_once:
-            searching = frontier.select("tenant", "origin").distinct()
-            known = reduce(DataFrame.union, found).join(searching, ["tenant", "origin"], "left_semi")
-            visits = visits.join(known, VISIT, "left_anti")
-        elif found:
-            visits = visits.filter(f"hops > {hops - stride}")
+            moved = equi_join(frontier, onward, FILE)
+            frontier = moved.selectExpr("tenant", "origin", "out_path AS path").distinct()
+            levels.append(frontier.withColumn("hops", F.lit(hops)))
+        visits = reduce(DataFrame.union, levels)
+        if not every_length:
+            visits = _first_visits(visits, found, searching)
         visits, seen = stage_measured(visits, n_left=F.expr(f"count_if(hops = {hops})"))
         found.append(visits)
         if not seen["n_left"]:
             return reduce(DataFrame.union, found)
-        frontier, stride = visits.filter(f"hops = {hops}"), stride_for(seen["n_left"])
+        frontier, levels = visits.filter(f"hops = {hops}").drop("hops"), []
+        stride = LONGEST_SEARCH_STRIDE
+
+
+def _first_visits(visits: DataFrame, earlier: list[DataFrame], searching: DataFrame) -> DataFrame:
+    shortest = visits.groupBy(VISIT).agg(F.min("hops").alias("hops"))
+    if not earlier:
+        return shortest
+    known = reduce(DataFrame.union, earlier).join(searching, searching.columns, "left_semi")
+    return shortest.join(known, VISIT, "left_anti")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """A ``component`` label for each linked ``(tenant, path)``, ignoring the links' direction.
+    """Each linked path with a ``component`` label, direction aside, and whether it ``is_source``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): files merge into the nearby file with
-    the smallest hash, which shrinks any graph by a constant factor per pass.
+    First every output merges into one of its inputs, which settles copies and unpacked archives.
+    The rest is contracted at random (Bögeholz, Brand and Todor, 2020): groups merge into the nearby
+    one with the smallest hash, which shrinks any graph by a constant factor per pass.
     """
+    both_ends = F.expr("stack(2, out_path, in_path, in_path, NULL) AS (path, input)")
+    merged = (
+        links.select("tenant", both_ends)
+        .groupBy(FILE)
+        .agg(F.min("input").alias("input"))
+        .selectExpr(*FILE, "coalesce(input, path) AS label", "input IS NULL AS is_source")
+    )
     merges = []
-    for seed in count():
-        both_ways = links.union(reverse(links))
-        leaders = stage(_spread(_own_labels(both_ways), both_ways, F.xxhash64("label", F.lit(seed))))
-        merges.append(leaders)
-        between_groups = _with_end_labels(links, leaders).filter("in_label != out_label")
-        links, n_links = _stage_links(
-            between_groups.select(
-                "tenant",
-                F.least("in_label", "out_label").alias("in_path"),
-                F.greatest("in_label", "out_label").alias("out_path"),
-            ).distinct()
+    while True:
+        merges.append(stage(merged))
+        between_groups = (
+            _with_end_labels(links, merges[-1])
+            .filter("in_label != out_label")
+            .selectExpr("tenant", "least(in_label, out_label)", "greatest(in_label, out_label)")
         )
+        links, n_links = _stage_links(between_groups.toDF(*LINK).distinct())
         if n_links == 0:
             return reduce(_resolve, reversed(merges)).withColumnRenamed("label", "component")
+        rank = F.xxhash64("label", F.lit(len(merges)))
+        merged = _spread(_own_labels(links), links.union(reverse(links)), rank)
 
 
 def _resolve(final: DataFrame, earlier: DataFrame) -> DataFrame:
     """Follow an earlier pass's labels through the merges that came after it."""
     onward = final.selectExpr("tenant", "path AS label", "label AS final_label")
-    return earlier.join(onward, ["tenant", "label"], "left").selectExpr(
-        *FILE, "coalesce(final_label, label) AS label"
-    )
+    followed = equi_join(earlier, onward, ["tenant", "label"], "left")
+    return followed.withColumn("label", F.coalesce("final_label", "label")).drop("final_label")
 
 
 def loops(links: DataFrame) -> DataFrame:
     """A ``component`` label shared by paths that reach each other; no path on a loop is missing.
 
     Links from a path to itself are ignored, and a few paths may come back alone under their label.
+
     Paths that reach each other agree on their first ancestor and their first descendant in hash
     order. Where those two are one file, that file's loop is complete. Links between paths that
     disagree lie on no loop and are cut, and the rest is searched again.
@@ -128,10 +133,12 @@ def loops(links: DataFrame) -> DataFrame:
         searches = (partial(_first_ancestors, graph) for graph in (links, reverse(links)))
         above, below = side_by_side(links.sparkSession, *searches)
         paths = above.toDF(*FILE, "above").join(below.toDF(*FILE, "below"), FILE)
-        found.append(paths.filter("above = below").selectExpr(*FILE, "above AS component"))
-        undecided = paths.filter("above != below").selectExpr(*FILE, "struct(above, below) AS label")
+        found.append(paths.filter("above = below").selectExpr(*FILE, "above"))
+        undecided = paths.filter("above != below").withColumn("label", F.struct("above", "below"))
         agreeing = _with_end_labels(links, undecided).filter("in_label = out_label")
-        links = agreeing.select("tenant", "in_path", "out_path")
+        links, n_links = _stage_links(agreeing)
+        if n_links == 0:
+            break
     return reduce(DataFrame.union, found)
 
 
@@ -141,7 +148,8 @@ def _trim(links: DataFrame) -> DataFrame | None:
     while True:
         fed = links
         for _ in range(stride):
-            fed = fed.selectExpr("tenant", "out_path AS in_path").distinct().join(links, INPUT)
+            outputs = fed.selectExpr("tenant", "out_path AS in_path").distinct()
+            fed = equi_join(outputs, links, INPUT)
         links, n_links = _stage_links(fed)
         if n_links == 0:
             return None
@@ -159,8 +167,8 @@ def _first_ancestors(links: DataFrame) -> DataFrame:
     rank = F.struct(F.xxhash64("label"), "label")
     labels = stage(_spread(_own_labels(links), links, rank))
     while True:
-        shortcuts = labels.selectExpr("tenant", "label AS in_path", "path AS out_path")
-        improved = _spread(labels, links.unionByName(shortcuts), rank)
+        shortcuts = labels.selectExpr("tenant", "label", "path")
+        improved = _spread(labels, links.union(shortcuts), rank)
         compared = improved.join(labels.withColumnRenamed("label", "previous"), FILE)
         written, seen = stage_measured(compared, changed=F.expr("count_if(label != previous)"))
         labels = written.drop("previous")
@@ -169,26 +177,25 @@ def _first_ancestors(links: DataFrame) -> DataFrame:
 
 
 def _own_labels(links: DataFrame) -> DataFrame:
-    paths = links.select("tenant", F.explode(F.array("in_path", "out_path")).alias("path"))
+    paths = links.selectExpr("tenant", "explode(array(in_path, out_path)) AS path")
     return paths.distinct().withColumn("label", F.col("path"))
 
 
 def _spread(labels: DataFrame, links: DataFrame, rank: Column) -> DataFrame:
     """Pass labels a few hops along the links; each path keeps the one of lowest rank."""
-    staying = labels.selectExpr("tenant", "path AS in_path", "path AS out_path")
-    moves = links.unionByName(staying).withColumnRenamed("in_path", "path")
-    target, best = F.col("out_path").alias("path"), F.min_by("label", rank).alias("label")
-    for _ in range(LABEL_HOPS):
-        labels = labels.join(moves, FILE).groupBy("tenant", target).agg(best)
+    moves = links.union(labels.select("tenant", "path", "path")).toDF(*FILE, "target")
+    target, best = F.col("target").alias("path"), F.min_by("label", rank).alias("label")
+    for _ in range(LABEL_STRIDE):
+        labels = equi_join(labels, moves, FILE).groupBy("tenant", target).agg(best)
     return labels
 
 
 def _with_end_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
     at_input = labels.selectExpr("tenant", "path AS in_path", "label AS in_label")
     at_output = labels.selectExpr("tenant", "path AS out_path", "label AS out_label")
-    return links.join(at_input, INPUT).join(at_output, OUTPUT)
+    return equi_join(equi_join(links, at_input, INPUT), at_output, OUTPUT)
 
 
 def _stage_links(links: DataFrame) -> tuple[DataFrame, int]:
-    written, seen = stage_measured(links.select("tenant", "in_path", "out_path"), n=F.count("*"))
+    written, seen = stage_measured(links.select(LINK), n=F.count("*"))
     return written, seen["n"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.paths import strip_fixed
-from dockclock.operators.skew import NO_CROWDS, Crowds, attach, left_join
+from dockclock.operators.skew import NO_CROWDS, Crowds, attach, equi_join
 from dockclock.operators.staging import RAW, SPLIT, zone_twins
 
 # The witnesses of a landing, most trusted first.
@@ -35,7 +35,9 @@ LANDING_COLUMNS = [
 ]
 
 
-def match_own_scans(loads: DataFrame, inventory: DataFrame, crowds: Crowds = NO_CROWDS) -> DataFrame:
+def match_own_scans(
+    loads: DataFrame, inventory: DataFrame, crowds: Crowds = NO_CROWDS
+) -> DataFrame:
     """Attach the three witnesses that need no step log: the twin, the RAW and the SPLIT scans."""
     with_twin = match_twin(loads, zone_twins(inventory))
     return match_split(match_raw(with_twin, inventory, crowds), inventory, crowds)
@@ -97,7 +99,7 @@ def match_twin(loads: DataFrame, twins: DataFrame) -> DataFrame:
         "raw_landed_at AS twin_landed_at",
         "ftp_landed_at",
     )
-    return left_join(loads, by_name, ["tenant", "source_file_name", "file_size"])
+    return equi_join(loads, by_name, ["tenant", "source_file_name", "file_size"], "left")
 
 
 def _match_zone(loads: DataFrame, inventory: DataFrame, zone: str, crowds: Crowds) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.text import is_one_of
-from dockclock.operators.graph import INPUT, routes, stride_for
+from dockclock.operators.graph import INPUT, search, stride_for
+from dockclock.operators.skew import equi_join
 from dockclock.operators.substring_join import smallest_path_containing
 from dockclock.operators.tenants import list_tenants
 from dockclock.sources.schemas import TEXT, schema_of, small_frame
@@ -80,7 +81,7 @@ def _first_hop(steps: DataFrame) -> DataFrame:
         F.expr("min(struct(in_name IS NULL, in_name, function_name)) AS own"),
         F.min("function_name").alias("function_name"),
     )
-    return distinct.join(written, INPUT, "left").selectExpr(
+    return equi_join(distinct, written, INPUT, "left").selectExpr(
         *STEP_KEY,
         "if(follows, function_name, own.function_name) AS function_name",
         "if(follows, earlier_name, own.in_name) AS root_name",
@@ -104,7 +105,7 @@ def _look_back(steps: DataFrame, hops: int) -> DataFrame:
     traced = steps
     for _ in range(hops):
         files = traced.select("tenant", both_ends).groupBy(INPUT).agg(best)
-        traced = files.join(steps, INPUT).withColumns(extended)
+        traced = equi_join(files, steps, INPUT).withColumns(extended)
     return traced.drop("before")
 
 
@@ -113,7 +114,8 @@ def all_chains(steps: DataFrame, lineage: Lineage) -> DataFrame:
     root = F.struct(F.col("in_name").alias("root_name"), F.col("in_path").alias("root_path"))
     first_steps = lineage.without_failed(steps).select(root.alias("origin"), *STEP_KEY)
     later_steps = lineage.steps.filter("depth > 1").select(*STEP_KEY)
-    reached = routes(first_steps.withColumnRenamed("out_path", "path"), later_steps)
+    starts = first_steps.withColumnRenamed("out_path", "path")
+    reached = search(starts, later_steps, every_length=True)
     longer = reached.withColumnRenamed("path", "in_path").join(later_steps, INPUT)
     columns = ["tenant", "origin.*", "dataset_id", "in_path", "out_path"]
     return (
@@ -138,8 +140,9 @@ def repair_outputs(traced: DataFrame, loads: DataFrame, rules: Rules = DEFAULT_R
     broken = filter_functions(unlogged, rules.repair_functions)
     matches = smallest_path_containing(broken.withColumnRenamed("root_name", "name"), loads)
     output = F.when(is_one_of("function_name", rules.repair_functions), F.col("path"))
+    by_root = matches.withColumnRenamed("name", "root_name")
     repaired = (
-        unlogged.join(matches.withColumnRenamed("name", "root_name"), ["tenant", "root_name"], "left")
+        equi_join(unlogged, by_root, ["tenant", "root_name"], "left")
         .withColumns({"out_path": output, "repaired": output.isNotNull()})
         .drop("path")
     )

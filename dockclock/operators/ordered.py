@@ -1,7 +1,7 @@
 """Running figures within ordered groups of any size.
 
 A window sends a whole group to one task. Here only ordinary groups do; a crowded group is cut into
-consecutive slices, each slice is scanned on its own, and the totals of the earlier slices are added.
+consecutive slices, each is scanned on its own, and the totals of the earlier slices are added.
 Ranks, previous values, as-of joins and exact quantiles are all built on this.
 """
 

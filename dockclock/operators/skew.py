@@ -41,17 +41,20 @@ def crowded_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
-def find_crowds(keys: Sequence[str], *frames: DataFrame) -> Crowds:
+def find_crowds(
+    keys: Sequence[str], *frames: DataFrame, skip_nulls: bool = False, min_rows: int | None = None
+) -> Crowds:
     """Estimate the crowded keys from a thin sample, which costs a scan but next to no shuffle.
 
     A key that the bounded list has no room for holds under 0.01% of the rows, and is processed in
     the ordinary way.
     """
-    limit = crowded_rows(frames[0].sparkSession)
-    sightings = min(SIGHTINGS_PER_CROWD, limit)
-    samples = (frame.sample(sightings / limit, seed=0).select(*keys) for frame in frames)
+    min_rows = min_rows or crowded_rows(frames[0].sparkSession)
+    sightings = min(SIGHTINGS_PER_CROWD, min_rows)
+    samples = (frame.sample(sightings / min_rows, seed=0).select(*keys) for frame in frames)
+    sample = reduce(DataFrame.union, samples)
     heaviest = (
-        reduce(DataFrame.union, samples)
+        (sample.dropna() if skip_nulls else sample)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .count()
         .filter(F.col("count") >= sightings)
@@ -61,16 +64,17 @@ def find_crowds(keys: Sequence[str], *frames: DataFrame) -> Crowds:
     return Crowds(tuple(row.key_hash for row in heaviest))
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """``left.join(right, keys, "left")`` for keys that all begin alike, as tenants and paths do.
+def equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A join on columns of the same names, led by a hash of them. The left side keeps its keys.
 
-    Spark sorts on the first eight bytes of the first key and compares whole rows to break ties.
-    Leading with a hash of the keys leaves hardly any ties.
+    The hash serves twice. Spark sorts on the first bytes of the first key and compares whole rows
+    only on ties, of which tenants and paths would give a great many. And the join gets shuffles of
+    its own: adaptive execution does not split one that shares a shuffle with an aggregation.
     """
     theirs = {key: f"_right_{key}" for key in keys}
     same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs.values())})"
     condition = " AND ".join([same_hash, *(f"{own} = {other}" for own, other in theirs.items())])
-    joined = left.join(right.withColumnsRenamed(theirs), F.expr(condition), "left")
+    joined = left.join(right.withColumnsRenamed(theirs), F.expr(condition), how)
     return joined.drop(*theirs.values())
 
 
@@ -81,7 +85,7 @@ def attach(left: DataFrame, right: DataFrame, keys: list[str], crowds: Crowds) -
     cost little beside the result itself.
     """
     if not crowds:
-        return left_join(left, right, keys)
+        return equi_join(left, right, keys, "left")
 
     # One row per crowded key, so at most MAX_CROWDED_KEYS.
     n_shares = F.ceil(F.count("*") / crowded_rows(left.sparkSession))
@@ -98,7 +102,7 @@ def attach(left: DataFrame, right: DataFrame, keys: list[str], crowds: Crowds) -
         "_share", F.explode(F.sequence(F.lit(0), size - 1))
     )
     return (
-        left_join(visitors, dealt, [*keys, "_share"])
+        equi_join(visitors, dealt, [*keys, "_share"], "left")
         .filter(F.col("_matched") | F.isnull("_n_shares"))
         .drop("_share", "_n_shares", "_matched")
     )

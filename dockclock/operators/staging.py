@@ -33,7 +33,7 @@ def in_zone(file_inventory: DataFrame, zone: str) -> DataFrame:
 
 
 def raw_scans(file_inventory: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The RAW scans of any date that have a creation time and a ``path``, which is made canonical."""
+    """The RAW scans of any date that have a creation time and a path, made canonical."""
     located = in_zone(file_inventory, RAW).filter("path IS NOT NULL AND created_at IS NOT NULL")
     return located.withColumn("path", canonical_path("path", rules))
 

@@ -99,53 +99,62 @@ class FactBuild:
         flat = catalog.dataset_catalog(*(self.tables[name] for name in CATALOG_TABLES))
         return catalog.index_catalog(flat)
 
+    @computed_once
+    def schedules(self) -> DataFrame:
+        """The schedules of each dataset."""
+        return stage(catalog.dataset_schedules(self.patterns.entries))
+
+    @computed_once
+    def crowds(self) -> Crowds:
+        """The paths that very many steps, scans or loads name."""
+        outputs = self.steps.withColumnRenamed("out_path", "path")
+        return find_crowds(FILE, outputs, self.inventory, self.loads, skip_nulls=True)
+
+    @computed_once
+    def job_crowds(self) -> Crowds:
+        """The paths that very many jobs or loads name."""
+        return find_crowds(FILE, self.jobs, self.loads, skip_nulls=True)
+
     def prepare(self, *stages: str) -> None:
         """Compute the named stages at the same time."""
         side_by_side(self.tables.spark, *(partial(getattr, self, name) for name in stages))
 
     def landings(self) -> DataFrame:
         """Each load with its landing time and the source of that time."""
-
-        def scan_loads() -> tuple[DataFrame, Crowds]:
-            crowds = self._crowded_paths(self.inventory)
-            return landings.match_own_scans(self.loads, self.inventory, crowds), crowds
-
-        steps, (loads, crowds) = side_by_side(self.tables.spark, self._producers, scan_loads)
-        return self._land(loads, steps, crowds).select(*landings.LANDING_COLUMNS)
+        loads, steps = side_by_side(
+            self.tables.spark, lambda: self._scanned(self.loads), self._producers
+        )
+        return self._landed(loads, steps).select(landings.LANDING_COLUMNS)
 
     def facts(self, only_paths: DataFrame | None = None) -> DataFrame:
         """The fact table; ``only_paths`` limits it to the loads of some ``(tenant, path)``."""
-        return self.detailed_facts(only_paths).select(*FACT_SCHEMA.names)
+        return self.detailed_facts(only_paths).select(FACT_SCHEMA.names)
 
     def detailed_facts(self, only_paths: DataFrame | None = None) -> DataFrame:
         """The facts with what they were derived from: landing, sources and all three schedules."""
-
-        def describe_loads() -> tuple[DataFrame, DataFrame, Crowds]:
-            self.prepare("inventory", "jobs", "patterns")
-            crowds = self._crowded_paths(self.inventory, self.jobs)
-            schedules = stage(catalog.dataset_schedules(self.patterns.entries))
-            loads = self.loads if only_paths is None else self.loads.join(only_paths, FILE, "left_semi")
-            loads = catalog.schedule_via_pattern(loads, self.patterns)
-            loads = landings.match_own_scans(loads, self.inventory, crowds)
-            return catalog.schedule_via_jobs(loads, self.jobs, schedules, crowds), schedules, crowds
-
-        steps, (loads, schedules, crowds) = side_by_side(self.tables.spark, self._producers, describe_loads)
-        clock_start = roll_weekend("landed_at") if self.rules.weekend_to_monday else "landed_at"
+        loads, steps = side_by_side(
+            self.tables.spark, lambda: self._described_loads(only_paths), self._producers
+        )
+        landed = self._landed(loads, catalog.schedule_via_lineage(steps, self.schedules))
+        start = roll_weekend("landed_at") if self.rules.weekend_to_monday else "landed_at"
         schedule = F.coalesce(*(f"{source}_schedule" for source in catalog.SCHEDULE_SOURCES))
-        return self._land(loads, catalog.schedule_via_lineage(steps, schedules), crowds).withColumns(
-            {
-                "turnaround_hours": hour_boundaries(clock_start, "load_end"),
-                "frequency": F.rtrim(schedule),
-            }
+        return landed.withColumns(
+            {"turnaround_hours": hour_boundaries(start, "load_end"), "frequency": F.rtrim(schedule)}
         )
 
+    def _described_loads(self, only_paths: DataFrame | None) -> DataFrame:
+        """The loads with all that can be said about them while the steps are still being traced."""
+        self.prepare("schedules", "crowds", "job_crowds")
+        loads = self.loads if only_paths is None else self.loads.join(only_paths, FILE, "left_semi")
+        scanned = self._scanned(catalog.schedule_via_pattern(loads, self.patterns))
+        return catalog.schedule_via_jobs(scanned, self.jobs, self.schedules, self.job_crowds)
+
+    def _scanned(self, loads: DataFrame) -> DataFrame:
+        return landings.match_own_scans(loads, self.inventory, self.crowds)
+
     def _producers(self) -> DataFrame:
-        return self.repaired_steps.select(*lineage.STEP_KEY)
+        return self.repaired_steps.select(lineage.STEP_KEY)
 
-    def _land(self, loads: DataFrame, steps: DataFrame, crowds: Crowds) -> DataFrame:
+    def _landed(self, loads: DataFrame, steps: DataFrame) -> DataFrame:
         sound = self.lineage.without_failed(loads)
-        return landings.load_landings(sound, steps, self.inventory, self.rules, crowds)
-
-    def _crowded_paths(self, *logs: DataFrame) -> Crowds:
-        """The paths under which the steps' outputs or the given logs have very many rows."""
-        return find_crowds(FILE, self.steps.withColumnRenamed("out_path", "path"), *logs)
+        return landings.load_landings(sound, steps, self.inventory, self.rules, self.crowds)

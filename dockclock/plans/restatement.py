@@ -55,7 +55,8 @@ def _affected_paths(late: DataFrame, facts: DataFrame, loads: DataFrame) -> Data
     """The loaded paths for which a late row shows the file itself, its input or a twin."""
     scanned = late.select(*FILE).distinct()
     namesakes = late.selectExpr("tenant", "file_name AS source_file_name", "file_size").distinct()
-    by_input = facts.join(scanned.withColumnRenamed("path", "in_path"), ["tenant", "in_path"], "left_semi")
+    inputs = scanned.withColumnRenamed("path", "in_path")
+    by_input = facts.join(inputs, inputs.columns, "left_semi")
     by_twin = loads.join(namesakes, namesakes.columns, "left_semi")
     return scanned.union(by_input.select(*FILE)).union(by_twin.select(*FILE)).distinct()
 

@@ -20,7 +20,7 @@ def catalog_audit(
     step_log: DataFrame,
     job_log: DataFrame,
 ) -> DataFrame:
-    """Datasets whose entry is missing, incomplete or contradictory, and the log rows that cite them."""
+    """Datasets whose entry is missing, incomplete or contradictory, with their log rows."""
     mapped = dataset_details.join(maps.filter("active"), ["tenant", "detail_id"], "left_semi")
     schedule = F.nullif(fold("schedule"), F.lit("")).alias("schedule")
     evidence = [

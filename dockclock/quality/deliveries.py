@@ -14,8 +14,9 @@ from dockclock.functions.text import fold
 from dockclock.operators.catalog import sole_schedules
 from dockclock.operators.ordered import max_before, running, sum_before
 from dockclock.operators.quantiles import cumulate, tally, twice_median
-from dockclock.operators.skew import find_crowds
+from dockclock.operators.skew import equi_join, find_crowds
 from dockclock.operators.staging import RAW, in_zone, raw_scans
+from dockclock.sources.scratch import stage
 
 FILE = ["tenant", "path"]
 DATASET = ["tenant", "dataset_id"]
@@ -63,9 +64,9 @@ def size_outliers(
             "file_size",
         )
     )
-    files = scans.groupBy(*group, "path").agg(F.max("file_size").alias("file_size"))
+    files = stage(scans.groupBy(*group, "path").agg(F.max("file_size").alias("file_size")))
     medians = (
-        cumulate(tally(files, *group, "file_size"), group, "file_size", find_crowds(group, scans))
+        cumulate(tally(files, *group, "file_size"), group, "file_size", find_crowds(group, files))
         .filter(F.col("n_total") >= min_files)
         .groupBy(*group)
         .agg((twice_median("file_size") / 2).alias("median_size"))
@@ -73,7 +74,7 @@ def size_outliers(
     size, median = F.col("file_size").cast("decimal(20,0)"), F.col("median_size")
     kind = F.when(size * factor < median, "small").when(size > median * factor, "large")
     return (
-        files.join(medians, group)
+        equi_join(files, medians, group)
         .withColumns({"median_size": median.cast("double"), "kind": kind})
         .filter(F.isnotnull("kind"))
     )
@@ -100,7 +101,8 @@ def missed_deliveries(
     gap_days = day_boundaries("last_run", F.coalesce("next_run", F.lit(until)))
     return (
         scheduled.join(days, DATASET, "left")
-        .select(*DATASET, F.col("run_day").alias("last_run"), "schedule", next_run.alias("next_run"))
+        .select(*DATASET, "run_day", "schedule", next_run.alias("next_run"))
+        .withColumnRenamed("run_day", "last_run")
         .withColumn("gap_days", gap_days)
         .filter(F.isnull("last_run") | (F.col("gap_days") > interval + rules.default_target_days))
     )

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockclock.functions.clock import HOURS_PER_DAY, day_block, plus_hours
+from dockclock.functions.clock import day_block, plus_days
 from dockclock.functions.paths import basename
+from dockclock.operators.skew import equi_join
 from dockclock.sources.scratch import stage, stage_measured
 
 LOAD = ["tenant", "path", "file_size", "load_end"]
@@ -36,9 +37,8 @@ def recover_unknown_landings(
         .withColumn("block", day_block("landed_at", days))
     )
     shares = scans.groupBy(*BLOCK).agg(F.ceil(F.count("*") / scans_per_share).alias("n_shares"))
-    loads, seen = stage_measured(
-        _unlanded(landings, days).join(shares, BLOCK), busy=F.expr("count_if(n_shares > 1)")
-    )
+    loads = equi_join(_unlanded(landings, days), shares, BLOCK)
+    loads, seen = stage_measured(loads, busy=F.expr("count_if(n_shares > 1)"))
     if not seen["busy"]:
         return _best(loads.join(scans, BLOCK), max_distance)
 
@@ -61,7 +61,7 @@ def _unlanded(landings: DataFrame, days: int) -> DataFrame:
         .select(*LOAD)
         .distinct()
         .withColumn("name", basename("path"))
-        .withColumn("earliest", plus_hours("load_end", -days * HOURS_PER_DAY))
+        .withColumn("earliest", plus_days("load_end", -days))
         .withColumn("block", F.explode(blocks))
     )
 

@@ -16,7 +16,6 @@ from dockclock.functions.paths import (
     strip_fixed,
 )
 from dockclock.functions.text import fold
-from dockclock.operators.quantiles import tally
 from dockclock.operators.staging import load_attempts, processing_steps
 from dockclock.sources.tables import Tables
 
@@ -99,18 +98,19 @@ def path_spellings(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     on_drive = _starts_with_any("spelling", [alias for alias, _ in rules.path_aliases])
     on_share = _starts_with_any("spelling", [share for _, share in rules.path_aliases])
     beginnings = {"n_drive": on_drive, "n_share": on_share, "n_other": ~(on_drive | on_share)}
+    digest = F.xxhash64("spelling")
     files = (
-        tally(logged.filter(F.isnotnull("spelling")), "log_name", "tenant", "spelling")
+        logged.filter(F.isnotnull("spelling"))
         .groupBy("log_name", "tenant", canonical_path("spelling", rules))
         .agg(
-            F.count("*").alias("n_spellings"),
-            *(F.sum(F.col("n") * kind.cast("int")).alias(name) for name, kind in beginnings.items()),
+            (F.min(digest) != F.max(digest)).alias("ambiguous"),
+            *(F.count_if(begins_so).alias(name) for name, begins_so in beginnings.items()),
         )
     )
     return files.groupBy("log_name", "tenant").agg(
         *(F.sum(name).alias(name) for name in beginnings),
         F.count("*").alias("n_files"),
-        F.count_if(F.col("n_spellings") > 1).alias("n_ambiguous"),
+        F.count_if("ambiguous").alias("n_ambiguous"),
     )
 
 

@@ -65,8 +65,8 @@ def validate_logs(tables: Tables, store: Store) -> DataFrame:
     ``valid/`` is laid out like the input folder, so a run can read its logs from there.
     """
     tables.check("tenants", *LAYOUTS)
-    counts = side_by_side(tables.spark, *(partial(_validate, tables, store, name) for name in LAYOUTS))
-    return reduce(DataFrame.union, counts)
+    jobs = (partial(_validate, tables, store, name) for name in LAYOUTS)
+    return reduce(DataFrame.union, side_by_side(tables.spark, *jobs))
 
 
 def _validate(tables: Tables, store: Store, name: str) -> DataFrame:

@@ -39,7 +39,8 @@ def standalone(sql: str, **replaced: str) -> str:
         waiting += [other for other in needs[name] if other not in needs]
     if not needs:
         return sql
-    parts = ",\n".join(f"{name} AS (\n{known[name]}\n)" for name in TopologicalSorter(needs).static_order())
+    in_order = TopologicalSorter(needs).static_order()
+    parts = ",\n".join(f"{name} AS (\n{known[name]}\n)" for name in in_order)
     return f"WITH {parts}\nSELECT * FROM (\n{sql}\n)"
 
 

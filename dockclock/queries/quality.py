@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.config import DEFAULT_SETTINGS, Settings
 from dockclock.plans.fact_build import CATALOG_TABLES, FactBuild
-from dockclock.quality import catalog_gaps, coverage, deliveries, recovery, tracking_gaps, validation
+from dockclock.quality import (
+    catalog_gaps,
+    coverage,
+    deliveries,
+    recovery,
+    tracking_gaps,
+    validation,
+)
 from dockclock.queries import stages
 from dockclock.sources.store import Store
 from dockclock.sources.tables import Tables
@@ -76,7 +83,9 @@ def untracked_loads(
 ) -> DataFrame:
     """Folders and file types whose files are loaded without ever being scanned."""
     tables = Tables(spark, data_dir)
-    return tracking_gaps.untracked_loads(tables["load_log"], tables["file_inventory"], settings.rules)
+    return tracking_gaps.untracked_loads(
+        tables["load_log"], tables["file_inventory"], settings.rules
+    )
 
 
 def untraced_fixed_files(
@@ -124,5 +133,7 @@ def missed_deliveries(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Stretches in which a scheduled dataset had no load job for too long."""
-    tables, until = Tables(spark, data_dir), settings.history.day_after
-    return deliveries.missed_deliveries(tables["datasets"], tables["job_log"], until, settings.rules)
+    tables = Tables(spark, data_dir)
+    return deliveries.missed_deliveries(
+        tables["datasets"], tables["job_log"], settings.history.day_after, settings.rules
+    )

@@ -9,7 +9,9 @@ WITH cited AS (
     WHERE dataset_id IS NOT NULL
     GROUP BY 1, 2
 ), listed AS (
-    SELECT tenant, dataset_id, count(DISTINCT nullif(lower(rtrim(schedule, ' ')), '')) AS n_schedules
+    SELECT
+        tenant, dataset_id,
+        count(DISTINCT nullif(lower(rtrim(schedule, ' ')), '')) AS n_schedules
     FROM datasets
     GROUP BY 1, 2
 ), detailed AS (

@@ -1,5 +1,6 @@
 WITH RECURSIVE neighbours AS (
-    SELECT DISTINCT tenant, unnest([in_path, out_path]) AS path, unnest([out_path, in_path]) AS other
+    SELECT DISTINCT
+        tenant, unnest([in_path, out_path]) AS path, unnest([out_path, in_path]) AS other
     FROM logged_steps
     WHERE in_path IS NOT NULL AND out_path IS NOT NULL
 ), relatives AS (

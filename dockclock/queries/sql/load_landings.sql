@@ -10,7 +10,8 @@ SELECT
     in_raw.created_at AS raw_created_at,
     in_split.created_at AS split_created_at,
     twin.ftp_landed_at,
-    coalesce(input.landed_at, in_raw.landed_at, twin.raw_landed_at, in_split.landed_at) AS landed_at,
+    coalesce(input.landed_at, in_raw.landed_at, twin.raw_landed_at, in_split.landed_at)
+        AS landed_at,
     CASE
         WHEN input.landed_at IS NOT NULL THEN 'input'
         WHEN in_raw.landed_at IS NOT NULL THEN 'raw'
@@ -25,4 +26,5 @@ LEFT JOIN prepare_inventory input ON input.tenant = l.tenant AND input.path = st
 LEFT JOIN in_raw ON in_raw.tenant = l.tenant AND in_raw.path = l.path
 LEFT JOIN in_split ON in_split.tenant = l.tenant AND in_split.path = l.path
 LEFT JOIN zone_twins twin
-    ON twin.tenant = l.tenant AND twin.file_name = l.source_file_name AND twin.file_size = l.file_size
+    ON twin.tenant = l.tenant AND twin.file_name = l.source_file_name
+    AND twin.file_size = l.file_size

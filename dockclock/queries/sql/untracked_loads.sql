@@ -1,7 +1,8 @@
 WITH loaded AS (
     SELECT DISTINCT
         tenant, path,
-        NOT EXISTS (SELECT 1 FROM scans s WHERE s.tenant = a.tenant AND s.path = a.path) AS untracked
+        NOT EXISTS (SELECT 1 FROM scans s WHERE s.tenant = a.tenant AND s.path = a.path)
+            AS untracked
     FROM attempts a
 )
 SELECT

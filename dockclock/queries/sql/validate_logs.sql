@@ -14,7 +14,8 @@ SELECT
     log_name, tenant,
     CASE
         WHEN tenant NOT IN (SELECT tenant FROM tenants) THEN 'unknown_tenant'
-        WHEN coalesce(trim(place, ' '), '') = '' OR coalesce(trim(name, ' '), '') = '' THEN 'no_path'
+        WHEN coalesce(trim(place, ' '), '') = '' OR coalesce(trim(name, ' '), '') = ''
+            THEN 'no_path'
         WHEN began IS NULL THEN 'no_time'
         WHEN fn IS NULL THEN 'no_function'
         WHEN size < 0 THEN 'negative_size'

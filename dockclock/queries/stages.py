@@ -53,7 +53,8 @@ def dedupe_loads(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The period's load attempts, collapsed into one load per file."""
-    return staging.dedupe_loads(Tables(spark, data_dir)["load_log"], settings.period, settings.rules)
+    attempts = Tables(spark, data_dir)["load_log"]
+    return staging.dedupe_loads(attempts, settings.period, settings.rules)
 
 
 def prepare_steps(

@@ -42,7 +42,7 @@ def median_hours() -> Column:
 
 
 def turnaround_statistics(counts: DataFrame, keys: list[str], *more: Column) -> DataFrame:
-    """``n_files``, ``mean_days``, ``median_days`` and further aggregates per group of hour counts."""
+    """``n_files``, ``mean_days``, ``median_days`` and more, per group of hour counts."""
     return (
         cumulate(counts, keys, HOURS)
         .groupBy(*keys)
@@ -91,7 +91,8 @@ def raw_summary(counts: DataFrame) -> DataFrame:
 def monthly_trend(history: DataFrame) -> DataFrame:
     """Each month's figures, and their change since the calendar month just before."""
     keys = ["tenant", "frequency", "period_start"]
-    counts = hour_counts(history, "period_start").withColumn("frequency", frequency_key("frequency"))
+    keyed = history.withColumn("frequency", frequency_key("frequency"))
+    counts = hour_counts(keyed, "period_start")
     months = Window.partitionBy("tenant", "frequency").orderBy("period_start")
     follows_directly = F.add_months(F.lag("period_start").over(months), 1) == F.col("period_start")
 

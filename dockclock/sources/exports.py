@@ -61,7 +61,7 @@ def combine_exports(folder: str, name: str, tenants: DataFrame, store: Store) ->
     try:
         combined = store_the_rest()
     except (Py4JJavaError, PySparkException):
-        side_by_side(spark, *(partial(try_export, tenant) for tenant in active if tenant in present))
+        side_by_side(spark, *(partial(try_export, tenant) for tenant in present.keys() & active))
         combined = store_the_rest()
     report_problems(store, f"export_problems/{name}", problems)
     return combined

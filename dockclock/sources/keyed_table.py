@@ -2,13 +2,14 @@
 
 Each update is a new numbered folder with only the rows that changed, and the newest row of a key
 wins on reading. A folder counts once Spark has committed it, so a stop in mid-write leaves the
-previous version readable. Every so often a full snapshot is written instead, which keeps reads
-short; folders older than the newest snapshot are no longer read and may be archived.
+previous version readable. To keep reads short, an update now and then takes in the small folders
+before it. Those are no longer read, and may be archived.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,87 +19,112 @@ from dockclock.sources import filesystem
 from dockclock.sources.schemas import FLAG, empty_frame
 from dockclock.sources.store import Store
 
-REMOVED = "_removed"
-SNAPSHOT, CHANGES = "snapshot", "changes"
+REMOVED, VERSION = "_removed", "_version"
+
+
+class Part(NamedTuple):
+    """A folder that holds the net effect of the updates from ``first`` to ``last``."""
+
+    last: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        """The folder's name."""
+        return f"{self.last:010d}-since-{self.first}"
 
 
 class KeyedTable:
-    """One row per key, null keys being equal. A table has one writer at a time."""
+    """One row per key, null keys being equal. A table has one writer at a time.
+
+    Without ``keys``, rows are only ever added, and the writer sees to it that they are new.
+    """
 
     def __init__(
-        self, store: Store, name: str, schema: StructType, keys: list[str], max_parts: int = 16
+        self,
+        store: Store,
+        name: str,
+        schema: StructType,
+        keys: list[str] | None = None,
+        fan_in: int = 8,
     ):
         self.schema = schema
-        self.keys = keys
-        self.values = [name for name in schema.names if name not in keys]
+        self.keys = keys or []
+        self.values = [column for column in schema.names if column not in self.keys]
+        self._stored_schema = StructType([*schema, StructField(REMOVED, FLAG)])
         self._store = store.section(name)
-        self._max_parts = max_parts
+        self._fan_in = fan_in
         self._parts = self._committed_parts()
 
     @property
     def version(self) -> int:
         """The number of the newest update; -1 before the first."""
-        return _number_of(self._parts[-1]) if self._parts else -1
+        return self._parts[-1].last if self._parts else -1
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest(self._history())
+        return self._current(self._history(self._parts))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, which holds some key columns."""
         as_key = F.struct(*wanted.columns)
-        keys = wanted.select(as_key.alias("_wanted")).distinct()
-        return self._newest(self._history().join(keys, as_key == F.col("_wanted"), "left_semi"))
-
-    def upsert(
-        self, rows: DataFrame, removed: Column | bool = False, version: int | None = None
-    ) -> None:
-        """Insert or replace the rows, one per key; where ``removed`` holds, drop the key instead."""
-        version = self.version + 1 if version is None else version
-        if version <= self.version:
-            raise ValueError(f"version {version} is not newer than the stored {self.version}")
+        keys = wanted.distinct().select(as_key.alias("_wanted"))
+        history = self._history(self._parts)
+        return self._current(history.join(keys, as_key == F.col("_wanted"), "left_semi"))
+
+    def upsert(self, rows: DataFrame, removed: Column | bool = False) -> None:
+        """Insert or replace the rows, one per key; where ``removed`` holds, drop the key."""
+        version = self.version + 1
         changes = rows.select(*self.schema.names, F.lit(removed).alias(REMOVED))
-        if len(self._parts) < self._max_parts:
-            self._commit(changes, version, CHANGES)
-        else:
-            everything = self._history().union(changes.withColumn("_version", F.lit(version)))
-            self._commit(self._newest(everything, True), version, SNAPSHOT)
+        taken_in = self._due_for_merging()
+        if taken_in:
+            newest = changes.withColumn(VERSION, F.lit(version))
+            changes = self._net_effect(self._history(taken_in).union(newest))
+        self._commit(changes, Part(version, taken_in[0].first if taken_in else version))
 
     def clear(self) -> None:
         """Make the table empty."""
         if self._parts:
-            self._commit(empty_frame(self._store.spark, self.schema), self.version + 1, SNAPSHOT)
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        part = f"{version:012d}-{kind}"
-        self._store.write(part, rows)
-        self._parts = [part] if kind == SNAPSHOT else [*self._parts, part]
-
-    def _history(self) -> DataFrame:
-        stored = StructType([*self.schema, StructField(REMOVED, FLAG)])
-        parts = [
-            self._store.read(part, stored).withColumn("_version", F.lit(_number_of(part)))
-            for part in self._parts
-        ]
+            nothing = empty_frame(self._store.spark, self._stored_schema)
+            self._commit(nothing, Part(self.version + 1, 0))
+
+    def _commit(self, rows: DataFrame, new: Part) -> None:
+        self._store.write(new.name, rows)
+        self._parts = [*(part for part in self._parts if part.last < new.first), new]
+
+    def _due_for_merging(self) -> list[Part]:
+        """Parts merge as the digits of a counter carry, so a row is seldom written again."""
+        sizes = [part.last - part.first + 1 for part in self._parts]
+        start, size, run = len(sizes), 1, self._fan_in - 1
+        while start >= run and max(sizes[start - run : start]) <= size:
+            start, size = start - run, size * self._fan_in
+        return self._parts[start:]
+
+    def _history(self, parts: list[Part]) -> DataFrame:
         if not parts:
-            return empty_frame(self._store.spark, stored).withColumn("_version", F.lit(-1))
-        return reduce(DataFrame.union, parts)
-
-    def _newest(self, history: DataFrame, has_new_part: bool = False) -> DataFrame:
-        if len(self._parts) + has_new_part > 1:
-            newest = F.max_by(F.struct(*self.values, REMOVED), "_version").alias("_row")
-            history = history.groupBy(*self.keys).agg(newest).select(*self.keys, "_row.*")
-        return history.filter(f"{REMOVED} IS NOT TRUE").select(*self.schema.names)
-
-    def _committed_parts(self) -> list[str]:
+            return empty_frame(self._store.spark, self._stored_schema)
+        frames = (
+            self._store.read(part.name, self._stored_schema).withColumn(VERSION, F.lit(part.last))
+            for part in parts
+        )
+        return reduce(DataFrame.union, frames)
+
+    def _current(self, history: DataFrame) -> DataFrame:
+        rows = self._net_effect(history) if len(self._parts) > 1 else history
+        return rows.filter(f"{REMOVED} IS NOT TRUE").select(self.schema.names)
+
+    def _net_effect(self, history: DataFrame) -> DataFrame:
+        if not self.keys:
+            return history.drop(VERSION)
+        newest = F.max_by(F.struct(*self.values, REMOVED), VERSION).alias("_row")
+        return history.groupBy(self.keys).agg(newest).select(*self.keys, "_row.*")
+
+    def _committed_parts(self) -> list[Part]:
         spark, parts = self._store.spark, []
-        for part in sorted(filesystem.children(spark, self._store.folder), reverse=True):
-            if filesystem.is_committed(spark, self._store.path(part)):
+        names = filesystem.children(spark, self._store.folder)
+        written = [Part(*map(int, name.split("-since-"))) for name in names if "-since-" in name]
+        for part in sorted(written, reverse=True):
+            still_needed = not parts or part.last < parts[0].first
+            if still_needed and filesystem.is_committed(spark, self._store.path(part.name)):
                 parts.insert(0, part)
-                if part.endswith(SNAPSHOT):
-                    break
         return parts
-
-
-def _number_of(part: str) -> int:
-    return int(part.partition("-")[0])

@@ -31,6 +31,8 @@ from dockclock.sources.store import Store
 # The functions that run in tasks travel with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Folder = tuple[fs.FileSystem, str]
+
 CRLF, LF = b"\r\n", b"\n"
 CHUNK_BYTES = 8 * 2**20
 PATHS_PER_TASK = 5_000
@@ -47,9 +49,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """
     folders, found = spark.sql("SELECT '' AS file_path"), []
     while True:
-        entries, seen = stage_measured(
-            _for_each_path(folders, root, _list_folder, ENTRY_SCHEMA), deeper=F.count_if("is_folder")
-        )
+        listed = _for_each_path(folders, root, _list_folder, ENTRY_SCHEMA)
+        entries, seen = stage_measured(listed, deeper=F.count_if("is_folder"))
         found.append(entries.filter("NOT is_folder").drop("is_folder"))
         if seen["deeper"] == 0:
             return reduce(DataFrame.union, found)
@@ -77,7 +78,8 @@ def convert_newlines(
     convert = partial(_convert_file, target=open_folder(target), ending=ending)
     outcomes = _for_each_path(_dealt_out(chosen), source, convert, OUTCOME_SCHEMA)
     unlisted = entries.filter(F.isnotnull("error_text"))
-    return store.write("newline_conversions", outcomes.unionByName(unlisted, allowMissingColumns=True))
+    outcomes = outcomes.unionByName(unlisted, allowMissingColumns=True)
+    return store.write("newline_conversions", outcomes)
 
 
 def copy_with_endings(
@@ -95,9 +97,6 @@ def copy_with_endings(
     return n_read, n_written + target.write(held_back)
 
 
-Folder = tuple[fs.FileSystem, str]
-
-
 def open_folder(location: str) -> Folder:
     """The file system that holds a folder, and the folder's path within it."""
     if location.startswith("file:") or "://" not in location:
@@ -139,7 +138,8 @@ def _list_folder(folder: Folder, relative: str) -> Iterator[tuple]:
         yield relative, False, str(error)
     else:
         for entry in entries:
-            yield posixpath.join(relative, entry.base_name), entry.type == fs.FileType.Directory, None
+            is_folder = entry.type == fs.FileType.Directory
+            yield posixpath.join(relative, entry.base_name), is_folder, None
 
 
 def _read_file(folder: Folder, relative: str) -> Iterator[tuple]:

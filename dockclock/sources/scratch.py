@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from dockclock.sources import filesystem
 
@@ -33,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_folder:
         if context.getCheckpointDir() is None:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="dockclock-"))
         return context.getCheckpointDir()
@@ -54,8 +53,8 @@ def stage(frame: DataFrame) -> DataFrame:
     return table.coalesce(1) if filesystem.total_bytes(spark, path) <= TINY_BYTES else table
 
 
-def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``stage``, with aggregates over the whole frame that are taken while it is written."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return stage(frame.observe(observation, *named)), observation.get
+def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+    """``stage``, together with a few aggregates over the whole table that steer what comes next."""
+    table = stage(frame)
+    (measured,) = table.agg(*(measure.alias(name) for name, measure in measures.items())).collect()
+    return table, measured

@@ -13,9 +13,15 @@ from dockclock.operators.tenants import active_tenants
 from dockclock.sources.schemas import LONG, SCHEMAS, TEXT, TIME, schema_of
 from dockclock.streaming.job import StreamJob
 
-TICKET_KEY = ["tenant", "dataset_id", "function_name", "in_path", "started_at"]
+DATASET = ["tenant", "dataset_id"]
+TICKET_KEY = [*DATASET, "function_name", "in_path", "started_at"]
 SCHEMA = schema_of(
-    tenant=TEXT, dataset_id=LONG, function_name=TEXT, in_path=TEXT, started_at=TIME, dataset_name=TEXT
+    tenant=TEXT,
+    dataset_id=LONG,
+    function_name=TEXT,
+    in_path=TEXT,
+    started_at=TIME,
+    dataset_name=TEXT,
 )
 
 
@@ -31,14 +37,14 @@ class BrokenSteps(StreamJob):
             .transform(active_tenants, self.feed.tables["tenants"])
         )
         untraceable = F.expr("in_folder IS NULL OR in_name IS NULL OR started_at IS NULL")
-        dataset = ["tenant", "dataset_id"]
-        names = self.feed.tables["datasets"].groupBy(*dataset).agg(F.min("dataset_name").alias("dataset_name"))
+        datasets = self.feed.tables["datasets"]
+        names = datasets.groupBy(DATASET).agg(F.min("dataset_name").alias("dataset_name"))
         tickets = (
             with_step_paths(broken.filter(~untraceable), self.rules)
             .withColumn("function_name", fold("function_name"))
             .select(*TICKET_KEY)
             .dropDuplicates()
-            .join(names, dataset, "left")
+            .join(names, DATASET, "left")
         )
         return {
             "tickets": self._appending(tickets, "tickets"),

@@ -39,7 +39,7 @@ class HourlyArrivals(StreamJob):
             )
         )
         table = self._table()
-        return {"hours": updating(hours, table, lambda rows, n: table.upsert(rows, version=n))}
+        return {"hours": updating(hours, table, table.upsert)}
 
     def result(self) -> DataFrame:
         """The figures of every hour seen so far."""

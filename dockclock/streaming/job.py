@@ -33,7 +33,7 @@ STATE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Feed:
-    """Logs that arrive as Parquet files in ``<folder>/<log name>/``, beside tables that stand still."""
+    """Logs that arrive as Parquet files in ``<folder>/<log name>/``, and standing tables."""
 
     tables: Tables
     folder: str
@@ -95,25 +95,27 @@ class StreamJob(ABC):
 
 
 def updating(
-    rows: DataFrame, table: KeyedTable, update: Callable[[DataFrame, int], None]
+    rows: DataFrame, table: KeyedTable, update: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
-    """A sink that lets ``update`` write each batch as the table's version of the same number.
+    """A sink that lets ``update`` write one version of the table for each batch.
 
     After a stop, Spark offers the last batch again. If the table already has it, the batch is only
     run through, which its state needs.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        if number > table.version:
-            update(batch, number)
-        else:
+        if number == table.version + 1:
+            update(batch)
+        elif number == table.version:
             batch.write.format("noop").mode("overwrite").save()
+        else:
+            raise RuntimeError(f"batch {number} does not follow the table's {table.version}")
 
     return rows.writeStream.outputMode("update").foreachBatch(on_batch)
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
-    """Drop rows that equal an earlier one. The state holds a 32-byte digest in place of each row."""
+    """Drop rows that equal an earlier one. The state holds only a 32-byte digest of each."""
     as_text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
     digested = rows.withColumn("_digest", F.unhex(F.sha2(as_text, 256)))
     return digested.dropDuplicates(["_digest"]).drop("_digest")

@@ -35,7 +35,7 @@ class LoadFailures(StreamJob):
         )
         diluted = F.col("n_failed") * 100 < F.col("n_attempts") * MIN_FAILED_PCT
         table = self._table()
-        return {"alerts": updating(windows, table, lambda rows, n: table.upsert(rows, diluted, n))}
+        return {"alerts": updating(windows, table, lambda rows: table.upsert(rows, diluted))}
 
     def result(self) -> DataFrame:
         """The alerts that stand."""

@@ -35,10 +35,10 @@ class LoadSessions(StreamJob):
         attempts = first_sightings(self.feed["load_log"].filter(F.isnotnull("load_start")))
         table = self._table()
 
-        def merge(batch: DataFrame, number: int) -> None:
+        def merge(batch: DataFrame) -> None:
             with held(session_pieces(batch)) as pieces:
                 changes = session_changes(table.lookup(pieces.select(*MAP)), pieces)
-                table.upsert(changes, F.col("superseded"), number)
+                table.upsert(changes, removed=F.col("superseded"))
 
         return {"sessions": updating(attempts, table, merge)}
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dockclock.flow.backlog import NAME, clearings, tracking_name
 from dockclock.functions.clock import hour_start, plus_hours
 from dockclock.functions.figures import hours_until_missed
+from dockclock.operators.skew import equi_join
 from dockclock.operators.staging import raw_scans
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import TEXT, TIME, schema_of
@@ -27,8 +28,10 @@ ALERT_SCHEMA = schema_of(tenant=TEXT, path=TEXT, arrived_at=TIME, due_at=TIME, c
 
 
 class OverdueFiles(StreamJob):
-    """Follows arrivals, loads and steps together. Files meet their clearing in a join, not in the
-    state of one key, because very many files may share a name."""
+    """Follows arrivals, loads and steps together.
+
+    Files meet their clearing in a join, not in the state of one key, as very many may share a name.
+    """
 
     name = "overdue_files"
 
@@ -40,11 +43,11 @@ class OverdueFiles(StreamJob):
         events = arrivals.union(cleared.selectExpr(*NAME, "NULL", "cleared_at"))
         firsts, alerts = KeyedTable(self.store, "firsts", FIRST_SCHEMA, FIRST_KEYS), self._alerts()
 
-        def merge(batch: DataFrame, number: int) -> None:
+        def merge(batch: DataFrame) -> None:
             with held(_earliest(firsts.lookup(batch.select(*NAME)), batch)) as known:
                 # The alerts go first: until the firsts are committed, the batch will be repeated.
-                alerts.upsert(self._revised_alerts(known), ~self._not_in_time("arrived_at", "cleared_at"))
-                firsts.upsert(known.filter("seen_at IS DISTINCT FROM stored_at"), version=number)
+                alerts.upsert(self._revised_alerts(known), removed=~F.col("stands"))
+                firsts.upsert(known.filter("seen_at IS DISTINCT FROM stored_at"))
 
         return {"alerts": updating(events, firsts, merge)}
 
@@ -62,11 +65,11 @@ class OverdueFiles(StreamJob):
         cleared = known.filter(F.isnull("path")).selectExpr(
             *NAME, "seen_at AS cleared_at", "stored_at AS cleared_before"
         )
-        had_alert = F.isnotnull("arrived_before") & self._not_in_time("arrived_before", "cleared_before")
         return (
-            files.join(cleared, NAME, "left")
+            equi_join(files, cleared, NAME, "left")
             .filter("NOT (arrived_at <=> arrived_before AND cleared_at <=> cleared_before)")
-            .filter(had_alert | self._not_in_time("arrived_at", "cleared_at"))
+            .withColumn("stands", self._not_in_time("arrived_at", "cleared_at"))
+            .filter(F.col("stands") | self._not_in_time("arrived_before", "cleared_before"))
             .withColumn("due_at", self._due_at("arrived_at"))
         )
 
@@ -74,7 +77,8 @@ class OverdueFiles(StreamJob):
         return plus_hours(hour_start(arrived), hours_until_missed(self.rules.default_target_days))
 
     def _not_in_time(self, arrived: str, cleared: str) -> Column:
-        return F.isnull(cleared) | (F.col(cleared) >= self._due_at(arrived))
+        too_late = F.isnull(cleared) | (F.col(cleared) >= self._due_at(arrived))
+        return F.isnotnull(arrived) & too_late
 
     def _alerts(self) -> KeyedTable:
         return KeyedTable(self.store, "alerts", ALERT_SCHEMA, ["tenant", "path"])

@@ -1,4 +1,9 @@
-"""Turnaround as it happens, from pairing RAW landings with finished loads of the same path."""
+"""Turnaround as it happens, from pairing RAW landings with finished loads of the same path.
+
+The events seen so far are kept in a table, and each batch is joined with them as a batch. Spark's
+stream-stream join would keep all events of a path in one task for good; a batch join is split when
+a path is busy.
+"""
 
 from __future__ import annotations
 
@@ -6,55 +11,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dockclock.functions.clock import (
-    HOURS_PER_DAY,
-    day_block,
-    hour_boundaries,
-    landed_at,
-    plus_hours,
-)
+from dockclock.functions.clock import day_block, hour_boundaries, landed_at, plus_days
+from dockclock.operators.skew import equi_join
 from dockclock.operators.staging import load_attempts, raw_scans
-from dockclock.sources.schemas import LONG, TEXT, TIME, schema_of
-from dockclock.streaming.job import StreamJob
+from dockclock.sources.keyed_table import KeyedTable
+from dockclock.sources.schemas import FLAG, LONG, TEXT, TIME, schema_of
+from dockclock.streaming.job import StreamJob, held, updating
 
-SCHEMA = schema_of(tenant=TEXT, path=TEXT, landed_at=TIME, load_end=TIME, turnaround_hours=LONG)
+FILE = ["tenant", "path"]
+EVENT_SCHEMA = schema_of(tenant=TEXT, path=TEXT, moment=TIME, is_landing=FLAG)
+PAIR_SCHEMA = schema_of(
+    tenant=TEXT, path=TEXT, landed_at=TIME, load_end=TIME, turnaround_hours=LONG
+)
 
 # A load that ends later than this after a landing belongs to another delivery.
 HORIZON_DAYS = 31
 
 
 class RawTurnaround(StreamJob):
-    """Appends each pair once, whichever of its two sides arrives first.
-
-    The join key includes a block of days, so a path that is reused for years is not compared with
-    its whole history, and does not stay in one state partition.
-    """
+    """Appends each pair once, whichever of its two sides arrives first."""
 
     name = "raw_turnaround"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        horizon = plus_hours("landed_at", HORIZON_DAYS * HOURS_PER_DAY)
-        blocks = F.array(day_block("landed_at", HORIZON_DAYS), day_block(horizon, HORIZON_DAYS))
-        landings = (
-            raw_scans(self.feed["file_inventory"], self.rules)
-            .withColumn("landed_at", landed_at("created_at", "modified_at", self.rules))
-            .select("tenant", "path", "landed_at")
-            .dropDuplicates()
-            .withColumn("block", F.explode(blocks))
-        )
-        finishes = (
-            load_attempts(self.feed["load_log"].filter(F.isnotnull("load_end")), self.rules)
-            .select("tenant", "path", "load_end")
-            .dropDuplicates()
-            .withColumn("block", day_block("load_end", HORIZON_DAYS))
+        landing = landed_at("created_at", "modified_at", self.rules)
+        landings = raw_scans(self.feed["file_inventory"], self.rules).select(
+            *FILE, landing.alias("moment"), F.lit(True).alias("is_landing")
         )
-        pairs = (
-            landings.join(finishes, ["tenant", "path", "block"])
-            .filter(F.col("load_end").between(F.col("landed_at"), horizon))
-            .withColumn("turnaround_hours", hour_boundaries("landed_at", "load_end"))
-        )
-        return {"pairs": self._appending(pairs.select(*SCHEMA.names), "pairs")}
+        ended = load_attempts(self.feed["load_log"].filter(F.isnotnull("load_end")), self.rules)
+        events = landings.union(ended.select(*FILE, "load_end", F.lit(False)))
+        seen, pairs = KeyedTable(self.store, "events", EVENT_SCHEMA), self._pairs()
+
+        def merge(batch: DataFrame) -> None:
+            with held(_with_novelty(seen.lookup(batch.select(FILE)), batch)) as known:
+                # After a stop between the two writes, the pairs are one version ahead.
+                if pairs.version == seen.version:
+                    new, old = known.filter("is_new"), known.filter("NOT is_new")
+                    pairs.upsert(pair_up(new, known).union(pair_up(old, new)))
+                seen.upsert(known.filter("is_new"))
+
+        return {"pairs": updating(events, seen, merge)}
 
     def result(self) -> DataFrame:
         """All pairs so far."""
-        return self._appended("pairs", SCHEMA)
+        return self._pairs().read()
+
+    def _pairs(self) -> KeyedTable:
+        return KeyedTable(self.store, "pairs", PAIR_SCHEMA)
+
+
+def pair_up(with_landings: DataFrame, with_finishes: DataFrame) -> DataFrame:
+    """The landings among some events, paired with the finishes among others.
+
+    The join key includes a block of days, so that a path which is reused for years is not compared
+    with its whole history.
+    """
+    horizon = plus_days("landed_at", HORIZON_DAYS)
+    blocks = F.array(day_block("landed_at", HORIZON_DAYS), day_block(horizon, HORIZON_DAYS))
+    landings = with_landings.filter("is_landing").selectExpr(*FILE, "moment AS landed_at")
+    finishes = with_finishes.filter("NOT is_landing").selectExpr(*FILE, "moment AS load_end")
+    close_in_time = equi_join(
+        landings.withColumn("block", F.explode(blocks)),
+        finishes.withColumn("block", day_block("load_end", HORIZON_DAYS)),
+        [*FILE, "block"],
+    )
+    pairs = close_in_time.filter(F.col("load_end").between(F.col("landed_at"), horizon))
+    return pairs.withColumn("turnaround_hours", hour_boundaries("landed_at", "load_end"))
+
+
+def _with_novelty(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The distinct events of both, each marked whether it ``is_new``."""
+    both = stored.selectExpr("*", "false AS is_new").union(batch.selectExpr("*", "true"))
+    return both.groupBy(EVENT_SCHEMA.names).agg(F.bool_and("is_new").alias("is_new"))

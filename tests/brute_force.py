@@ -17,7 +17,8 @@ def wildcard_match(pattern, text, any_run="%"):
             return False
         if pattern[p] == "[":
             end = pattern.find("]", p)
-            return end > 0 and _in_class(pattern[p + 1 : end], text[t]) and rest_matches(end + 1, t + 1)
+            fits = end > 0 and _in_class(pattern[p + 1 : end], text[t])
+            return fits and rest_matches(end + 1, t + 1)
         return pattern[p] in ("_", text[t]) and rest_matches(p + 1, t + 1)
 
     return rest_matches(0, 0)

@@ -22,7 +22,8 @@ def records(seed, n_rows=900):
     rng = random.Random(seed)
 
     def respell(text):
-        return rng.choice([text, text, text.upper(), text + " ", text.replace("Y:\\", "\\\\share\\")])
+        on_share = text.replace("Y:\\", "\\\\share\\")
+        return rng.choice([text, text, text.upper(), text + " ", on_share])
 
     def file(number=None):
         number = rng.choice([0, *rng.choices(range(90), k=9)]) if number is None else number
@@ -70,7 +71,8 @@ def records(seed, n_rows=900):
 
     def step():
         source = rng.randrange(80)
-        (in_folder, in_name), (out_folder, out_name) = file(source), file(source + rng.randint(1, 9))
+        in_folder, in_name = file(source)
+        out_folder, out_name = file(source + rng.randint(1, 9))
         return dict(
             dataset_id=rng.randrange(12),
             function_name=respell(rng.choice(FUNCTIONS)),

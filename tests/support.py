@@ -29,7 +29,8 @@ def frame(spark, columns, rows):
 
 def table(spark, name, records):
     """An input table from dictionaries; a column that is left out is null."""
-    rows = [[({"tenant": TENANT} | r).get(column) for column in SCHEMAS[name].names] for r in records]
+    filled = [{"tenant": TENANT} | record for record in records]
+    rows = [[record.get(column) for column in SCHEMAS[name].names] for record in filled]
     return small_frame(spark, SCHEMAS[name], rows)
 
 

@@ -17,7 +17,8 @@ def test_percentiles_are_run_times_of_nearly_the_right_rank(spark, data_dir):
     exact = run_sql(
         data_dir,
         """
-        SELECT tenant, list_sort(list(date_diff('microsecond', load_start, load_end) / 1e6)) AS times
+        SELECT tenant,
+            list_sort(list(date_diff('microsecond', load_start, load_end) / 1e6)) AS times
         FROM load_log WHERE load_end >= load_start GROUP BY ROLLUP (tenant)
         """,
     )

@@ -21,7 +21,11 @@ def contents(folder):
     }
 
 
-@given(st.lists(st.sampled_from(b"a\r\n")).map(bytes), st.integers(1, 5), st.sampled_from([CRLF, LF]))
+@given(
+    text=st.lists(st.sampled_from(b"a\r\n")).map(bytes),
+    chunk_bytes=st.integers(1, 5),
+    ending=st.sampled_from([CRLF, LF]),
+)
 def test_chunk_borders_do_not_change_the_conversion(text, chunk_bytes, ending):
     target = io.BytesIO()
     sizes = copy_with_endings(io.BytesIO(text), target, ending, chunk_bytes)
@@ -55,7 +59,8 @@ def test_newlines_are_converted_and_all_else_is_kept(store, tmp_path):
         "t/.hidden/dir.csv/deep.csv": b"\r\n\r\n",
     }
     assert ("top.csv", 7, 1, None) in bag(outcomes)
-    assert list(bag(outcomes.filter("error_text IS NOT NULL"), "file_path")) == [("unreadable.csv",)]
+    passed_over = outcomes.filter("error_text IS NOT NULL")
+    assert list(bag(passed_over, "file_path")) == [("unreadable.csv",)]
 
     assert set(bag(convert_newlines(str(target), str(again), store), "n_changed")) == {(0,)}
     assert contents(again) == contents(target)

@@ -46,7 +46,8 @@ def test_a_period_cannot_end_before_it_starts():
 def test_rules_from_a_file(tmp_path):
     file = tmp_path / "rules.toml"
     file.write_text("default_target_days = 3\npath_aliases = [['Z:', '//nas']]\n")
-    assert Rules.from_toml(str(file)) == Rules(default_target_days=3, path_aliases=(("Z:", "//nas"),))
+    expected = Rules(default_target_days=3, path_aliases=(("Z:", "//nas"),))
+    assert Rules.from_toml(str(file)) == expected
 
 
 def test_canonical_path(spark):

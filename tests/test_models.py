@@ -96,7 +96,7 @@ def test_forecast_beats_the_daily_mean_without_seeing_the_future(spark, data_dir
     days, reported = forecast.toPandas(), quality(store, "arrival_forecast")
     assert days.actual_rows.sum() >= 1000 and (days.forecast_rows >= 0).all()
     assert set(days.groupby("tenant").size()) == {14}
-    assert reported.model_error == pytest.approx((days.forecast_rows - days.actual_rows).abs().sum())
+    assert reported.model_error == pytest.approx(sum(abs(days.forecast_rows - days.actual_rows)))
     assert reported.model_error <= 0.9 * reported.baseline_error
 
     past = Tables(spark, data_dir)["file_inventory"].filter("created_at < '2024-02-01'")
@@ -106,7 +106,7 @@ def test_forecast_beats_the_daily_mean_without_seeing_the_future(spark, data_dir
 
 
 def test_suggested_patterns_keep_the_feed_name_and_generalise_the_rest(spark):
-    weekly = [(f"x\\sales10_202401{day:02}.csv", "m.dtsx", at(f"01-{day:02}")) for day in (1, 8, 15)]
+    weekly = [(f"x\\sales10_202401{day}.csv", "m.dtsx", at(f"01-{day}")) for day in (10, 17, 24)]
     others = [(r"x\100%.txt", None, at("01-02")), (r"x\notes[1].txt", "new.dtsx", None)]
     facts = frame(spark, "path string, map_name string, load_end timestamp_ntz", weekly + others)
     found = suggest_catalog_patterns(
@@ -128,8 +128,7 @@ def test_suggested_patterns_cover_every_load_without_a_frequency(spark, data_dir
     assert len(proposals) < len(facts) / 2
     for tenant, path in facts:
         folder, _, name = path.rpartition("\\")
-        assert any(
-            wildcard_match(p.file_pattern, name.replace(f".{p.file_ext}", "") if folder else name, "%*")
-            for p in proposals
-            if p.tenant == tenant
-        )
+        extension = name.rpartition(".")[2]
+        stem = name.replace(f".{extension}", "") if folder else name
+        own = [p.file_pattern for p in proposals if (p.tenant, p.file_ext) == (tenant, extension)]
+        assert any(wildcard_match(pattern, stem, "%*") for pattern in own)

@@ -33,7 +33,8 @@ def test_regex_agrees_with_the_plain_matcher(spark, any_run):
     pairs = [(blur(rng, text), text) for text in texts]
     expected = [wildcard_match(pattern, text, any_run) for pattern, text in pairs]
     assert 1000 < sum(expected) < 3500
-    assert evaluate(spark, PAIR, pairs, matches_regex("text", to_regex("pattern", any_run))) == expected
+    matches = matches_regex("text", to_regex("pattern", any_run))
+    assert evaluate(spark, PAIR, pairs, matches) == expected
 
 
 def test_many_wildcards_do_not_backtrack_for_ever(spark):
@@ -51,7 +52,7 @@ def test_substring_join_agrees_with_trying_every_pair(strained_spark):
     rng = random.Random(2)
     paths = [(rng.choice("AB"), random_text(rng, 24)) for _ in range(150)]
     paths += [("A", ""), ("A", r"x\a_1[draft.gz.csv"), ("A", r"x\a-1.gz\piece.csv")]
-    names = {(rng.choice("ABC"), blur(rng, path[rng.randint(0, 6) :][:14])) for _, path in paths * 8}
+    names = {(rng.choice("ABC"), blur(rng, p[rng.randint(0, 6) :][:14])) for _, p in paths * 8}
     names |= {("A", name) for name in ("", "%", "___", "a_1[draft.gz", "a_1.gz", "_" * 30)}
 
     expected = Counter()

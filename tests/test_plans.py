@@ -34,7 +34,14 @@ def test_periods_and_columns_reach_the_scan(plan_of, name, time_column, unused_c
 
 @pytest.mark.parametrize(
     "name",
-    ["ola_summary", "wait_and_run_times", "step_handoffs", "peak_load_concurrency", "daily_backlog"],
+    [
+        "ola_summary",
+        "wait_and_run_times",
+        "step_handoffs",
+        "peak_load_concurrency",
+        "daily_backlog",
+        "zone_dwell",
+    ],
 )
 def test_joins_are_on_equal_keys_and_rows_stay_in_the_jvm(plan_of, name):
     assert not re.search(PAIRWISE_OR_PYTHON, plan_of(name))

@@ -24,7 +24,7 @@ FACTS = "facts/period_start=2024-01-01"
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
-    """Three sound tenants with awkward names, one with a loop, one idle, one retired, one unknown."""
+    """Sound tenants with awkward names, and a looping, an idle, a retired and an unknown one."""
     records = scenario.records(*SOUND, "Looping", "Retired", "Unknown")
     records["tenants"] = [dict(tenant=name, active=True) for name in [*SOUND, "Looping", "Idle"]]
     records["tenants"] += [dict(tenant="Retired", active=False), dict(tenant="007", active=True)]
@@ -48,7 +48,8 @@ def published(whole_run, store):
 
 
 def csv_rows(folder):
-    return [row for file in files_below(folder) for row in csv.DictReader(file.read_text().splitlines())]
+    texts = [file.read_text() for file in files_below(folder)]
+    return [row for text in texts for row in csv.DictReader(text.splitlines())]
 
 
 def test_every_active_tenant_gets_a_status(whole_run):
@@ -104,7 +105,8 @@ def test_a_wrong_input_stops_the_run_before_any_write(spark, store, tmp_path):
     loads = pq.read_table(f"{folder}/load_log.parquet").drop_columns("load_end")
     loads = loads.set_column(3, "file_size", loads["file_size"].cast("string"))
     pq.write_table(loads, f"{folder}/load_log.parquet")
-    with pytest.raises(SchemaError, match="file_size is string, expected bigint; load_end is missing"):
+    complaint = "file_size is string, expected bigint; load_end is missing"
+    with pytest.raises(SchemaError, match=complaint):
         run_monthly_report(Tables(spark, folder), store, AS_OF)
     assert not Path(store.folder).exists()
 

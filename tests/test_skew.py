@@ -50,6 +50,25 @@ def test_attach_is_a_left_join_that_spreads_the_hot_key(strained_spark, rows):
     assert len([task for key, task in tasks if key == "hot"]) > 1
 
 
+def test_a_join_with_an_aggregate_is_split_on_its_hot_key(spark, capsys):
+    session = spark.newSession()
+    for setting, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.forceOptimizeSkewedJoin": "false",
+        "adaptive.advisoryPartitionSizeInBytes": "20k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "shuffle.partitions": "50",
+    }.items():
+        session.conf.set(f"spark.sql.{setting}", value)
+    numbers = session.range(90_000, numPartitions=8)
+    keyed = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) / 2 AS v")
+    sizes = keyed.groupBy("key").count()
+    joined = skew.equi_join(keyed, sizes, ["key"], "left").agg(F.max("count"), F.sum("v"))
+    assert joined.collect()[0][0] == 30_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_running_figures_cross_the_slices_of_a_crowded_key(strained_spark, rows):
     keyed = frame(strained_spark, KEYED, rows)
     found = ordered.running(
@@ -113,4 +132,5 @@ def test_recovery_is_exact_when_all_files_have_one_size(spark, scans_per_share):
         scans_per_share=scans_per_share,
     )
     assert {row[2] for row in expected} == {0, 1, 2, 3}
-    assert bag(found, "path", "load_end", "distance", "landed_at", "matched_name") == Counter(expected)
+    columns = ["path", "load_end", "distance", "landed_at", "matched_name"]
+    assert bag(found, *columns) == Counter(expected)

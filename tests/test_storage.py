@@ -21,8 +21,8 @@ from tests.support import at, bag, files_below, frame, table
 PAIR = "key string, value long"
 
 
-def open_pairs(store, max_parts=16):
-    return KeyedTable(store, "pairs", schema_of(key=TEXT, value=LONG), ["key"], max_parts)
+def open_pairs(store, fan_in=8):
+    return KeyedTable(store, "pairs", schema_of(key=TEXT, value=LONG), ["key"], fan_in)
 
 
 def test_scratch_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path):
@@ -57,9 +57,10 @@ def test_csv_keeps_paths_as_they_are(spark, store):
     assert list(csv.reader(file.read_text().splitlines())) == [["path"], [path]]
 
 
-def test_keyed_table_updates_removes_and_folds_into_snapshots(spark, store):
-    pairs = open_pairs(store, max_parts=2)
+def test_keyed_table_updates_removes_and_merges_its_parts(spark, store):
+    pairs = open_pairs(store, fan_in=2)
     updates = [[("a", 1), (None, 1), ("b", 1)], [(None, 2), ("b", -1)], [("c", 3)], [("b", 4)]]
+    updates += [[("a", -1)], [("d", 6)]]
     expected = {}
     for rows in updates:
         pairs.upsert(frame(spark, PAIR, rows), removed=F.col("value") < 0)
@@ -85,7 +86,8 @@ def test_merged_batches_equal_one_collapse_and_a_replay_writes_no_row(spark, sam
     batches = [log.filter(F.pmod(F.hash("load_start"), F.lit(3)) == n) for n in range(3)]
     for batch in [*batches, batches[0]]:
         current_state.merge_load_batch(store, batch)
-    assert bag(current_state.current_loads(store).read()) == bag(collapse_loads(attempts_as_loads(log)))
+    at_once = collapse_loads(attempts_as_loads(log))
+    assert bag(current_state.current_loads(store).read()) == bag(at_once)
     assert spark.read.parquet(str(max(Path(store.path("current_loads")).iterdir()))).isEmpty()
 
 
