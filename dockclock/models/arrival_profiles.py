@@ -1,26 +1,38 @@
-"""Landing folders grouped by the hours at which their files arrive, to share load windows."""
+"""Landing folders grouped by the hours at which their files arrive, to share load windows.
 
-from __future__ import annotations
+This is k-means with an informed start. Folders with a single file have spiky profiles that trap a
+random start in a poor optimum, and Spark's estimator takes no other. The folders are first summed
+into at most 48 cells, by peak hour and sharpness, and the best grouping of those cells gives the
+first centres. Each refinement is then one aggregation over all folders.
+"""
 
-import json
+from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.clock import HOURS_PER_DAY
 from dockclock.functions.paths import canonical_path
 from dockclock.operators.staging import RAW, in_zone
-from dockclock.sources.scratch import stage_measured
+from dockclock.sources.schemas import INT, LONG, schema_of, small_frame
+from dockclock.sources.scratch import stage
 from dockclock.sources.store import Store
 
+HOURS = range(HOURS_PER_DAY)
+MEANS_SCHEMA = schema_of(cluster_no=INT, n_folders=LONG, mean_profile=ArrayType(DoubleType()))
+
+N_STARTS = 200
+MAX_REFINEMENTS = 50
+# Refinement ends when no share of any centre moves by more than this.
+SETTLED = 1e-4
+
 
 def arrival_profiles(file_inventory: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per RAW folder, the share of its scans that were created in each hour of the day."""
-    per_hour = ", ".join(f"count_if(hour = {hour})" for hour in range(HOURS_PER_DAY))
+    per_hour = ", ".join(f"count_if(hour = {hour})" for hour in HOURS)
     return (
         in_zone(file_inventory, RAW)
         .filter("folder IS NOT NULL AND created_at IS NOT NULL")
@@ -39,27 +51,79 @@ def arrival_profiles(file_inventory: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 def cluster_profiles(profiles: DataFrame, store: Store, n_clusters: int = 4) -> DataFrame:
     """Give each folder a cluster and its distance from that cluster's mean, and store the means."""
-    profiles, seen = stage_measured(profiles, n=F.count("*"))
-    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    centres = [[0.0] * HOURS_PER_DAY]
-    if seen["n"]:
-        fitted = KMeans(k=n_clusters, seed=1, maxIter=100, tol=1e-3).fit(profiles)
-        centres = [centre.tolist() for centre in fitted.clusterCenters()]
-
-    known = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-    assigned = profiles.withColumn("distances", F.transform(known, _distance_from)).withColumn(
-        "cluster_no", F.expr("int(array_position(distances, array_min(distances)) - 1)")
-    )
-    mean = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile")
-    means = store.write(
-        "mean_profiles", assigned.groupBy("cluster_no").agg(F.count("*").alias("n_folders"), mean)
-    )
-    distance = _distance_from(F.col("mean_profile")).alias("distance")
-    return assigned.join(means, "cluster_no").select(
-        "tenant", "folder", "n_rows", "peak_hour", "cluster_no", distance
+    profiles = stage(profiles)
+    cell = F.expr("peak_hour * 2 + int(array_max(profile) > 0.5)")
+    cell_sums, cell_sizes = _totals(profiles, cell, 2 * HOURS_PER_DAY)
+    means = _means(*_group_cells(cell_sums, cell_sizes, n_clusters))
+    for _ in range(MAX_REFINEMENTS):
+        centres = means
+        cluster = _nearest(centres)
+        sums, sizes = _totals(profiles, cluster, n_clusters)
+        means = _means(sums, sizes)
+        if sizes.any() and not sizes.all():
+            means[sizes.argmin()] = _worst_served(profiles, means[sizes > 0])
+        if np.abs(means - centres).max() <= SETTLED:
+            break
+
+    found = [(no, int(sizes[no]), means[no].tolist()) for no in range(n_clusters) if sizes[no]]
+    store.write("mean_profiles", small_frame(store.spark, MEANS_SCHEMA, found))
+    return (
+        profiles.withColumn("cluster_no", cluster)
+        .withColumn("distance", F.get(F.array(_distances(means)), "cluster_no"))
+        .drop("profile")
     )
 
 
-def _distance_from(other: Column) -> Column:
-    squares = F.zip_with("profile", other, lambda own, theirs: F.pow(own - theirs, 2))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+def _totals(profiles: DataFrame, group: Column, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The summed profile and the number of folders of each numbered group."""
+    summed = F.expr(f"array({', '.join(f'sum(profile[{hour}])' for hour in HOURS)})")
+    sums, sizes = np.zeros((n_groups, HOURS_PER_DAY)), np.zeros(n_groups)
+    for number, total, size in profiles.groupBy(group).agg(summed, F.count("*")).collect():
+        sums[number], sizes[number] = total, size
+    return sums, sizes
+
+
+def _means(sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Mean profiles; that of an empty group is one which no folder is nearest to."""
+    return np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], -1.0)
+
+
+def _group_cells(sums: np.ndarray, sizes: np.ndarray, n_groups: int) -> tuple[np.ndarray, ...]:
+    """The totals of the tightest grouping that moving single cells reaches from many starts."""
+    groups = np.eye(n_groups)
+
+    def totals(choices: np.ndarray) -> tuple[np.ndarray, ...]:
+        members = groups[choices].swapaxes(-1, -2)
+        return members @ sums, members @ sizes
+
+    def tightness(choices: np.ndarray) -> np.ndarray:
+        total, size = totals(choices)
+        return ((total**2).sum(axis=-1) / np.maximum(size, 1)).sum(axis=-1)
+
+    choices = np.random.default_rng(0).integers(n_groups, size=(N_STARTS, len(sizes)))
+    for _ in range(MAX_REFINEMENTS):
+        before = choices.copy()
+        for cell in np.flatnonzero(sizes):
+            moves = np.repeat(choices[:, None], n_groups, axis=1)
+            moves[:, :, cell] = range(n_groups)
+            choices[:, cell] = tightness(moves).argmax(axis=1)
+        if (choices == before).all():
+            break
+    return totals(choices[tightness(choices).argmax()])
+
+
+def _worst_served(profiles: DataFrame, means: np.ndarray) -> list[float]:
+    """The profile farthest from all means, with which an empty cluster starts again."""
+    return profiles.agg(F.max_by("profile", F.array_min(F.array(_distances(means))))).first()[0]
+
+
+def _distances(centres: np.ndarray) -> list[Column]:
+    def squares(centre: list[float]) -> str:
+        return " + ".join(f"pow(profile[{hour}] - ({centre[hour]!r}D), 2)" for hour in HOURS)
+
+    return [F.sqrt(F.expr(squares(centre))) for centre in centres.tolist()]
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    numbered = [F.struct(far, F.lit(no).alias("no")) for no, far in enumerate(_distances(centres))]
+    return F.array_min(F.array(numbered))["no"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockclock import Period, Settings, Tables
 from dockclock.models import arrival_forecast, late_loads, load_seconds, schedules
-from dockclock.models.arrival_profiles import arrival_profiles
+from dockclock.models.arrival_profiles import arrival_profiles, cluster_profiles
 from dockclock.models.catalog_patterns import suggest_catalog_patterns
 from dockclock.queries import models
 from dockclock.queries.definitions import standalone
@@ -91,6 +91,23 @@ def test_clusters_are_tight_and_their_means_are_stored(spark, samples, store, se
     assert np.stack(stored.mean_profile) == pytest.approx(means)
 
 
+@pytest.mark.parametrize(
+    ("hours", "n_clusters"),
+    [
+        ([[3], [3, 3], [20]], 2),
+        ([[9] * 5 + [extra] for extra in range(8)], 4),
+    ],
+)
+def test_clusters_are_filled_as_far_as_the_profiles_differ(spark, store, hours, n_clusters):
+    scans = [
+        dict(zone_name="RAW", folder=str(folder), created_at=at(f"01-02 {hour:02}:00"))
+        for folder, own_hours in enumerate(hours)
+        for hour in own_hours
+    ]
+    clustered = cluster_profiles(arrival_profiles(table(spark, "file_inventory", scans)), store)
+    assert len(bag(clustered, "cluster_no")) == n_clusters
+
+
 def test_forecast_beats_the_daily_mean_without_seeing_the_future(spark, data_dir, store, settings):
     forecast = models.forecast_daily_arrivals(spark, data_dir, settings)
     days, reported = forecast.toPandas(), quality(store, "arrival_forecast")
