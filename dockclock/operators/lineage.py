@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
@@ -14,9 +14,10 @@ from dockclock.functions.text import is_one_of
 from dockclock.operators.graph import INPUT, search, stride_for
 from dockclock.operators.skew import equi_join
 from dockclock.operators.substring_join import smallest_path_containing
-from dockclock.operators.tenants import list_tenants
+from dockclock.operators.tenants import MAX_REGISTRY_SIZE
+from dockclock.session import few_rows
 from dockclock.sources.schemas import TEXT, schema_of, small_frame
-from dockclock.sources.scratch import stage_measured
+from dockclock.sources.scratch import stage
 
 STEP_KEY = ["tenant", "dataset_id", "in_path", "out_path"]
 FAILURE_SCHEMA = schema_of(tenant=TEXT, error_text=TEXT)
@@ -40,7 +41,7 @@ class Lineage:
 
     def without_failed(self, frame: DataFrame) -> DataFrame:
         """The rows of tenants that did not fail."""
-        return frame.filter(~F.col("tenant").isin(*self.errors))
+        return _without(self.errors, frame)
 
 
 def deepest_chain(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> Lineage:
@@ -49,27 +50,39 @@ def deepest_chain(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> Lineage:
     Among equally long chains the smallest root name wins, and then the smallest function name.
 
     Each pass looks some hops further back. Steps that stay below the depth it could reach are
-    settled, and only the others go on. If none settles just below that depth, none ever will: what
-    is left hangs on loops, and there is no need to walk on to the limit.
+    settled, and only the others go on. If none of a tenant's steps settles just below that depth,
+    none ever will: what is left hangs on loops, and there is no need to walk on to the limit.
     """
-    traced, reach, settled = _first_hop(steps), 2, []
+    traced, reach, settled, failed = stage(_first_hop(steps)), 2, [], []
     while True:
-        traced, seen = stage_measured(
-            traced,
-            n_left=F.expr(f"count_if(depth = {reach})"),
-            just_below=F.expr(f"count_if(depth = {reach - 1})"),
-        )
         settled.append(traced.filter(f"depth < {reach}"))
-        left = traced.filter(f"depth = {reach}")
-        if not seen["n_left"] or not seen["just_below"] or reach > rules.max_chain_depth:
+        going_on = {}
+        for tenant, n_left, n_just_below in _unsettled_tenants(traced, reach):
+            if n_just_below and reach <= rules.max_chain_depth:
+                going_on[tenant] = n_left
+            else:
+                failed.append(tenant)
+        if not going_on:
             break
-        hops = min(stride_for(seen["n_left"]), rules.max_chain_depth + 1 - reach)
-        traced, reach = _look_back(left, hops), reach + hops
+        hops = min(stride_for(sum(going_on.values())), rules.max_chain_depth + 1 - reach)
+        left = _without(failed, traced.filter(f"depth = {reach}"))
+        traced, reach = stage(_look_back(left, hops)), reach + hops
 
-    failed = list_tenants(left.select("tenant").distinct()) if seen["n_left"] else []
     error = f"steps form a loop or a chain beyond the depth limit of {rules.max_chain_depth}"
-    sound = reduce(DataFrame.unionByName, settled).filter(~F.col("tenant").isin(failed))
-    return Lineage(sound, dict.fromkeys(failed, error))
+    sound = _without(failed, reduce(DataFrame.union, settled))
+    return Lineage(sound, dict.fromkeys(sorted(failed), error))
+
+
+def _without(tenants: Iterable[str], frame: DataFrame) -> DataFrame:
+    return frame.filter(~F.col("tenant").isin(*tenants))
+
+
+def _unsettled_tenants(traced: DataFrame, reach: int) -> list[Row]:
+    """The tenants that have steps at the depth reached: how many, and how many just below it."""
+    counts = traced.groupBy("tenant").agg(
+        F.expr(f"count_if(depth = {reach}) AS n_left"), F.expr(f"count_if(depth = {reach - 1})")
+    )
+    return few_rows(counts.filter("n_left > 0"), MAX_REGISTRY_SIZE, "tenants")
 
 
 def _first_hop(steps: DataFrame) -> DataFrame:
@@ -95,18 +108,21 @@ def _look_back(steps: DataFrame, hops: int) -> DataFrame:
     Of the chains that end in one file only the best goes on, so there are never more rows than
     steps, however files fan in and out. Inputs are listed too, so that each step finds its own.
     """
-    chain = "struct(-depth AS shortness, root_name IS NULL AS nameless, root_name)"
-    both_ends = F.expr(f"stack(2, out_path, {chain}, in_path, NULL) AS (in_path, chain)")
+    depth = "coalesce(1 - before.shortness, depth)"
+    root = "if(before IS NULL, root_name, before.root_name)"
     best = F.expr("min(chain) AS before")
-    extended = {
-        "depth": F.expr("coalesce(1 - before.shortness, depth)"),
-        "root_name": F.expr("if(before IS NULL, root_name, before.root_name)"),
-    }
-    traced = steps
+    extended = _both_ends(depth, root)
+    ends = steps.select("tenant", _both_ends("depth", "root_name"))
     for _ in range(hops):
-        files = traced.select("tenant", both_ends).groupBy(INPUT).agg(best)
-        traced = equi_join(files, steps, INPUT).withColumns(extended)
-    return traced.drop("before")
+        traced = equi_join(ends.groupBy(INPUT).agg(best), steps, INPUT)
+        ends = traced.select("tenant", extended)
+    return traced.selectExpr(*STEP_KEY, "function_name", root, depth).toDF(*steps.columns)
+
+
+def _both_ends(depth: str, root: str) -> Column:
+    """A step's output with its chain, in a form that sorts the best first, and its bare input."""
+    chain = f"struct(-{depth} AS shortness, {root} IS NULL AS nameless, {root} AS root_name)"
+    return F.expr(f"stack(2, out_path, {chain}, in_path, NULL) AS (in_path, chain)")
 
 
 def all_chains(steps: DataFrame, lineage: Lineage) -> DataFrame:

@@ -30,7 +30,7 @@ class Crowds:
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is one of the crowded ones."""
-        return F.xxhash64(*keys).isin(*self.hashes)
+        return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self.hashes))})")
 
 
 NO_CROWDS = Crowds()
@@ -71,6 +71,9 @@ def equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
     only on ties, of which tenants and paths would give a great many. And the join gets shuffles of
     its own: adaptive execution does not split one that shares a shuffle with an aggregation.
     """
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [key for key in keys if left_types[key] != right_types[key]]:
+        raise TypeError(f"the two sides must agree on the types of {unlike} to agree on a hash")
     theirs = {key: f"_right_{key}" for key in keys}
     same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs.values())})"
     condition = " AND ".join([same_hash, *(f"{own} = {other}" for own, other in theirs.items())])

@@ -24,7 +24,8 @@ def restate(
 
     The inventory in ``tables`` must already hold the late rows. They only say what to rebuild, so
     applying them twice is harmless. The changes are added to ``restatements/`` before the facts are
-    replaced: a stop in between can list a change twice, but cannot lose it.
+    replaced: a stop in between can list a change twice, but cannot lose it. A tenant whose steps
+    have come to form a loop since the month was published keeps its published facts.
     """
     spark = tables.spark
     late = stage(prepare_inventory(late_rows, published.period, rules))
@@ -36,7 +37,7 @@ def restate(
     affected, _ = side_by_side(
         spark,
         lambda: stage(_affected_paths(late, before, build.loads)),
-        lambda: build.prepare("repaired_steps", "inventory", "patterns"),
+        lambda: build.prepare("repaired_steps", "schedules", "crowds", "job_crowds"),
     )
     affected = build.lineage.without_failed(affected)
     rebuilt, kept = side_by_side(

@@ -30,6 +30,12 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this application created."""
+    system, located = _locate(spark, own_folder)
+    system.delete(located, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this application has just created removed when it ends."""
     system, located = _locate(spark, own_folder)

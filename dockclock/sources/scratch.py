@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -22,6 +25,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 TINY_BYTES = 2**20
 
 _choosing_folder = threading.Lock()
+_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,13 +48,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute the frame now and return it as a table that lasts until the application ends."""
+    """Compute the frame now, and return it as a table in a folder that did not exist before.
+
+    The table lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    """
     spark = frame.sparkSession
-    path = new_folder(spark, "stage")
-    frame.write.mode("errorifexists").parquet(path)
-    filesystem.remove_at_exit(spark, path)
-    table = spark.read.schema(frame.schema).parquet(path)
-    return table.coalesce(1) if filesystem.total_bytes(spark, path) <= TINY_BYTES else table
+    folder = new_folder(spark, "stage")
+    frame.write.mode("errorifexists").parquet(folder)
+    if (in_scope := _staged_in_scope.get()) is None:
+        filesystem.remove_at_exit(spark, folder)
+    else:
+        in_scope.append(folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    return table.coalesce(1) if filesystem.total_bytes(spark, folder) <= TINY_BYTES else table
 
 
 def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
@@ -58,3 +68,16 @@ def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Row
     table = stage(frame)
     (measured,) = table.agg(*(measure.alias(name) for name, measure in measures.items())).collect()
     return table, measured
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are staged within the block when it ends."""
+    own_folders = []
+    token = _staged_in_scope.set(own_folders)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in own_folders:
+            filesystem.remove(spark, folder)

@@ -24,9 +24,10 @@ class Tables:
         self._given = given
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name].select(*SCHEMAS[name].names)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        table = self._given.get(name)
+        if table is None:
+            table = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return table.select(SCHEMAS[name].names)
 
     def replace(self, **given: DataFrame) -> Tables:
         """The same inputs with some tables exchanged."""

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import SCHEMAS, empty_frame
+from dockclock.sources.scratch import scratch_scope
 from dockclock.sources.store import Store
 from dockclock.sources.tables import Tables
 
@@ -105,7 +106,8 @@ def updating(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         if number == table.version + 1:
-            update(batch)
+            with scratch_scope(batch.sparkSession):
+                update(batch)
         elif number == table.version:
             batch.write.format("noop").mode("overwrite").save()
         else:
@@ -121,16 +123,6 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return digested.dropDuplicates(["_digest"]).drop("_digest")
 
 
-@contextmanager
-def held(batch: DataFrame) -> Iterator[DataFrame]:
-    """A batch that is computed once, in full, and can be read several times."""
-    batch.persist().count()
-    try:
-        yield batch
-    finally:
-        batch.unpersist()
-
-
 @contextmanager
 def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query keeps the settings that it was started with, so the session gets its own back."""

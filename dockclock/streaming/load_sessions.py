@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from dockclock.functions.text import fold
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import LONG, TEXT, TIME, schema_of
-from dockclock.streaming.job import StreamJob, first_sightings, held, updating
+from dockclock.sources.scratch import stage
+from dockclock.streaming.job import StreamJob, first_sightings, updating
 
 MAP = ["tenant", "map_name"]
 TOTALS = ("n_attempts", "n_unfinished", "total_records")
@@ -36,9 +37,9 @@ class LoadSessions(StreamJob):
         table = self._table()
 
         def merge(batch: DataFrame) -> None:
-            with held(session_pieces(batch)) as pieces:
-                changes = session_changes(table.lookup(pieces.select(*MAP)), pieces)
-                table.upsert(changes, removed=F.col("superseded"))
+            pieces = stage(session_pieces(batch))
+            changes = session_changes(table.lookup(pieces.select(*MAP)), pieces)
+            table.upsert(changes, removed=F.col("superseded"))
 
         return {"sessions": updating(attempts, table, merge)}
 

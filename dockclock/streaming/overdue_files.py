@@ -19,7 +19,8 @@ from dockclock.operators.skew import equi_join
 from dockclock.operators.staging import raw_scans
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import TEXT, TIME, schema_of
-from dockclock.streaming.job import StreamJob, held, updating
+from dockclock.sources.scratch import stage
+from dockclock.streaming.job import StreamJob, updating
 
 # The first arrival at each path and, under a null path, the first clearing of each name.
 FIRST_KEYS = [*NAME, "path"]
@@ -44,10 +45,10 @@ class OverdueFiles(StreamJob):
         firsts, alerts = KeyedTable(self.store, "firsts", FIRST_SCHEMA, FIRST_KEYS), self._alerts()
 
         def merge(batch: DataFrame) -> None:
-            with held(_earliest(firsts.lookup(batch.select(*NAME)), batch)) as known:
-                # The alerts go first: until the firsts are committed, the batch will be repeated.
-                alerts.upsert(self._revised_alerts(known), removed=~F.col("stands"))
-                firsts.upsert(known.filter("seen_at IS DISTINCT FROM stored_at"))
+            known = stage(_earliest(firsts.lookup(batch.select(*NAME)), batch))
+            # The alerts go first: until the firsts are committed, the batch will be repeated.
+            alerts.upsert(self._revised_alerts(known), removed=~F.col("stands"))
+            firsts.upsert(known.filter("seen_at IS DISTINCT FROM stored_at"))
 
         return {"alerts": updating(events, firsts, merge)}
 

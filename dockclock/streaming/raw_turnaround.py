@@ -16,7 +16,8 @@ from dockclock.operators.skew import equi_join
 from dockclock.operators.staging import load_attempts, raw_scans
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import FLAG, LONG, TEXT, TIME, schema_of
-from dockclock.streaming.job import StreamJob, held, updating
+from dockclock.sources.scratch import stage
+from dockclock.streaming.job import StreamJob, updating
 
 FILE = ["tenant", "path"]
 EVENT_SCHEMA = schema_of(tenant=TEXT, path=TEXT, moment=TIME, is_landing=FLAG)
@@ -43,12 +44,12 @@ class RawTurnaround(StreamJob):
         seen, pairs = KeyedTable(self.store, "events", EVENT_SCHEMA), self._pairs()
 
         def merge(batch: DataFrame) -> None:
-            with held(_with_novelty(seen.lookup(batch.select(FILE)), batch)) as known:
-                # After a stop between the two writes, the pairs are one version ahead.
-                if pairs.version == seen.version:
-                    new, old = known.filter("is_new"), known.filter("NOT is_new")
-                    pairs.upsert(pair_up(new, known).union(pair_up(old, new)))
-                seen.upsert(known.filter("is_new"))
+            known = stage(_with_novelty(seen.lookup(batch.select(FILE)), batch))
+            # After a stop between the two writes, the pairs are one version ahead.
+            if pairs.version == seen.version:
+                new, old = known.filter("is_new"), known.filter("NOT is_new")
+                pairs.upsert(pair_up(new, known).union(pair_up(old, new)))
+            seen.upsert(known.filter("is_new"))
 
         return {"pairs": updating(events, seen, merge)}
 

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from dockclock import Tables
+from dockclock.plans.fact_build import FactBuild
 from dockclock.queries.registry import QUERIES
+from tests.support import JANUARY
 
 PAIRWISE_OR_PYTHON = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
 
@@ -49,3 +52,11 @@ def test_joins_are_on_equal_keys_and_rows_stay_in_the_jvm(plan_of, name):
 
 def test_a_top_ten_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("slowest_files"))
+
+
+def test_of_logs_stored_by_tenant_only_the_chosen_folders_are_read(spark, samples, store, capsys):
+    tables = Tables(spark, str(samples / "sf0.001"))
+    store.write_by_tenant("job_log.parquet", tables["job_log"])
+    by_tenant = tables.replace(job_log=Tables(spark, store.folder)["job_log"])
+    FactBuild.for_tenants(["A", "B"], by_tenant, JANUARY).jobs.explain()
+    assert re.search(r"PartitionFilters: \[tenant#\d+ IN \(A,B\)\]", capsys.readouterr().out)

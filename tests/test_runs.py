@@ -47,6 +47,10 @@ def published(whole_run, store):
     return FactStore(store, JANUARY)
 
 
+def lose_power(*_):
+    raise RuntimeError("stopped")
+
+
 def csv_rows(folder):
     texts = [file.read_text() for file in files_below(folder)]
     return [row for text in texts for row in csv.DictReader(text.splitlines())]
@@ -77,9 +81,6 @@ def test_a_stop_between_facts_and_status_loses_and_repeats_nothing(
     finished_files = files_below(store.path(FACTS))
     assert not first_sitting.reports and not store.has("reports")
 
-    def lose_power(*_):
-        raise RuntimeError("stopped")
-
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(KeyedTable, "upsert", lose_power)
         run_monthly_report(tables, store, AS_OF, pace=RESUME)
@@ -100,6 +101,21 @@ def test_a_rerun_leaves_no_stale_tenant(tables, published):
     assert {file.parent.name for file in files_below(rerun.store.path(FACTS))} == {"tenant=007"}
 
 
+def test_a_tenant_retired_between_sittings_is_in_no_report(tables, published):
+    one_left = tables.replace(tenants=tables["tenants"].filter("tenant = '007'"))
+    run = run_monthly_report(one_left, published.store, AS_OF, pace=RESUME)
+    assert set(bag(report_cells(run.reports), "tenant")) == {("007",), (None,)}
+
+
+def test_a_stop_while_facts_are_replaced_is_made_good_by_resuming(tables, published, monkeypatch):
+    expected = bag(published.facts())
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(Store, "write_by_tenant", lose_power)
+        published.replace_tenants(["007"], published.facts())
+    assert ("007",) not in bag(published.facts(), "tenant")
+    assert bag(store_facts(tables, published.store, JANUARY, pace=RESUME).facts()) == expected
+
+
 def test_a_wrong_input_stops_the_run_before_any_write(spark, store, tmp_path):
     folder = write_inputs(tmp_path / "logs", scenario.records())
     loads = pq.read_table(f"{folder}/load_log.parquet").drop_columns("load_end")

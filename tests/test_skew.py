@@ -69,6 +69,11 @@ def test_a_join_with_an_aggregate_is_split_on_its_hot_key(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_keys_of_different_types_are_refused_rather_than_left_unmatched(spark):
+    with pytest.raises(TypeError, match="key"):
+        skew.equi_join(frame(spark, "key int", [(1,)]), frame(spark, "key long", [(1,)]), ["key"])
+
+
 def test_running_figures_cross_the_slices_of_a_crowded_key(strained_spark, rows):
     keyed = frame(strained_spark, KEYED, rows)
     found = ordered.running(

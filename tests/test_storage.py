@@ -4,6 +4,7 @@ import csv
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from dockclock import Tables
 from dockclock.operators.staging import attempts_as_loads, collapse_loads
 from dockclock.plans import current_state
 from dockclock.quality.validation import LAYOUTS, validate_logs
-from dockclock.session import few_rows
+from dockclock.session import few_rows, side_by_side
 from dockclock.sources import scratch
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import LONG, TEXT, schema_of
@@ -33,6 +34,30 @@ def test_scratch_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path)
     assert files_below(tmp_path)
 
 
+def test_a_scope_removes_what_any_thread_staged_in_it_and_nothing_else(spark):
+    def files_of(staged):
+        return [Path(urlparse(file).path) for file in staged.inputFiles()]
+
+    earlier = files_of(scratch.stage(spark.range(1)))
+    with scratch.scratch_scope(spark):
+        (inside,) = side_by_side(spark, lambda: files_of(scratch.stage(spark.range(1))))
+        assert all(file.exists() for file in inside)
+    assert inside and not any(file.exists() for file in inside)
+    assert all(file.exists() for file in earlier)
+
+
+def test_actions_side_by_side_inherit_job_properties_without_sharing_them(spark):
+    context = spark.sparkContext
+
+    def overwrite():
+        inherited = context.getLocalProperty("team")
+        context.setLocalProperty("team", "someone else")
+        return inherited
+
+    context.setLocalProperty("team", "reporting")
+    assert side_by_side(spark, overwrite, overwrite, at_once=1) == ["reporting", "reporting"]
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
