@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.clock import hour_boundaries
 from dockclock.functions.paths import strip_fixed
+from dockclock.keys import FILE, INPUT
 from dockclock.operators import graph
-from dockclock.operators.graph import FILE
 from dockclock.operators.reach import first_hops, total_over_reach
 from dockclock.operators.skew import equi_join
 from dockclock.operators.staging import with_step_paths
@@ -53,7 +53,7 @@ def downstream_impact(
     """For each file that no step wrote: the files and loaded records that derive from it."""
     links = stage(graph.step_links(steps))
     written = links.selectExpr("tenant", "out_path AS in_path").distinct()
-    starts = first_hops(equi_join(links, written, graph.INPUT, "left_anti"))
+    starts = first_hops(equi_join(links, written, INPUT, "left_anti"))
     loaded = loads.groupBy("tenant", strip_fixed("path", rules).alias("path")).agg(
         F.sum("records_written").alias("records"), F.lit(1).alias("loaded")
     )

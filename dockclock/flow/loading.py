@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.clock import elapsed_seconds, midnight
 from dockclock.functions.paths import canonical_path
+from dockclock.keys import FILE
 from dockclock.operators.ordered import max_before, running, sum_before
 from dockclock.operators.skew import equi_join, find_crowds
 from dockclock.operators.staging import attempt_failed, load_attempts
 from dockclock.sources.scratch import stage
 
-FILE = ["tenant", "path"]
-
 
 def started_attempts(load_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The attempts of any date that name a file and have a start, with their ``path``."""

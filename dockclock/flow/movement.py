@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.clock import elapsed_seconds
 from dockclock.functions.text import fold
+from dockclock.keys import FILE
 from dockclock.operators.ordered import max_before, running
 from dockclock.operators.quantiles import cumulate, quantile, tally
 from dockclock.operators.skew import find_crowds
@@ -17,7 +18,6 @@ from dockclock.operators.staging import FTP, RAW, SPLIT, processing_steps, with_
 from dockclock.sources.scratch import stage
 
 ROUTE = (FTP, RAW, SPLIT)
-FILE = ["tenant", "path"]
 
 
 def zone_dwell(file_inventory: DataFrame) -> DataFrame:

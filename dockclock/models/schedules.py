@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockclock.keys import DATASET
 from dockclock.models.training import Weights, features, report, stable
 from dockclock.operators.catalog import sole_schedules
-from dockclock.quality.deliveries import DATASET, INTERVAL_DAYS, run_days
+from dockclock.quality.deliveries import INTERVAL_DAYS, run_days
 from dockclock.session import side_by_side
 from dockclock.sources.scratch import stage
 from dockclock.sources.store import Store

@@ -13,13 +13,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockclock.keys import FILE, INPUT, OUTPUT
 from dockclock.operators.skew import equi_join
 from dockclock.session import side_by_side
 from dockclock.sources.scratch import stage, stage_measured
 
-FILE = ["tenant", "path"]
-INPUT = ["tenant", "in_path"]
-OUTPUT = ["tenant", "out_path"]
 LINK = ["tenant", "in_path", "out_path"]
 VISIT = ["tenant", "origin", "path"]
 

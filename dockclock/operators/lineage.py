@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.text import is_one_of
-from dockclock.operators.graph import INPUT, search, stride_for
+from dockclock.keys import INPUT
+from dockclock.operators.graph import search, stride_for
 from dockclock.operators.skew import equi_join
 from dockclock.operators.substring_join import smallest_path_containing
 from dockclock.operators.tenants import MAX_REGISTRY_SIZE

@@ -13,7 +13,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockclock.operators.graph import FILE, INPUT, search
+from dockclock.keys import FILE, INPUT
+from dockclock.operators.graph import search
 from dockclock.operators.skew import crowded_rows, equi_join, find_crowds
 from dockclock.session import side_by_side
 from dockclock.sources.scratch import stage

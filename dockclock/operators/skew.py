@@ -28,6 +28,9 @@ class Crowds:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def __or__(self, other: Crowds) -> Crowds:
+        return Crowds(self.hashes + other.hashes)
+
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is one of the crowded ones."""
         return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self.hashes))})")
@@ -90,7 +93,7 @@ def attach(left: DataFrame, right: DataFrame, keys: list[str], crowds: Crowds) -
     if not crowds:
         return equi_join(left, right, keys, "left")
 
-    # One row per crowded key, so at most MAX_CROWDED_KEYS.
+    # One row per crowded key, and their list is bounded.
     n_shares = F.ceil(F.count("*") / crowded_rows(left.sparkSession))
     shares = F.broadcast(
         right.filter(crowds.holds(keys)).groupBy(*keys).agg(n_shares.alias("_n_shares"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Period, Rules
 from dockclock.functions.clock import hour_boundaries, roll_weekend
+from dockclock.keys import FILE
 from dockclock.operators import catalog, landings, lineage, staging
 from dockclock.operators.skew import Crowds, find_crowds
 from dockclock.operators.tenants import active_names
@@ -17,7 +18,6 @@ from dockclock.sources.schemas import LONG, TEXT, TIME, schema_of
 from dockclock.sources.scratch import stage
 from dockclock.sources.tables import Tables
 
-FILE = ["tenant", "path"]
 CATALOG_TABLES = ("datasets", "dataset_details", "maps")
 LOG_TABLES = ("file_inventory", "load_log", "step_log", "job_log")
 FACT_INPUTS = ("tenants", *CATALOG_TABLES, *LOG_TABLES)
@@ -105,10 +105,17 @@ class FactBuild:
         return stage(catalog.dataset_schedules(self.patterns.entries))
 
     @computed_once
-    def crowds(self) -> Crowds:
-        """The paths that very many steps, scans or loads name."""
-        outputs = self.steps.withColumnRenamed("out_path", "path")
-        return find_crowds(FILE, outputs, self.inventory, self.loads, skip_nulls=True)
+    def scan_crowds(self) -> Crowds:
+        """The paths that very many scans or loads name."""
+        return find_crowds(FILE, self.inventory, self.loads, skip_nulls=True)
+
+    @computed_once
+    def step_crowds(self) -> Crowds:
+        """The paths that very many steps wrote, or are taken to have written."""
+        steps = self.lineage.steps
+        if find_crowds(["tenant", "root_name"], steps.filter(F.isnull("out_path"))):
+            steps = self.repaired_steps
+        return find_crowds(["tenant", "out_path"], steps, skip_nulls=True)
 
     @computed_once
     def job_crowds(self) -> Crowds:
@@ -144,17 +151,19 @@ class FactBuild:
 
     def _described_loads(self, only_paths: DataFrame | None) -> DataFrame:
         """The loads with all that can be said about them while the steps are still being traced."""
-        self.prepare("schedules", "crowds", "job_crowds")
+        self.prepare("schedules", "scan_crowds", "job_crowds")
         loads = self.loads if only_paths is None else self.loads.join(only_paths, FILE, "left_semi")
         scanned = self._scanned(catalog.schedule_via_pattern(loads, self.patterns))
         return catalog.schedule_via_jobs(scanned, self.jobs, self.schedules, self.job_crowds)
 
     def _scanned(self, loads: DataFrame) -> DataFrame:
-        return landings.match_own_scans(loads, self.inventory, self.crowds)
+        return landings.match_own_scans(loads, self.inventory, self.scan_crowds)
 
     def _producers(self) -> DataFrame:
+        self.prepare("repaired_steps", "step_crowds")
         return self.repaired_steps.select(lineage.STEP_KEY)
 
     def _landed(self, loads: DataFrame, steps: DataFrame) -> DataFrame:
         sound = self.lineage.without_failed(loads)
-        return landings.load_landings(sound, steps, self.inventory, self.rules, self.crowds)
+        crowds = self.scan_crowds | self.step_crowds
+        return landings.load_landings(sound, steps, self.inventory, self.rules, crowds)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
+from dockclock.keys import FILE
 from dockclock.operators.staging import prepare_inventory
 from dockclock.operators.tenants import list_tenants
 from dockclock.plans.fact_build import FactBuild
@@ -14,8 +15,6 @@ from dockclock.session import side_by_side
 from dockclock.sources.scratch import stage
 from dockclock.sources.tables import Tables
 
-FILE = ["tenant", "path"]
-
 
 def restate(
     published: FactStore, tables: Tables, late_rows: DataFrame, rules: Rules = DEFAULT_RULES
@@ -37,7 +36,7 @@ def restate(
     affected, _ = side_by_side(
         spark,
         lambda: stage(_affected_paths(late, before, build.loads)),
-        lambda: build.prepare("repaired_steps", "schedules", "crowds", "job_crowds"),
+        lambda: build.prepare("repaired_steps", "schedules", "scan_crowds", "job_crowds"),
     )
     affected = build.lineage.without_failed(affected)
     rebuilt, kept = side_by_side(

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from dockclock.functions.paths import map_key
 from dockclock.functions.text import fold, is_blank
-
-DATASET = ["tenant", "dataset_id"]
+from dockclock.keys import DATASET
 
 
 def catalog_audit(

@@ -11,6 +11,7 @@ from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.clock import day_boundaries, midnight
 from dockclock.functions.paths import canonical_path
 from dockclock.functions.text import fold
+from dockclock.keys import DATASET, FILE
 from dockclock.operators.catalog import sole_schedules
 from dockclock.operators.ordered import max_before, running, sum_before
 from dockclock.operators.quantiles import cumulate, tally, twice_median
@@ -18,9 +19,6 @@ from dockclock.operators.skew import equi_join, find_crowds
 from dockclock.operators.staging import RAW, in_zone, raw_scans
 from dockclock.sources.scratch import stage
 
-FILE = ["tenant", "path"]
-DATASET = ["tenant", "dataset_id"]
-
 # The most days between two deliveries under each regular schedule.
 INTERVAL_DAYS = {"daily": 1, "weekly": 7, "biweekly": 14, "monthly": 31}
 

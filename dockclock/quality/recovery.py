@@ -19,7 +19,7 @@ from dockclock.sources.scratch import stage, stage_measured
 LOAD = ["tenant", "path", "file_size", "load_end"]
 BLOCK = ["tenant", "file_size", "block"]
 
-PAIRS_PER_TASK = 5_000_000
+PAIRS_PER_TASK = 2_000_000
 MAX_TASKS = 100_000
 
 
@@ -40,17 +40,17 @@ def recover_unknown_landings(
     loads = equi_join(_unlanded(landings, days), shares, BLOCK)
     loads, seen = stage_measured(loads, busy=F.expr("count_if(n_shares > 1)"))
     if not seen["busy"]:
-        return _best(loads.join(scans, BLOCK), max_distance)
+        return _best_of_pairs(loads.join(scans, BLOCK), max_distance)
 
     wanted_blocks = loads.select(*BLOCK, "n_shares").distinct()
     scans = stage(scans.join(wanted_blocks, BLOCK).distinct())
     neighbours = loads.withColumn("variant", _variants("name")).join(
         scans.withColumn("variant", _variants("file_name")), [*BLOCK, "variant"]
     )
-    near = stage(_best(neighbours, min(max_distance, 1)))
+    near = stage(_best_of_pairs(neighbours, min(max_distance, 1)))
     far, seen = stage_measured(loads.join(near, LOAD, "left_anti"), n_visits=F.sum("n_shares"))
     n_tasks = min((seen["n_visits"] or 0) * scans_per_share // PAIRS_PER_TASK + 1, MAX_TASKS)
-    return near.union(_best(_join_in_shares(far, scans, n_tasks), max_distance))
+    return near.union(_best_of_shares(far, scans, max_distance, n_tasks))
 
 
 def _unlanded(landings: DataFrame, days: int) -> DataFrame:
@@ -73,20 +73,45 @@ def _variants(name: str) -> Column:
     return F.explode(F.array_distinct(shortened))
 
 
-def _join_in_shares(loads: DataFrame, scans: DataFrame, n_tasks: int) -> DataFrame:
-    """The rows are few beside the comparisons they cause, so the number of tasks is set by hand."""
+def _best_of_pairs(pairs: DataFrame, max_distance: int) -> DataFrame:
+    rating = _rating(F.struct("landed_at", "file_name"), max_distance)
+    return _best(pairs.select(*LOAD, rating.alias("rating")), max_distance)
+
+
+def _best_of_shares(
+    loads: DataFrame, scans: DataFrame, max_distance: int, n_tasks: int
+) -> DataFrame:
+    """A share of scans travels as one array, and a load that visits it keeps only the best.
+
+    The rows are few beside the comparisons they stand for, so the number of tasks is set by hand.
+    """
     share = [*BLOCK, "share"]
     visits = loads.withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
-    dealt = scans.withColumn("share", F.expr("pmod(xxhash64(file_name, landed_at), n_shares)"))
-    return visits.repartition(n_tasks, *share).join(dealt.repartition(n_tasks, *share), share)
+    packed = (
+        scans.withColumn("share", F.expr("pmod(xxhash64(file_name, landed_at), n_shares)"))
+        .repartition(n_tasks, *share)
+        .groupBy(share)
+        .agg(F.collect_list(F.struct("landed_at", "file_name")).alias("scans"))
+    )
+    best = F.array_min(F.transform("scans", lambda scan: _rating(scan, max_distance)))
+    visited = visits.repartition(n_tasks, *share).join(packed, share)
+    return _best(visited.select(*LOAD, best.alias("rating")), max_distance)
+
+
+def _rating(scan: Column, max_distance: int) -> Column:
+    """A value that sorts a load's best scan first; null for a scan outside its time window."""
+    distance = F.levenshtein("name", scan["file_name"], max_distance)
+    # Beyond the threshold Spark gives -1, which this turns into one more than the threshold.
+    capped = F.pmod(distance, F.lit(max_distance + 2)).alias("distance")
+    in_window = scan["landed_at"].between(F.col("earliest"), F.col("load_end"))
+    return F.when(in_window, F.struct(capped, scan.alias("scan")))
 
 
-def _best(candidates: DataFrame, max_distance: int) -> DataFrame:
+def _best(rated: DataFrame, max_distance: int) -> DataFrame:
     return (
-        candidates.filter("landed_at BETWEEN earliest AND load_end")
-        .withColumn("distance", F.levenshtein("name", "file_name", max_distance))
-        .filter("distance >= 0")
-        .groupBy(*LOAD)
-        .agg(F.min(F.struct("distance", "landed_at", "file_name")).alias("best"))
-        .selectExpr(*LOAD, "best.file_name AS matched_name", "best.landed_at", "best.distance")
+        rated.groupBy(LOAD)
+        .agg(F.min("rating").alias("best"))
+        .filter(F.col("best.distance") <= max_distance)
+        .select(*LOAD, "best.scan.file_name", "best.scan.landed_at", "best.distance")
+        .withColumnRenamed("file_name", "matched_name")
     )

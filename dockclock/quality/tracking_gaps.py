@@ -16,11 +16,10 @@ from dockclock.functions.paths import (
     strip_fixed,
 )
 from dockclock.functions.text import fold
+from dockclock.keys import FILE
 from dockclock.operators.staging import load_attempts, processing_steps
 from dockclock.sources.tables import Tables
 
-FILE = ["tenant", "path"]
-
 
 def steps_missing_output(step_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The processing steps that name an input but no output."""

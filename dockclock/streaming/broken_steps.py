@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dockclock.functions.text import fold
+from dockclock.keys import DATASET
 from dockclock.operators.lineage import filter_functions
 from dockclock.operators.staging import with_step_paths
 from dockclock.operators.tenants import active_tenants
 from dockclock.sources.schemas import LONG, SCHEMAS, TEXT, TIME, schema_of
 from dockclock.streaming.job import StreamJob
 
-DATASET = ["tenant", "dataset_id"]
 TICKET_KEY = [*DATASET, "function_name", "in_path", "started_at"]
 SCHEMA = schema_of(
     tenant=TEXT,

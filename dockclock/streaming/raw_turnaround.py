@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dockclock.functions.clock import day_block, hour_boundaries, landed_at, plus_days
+from dockclock.keys import FILE
 from dockclock.operators.skew import equi_join
 from dockclock.operators.staging import load_attempts, raw_scans
 from dockclock.sources.keyed_table import KeyedTable
@@ -19,7 +20,6 @@ from dockclock.sources.schemas import FLAG, LONG, TEXT, TIME, schema_of
 from dockclock.sources.scratch import stage
 from dockclock.streaming.job import StreamJob, updating
 
-FILE = ["tenant", "path"]
 EVENT_SCHEMA = schema_of(tenant=TEXT, path=TEXT, moment=TIME, is_landing=FLAG)
 PAIR_SCHEMA = schema_of(
     tenant=TEXT, path=TEXT, landed_at=TIME, load_end=TIME, turnaround_hours=LONG
