@@ -13,6 +13,11 @@ UNKNOWN_FREQUENCY = "Adhoc"
 LEADING_FREQUENCIES = ("Daily", "Weekly", "BiWeekly")
 
 
+def count_where(condition: ColumnOrName) -> Column:
+    """``count_if`` over rows that each stand for ``n`` rows."""
+    return F.sum(F.when(as_column(condition), F.col("n")).otherwise(0))
+
+
 def divide_whole(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Integer division that cuts toward zero."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))

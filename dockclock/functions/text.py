@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,12 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.isnull(text) | (F.rtrim(text) == "")
 
 
+def first_known(sources: Mapping[str, ColumnOrName]) -> tuple[Column, Column]:
+    """The first value that is not null among named sources, and the name of its source."""
+    names = [F.when(F.isnotnull(value), name) for name, value in sources.items()]
+    return F.coalesce(*sources.values()), F.coalesce(*names)
+
+
 def without(text: ColumnOrName, *pieces: str) -> Column:
     """The text with every occurrence of each piece removed, one piece after the other."""
     for piece in pieces:

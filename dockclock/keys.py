@@ -3,6 +3,7 @@
 FILE = ["tenant", "path"]
 DATASET = ["tenant", "dataset_id"]
 
-# The two files of a processing step.
+# The two files of a processing step, apart and together.
 INPUT = ["tenant", "in_path"]
 OUTPUT = ["tenant", "out_path"]
+LINK = ["tenant", "in_path", "out_path"]

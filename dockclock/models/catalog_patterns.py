@@ -32,7 +32,7 @@ def learn_pattern(stem: ColumnOrName) -> Column:
     return F.when(varies_from > 0, general).otherwise(as_literal(stem))
 
 
-def suggest_catalog_patterns(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+def suggest_catalog_patterns(fact_counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """One proposal per tenant, map, extension and pattern, with the loads that it would cover.
 
     ``action`` says what is needed beside the pattern:
@@ -42,7 +42,7 @@ def suggest_catalog_patterns(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     - ``fix_logged_map``: the loader logs the map under no name, or one that cannot be looked up.
     """
     files = (
-        facts.filter(is_blank("frequency"))
+        fact_counts.filter(is_blank("frequency"))
         .withColumn("file_ext", extension("path"))
         .select(
             "tenant",
@@ -56,7 +56,7 @@ def suggest_catalog_patterns(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     proposals = files.groupBy(*ENTRY).agg(
         F.count_distinct("path").alias("n_files"),
-        F.count("*").alias("n_facts"),
+        F.sum("n").alias("n_facts"),
         F.count_distinct("load_day").alias("n_load_days"),
         F.datediff(F.max("load_day"), F.min("load_day")).alias("span_days"),
         F.bool_or("can_look_up").alias("can_look_up"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from dockclock.functions.paths import file_stem, logged_map_key, map_key
 from dockclock.functions.text import fold
 from dockclock.functions.wildcards import literal_prefix, matches_regex, to_regex
+from dockclock.keys import DATASET, FILE
+from dockclock.operators.quantiles import tally
 from dockclock.operators.skew import NO_CROWDS, Crowds, attach
 from dockclock.sources.scratch import stage
 
@@ -22,6 +24,9 @@ FEW_ENTRIES = 64
 # Where a load's schedule may come from, most trusted first.
 SCHEDULE_SOURCES = ("step", "job", "pattern")
 
+# The columns of an indexed entry that decide which loads it matches.
+MATCHED_ON = ("tenant", "map_key", "file_ext", "prefix", "regex")
+
 CATALOG_COLUMNS = [
     "tenant",
     "dataset_id",
@@ -44,7 +49,7 @@ CATALOG_COLUMNS = [
 def dataset_catalog(datasets: DataFrame, dataset_details: DataFrame, maps: DataFrame) -> DataFrame:
     """One row per dataset, kind of file in it, and active map that loads that kind."""
     return (
-        datasets.join(dataset_details, ["tenant", "dataset_id"])
+        datasets.join(dataset_details, DATASET)
         .join(maps.filter("active"), ["tenant", "detail_id"])
         .select(*CATALOG_COLUMNS)
     )
@@ -101,17 +106,12 @@ def index_catalog(catalog: DataFrame) -> PatternIndex:
 def match_catalog(loads: DataFrame, index: PatternIndex, how: str = "inner") -> DataFrame:
     """Join loads to the catalog entries that have their map and a pattern for their file name.
 
-    Adds ``entry``, a struct of the entry's ``dataset_id``, ``map_id`` and ``schedule``.
+    Adds ``entry``, a struct of the entry's other columns, such as its ``schedule``.
     """
     keyed = loads.withColumn("map_key", logged_map_key("map_name"))
-    entries = index.entries.dropna(subset=["map_key", "regex"]).select(
-        "tenant",
-        "map_key",
-        "file_ext",
-        "prefix",
-        "regex",
-        F.struct("dataset_id", "map_id", "schedule").alias("entry"),
-    )
+    entry = F.struct(*(name for name in index.entries.columns if name not in MATCHED_ON))
+    usable = index.entries.dropna(subset=["map_key", "regex"])
+    entries = usable.select(*MATCHED_ON, entry.alias("entry"))
     join = _join_by_prefix if index.has_busy_map else _join_by_map
     return join(keyed, entries, how).select(*loads.columns, "entry")
 
@@ -147,20 +147,30 @@ def _join_by_prefix(loads: DataFrame, entries: DataFrame, how: str) -> DataFrame
 def schedule_via_lineage(steps: DataFrame, schedules: DataFrame) -> DataFrame:
     """Add ``step_schedule``: the schedule of the dataset that a step was run for."""
     renamed = schedules.withColumnRenamed("schedule", "step_schedule")
-    return steps.join(renamed, ["tenant", "dataset_id"], "left")
+    return steps.join(renamed, DATASET, "left")
+
+
+def job_schedules(jobs: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Each job's loaded path, with the schedule of its dataset as ``job_schedule``."""
+    return jobs.join(schedules, DATASET, "left").selectExpr(*FILE, "schedule AS job_schedule")
 
 
 def schedule_via_jobs(
     loads: DataFrame, jobs: DataFrame, schedules: DataFrame, crowds: Crowds = NO_CROWDS
 ) -> DataFrame:
     """Add ``job_schedule``: the schedule of the dataset of each job that loaded the path."""
-    scheduled = jobs.join(schedules, ["tenant", "dataset_id"], "left").select(
-        "tenant", "path", F.col("schedule").alias("job_schedule")
-    )
-    return attach(loads, scheduled, ["tenant", "path"], crowds)
+    return attach(loads, job_schedules(jobs, schedules), FILE, crowds)
 
 
 def schedule_via_pattern(loads: DataFrame, index: PatternIndex) -> DataFrame:
     """Add ``pattern_schedule``: the schedule of each catalog entry that matches the load."""
     matched = match_catalog(loads, index, "left")
     return matched.withColumn("pattern_schedule", F.col("entry.schedule")).drop("entry")
+
+
+def count_via_pattern(loads: DataFrame, index: PatternIndex) -> DataFrame:
+    """``schedule_via_pattern``, with entries that are alike tried once and counted in ``n``."""
+    alike = replace(index, entries=tally(index.entries, *MATCHED_ON, "schedule"))
+    return match_catalog(loads, alike, "left").selectExpr(
+        *loads.columns, "entry.schedule AS pattern_schedule", "coalesce(entry.n, 1) AS n"
+    )

@@ -13,12 +13,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockclock.keys import FILE, INPUT, OUTPUT
+from dockclock.keys import FILE, INPUT, LINK, OUTPUT
 from dockclock.operators.skew import equi_join
 from dockclock.session import side_by_side
 from dockclock.sources.scratch import stage, stage_measured
 
-LINK = ["tenant", "in_path", "out_path"]
 VISIT = ["tenant", "origin", "path"]
 
 # Up to this many rows, a hop costs less than writing down its result.
@@ -29,9 +28,9 @@ LONGEST_SEARCH_STRIDE = 4
 LABEL_STRIDE = 3
 
 
-def stride_for(n_left: int) -> int:
+def stride_for(n_left: float, hops_so_far: int) -> int:
     """Hops for the next pass: few while dropping finished rows pays, many once little is left."""
-    return LONG_STRIDE if n_left <= FEW_ROWS else SHORT_STRIDE
+    return LONG_STRIDE if n_left <= FEW_ROWS else min(hops_so_far, LONG_STRIDE)
 
 
 def step_links(steps: DataFrame) -> DataFrame:
@@ -141,19 +140,26 @@ def loops(links: DataFrame) -> DataFrame:
 
 
 def _trim(links: DataFrame) -> DataFrame | None:
-    """Peel off links that nothing leads to, while that halves a large graph; None if all go."""
-    n_before, stride = math.inf, SHORT_STRIDE
-    while True:
-        fed = links
-        for _ in range(stride):
-            outputs = fed.selectExpr("tenant", "out_path AS in_path").distinct()
-            fed = equi_join(outputs, links, INPUT)
-        links, n_links = _stage_links(fed)
-        if n_links == 0:
-            return None
-        if n_links * 2 > n_before or stride == LONG_STRIDE:
-            return links
-        n_before, stride = n_links, stride_for(n_links)
+    """Peel links off both ends of the chains, while that halves a large graph; None if all go."""
+    n_links, hops = math.inf, SHORT_STRIDE
+    for _ in ("beginnings", "ends"):
+        while n_links:
+            n_before, stride = n_links, stride_for(n_links, hops)
+            links, n_links = _stage_links(_preceded(links, stride))
+            hops += stride
+            if n_links * 2 > n_before or stride == LONG_STRIDE:
+                break
+        links = reverse(links)
+    return links if n_links else None
+
+
+def _preceded(links: DataFrame, hops: int) -> DataFrame:
+    """The links to which a route of that many others leads."""
+    reached = links
+    for _ in range(hops):
+        outputs = reached.selectExpr("tenant", "out_path AS in_path").distinct()
+        reached = equi_join(outputs, links, INPUT)
+    return reached
 
 
 def _first_ancestors(links: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.paths import strip_fixed
+from dockclock.functions.text import first_known
+from dockclock.keys import FILE, INPUT, OUTPUT
 from dockclock.operators.skew import NO_CROWDS, Crowds, attach, equi_join
 from dockclock.operators.staging import RAW, SPLIT, zone_twins
 
@@ -58,10 +60,12 @@ def load_landings(
     # their null inputs afterwards would send them all to one task.
     producers = match_input_landing(steps.filter(F.isnotnull("out_path")), inventory, crowds)
     times = {source: f"{source}_landed_at" for source in LANDING_SOURCES}
-    named = [F.when(F.isnotnull(time), source) for source, time in times.items()]
-    chosen = {"landed_at": F.coalesce(*times.values()), "landing_source": F.coalesce(*named)}
-    witnessed = match_lineage(scanned_loads, producers, rules, crowds)
-    return witnessed.withColumns(chosen).drop(*times.values())
+    landed_at, source = first_known(times)
+    return (
+        match_lineage(scanned_loads, producers, rules, crowds)
+        .withColumns({"landed_at": landed_at, "landing_source": source})
+        .drop(*times.values())
+    )
 
 
 def match_lineage(
@@ -69,7 +73,7 @@ def match_lineage(
 ) -> DataFrame:
     """Attach the steps that wrote the loaded file or, if it was corrected by hand, its original."""
     keyed = loads.withColumn("out_path", strip_fixed("path", rules))
-    return attach(keyed, steps, ["tenant", "out_path"], crowds).drop("out_path")
+    return attach(keyed, steps, OUTPUT, crowds).drop("out_path")
 
 
 def match_input_landing(
@@ -77,7 +81,7 @@ def match_input_landing(
 ) -> DataFrame:
     """Attach the scans, in any zone, of each step's input."""
     scans = _scans_as("input", inventory).withColumnRenamed("path", "in_path")
-    return attach(steps, scans, ["tenant", "in_path"], crowds)
+    return attach(steps, scans, INPUT, crowds)
 
 
 def match_raw(loads: DataFrame, inventory: DataFrame, crowds: Crowds = NO_CROWDS) -> DataFrame:
@@ -104,7 +108,7 @@ def match_twin(loads: DataFrame, twins: DataFrame) -> DataFrame:
 
 def _match_zone(loads: DataFrame, inventory: DataFrame, zone: str, crowds: Crowds) -> DataFrame:
     scans = _scans_as(zone, inventory.filter(F.col("zone_name") == zone))
-    return attach(loads, scans, ["tenant", "path"], crowds)
+    return attach(loads, scans, FILE, crowds)
 
 
 def _scans_as(source: str, inventory: DataFrame) -> DataFrame:

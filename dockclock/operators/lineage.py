@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.text import is_one_of
-from dockclock.keys import INPUT
+from dockclock.keys import INPUT, LINK, OUTPUT
 from dockclock.operators.graph import search, stride_for
 from dockclock.operators.skew import equi_join
 from dockclock.operators.substring_join import smallest_path_containing
@@ -28,44 +28,44 @@ FAILURE_SCHEMA = schema_of(tenant=TEXT, error_text=TEXT)
 class Lineage:
     """The result of following all chains.
 
-    ``steps`` has a row per dataset, input and output, with the ``function_name``, ``root_name``
-    and ``depth`` of the deepest chain that ends there. The tenants in ``errors`` have chains that
-    are too deep, and no steps.
+    ``handovers`` are the links whose output another step reads, each with the ``root_name`` and
+    ``depth`` of the deepest chain that ends in it. The tenants in ``errors`` have chains that are
+    too deep, and no handovers.
     """
 
-    steps: DataFrame
+    handovers: DataFrame
     errors: dict[str, str]
 
     def failures(self) -> DataFrame:
         """The failed tenants, each with its ``error_text``."""
-        return small_frame(self.steps.sparkSession, FAILURE_SCHEMA, self.errors.items())
+        return small_frame(self.handovers.sparkSession, FAILURE_SCHEMA, self.errors.items())
 
     def without_failed(self, frame: DataFrame) -> DataFrame:
         """The rows of tenants that did not fail."""
         return _without(self.errors, frame)
 
 
-def deepest_chain(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> Lineage:
-    """Trace each step back to the name of the file that its longest chain began with.
+def trace_chains(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> Lineage:
+    """Follow the chains of steps, and find the tenants that have one beyond the depth limit.
 
-    Among equally long chains the smallest root name wins, and then the smallest function name.
-
-    Each pass looks some hops further back. Steps that stay below the depth it could reach are
-    settled, and only the others go on. If none of a tenant's steps settles just below that depth,
-    none ever will: what is left hangs on loops, and there is no need to walk on to the limit.
+    Most steps end their chain, so only the handovers take part. Each pass looks some hops further
+    back. Handovers that stay below the depth it could reach are settled, and only the others go on.
+    If none of a tenant's settles just below that depth, none ever will: what is left hangs on
+    loops, and there is no need to walk on to the limit.
     """
-    traced, reach, settled, failed = stage(_first_hop(steps)), 2, [], []
+    traced, reach, settled, failed = stage(_handovers(steps)), 1, [], []
     while True:
         settled.append(traced.filter(f"depth < {reach}"))
         going_on = {}
         for tenant, n_left, n_just_below in _unsettled_tenants(traced, reach):
-            if n_just_below and reach <= rules.max_chain_depth:
+            # Another step follows every handover, so one at the limit is already too deep.
+            if (reach == 1 or n_just_below) and reach < rules.max_chain_depth:
                 going_on[tenant] = n_left
             else:
                 failed.append(tenant)
         if not going_on:
             break
-        hops = min(stride_for(sum(going_on.values())), rules.max_chain_depth + 1 - reach)
+        hops = min(stride_for(sum(going_on.values()), reach), rules.max_chain_depth - reach)
         left = _without(failed, traced.filter(f"depth = {reach}"))
         traced, reach = stage(_look_back(left, hops)), reach + hops
 
@@ -74,69 +74,43 @@ def deepest_chain(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> Lineage:
     return Lineage(sound, dict.fromkeys(sorted(failed), error))
 
 
-def _without(tenants: Iterable[str], frame: DataFrame) -> DataFrame:
-    return frame.filter(~F.col("tenant").isin(*tenants))
-
-
-def _unsettled_tenants(traced: DataFrame, reach: int) -> list[Row]:
-    """The tenants that have steps at the depth reached: how many, and how many just below it."""
-    counts = traced.groupBy("tenant").agg(
-        F.expr(f"count_if(depth = {reach}) AS n_left"), F.expr(f"count_if(depth = {reach - 1})")
-    )
-    return few_rows(counts.filter("n_left > 0"), MAX_REGISTRY_SIZE, "tenants")
-
+def deepest_chain(steps: DataFrame, lineage: Lineage) -> DataFrame:
+    """One row per dataset, input and output, describing the longest chain that ends there.
 
-def _first_hop(steps: DataFrame) -> DataFrame:
-    """The distinct steps, at depth 2 if another step wrote their input and else at depth 1."""
-    written = steps.groupBy("tenant", F.col("out_path").alias("in_path")).agg(
-        F.min("in_name").alias("earlier_name"), F.lit(True).alias("follows")
+    Among equally long chains the smallest root name wins, and then the smallest function name.
+    ``steps`` may be any part of those that were traced.
+    """
+    distinct = (
+        lineage.without_failed(steps)
+        .groupBy(*STEP_KEY)
+        .agg(
+            F.expr("min(struct(in_name IS NULL, in_name, function_name)) AS own"),
+            F.min("function_name").alias("function_name"),
+        )
     )
-    distinct = steps.groupBy(*STEP_KEY).agg(
-        F.expr("min(struct(in_name IS NULL, in_name, function_name)) AS own"),
-        F.min("function_name").alias("function_name"),
+    written = lineage.handovers.groupBy("tenant", F.col("out_path").alias("in_path")).agg(
+        F.expr(f"min({_chain('depth', 'root_name')}) AS before")
     )
     return equi_join(distinct, written, INPUT, "left").selectExpr(
         *STEP_KEY,
-        "if(follows, function_name, own.function_name) AS function_name",
-        "if(follows, earlier_name, own.in_name) AS root_name",
-        "if(follows, 2, 1) AS depth",
+        "if(before IS NULL, own.function_name, function_name) AS function_name",
+        "if(before IS NULL, own.in_name, before.root_name) AS root_name",
+        "coalesce(1 - before.shortness, 1) AS depth",
     )
 
 
-def _look_back(steps: DataFrame, hops: int) -> DataFrame:
-    """Raise each step's ``depth`` and ``root_name`` by what up to ``hops`` steps before it add.
-
-    Of the chains that end in one file only the best goes on, so there are never more rows than
-    steps, however files fan in and out. Inputs are listed too, so that each step finds its own.
-    """
-    depth = "coalesce(1 - before.shortness, depth)"
-    root = "if(before IS NULL, root_name, before.root_name)"
-    best = F.expr("min(chain) AS before")
-    extended = _both_ends(depth, root)
-    ends = steps.select("tenant", _both_ends("depth", "root_name"))
-    for _ in range(hops):
-        traced = equi_join(ends.groupBy(INPUT).agg(best), steps, INPUT)
-        ends = traced.select("tenant", extended)
-    return traced.selectExpr(*STEP_KEY, "function_name", root, depth).toDF(*steps.columns)
-
-
-def _both_ends(depth: str, root: str) -> Column:
-    """A step's output with its chain, in a form that sorts the best first, and its bare input."""
-    chain = f"struct(-{depth} AS shortness, {root} IS NULL AS nameless, {root} AS root_name)"
-    return F.expr(f"stack(2, out_path, {chain}, in_path, NULL) AS (in_path, chain)")
-
-
 def all_chains(steps: DataFrame, lineage: Lineage) -> DataFrame:
     """Every distinct chain, as its first step's input, its last step and its depth."""
     root = F.struct(F.col("in_name").alias("root_name"), F.col("in_path").alias("root_path"))
-    first_steps = lineage.without_failed(steps).select(root.alias("origin"), *STEP_KEY)
-    later_steps = lineage.steps.filter("depth > 1").select(*STEP_KEY)
-    starts = first_steps.withColumnRenamed("out_path", "path")
-    reached = search(starts, later_steps, every_length=True)
-    longer = reached.withColumnRenamed("path", "in_path").join(later_steps, INPUT)
+    single_steps = lineage.without_failed(steps).select(root.alias("origin"), *STEP_KEY)
+    handed_over = lineage.handovers.select(OUTPUT).distinct()
+    starts = equi_join(single_steps, handed_over, OUTPUT).withColumnRenamed("out_path", "path")
+    reached = search(starts, lineage.handovers.filter("depth > 1"), every_length=True)
+    last_steps = single_steps.select(STEP_KEY).distinct()
+    longer = equi_join(last_steps, reached.withColumnRenamed("path", "in_path"), INPUT)
     columns = ["tenant", "origin.*", "dataset_id", "in_path", "out_path"]
     return (
-        first_steps.selectExpr(*columns, "1 AS depth")
+        single_steps.selectExpr(*columns, "1 AS depth")
         .distinct()
         .union(longer.selectExpr(*columns, "hops + 2"))
     )
@@ -165,3 +139,56 @@ def repair_outputs(traced: DataFrame, loads: DataFrame, rules: Rules = DEFAULT_R
     )
     logged = traced.filter(F.isnotnull("out_path")).withColumn("repaired", F.lit(False))
     return logged.unionByName(repaired)
+
+
+def _without(tenants: Iterable[str], frame: DataFrame) -> DataFrame:
+    return frame.filter(~F.col("tenant").isin(*tenants))
+
+
+def _handovers(steps: DataFrame) -> DataFrame:
+    """The distinct links whose output some step reads, each as a chain of its own.
+
+    An unknown input becomes the empty path: no step writes it, and unlike null it survives a join.
+    """
+    read = steps.selectExpr("tenant", "in_path AS out_path").distinct()
+    return (
+        equi_join(steps, read, OUTPUT, "left_semi")
+        .fillna("", "in_path")
+        .groupBy(*LINK)
+        .agg(F.min("in_name").alias("root_name"), F.lit(1).alias("depth"))
+    )
+
+
+def _unsettled_tenants(traced: DataFrame, reach: int) -> list[Row]:
+    """The tenants that have links at the depth reached: how many, and how many just below it."""
+    counts = traced.groupBy("tenant").agg(
+        F.expr(f"count_if(depth = {reach}) AS n_left"), F.expr(f"count_if(depth = {reach - 1})")
+    )
+    return few_rows(counts.filter("n_left > 0"), MAX_REGISTRY_SIZE, "tenants")
+
+
+def _look_back(links: DataFrame, hops: int) -> DataFrame:
+    """Raise each link's ``depth`` and ``root_name`` by what up to ``hops`` links before it add.
+
+    Of the chains that end in one file only the best goes on, so there are never more rows than
+    links, however files fan in and out. Inputs are listed too, so that each link finds its own.
+    """
+    depth = "coalesce(1 - before.shortness, depth)"
+    root = "if(before IS NULL, root_name, before.root_name)"
+    best = F.expr("min(chain) AS before")
+    extended = _both_ends(depth, root)
+    ends = links.select("tenant", _both_ends("depth", "root_name"))
+    for _ in range(hops):
+        traced = equi_join(ends.groupBy(INPUT).agg(best), links, INPUT)
+        ends = traced.select("tenant", extended)
+    return traced.selectExpr(*LINK, f"{root} AS root_name", f"{depth} AS depth")
+
+
+def _both_ends(depth: str, root: str) -> Column:
+    """A link's output with its chain, and its input without one."""
+    return F.expr(f"stack(2, out_path, {_chain(depth, root)}, in_path, NULL) AS (in_path, chain)")
+
+
+def _chain(depth: str, root: str) -> str:
+    """A chain in a form that sorts the best first."""
+    return f"struct(-{depth} AS shortness, {root} IS NULL AS nameless, {root} AS root_name)"

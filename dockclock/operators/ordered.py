@@ -40,6 +40,11 @@ def max_before(value: ColumnOrName) -> Figure:
     return Figure(value, F.max, F.greatest)
 
 
+def min_before(value: ColumnOrName) -> Figure:
+    """The smallest value among the group's earlier rows; null if none has one."""
+    return Figure(value, F.min, F.least)
+
+
 def group_sum(value: ColumnOrName) -> Figure:
     """The sum over all rows of the group."""
     return replace(sum_before(value), whole_group=True)

@@ -14,6 +14,11 @@ def tally(frame: DataFrame, *columns: str | Column) -> DataFrame:
     return frame.groupBy(*columns).agg(F.count("*").alias("n"))
 
 
+def retally(counts: DataFrame, *columns: str | Column) -> DataFrame:
+    """``tally`` for rows that each stand for ``n`` rows already."""
+    return counts.groupBy(*columns).agg(F.sum("n").alias("n"))
+
+
 def cumulate(
     counts: DataFrame, keys: list[str], value: str, crowds: Crowds = NO_CROWDS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding keys with too many rows for one task, and outer joins that spread them.
+"""Finding keys with too many rows for one task, and joins that spread them.
 
 Adaptive execution splits a skewed inner join and the left side of a left join. It cannot split the
 right side of a left join, or a window. Those are handled here and in ``ordered``.
@@ -13,10 +13,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockclock.sources.scratch import stage_measured
+
 CROWDED_ROWS_SETTING = "spark.dockclock.crowdedRows"
 DEFAULT_CROWDED_ROWS = 200_000
 MAX_CROWDED_KEYS = 10_000
 SIGHTINGS_PER_CROWD = 50
+PAIRS_PER_TASK = 500_000
+MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -112,3 +116,28 @@ def attach(left: DataFrame, right: DataFrame, keys: list[str], crowds: Crowds) -
         .filter(F.col("_matched") | F.isnull("_n_shares"))
         .drop("_share", "_n_shares", "_matched")
     )
+
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
+    """An inner join whose work is cut into tiles of about ``tile_rows`` rows from each side.
+
+    It is for joins whose result is filtered at once. Their inputs are too small for adaptive
+    execution to see the work, so the number of tasks is set from the number of pairs.
+    """
+    left_sizes = left.groupBy(keys).agg(F.count("*").alias("_n_left"))
+    right_sizes = right.groupBy(keys).agg(F.count("*").alias("_n_right"))
+    sizes, seen = stage_measured(
+        left_sizes.join(right_sizes, keys), n_pairs=F.expr("sum(double(_n_left) * _n_right)")
+    )
+    n_tasks = min(int(seen["n_pairs"] or 0) // PAIRS_PER_TASK + 1, MAX_TASKS)
+    tile = [*keys, "_left", "_right"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.ceil(F.col(f"_n{side}") / tile_rows) for side in (own, other))
+        share = F.pmod(F.xxhash64(*rows.columns), n_own).alias(own)
+        visited = F.explode(F.sequence(F.lit(0), n_other - 1)).alias(other)
+        placed = equi_join(rows, sizes, keys).select(*rows.columns, share, visited)
+        return placed.repartition(n_tasks, *tile)
+
+    pairs = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), tile)
+    return pairs.drop("_left", "_right")

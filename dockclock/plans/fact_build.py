@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Period, Rules
-from dockclock.functions.clock import hour_boundaries, roll_weekend
-from dockclock.keys import FILE
-from dockclock.operators import catalog, landings, lineage, staging
+from dockclock.functions.clock import hour_boundaries, hour_start, roll_weekend
+from dockclock.functions.text import ColumnOrName, first_known
+from dockclock.keys import FILE, OUTPUT
+from dockclock.operators import catalog, counting, landings, lineage, staging
+from dockclock.operators.quantiles import tally
 from dockclock.operators.skew import Crowds, find_crowds
 from dockclock.operators.tenants import active_names
 from dockclock.session import computed_once, side_by_side
@@ -38,7 +41,11 @@ FACT_SCHEMA = schema_of(
 
 
 class FactBuild:
-    """The stages of one period's fact build. Each is computed once, when it is first needed."""
+    """The stages of one period's fact build. Each is computed once, when it is first needed.
+
+    ``facts`` and ``landings`` list their rows. The methods that end in ``counts`` give the same
+    rows counted, which is all that a summary needs and stays small where matches multiply.
+    """
 
     def __init__(self, tables: Tables, period: Period, rules: Rules = DEFAULT_RULES):
         self.tables = tables
@@ -71,11 +78,20 @@ class FactBuild:
         """The loaded paths that the job log names, with their datasets."""
         return staging.prepare_jobs(self.tables["job_log"], self.period, self.rules)
 
+    @computed_once
+    def scans(self) -> DataFrame:
+        """The period's scans with their landing times."""
+        return staging.prepare_inventory(self.tables["file_inventory"], self.period, self.rules)
+
     @computed_once
     def inventory(self) -> DataFrame:
-        """The period's scans, cut down to what the joins need."""
-        scans = staging.prepare_inventory(self.tables["file_inventory"], self.period, self.rules)
-        return stage(scans.drop("inventory_id", "folder", "modified_at"))
+        """The scans, cut down to what the joins need and written out for their repeated reads."""
+        return stage(self.scans.drop("inventory_id", "folder", "modified_at"))
+
+    @computed_once
+    def scan_counts(self) -> DataFrame:
+        """The scans, counted per path, zone and hour."""
+        return stage(counting.count_scans(self.scans))
 
     @computed_once
     def loads(self) -> DataFrame:
@@ -84,14 +100,25 @@ class FactBuild:
 
     @computed_once
     def lineage(self) -> lineage.Lineage:
-        """The traced steps, and the tenants that fail."""
-        return lineage.deepest_chain(self.steps, self.rules)
+        """The traced chains, and the tenants that fail."""
+        return lineage.trace_chains(self.steps, self.rules)
 
     @computed_once
-    def repaired_steps(self) -> DataFrame:
-        """The traced steps, with unlogged outputs filled in."""
-        self.prepare("lineage", "loads")
-        return lineage.repair_outputs(self.lineage.steps, self.loads, self.rules)
+    def unlogged_steps(self) -> DataFrame:
+        """The steps that logged no output, traced back to their roots."""
+        return stage(lineage.deepest_chain(self.steps.filter("out_path IS NULL"), self.lineage))
+
+    @computed_once
+    def repairs(self) -> DataFrame:
+        """The same steps, with their outputs filled in where the loads tell them."""
+        self.prepare("unlogged_steps", "loads")
+        return lineage.repair_outputs(self.unlogged_steps, self.loads, self.rules)
+
+    @computed_once
+    def producers(self) -> DataFrame:
+        """The dataset, input and output of the steps whose output was logged or filled in."""
+        logged = self.steps.select(lineage.STEP_KEY).distinct()
+        return logged.union(self.repairs.select(lineage.STEP_KEY)).filter("out_path IS NOT NULL")
 
     @computed_once
     def patterns(self) -> catalog.PatternIndex:
@@ -112,10 +139,10 @@ class FactBuild:
     @computed_once
     def step_crowds(self) -> Crowds:
         """The paths that very many steps wrote, or are taken to have written."""
-        steps = self.lineage.steps
-        if find_crowds(["tenant", "root_name"], steps.filter(F.isnull("out_path"))):
-            steps = self.repaired_steps
-        return find_crowds(["tenant", "out_path"], steps, skip_nulls=True)
+        crowds = find_crowds(OUTPUT, self.steps, skip_nulls=True)
+        if find_crowds(["tenant", "root_name"], self.unlogged_steps):
+            crowds |= find_crowds(OUTPUT, self.repairs, skip_nulls=True)
+        return crowds
 
     @computed_once
     def job_crowds(self) -> Crowds:
@@ -126,31 +153,57 @@ class FactBuild:
         """Compute the named stages at the same time."""
         side_by_side(self.tables.spark, *(partial(getattr, self, name) for name in stages))
 
+    def repaired_steps(self) -> DataFrame:
+        """All traced steps, with unlogged outputs filled in."""
+        repairs = self.repairs
+        logged = lineage.deepest_chain(self.steps.filter("out_path IS NOT NULL"), self.lineage)
+        return logged.withColumn("repaired", F.lit(False)).unionByName(repairs)
+
     def landings(self) -> DataFrame:
         """Each load with its landing time and the source of that time."""
-        loads, steps = side_by_side(
-            self.tables.spark, lambda: self._scanned(self.loads), self._producers
-        )
-        return self._landed(loads, steps).select(landings.LANDING_COLUMNS)
+        loads = self._while_tracing(lambda: self._scanned(self.loads), "step_crowds")
+        return self._landed(loads, self.producers).select(landings.LANDING_COLUMNS)
 
     def facts(self, only_paths: DataFrame | None = None) -> DataFrame:
         """The fact table; ``only_paths`` limits it to the loads of some ``(tenant, path)``."""
-        return self.detailed_facts(only_paths).select(FACT_SCHEMA.names)
-
-    def detailed_facts(self, only_paths: DataFrame | None = None) -> DataFrame:
-        """The facts with what they were derived from: landing, sources and all three schedules."""
-        loads, steps = side_by_side(
-            self.tables.spark, lambda: self._described_loads(only_paths), self._producers
-        )
-        landed = self._landed(loads, catalog.schedule_via_lineage(steps, self.schedules))
-        start = roll_weekend("landed_at") if self.rules.weekend_to_monday else "landed_at"
-        schedule = F.coalesce(*(f"{source}_schedule" for source in catalog.SCHEDULE_SOURCES))
-        return landed.withColumns(
-            {"turnaround_hours": hour_boundaries(start, "load_end"), "frequency": F.rtrim(schedule)}
+        loads = self._while_tracing(lambda: self._described_loads(only_paths), "step_crowds")
+        landed = self._landed(loads, catalog.schedule_via_lineage(self.producers, self.schedules))
+        return self._timed(_with_frequency(landed)).select(FACT_SCHEMA.names)
+
+    def landing_counts(self, *load_columns: str) -> DataFrame:
+        """The number ``n`` of landings per path, the given columns of the load, and source."""
+        loads = self._while_tracing(
+            lambda: self._counted(counting.once_each(self.loads), *load_columns), "scan_counts"
         )
+        return self._count_landings(loads, self.producers)
+
+    def fact_counts(self, *load_columns: str) -> DataFrame:
+        """The number ``n`` of facts, as in ``landing_counts`` and by their schedules.
+
+        Each row also has its ``frequency``, and the clock hour of its ``load_end``.
+        """
+
+        def count_loads() -> DataFrame:
+            self.prepare("schedules", "loads")
+            matched = catalog.count_via_pattern(self.loads, self.patterns)
+            end_hour = hour_start("load_end").alias("load_end")
+            return self._counted(matched, "pattern_schedule", end_hour, *load_columns)
+
+        loads = self._while_tracing(count_loads, "scan_counts")
+        steps = catalog.schedule_via_lineage(self.producers, self.schedules)
+        jobs = tally(catalog.job_schedules(self.jobs, self.schedules), *FILE, "job_schedule")
+        landed = self._count_landings(loads, steps, "step_schedule")
+        return _with_frequency(counting.multiply(landed, jobs, FILE))
+
+    def timed_counts(self) -> DataFrame:
+        """``fact_counts`` by clock hour of ``landed_at``, with their ``turnaround_hours``."""
+        return self._timed(counting.by_landing_hour(self.fact_counts()))
+
+    def _while_tracing(self, work: Callable[[], DataFrame], *stages: str) -> DataFrame:
+        """Do work that needs no step log while the producers and other stages are computed."""
+        return side_by_side(self.tables.spark, work, lambda: self.prepare("producers", *stages))[0]
 
     def _described_loads(self, only_paths: DataFrame | None) -> DataFrame:
-        """The loads with all that can be said about them while the steps are still being traced."""
         self.prepare("schedules", "scan_crowds", "job_crowds")
         loads = self.loads if only_paths is None else self.loads.join(only_paths, FILE, "left_semi")
         scanned = self._scanned(catalog.schedule_via_pattern(loads, self.patterns))
@@ -159,11 +212,24 @@ class FactBuild:
     def _scanned(self, loads: DataFrame) -> DataFrame:
         return landings.match_own_scans(loads, self.inventory, self.scan_crowds)
 
-    def _producers(self) -> DataFrame:
-        self.prepare("repaired_steps", "step_crowds")
-        return self.repaired_steps.select(lineage.STEP_KEY)
-
     def _landed(self, loads: DataFrame, steps: DataFrame) -> DataFrame:
         sound = self.lineage.without_failed(loads)
         crowds = self.scan_crowds | self.step_crowds
         return landings.load_landings(sound, steps, self.inventory, self.rules, crowds)
+
+    def _counted(self, loads: DataFrame, *by: ColumnOrName) -> DataFrame:
+        return counting.count_loads(loads, staging.zone_twins(self.scans), by)
+
+    def _count_landings(self, loads: DataFrame, steps: DataFrame, *step_columns: str) -> DataFrame:
+        producers = counting.count_producers(steps, self.scan_counts, step_columns)
+        sound = self.lineage.without_failed(loads)
+        return counting.count_landings(sound, producers, self.scan_counts, self.rules)
+
+    def _timed(self, landed: DataFrame) -> DataFrame:
+        start = roll_weekend("landed_at") if self.rules.weekend_to_monday else "landed_at"
+        return landed.withColumn("turnaround_hours", hour_boundaries(start, "load_end"))
+
+
+def _with_frequency(scheduled: DataFrame) -> DataFrame:
+    schedule, source = first_known({name: f"{name}_schedule" for name in catalog.SCHEDULE_SOURCES})
+    return scheduled.withColumns({"frequency": F.rtrim(schedule), "frequency_source": source})

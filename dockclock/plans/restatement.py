@@ -36,7 +36,7 @@ def restate(
     affected, _ = side_by_side(
         spark,
         lambda: stage(_affected_paths(late, before, build.loads)),
-        lambda: build.prepare("repaired_steps", "schedules", "scan_crowds", "job_crowds"),
+        lambda: build.prepare("producers", "step_crowds", "schedules", "scan_crowds", "job_crowds"),
     )
     affected = build.lineage.without_failed(affected)
     rebuilt, kept = side_by_side(

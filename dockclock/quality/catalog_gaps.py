@@ -45,16 +45,16 @@ def catalog_audit(
     )
 
 
-def unknown_frequency_maps(facts: DataFrame, maps: DataFrame) -> DataFrame:
+def unknown_frequency_maps(fact_counts: DataFrame, maps: DataFrame) -> DataFrame:
     """The maps behind facts without a frequency, and whether the catalog knows each of them."""
     states = maps.groupBy("tenant", map_key("map_name").alias("map_key")).agg(
         F.when(F.bool_or("active"), "active").otherwise("inactive").alias("map_state")
     )
     return (
-        facts.filter(is_blank("frequency"))
+        fact_counts.filter(is_blank("frequency"))
         .groupBy("tenant", "map_name")
         .agg(
-            F.count("*").alias("n_facts"),
+            F.sum("n").alias("n_facts"),
             F.count_distinct("path").alias("n_files"),
             F.min("path").alias("example_path"),
         )

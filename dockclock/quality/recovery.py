@@ -1,30 +1,29 @@
 """Proposing a landing time for loads that match no scan, from a file that looks like theirs.
 
-A load is compared with the scans of its tenant and exact size in two blocks of days, which are
-normally a handful. Where a size is very common, names at most one edit away are looked up by an
-equi-join first. Only loads without such a neighbour are compared with the whole block, in shares
-that are spread over the cluster. Either way the best candidate is exact.
+Scans are put in blocks of one tenant, one exact size and as many days as a load may look back. A
+block normally holds a handful, and the load is compared with them. Where a size is very common,
+``name_search`` finds the nearest names instead. Either way the best candidate is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockclock.functions.clock import day_block, plus_days
+from dockclock.functions.clock import A_MONDAY, day_block, elapsed_seconds, midnight, plus_days
 from dockclock.functions.paths import basename
-from dockclock.operators.skew import equi_join
+from dockclock.operators.ordered import min_before, running
+from dockclock.operators.quantiles import tally
+from dockclock.operators.skew import equi_join, find_crowds
+from dockclock.quality.name_search import BLOCK, LOAD, nearest_names
 from dockclock.sources.scratch import stage, stage_measured
 
-LOAD = ["tenant", "path", "file_size", "load_end"]
-BLOCK = ["tenant", "file_size", "block"]
-
-PAIRS_PER_TASK = 2_000_000
-MAX_TASKS = 100_000
+# Of a load's candidates, the one that is smallest in these columns is proposed.
+PREFERENCE = ["distance", "landed_at", "file_name"]
 
 
 def recover_unknown_landings(
-    landings: DataFrame,
+    unlanded: DataFrame,
     inventory: DataFrame,
     days: int = 15,
     max_distance: int = 10,
@@ -36,28 +35,27 @@ def recover_unknown_landings(
         .select("tenant", "file_size", "file_name", "landed_at")
         .withColumn("block", day_block("landed_at", days))
     )
-    shares = scans.groupBy(*BLOCK).agg(F.ceil(F.count("*") / scans_per_share).alias("n_shares"))
-    loads = equi_join(_unlanded(landings, days), shares, BLOCK)
-    loads, seen = stage_measured(loads, busy=F.expr("count_if(n_shares > 1)"))
-    if not seen["busy"]:
-        return _best_of_pairs(loads.join(scans, BLOCK), max_distance)
-
-    wanted_blocks = loads.select(*BLOCK, "n_shares").distinct()
-    scans = stage(scans.join(wanted_blocks, BLOCK).distinct())
-    neighbours = loads.withColumn("variant", _variants("name")).join(
-        scans.withColumn("variant", _variants("file_name")), [*BLOCK, "variant"]
+    is_busy = F.col("n") > scans_per_share
+    loads = equi_join(_in_their_blocks(unlanded, days), tally(scans, *BLOCK), BLOCK)
+    loads, seen = stage_measured(loads, n_busy=F.count_if(is_busy))
+    candidates = _compared(loads.filter(~is_busy), scans, max_distance)
+    if seen["n_busy"]:
+        busy_loads = loads.filter(is_busy)
+        busy_scans = stage(equi_join(scans.distinct(), busy_loads.select(BLOCK).distinct(), BLOCK))
+        matches = stage(nearest_names(busy_loads, busy_scans, max_distance, scans_per_share))
+        candidates = candidates.union(_with_first_landing(matches, busy_scans))
+    return (
+        candidates.groupBy(LOAD)
+        .agg(F.min(F.struct(*PREFERENCE)).alias("best"))
+        .selectExpr(*LOAD, "best.file_name AS matched_name", "best.landed_at", "best.distance")
     )
-    near = stage(_best_of_pairs(neighbours, min(max_distance, 1)))
-    far, seen = stage_measured(loads.join(near, LOAD, "left_anti"), n_visits=F.sum("n_shares"))
-    n_tasks = min((seen["n_visits"] or 0) * scans_per_share // PAIRS_PER_TASK + 1, MAX_TASKS)
-    return near.union(_best_of_shares(far, scans, max_distance, n_tasks))
 
 
-def _unlanded(landings: DataFrame, days: int) -> DataFrame:
+def _in_their_blocks(unlanded: DataFrame, days: int) -> DataFrame:
     """The loads in question, once for each of the two blocks that their time window touches."""
     blocks = F.array(day_block("earliest", days), day_block("load_end", days))
     return (
-        landings.filter("landed_at IS NULL AND load_end IS NOT NULL AND file_size > 0")
+        unlanded.filter("load_end IS NOT NULL AND file_size > 0")
         .select(*LOAD)
         .distinct()
         .withColumn("name", basename("path"))
@@ -66,52 +64,26 @@ def _unlanded(landings: DataFrame, days: int) -> DataFrame:
     )
 
 
-def _variants(name: str) -> Column:
-    """Hashes of a name and of all ways to drop one character; names one edit apart share one."""
-    positions = F.sequence(F.lit(1), F.length(name) + 1)
-    shortened = F.transform(positions, lambda at: F.xxhash64(F.overlay(name, F.lit(""), at, 1)))
-    return F.explode(F.array_distinct(shortened))
-
-
-def _best_of_pairs(pairs: DataFrame, max_distance: int) -> DataFrame:
-    rating = _rating(F.struct("landed_at", "file_name"), max_distance)
-    return _best(pairs.select(*LOAD, rating.alias("rating")), max_distance)
-
-
-def _best_of_shares(
-    loads: DataFrame, scans: DataFrame, max_distance: int, n_tasks: int
-) -> DataFrame:
-    """A share of scans travels as one array, and a load that visits it keeps only the best.
-
-    The rows are few beside the comparisons they stand for, so the number of tasks is set by hand.
-    """
-    share = [*BLOCK, "share"]
-    visits = loads.withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
-    packed = (
-        scans.withColumn("share", F.expr("pmod(xxhash64(file_name, landed_at), n_shares)"))
-        .repartition(n_tasks, *share)
-        .groupBy(share)
-        .agg(F.collect_list(F.struct("landed_at", "file_name")).alias("scans"))
+def _compared(loads: DataFrame, scans: DataFrame, max_distance: int) -> DataFrame:
+    """The candidates of loads whose block is known to be small."""
+    return (
+        equi_join(loads, scans, BLOCK)
+        .filter("landed_at BETWEEN earliest AND load_end")
+        .withColumn("distance", F.levenshtein("name", "file_name", max_distance))
+        .filter("distance >= 0")
+        .select(*LOAD, *PREFERENCE)
     )
-    best = F.array_min(F.transform("scans", lambda scan: _rating(scan, max_distance)))
-    visited = visits.repartition(n_tasks, *share).join(packed, share)
-    return _best(visited.select(*LOAD, best.alias("rating")), max_distance)
-
 
-def _rating(scan: Column, max_distance: int) -> Column:
-    """A value that sorts a load's best scan first; null for a scan outside its time window."""
-    distance = F.levenshtein("name", scan["file_name"], max_distance)
-    # Beyond the threshold Spark gives -1, which this turns into one more than the threshold.
-    capped = F.pmod(distance, F.lit(max_distance + 2)).alias("distance")
-    in_window = scan["landed_at"].between(F.col("earliest"), F.col("load_end"))
-    return F.when(in_window, F.struct(capped, scan.alias("scan")))
 
-
-def _best(rated: DataFrame, max_distance: int) -> DataFrame:
-    return (
-        rated.groupBy(LOAD)
-        .agg(F.min("rating").alias("best"))
-        .filter(F.col("best.distance") <= max_distance)
-        .select(*LOAD, "best.scan.file_name", "best.scan.landed_at", "best.distance")
-        .withColumnRenamed("file_name", "matched_name")
+def _with_first_landing(matches: DataFrame, scans: DataFrame) -> DataFrame:
+    """When each matched name first landed in the load's window, from one timeline per name."""
+    name = [*BLOCK, "file_name"]
+    moment = F.coalesce("earliest", "landed_at")
+    events = matches.unionByName(scans, allowMissingColumns=True).withColumns(
+        {"age": elapsed_seconds(moment, midnight(A_MONDAY)), "is_load": F.isnotnull("earliest")}
+    )
+    newest_first = running(
+        events, name, ["age", "is_load"], find_crowds(name, events), soonest=min_before("landed_at")
     )
+    dated = newest_first.filter("is_load").withColumn("landed_at", F.col("soonest"))
+    return dated.select(*LOAD, *PREFERENCE)

@@ -76,4 +76,4 @@ def suggest_catalog_patterns(
     """Catalog entries that would give a frequency to the loads that lack one."""
     build = FactBuild.for_active_tenants(Tables(spark, data_dir), settings.period, settings.rules)
     catalog = stages.dataset_catalog(spark, data_dir, settings)
-    return catalog_patterns.suggest_catalog_patterns(build.facts(), catalog)
+    return catalog_patterns.suggest_catalog_patterns(build.fact_counts("map_name"), catalog)

@@ -34,7 +34,7 @@ def coverage_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per tenant, the files loaded and the facts without a frequency, a scan or a step."""
-    return coverage.coverage_counts(_active_build(spark, data_dir, settings).facts())
+    return coverage.coverage_counts(_active_build(spark, data_dir, settings).fact_counts())
 
 
 def fact_fanout(
@@ -42,14 +42,14 @@ def fact_fanout(
 ) -> DataFrame:
     """The files that the reports count more than once."""
     build = _active_build(spark, data_dir, settings)
-    return coverage.fact_fanout(build.facts(), build.loads)
+    return coverage.fact_fanout(build.timed_counts(), build.loads, build.producers, settings.rules)
 
 
 def frequency_sources(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Which log each tenant's frequencies come from, and how often the logs disagree."""
-    return coverage.frequency_sources(_active_build(spark, data_dir, settings).detailed_facts())
+    return coverage.frequency_sources(_active_build(spark, data_dir, settings).fact_counts())
 
 
 def catalog_audit(
@@ -66,7 +66,7 @@ def unknown_frequency_maps(
 ) -> DataFrame:
     """The maps whose loads have no frequency, and their state in the catalog."""
     build = _active_build(spark, data_dir, settings)
-    return catalog_gaps.unknown_frequency_maps(build.facts(), build.tables["maps"])
+    return catalog_gaps.unknown_frequency_maps(build.fact_counts("map_name"), build.tables["maps"])
 
 
 def functions_missing_output(
@@ -112,7 +112,8 @@ def recover_unknown_landings(
 ) -> DataFrame:
     """Proposed landing times for loads that match no scan."""
     build = FactBuild(Tables(spark, data_dir), settings.period, settings.rules)
-    return recovery.recover_unknown_landings(build.landings(), build.inventory)
+    landings = build.landing_counts("file_size", "load_end")
+    return recovery.recover_unknown_landings(landings.filter("landing_source IS NULL"), build.scans)
 
 
 def redelivered_files(

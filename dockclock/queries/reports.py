@@ -21,7 +21,7 @@ def _build(tables: Tables, settings: Settings) -> FactBuild:
 
 
 def _hour_counts(tables: Tables, settings: Settings) -> DataFrame:
-    return summaries.hour_counts(_build(tables, settings).facts())
+    return summaries.hour_counts(_build(tables, settings).timed_counts())
 
 
 def _pivot(tables: Tables, settings: Settings, name: str, figures: Mapping[str, str]) -> DataFrame:
@@ -125,22 +125,22 @@ def monthly_trend(
     """Each tenant's turnaround by frequency from month to month."""
     tables, months = Tables(spark, data_dir), settings.history.months()
     builds = [FactBuild.for_active_tenants(tables, month, settings.rules) for month in months]
-    facts = side_by_side(spark, *(build.facts for build in builds))
-    return summaries.monthly_trend(stack_periods(dict(zip(months, facts, strict=True))))
+    counts = side_by_side(spark, *(build.timed_counts for build in builds))
+    return summaries.monthly_trend(stack_periods(dict(zip(months, counts, strict=True))))
 
 
 def slowest_files(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The ten slowest files of each tenant and frequency."""
-    return review.slowest_files(_build(Tables(spark, data_dir), settings).facts())
+    return review.slowest_files(_build(Tables(spark, data_dir), settings).timed_counts())
 
 
 def weekend_impact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Turnaround under three ways of treating weekends, by tenant and weekday of landing."""
-    return review.weekend_impact(_build(Tables(spark, data_dir), settings).detailed_facts())
+    return review.weekend_impact(_build(Tables(spark, data_dir), settings).timed_counts())
 
 
 def audit_sample(
@@ -148,4 +148,4 @@ def audit_sample(
 ) -> DataFrame:
     """A repeatable sample of 20 paths per tenant and landing source, to check by hand."""
     build = FactBuild(Tables(spark, data_dir), settings.period, settings.rules)
-    return review.audit_sample(build.landings())
+    return review.audit_sample(build.landing_counts())

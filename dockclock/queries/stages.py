@@ -77,7 +77,7 @@ def deepest_chain(
     """Each step with the root and depth of its longest chain; stores the failed tenants."""
     build = _build(spark, data_dir, settings)
     _list_failures(build, settings)
-    return build.lineage.steps
+    return lineage.deepest_chain(build.steps, build.lineage)
 
 
 def failed_tenants(
@@ -100,7 +100,7 @@ def repair_outputs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The traced steps, with the outputs that they failed to log filled in from the loads."""
-    return _build(spark, data_dir, settings).repaired_steps
+    return _build(spark, data_dir, settings).repaired_steps()
 
 
 def load_landings(

@@ -16,7 +16,7 @@ from dockclock.functions.figures import (
     frequency_order,
     hours_to_days,
 )
-from dockclock.operators.quantiles import cumulate, tally, twice_median
+from dockclock.operators.quantiles import cumulate, retally, twice_median
 
 HOURS = "turnaround_hours"
 
@@ -26,9 +26,9 @@ def measurable(facts: DataFrame) -> DataFrame:
     return facts.filter(F.col(HOURS) != 0)
 
 
-def hour_counts(facts: DataFrame, *more_keys: str) -> DataFrame:
+def hour_counts(fact_counts: DataFrame, *more_keys: str) -> DataFrame:
     """The number ``n`` of measurable facts per tenant, frequency and turnaround."""
-    return tally(measurable(facts), "tenant", "frequency", *more_keys, HOURS)
+    return retally(measurable(fact_counts), "tenant", "frequency", *more_keys, HOURS)
 
 
 def mean_hours() -> Column:
@@ -89,7 +89,7 @@ def raw_summary(counts: DataFrame) -> DataFrame:
 
 
 def monthly_trend(history: DataFrame) -> DataFrame:
-    """Each month's figures, and their change since the calendar month just before."""
+    """From several months' fact counts, each month's figures and change since the one before."""
     keys = ["tenant", "frequency", "period_start"]
     keyed = history.withColumn("frequency", frequency_key("frequency"))
     counts = hour_counts(keyed, "period_start")

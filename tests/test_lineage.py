@@ -61,9 +61,15 @@ def tangle():
     return steps
 
 
+def deepest(spark, rows):
+    steps = frame(spark, STEP, rows)
+    traced = lineage.trace_chains(steps)
+    return lineage.deepest_chain(steps, traced), traced.errors
+
+
 def test_chains_agree_with_listing_them_all(strained_spark, tangle):
     steps = frame(strained_spark, STEP, tangle)
-    traced = lineage.deepest_chain(steps)
+    traced = lineage.trace_chains(steps)
 
     best = {}
     for first, last, depth in every_chain(tangle):
@@ -71,7 +77,7 @@ def test_chains_agree_with_listing_them_all(strained_spark, tangle):
         if last[:4] not in best or rank < best[last[:4]][0]:
             best[last[:4]] = rank, (*last[:5], first[5], depth)
     assert traced.errors == {}
-    assert bag(traced.steps) == Counter(row for _, row in best.values())
+    assert bag(lineage.deepest_chain(steps, traced)) == Counter(row for _, row in best.values())
 
     chains = {(f[0], f[5], f[2], *last[1:4], depth) for f, last, depth in every_chain(tangle)}
     assert bag(lineage.all_chains(steps, traced)) == Counter(chains)
@@ -79,24 +85,24 @@ def test_chains_agree_with_listing_them_all(strained_spark, tangle):
 
 def test_a_loop_fails_only_its_own_tenant(spark):
     steps = [*chain("A", 3), link("a", "a", "B"), *chain("C", 4), link("f4", "f2", "C")]
-    traced = lineage.deepest_chain(frame(spark, STEP, steps))
-    assert list(traced.errors) == ["B", "C"]
-    assert "depth limit of 101" in traced.errors["B"]
-    assert bag(traced.steps, "tenant", "root_name", "depth") == Counter(
+    chains, errors = deepest(spark, steps)
+    assert list(errors) == ["B", "C"]
+    assert "depth limit of 101" in errors["B"]
+    assert bag(chains, "tenant", "root_name", "depth") == Counter(
         ("A", "f0", depth) for depth in (1, 2, 3)
     )
 
 
 def test_the_depth_limit_is_exact(spark):
     steps = [*chain("fits", 101), *chain("over", 101), link("f101", None, "over")]
-    traced = lineage.deepest_chain(frame(spark, STEP, steps))
-    assert list(traced.errors) == ["over"]
-    assert bag(traced.steps, "tenant", "depth") == Counter(("fits", n) for n in range(1, 102))
+    chains, errors = deepest(spark, steps)
+    assert list(errors) == ["over"]
+    assert bag(chains, "tenant", "depth") == Counter(("fits", n) for n in range(1, 102))
 
 
 def test_the_depth_limit_is_a_rule(spark):
     steps = frame(spark, STEP, [*chain("A", 1), *chain("B", 2)])
-    assert list(lineage.deepest_chain(steps, Rules(max_chain_depth=1)).errors) == ["B"]
+    assert list(lineage.trace_chains(steps, Rules(max_chain_depth=1)).errors) == ["B"]
 
 
 def test_repair_takes_the_smallest_loaded_path_that_holds_the_root_name(spark):
@@ -107,10 +113,8 @@ def test_repair_takes_the_smallest_loaded_path_that_holds_the_root_name(spark):
         link("c.zip", None),
     ]
     loaded = [("A", r"x\a-1.zip\2.csv"), ("A", r"x\a-1.zip\1.csv"), ("A", "b.zip"), ("B", "c.zip")]
-    repaired = lineage.repair_outputs(
-        lineage.deepest_chain(frame(spark, STEP, steps)).steps,
-        frame(spark, "tenant string, path string", loaded),
-    )
+    chains, _ = deepest(spark, steps)
+    repaired = lineage.repair_outputs(chains, frame(spark, "tenant string, path string", loaded))
     assert set(bag(repaired, "in_path", "out_path", "repaired")) == {
         ("a_1.zip", "inner.gz", False),
         ("inner.gz", r"x\a-1.zip\1.csv", True),

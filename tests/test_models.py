@@ -10,6 +10,7 @@ from dockclock import Period, Settings, Tables
 from dockclock.models import arrival_forecast, late_loads, load_seconds, schedules
 from dockclock.models.arrival_profiles import arrival_profiles, cluster_profiles
 from dockclock.models.catalog_patterns import suggest_catalog_patterns
+from dockclock.operators.counting import once_each
 from dockclock.queries import models
 from dockclock.queries.definitions import standalone
 from tests.brute_force import wildcard_match
@@ -125,7 +126,8 @@ def test_forecast_beats_the_daily_mean_without_seeing_the_future(spark, data_dir
 def test_suggested_patterns_keep_the_feed_name_and_generalise_the_rest(spark):
     weekly = [(f"x\\sales10_202401{day}.csv", "m.dtsx", at(f"01-{day}")) for day in (10, 17, 24)]
     others = [(r"x\100%.txt", None, at("01-02")), (r"x\notes[1].txt", "new.dtsx", None)]
-    facts = frame(spark, "path string, map_name string, load_end timestamp_ntz", weekly + others)
+    columns = "path string, map_name string, load_end timestamp_ntz"
+    facts = once_each(frame(spark, columns, weekly + others))
     found = suggest_catalog_patterns(
         facts.withColumns({"tenant": F.lit("Acme"), "frequency": F.lit(None).cast("string")}),
         table(spark, "maps", [dict(map_name=r"C:\M.tf.xml")]),

@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal as D
 
+from dockclock.operators.counting import once_each
 from dockclock.reports import pivots
 from dockclock.reports.rollup import tenant_rollup
 from dockclock.reports.summaries import frequency_summary, hour_counts, monthly_trend
@@ -17,18 +18,22 @@ SUMMARY = (
 )
 
 
+def counted(spark, columns, rows):
+    return once_each(frame(spark, columns, rows))
+
+
 def targets(spark, *pairs):
     return table(spark, "ola", [dict(frequency=name, target_days=days) for name, days in pairs])
 
 
 def test_means_and_medians_are_cut_toward_zero(spark):
-    facts = frame(spark, FACT, [("A", "daily", -3), ("A", "Daily", -4), ("A", "DAILY", 0)])
+    facts = counted(spark, FACT, [("A", "daily", -3), ("A", "Daily", -4), ("A", "DAILY", 0)])
     expected = [("A", "Daily", 2, D("-0.1250"), D("-0.1250"))]
     assert list(bag(frequency_summary(hour_counts(facts)))) == expected
 
 
 def test_targets_multiply_facts_and_a_null_frequency_gets_the_default(spark):
-    facts = frame(spark, FACT, [("A", "Daily", 47), ("A", "Daily", 48), ("A", None, 150)])
+    facts = counted(spark, FACT, [("A", "Daily", 47), ("A", "Daily", 48), ("A", None, 150)])
     ola = targets(spark, ("daily ", 1), ("Daily", 2), ("Adhoc", 9), (None, 9))
     found = bag(ola_summary(hour_counts(facts), ola), "frequency", "n_files", "met_pct")
     assert set(found) == {("Daily", 4, 75.0), ("Adhoc", 1, 0.0)}
@@ -43,7 +48,7 @@ def test_rollup_weighs_by_files_and_drops_frequencies_without_a_target(spark):
 
 def test_trend_never_compares_with_an_older_month(spark):
     rows = [("A", "Daily", 24 * month, date(2024, month, 1)) for month in (1, 2, 4)]
-    found = monthly_trend(frame(spark, FACT + ", period_start date", rows))
+    found = monthly_trend(counted(spark, FACT + ", period_start date", rows))
     changes = {start.month: change for start, change in bag(found, "period_start", "median_change")}
     assert changes == {1: None, 2: 1, 4: None}
 

@@ -7,6 +7,7 @@ import pytest
 
 from dockclock import Rules, Tables
 from dockclock.functions.paths import basename
+from dockclock.operators.counting import as_counts
 from dockclock.plans.fact_build import FactBuild
 from dockclock.quality.coverage import coverage_counts
 from dockclock.reports.summaries import frequency_summary, hour_counts, order_by_frequency
@@ -26,6 +27,13 @@ def facts(tables):
     return stage(FactBuild(tables, JANUARY).facts())
 
 
+@pytest.fixture(scope="module", params=["listed first", "counted from the logs"])
+def counted(request, tables, facts):
+    if request.param == "listed first":
+        return as_counts(facts)
+    return stage(FactBuild(tables, JANUARY).timed_counts())
+
+
 def figures(facts):
     return bag(facts, basename("path"), "turnaround_hours", "frequency")
 
@@ -42,8 +50,8 @@ def test_facts_with_weekends_moved_and_the_whole_last_day(tables):
     assert found == Counter([*expected, ("sales7.csv", None, "Daily")])
 
 
-def test_ola_summary(facts, tables):
-    assert set(bag(ola_summary(hour_counts(facts), tables["ola"]).drop("tenant"))) == {
+def test_ola_summary(counted, tables):
+    assert set(bag(ola_summary(hour_counts(counted), tables["ola"]).drop("tenant"))) == {
         ("Daily", "named", 4, D("1.1250"), D("1.2083"), 75.0, 25.0),
         ("Weekly", "named", 3, D("6.3333"), D("5.0000"), 66.67, 33.33),
         ("Monthly", "named", 1, D("1.2500"), D("1.2500"), 100.0, 0.0),
@@ -52,18 +60,18 @@ def test_ola_summary(facts, tables):
     }
 
 
-def test_unknown_frequencies_can_be_merged_or_kept_apart(facts, tables):
-    counts, adhoc = hour_counts(facts), "frequency = 'Adhoc'"
+def test_unknown_frequencies_can_be_merged_or_kept_apart(counted, tables):
+    counts, adhoc = hour_counts(counted), "frequency = 'Adhoc'"
     merged = ola_summary(counts, tables["ola"], merge_unknown=True).filter(adhoc)
     assert list(bag(merged, "n_files", "mean_days", "met_pct")) == [(3, D("2.2083"), 66.67)]
     apart = frequency_summary(counts, merge_unknown=False).filter(adhoc)
     assert set(bag(apart, "n_files")) == {(1,), (2,)}
 
 
-def test_summary_comes_in_report_order(facts):
-    ordered = order_by_frequency(frequency_summary(hour_counts(facts))).collect()
+def test_summary_comes_in_report_order(counted):
+    ordered = order_by_frequency(frequency_summary(hour_counts(counted))).collect()
     assert [row.frequency for row in ordered] == ["Daily", "Weekly", "Adhoc", "Monthly"]
 
 
-def test_coverage(facts):
-    assert list(bag(coverage_counts(facts))) == [(TENANT, 12, 3, 1, 11)]
+def test_coverage(counted):
+    assert list(bag(coverage_counts(counted))) == [(TENANT, 12, 3, 1, 11)]

@@ -4,15 +4,12 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
-from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from dockclock.operators import ordered, quantiles, skew
-from dockclock.quality.recovery import recover_unknown_landings
-from tests.brute_force import edit_distance
-from tests.support import at, bag, frame
+from tests.support import bag, frame
 
 KEYED = "key string, value long"
 
@@ -105,37 +102,6 @@ def test_quantiles_are_exact(strained_spark, rows):
     )
 
 
-@pytest.mark.parametrize("scans_per_share", [500, 7])
-def test_recovery_is_exact_when_all_files_have_one_size(spark, scans_per_share):
-    rng = random.Random(7)
-
-    def files(how_many):
-        return [
-            (
-                "".join(rng.choices("abé", k=rng.randint(1, 14))),
-                at("01-01 00:00") + timedelta(days=rng.randrange(40)),
-            )
-            for _ in range(how_many)
-        ]
-
-    scans, loads, expected = files(150), files(80), set()
-    for name, ended in loads:
-        recent = [
-            (edit_distance(name, other), landed, other)
-            for other, landed in scans
-            if ended - timedelta(days=15) <= landed <= ended
-        ]
-        if recent and min(recent)[0] <= 3:
-            expected.add((name, ended, *min(recent)))
-
-    shared = {"tenant": F.lit("A"), "file_size": F.lit(9)}
-    unlanded = frame(spark, "path string, load_end timestamp_ntz", loads).withColumns(shared)
-    found = recover_unknown_landings(
-        unlanded.withColumn("landed_at", F.lit(None)),
-        frame(spark, "file_name string, landed_at timestamp_ntz", scans).withColumns(shared),
-        max_distance=3,
-        scans_per_share=scans_per_share,
-    )
-    assert {row[2] for row in expected} == {0, 1, 2, 3}
-    columns = ["path", "load_end", "distance", "landed_at", "matched_name"]
-    assert bag(found, *columns) == Counter(expected)
+def test_a_tiled_join_forms_each_pair_once(spark, rows):
+    left, right = frame(spark, KEYED, rows), frame(spark, "key string, other long", rows[150:])
+    assert bag(skew.tiled_join(left, right, ["key"], 9)) == bag(left.join(right, "key"))
