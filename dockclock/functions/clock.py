@@ -7,7 +7,7 @@ nothing here uses them.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def midnight(day: date | ColumnOrName) -> Column:
     return day.cast("date").cast("timestamp_ntz")
 
 
+def wall_clock(time: datetime | None) -> Column:
+    """A constant time without a zone; ``lit`` would read it in the session's zone."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
 def days_of(period: Period) -> Column:
     """An array of all dates in the period."""
     return F.sequence(F.lit(period.first_day), F.lit(period.last_day))

@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 
 from dockclock.functions.text import without
 from dockclock.functions.wildcards import matches_regex, to_regex, widen_classes
+from dockclock.operators.sieve import sieve
 from dockclock.sources.scratch import stage_measured
 
 # An anchor has as many bytes as its name allows; 0 is for names that are nothing but wildcards.
 ANCHOR_WIDTHS = [0, 1, 2, 4, 8]
 
-# The bitmap of known anchors has at most 2**27 bits (16 MB), whatever the data.
-FILTER_ADDRESS_BITS = 27
-
 
 def smallest_path_containing(names: DataFrame, paths: DataFrame) -> DataFrame:
     """For each ``(tenant, name)``, the smallest ``path`` of that tenant that holds a match for it.
@@ -81,23 +79,16 @@ def _most_literal(pieces: Column) -> Column:
 
 
 def _possible_anchors(paths: DataFrame, wanted: DataFrame, widths: list[int]) -> DataFrame:
-    """The pieces of each path that may be an anchor, sieved by a bitmap before any shuffle.
+    """The pieces of each path that may be an anchor, sieved before any shuffle.
 
     Pieces are cut from the bytes, because finding a character in a string means counting up to it.
     """
-    slot = F.shiftrightunsigned(F.xxhash64("tenant", "anchor"), 64 - FILTER_ADDRESS_BITS)
-    bitmap = (
-        wanted.select(slot.alias("slot"))
-        .groupBy(F.expr("slot >> 6 AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63))) AS bits"))
-    )
     last_bytes = F.expr("sequence(width, if(width = 0, 0, greatest(length(bytes), width)))")
-    return (
+    pieces = (
         paths.withColumn("bytes", F.col("path").cast("binary"))
         .withColumn("width", F.explode(F.lit(sorted(widths)).cast("array<int>")))
         .withColumn("last_byte", F.explode(last_bytes))
         .withColumn("anchor", F.expr("substring(bytes, last_byte - width + 1, width)"))
-        .withColumn("slot", slot)
-        .join(F.broadcast(bitmap), F.expr("word = slot >> 6 AND getbit(bits, int(slot & 63)) = 1"))
         .select("tenant", "anchor", "path", "last_byte")
     )
+    return sieve(pieces, wanted, ["tenant", "anchor"])

@@ -195,9 +195,9 @@ class FactBuild:
         landed = self._count_landings(loads, steps, "step_schedule")
         return _with_frequency(counting.multiply(landed, jobs, FILE))
 
-    def timed_counts(self) -> DataFrame:
+    def timed_counts(self, *load_columns: str) -> DataFrame:
         """``fact_counts`` by clock hour of ``landed_at``, with their ``turnaround_hours``."""
-        return self._timed(counting.by_landing_hour(self.fact_counts()))
+        return self._timed(counting.by_landing_hour(self.fact_counts(*load_columns)))
 
     def _while_tracing(self, work: Callable[[], DataFrame], *stages: str) -> DataFrame:
         """Do work that needs no step log while the producers and other stages are computed."""

@@ -52,6 +52,13 @@ def frequency_sources(
     return coverage.frequency_sources(_active_build(spark, data_dir, settings).fact_counts())
 
 
+def landing_reliability(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """How often each source of landing times gives an unknown, zero or negative turnaround."""
+    return coverage.landing_reliability(_active_build(spark, data_dir, settings).timed_counts())
+
+
 def catalog_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

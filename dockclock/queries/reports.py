@@ -104,6 +104,15 @@ def ola_misses(
     return misses
 
 
+def misses_by_map(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The maps behind each tenant's missed targets, to show where faster loading would pay."""
+    tables = Tables(spark, data_dir)
+    counts = _build(tables, settings).timed_counts("map_name")
+    return targets.misses_by_map(counts, tables["ola"], settings.rules)
+
+
 def compliance_totals(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, located = _locate(spark, path)
+    system, located = locate(spark, path)
     return system.exists(located)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if there is no such folder."""
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     if not system.exists(located):
         return []
     return [status.getPath().getName() for status in system.listStatus(located)]
@@ -21,7 +22,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files below a folder."""
-    system, located = _locate(spark, folder)
+    system, located = locate(spark, folder)
     return system.getContentSummary(located).getLength()
 
 
@@ -30,18 +31,7 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def remove(spark: SparkSession, own_folder: str) -> None:
-    """Remove a scratch folder that this application created."""
-    system, located = _locate(spark, own_folder)
-    system.delete(located, True)
-
-
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a scratch folder that this application has just created removed when it ends."""
-    system, located = _locate(spark, own_folder)
-    system.deleteOnExit(located)
-
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

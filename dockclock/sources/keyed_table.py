@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from dockclock.operators.sieve import sieve
 from dockclock.sources import filesystem
 from dockclock.sources.schemas import FLAG, empty_frame
 from dockclock.sources.store import Store
@@ -47,6 +48,7 @@ class KeyedTable:
         schema: StructType,
         keys: list[str] | None = None,
         fan_in: int = 8,
+        large_bytes: int = 2**28,
     ):
         self.schema = schema
         self.keys = keys or []
@@ -54,6 +56,7 @@ class KeyedTable:
         self._stored_schema = StructType([*schema, StructField(REMOVED, FLAG)])
         self._store = store.section(name)
         self._fan_in = fan_in
+        self._large_bytes = large_bytes
         self._parts = self._committed_parts()
 
     @property
@@ -65,11 +68,17 @@ class KeyedTable:
         """The current rows."""
         return self._current(self._history(self._parts))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, which holds some key columns."""
+    def lookup(self, wanted: DataFrame, where: Column | bool = True) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, which holds some key columns.
+
+        ``where`` lets the scan skip files. If it holds for one version of a row, it must hold for
+        all later ones. Of a large table, hardly any other rows than those wanted are shuffled.
+        """
+        history = self._history(self._parts).filter(F.lit(where))
+        if self._total_bytes() >= self._large_bytes:
+            history = sieve(history, wanted, wanted.columns)
         as_key = F.struct(*wanted.columns)
         keys = wanted.distinct().select(as_key.alias("_wanted"))
-        history = self._history(self._parts)
         return self._current(history.join(keys, as_key == F.col("_wanted"), "left_semi"))
 
     def upsert(self, rows: DataFrame, removed: Column | bool = False) -> None:
@@ -92,6 +101,10 @@ class KeyedTable:
         self._store.write(new.name, rows)
         self._parts = [*(part for part in self._parts if part.last < new.first), new]
 
+    def _total_bytes(self) -> int:
+        folders = (self._store.path(part.name) for part in self._parts)
+        return sum(filesystem.total_bytes(self._store.spark, folder) for folder in folders)
+
     def _due_for_merging(self) -> list[Part]:
         """Parts merge as the digits of a counter carry, so a row is seldom written again."""
         sizes = [part.last - part.first + 1 for part in self._parts]

@@ -71,8 +71,9 @@ def convert_newlines(
     stored as ``newline_conversions`` and returned: each file's new size and number of changed
     endings, or the ``error_text`` of a file that had to be passed over.
     """
-    if open_folder(source)[1] == open_folder(target)[1]:
-        raise ValueError("the target must be another folder, so that the originals are kept")
+    outer, inner = sorted(posixpath.join(open_folder(place)[1], "") for place in (source, target))
+    if inner.startswith(outer):
+        raise ValueError("the target must be another folder, neither inside nor around the source")
     entries = list_files(store.spark, source)
     chosen = entries.filter(F.isnull("error_text") & F.col("file_path").endswith(suffix))
     convert = partial(_convert_file, target=open_folder(target), ending=ending)

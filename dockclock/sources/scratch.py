@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -25,7 +25,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 TINY_BYTES = 2**20
 
 _choosing_folder = threading.Lock()
-_staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+_open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,10 +55,11 @@ def stage(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
     frame.write.mode("errorifexists").parquet(folder)
-    if (in_scope := _staged_in_scope.get()) is None:
-        filesystem.remove_at_exit(spark, folder)
+    system, just_made = filesystem.locate(spark, folder)
+    if (scope := _open_scope.get()) is None:
+        system.deleteOnExit(just_made)
     else:
-        in_scope.append(folder)
+        scope.callback(system.delete, just_made, True)
     table = spark.read.schema(frame.schema).parquet(folder)
     return table.coalesce(1) if filesystem.total_bytes(spark, folder) <= TINY_BYTES else table
 
@@ -71,13 +72,8 @@ def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Row
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the tables that are staged within the block when it ends."""
-    own_folders = []
-    token = _staged_in_scope.set(own_folders)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
         yield
-    finally:
-        _staged_in_scope.reset(token)
-        for folder in own_folders:
-            filesystem.remove(spark, folder)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockclock.session import side_by_side
 from dockclock.sources import filesystem
 from dockclock.sources.scratch import new_folder
 
@@ -58,6 +61,19 @@ class Store:
         frame.write.mode("overwrite").parquet(self.path(name))
         return self.read(name, frame.schema)
 
+    def write_all(
+        self, tables: Mapping[str, DataFrame], also_csv: bool = False
+    ) -> dict[str, DataFrame]:
+        """Replace several tables at the same time, with copies below ``csv/`` if asked for."""
+
+        def write(name: str) -> DataFrame:
+            if also_csv:
+                self.write_csv(f"csv/{name}", tables[name])
+            return self.write(name, tables[name])
+
+        stored = side_by_side(self.spark, *(partial(write, name) for name in tables))
+        return dict(zip(tables, stored, strict=True))
+
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to a table."""
         frame.write.mode("append").parquet(self.path(name))

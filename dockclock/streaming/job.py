@@ -38,12 +38,13 @@ class Feed:
 
     tables: Tables
     folder: str
-    files_per_batch: int = 1000
+    # Bounds what one task can be given in a batch, even if all rows are copies of one.
+    bytes_per_batch: int = 2**31
     # Fixed for good when a job first starts; by default the session's shuffle partitions.
     state_partitions: int | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.tables.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.tables.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}")
 
 
@@ -106,7 +107,7 @@ def updating(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         if number == table.version + 1:
-            with scratch_scope(batch.sparkSession):
+            with scratch_scope():
                 update(batch)
         elif number == table.version:
             batch.write.format("noop").mode("overwrite").save()

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dockclock.functions.clock import wall_clock
 from dockclock.functions.text import fold
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import LONG, TEXT, TIME, schema_of
-from dockclock.sources.scratch import stage
+from dockclock.sources.scratch import stage_measured
 from dockclock.streaming.job import StreamJob, first_sightings, updating
 
 MAP = ["tenant", "map_name"]
@@ -37,9 +38,10 @@ class LoadSessions(StreamJob):
         table = self._table()
 
         def merge(batch: DataFrame) -> None:
-            pieces = stage(session_pieces(batch))
-            changes = session_changes(table.lookup(pieces.select(*MAP)), pieces)
-            table.upsert(changes, removed=F.col("superseded"))
+            pieces, seen = stage_measured(session_pieces(batch), oldest=F.min("first_start"))
+            within_reach = wall_clock(seen["oldest"]) - F.expr(f"INTERVAL {MAX_PAUSE}")
+            stored = table.lookup(pieces.select(*MAP), F.col("last_start") >= within_reach)
+            table.upsert(session_changes(stored, pieces), removed=F.col("superseded"))
 
         return {"sessions": updating(attempts, table, merge)}
 

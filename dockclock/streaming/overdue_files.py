@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dockclock.flow.backlog import NAME, clearings, tracking_name
-from dockclock.functions.clock import hour_start, plus_hours
+from dockclock.functions.clock import hour_start, plus_hours, wall_clock
 from dockclock.functions.figures import hours_until_missed
 from dockclock.operators.skew import equi_join
 from dockclock.operators.staging import raw_scans
@@ -55,7 +55,7 @@ class OverdueFiles(StreamJob):
     def result(self, now: datetime) -> DataFrame:
         """The files that are overdue at a given moment: still ``open``, or ``cleared_late``."""
         status = F.when(F.isnull("cleared_at"), "open").otherwise("cleared_late")
-        due = F.col("due_at") <= F.lit(now.isoformat()).cast("timestamp_ntz")
+        due = F.col("due_at") <= wall_clock(now)
         return self._alerts().read().filter(due).withColumn("status", status)
 
     def _revised_alerts(self, known: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dockclock.functions.clock import day_block, hour_boundaries, landed_at, plus_days
+from dockclock.functions.clock import day_block, hour_boundaries, landed_at, plus_days, wall_clock
 from dockclock.keys import FILE
 from dockclock.operators.skew import equi_join
 from dockclock.operators.staging import load_attempts, raw_scans
@@ -44,7 +44,9 @@ class RawTurnaround(StreamJob):
         seen, pairs = KeyedTable(self.store, "events", EVENT_SCHEMA), self._pairs()
 
         def merge(batch: DataFrame) -> None:
-            known = stage(_with_novelty(seen.lookup(batch.select(FILE)), batch))
+            oldest = wall_clock(batch.agg(F.min("moment")).first()[0])
+            within_reach = F.col("moment") >= plus_days(oldest, -HORIZON_DAYS)
+            known = stage(_with_novelty(seen.lookup(batch.select(FILE), within_reach), batch))
             # After a stop between the two writes, the pairs are one version ahead.
             if pairs.version == seen.version:
                 new, old = known.filter("is_new"), known.filter("NOT is_new")

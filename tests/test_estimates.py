@@ -10,7 +10,15 @@ from dockclock import Period
 from dockclock.flow import volumes
 from dockclock.queries import flow
 from dockclock.queries.definitions import standalone
-from tests.support import bag, run_sql
+from tests import messy_logs
+from tests.support import bag, run_sql, write_inputs
+
+
+@pytest.fixture(scope="module", params=["sample tables", "messy tables"])
+def data_dir(request, data_dir, tmp_path_factory):
+    if request.param == "sample tables":
+        return data_dir
+    return write_inputs(tmp_path_factory.mktemp("messy"), messy_logs.records(seed=5))
 
 
 def test_percentiles_are_run_times_of_nearly_the_right_rank(spark, data_dir):

@@ -66,9 +66,10 @@ def test_newlines_are_converted_and_all_else_is_kept(store, tmp_path):
     assert contents(again) == contents(target)
 
 
-def test_files_are_never_converted_in_place(store, tmp_path):
+@pytest.mark.parametrize("relative", ["", "converted", ".."])
+def test_files_are_never_converted_in_place(store, tmp_path, relative):
     with pytest.raises(ValueError, match="another folder"):
-        convert_newlines(str(tmp_path), f"{tmp_path}/", store)
+        convert_newlines(str(tmp_path), f"{tmp_path}/{relative}", store)
 
 
 def test_exports_are_combined_and_bad_ones_reported(spark, store, tmp_path):

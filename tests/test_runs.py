@@ -11,6 +11,7 @@ import pytest
 from dockclock import Period, Store, Tables
 from dockclock.plans.fact_build import FactBuild
 from dockclock.plans.fact_store import AFRESH, RESUME, FactStore, Pace, backfill, store_facts
+from dockclock.plans.monthly_review import write_review
 from dockclock.plans.monthly_run import report_cells, run_monthly_report
 from dockclock.plans.restatement import restate
 from dockclock.sources.keyed_table import KeyedTable
@@ -74,6 +75,21 @@ def test_the_run_stores_six_reports_and_the_readiness_list(whole_run):
     assert [row["routine_count"] for row in csv_rows(folder / "tenant_readiness")] == ["0"] * 6
 
 
+def test_the_review_is_made_from_the_stored_facts_alone(tables, published):
+    standing = Tables(tables.spark, **{name: tables[name] for name in ("tenants", "ola", "maps")})
+    reviewed = write_review(published, standing)
+    overall = reviewed["compliance_totals"].filter("tenant IS NULL AND frequency IS NULL")
+    assert list(bag(overall, "n_files", "n_met")) == [(33, 24)]
+    assert reviewed["ola_misses"].count() == 9
+    assert sum(row.n_missed for row in reviewed["misses_by_map"].collect()) == 9
+    assert set(bag(reviewed["coverage_counts"])) == {(name, 12, 3, 1, 11) for name in SOUND}
+
+
+def test_an_unfinished_month_is_not_reviewed(tables, store):
+    with pytest.raises(RuntimeError, match="January 2024 is not built yet for .*Idle"):
+        write_review(FactStore(store, JANUARY), tables)
+
+
 def test_a_stop_between_facts_and_status_loses_and_repeats_nothing(
     tables, store, whole_run, monkeypatch
 ):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockclock import Tables
+from dockclock.operators.sieve import sieve
 from dockclock.operators.staging import attempts_as_loads, collapse_loads
 from dockclock.plans import current_state
 from dockclock.quality.validation import LAYOUTS, validate_logs
@@ -22,8 +23,8 @@ from tests.support import at, bag, files_below, frame, table
 PAIR = "key string, value long"
 
 
-def open_pairs(store, fan_in=8):
-    return KeyedTable(store, "pairs", schema_of(key=TEXT, value=LONG), ["key"], fan_in)
+def open_pairs(store, **options):
+    return KeyedTable(store, "pairs", schema_of(key=TEXT, value=LONG), ["key"], **options)
 
 
 def test_scratch_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path):
@@ -39,7 +40,7 @@ def test_a_scope_removes_what_any_thread_staged_in_it_and_nothing_else(spark):
         return [Path(urlparse(file).path) for file in staged.inputFiles()]
 
     earlier = files_of(scratch.stage(spark.range(1)))
-    with scratch.scratch_scope(spark):
+    with scratch.scratch_scope():
         (inside,) = side_by_side(spark, lambda: files_of(scratch.stage(spark.range(1))))
         assert all(file.exists() for file in inside)
     assert inside and not any(file.exists() for file in inside)
@@ -97,6 +98,16 @@ def test_keyed_table_updates_removes_and_merges_its_parts(spark, store):
     assert open_pairs(store).read().isEmpty()
 
 
+def test_a_large_table_is_sieved_for_a_lookup_without_losing_a_key(spark, store):
+    rows = spark.range(5000).selectExpr("nullif(string(id), '0') AS key", "id AS value")
+    wanted = frame(spark, "key string", [(None,), ("7",), ("7",), ("8",), ("absent",)])
+    pairs = open_pairs(store, large_bytes=0)
+    pairs.upsert(rows)
+    pairs.upsert(frame(spark, PAIR, [("7", 70), ("8", 8)]), removed=F.col("key") == "8")
+    assert bag(pairs.lookup(wanted)) == Counter([(None, 0), ("7", 70)])
+    assert sieve(rows, wanted, ["key"]).count() == 3
+
+
 def test_a_half_written_version_is_ignored_and_then_replaced(spark, store):
     open_pairs(store).upsert(frame(spark, PAIR, [("a", 1)]))
     open_pairs(store).upsert(frame(spark, PAIR, [("a", 2)]))
