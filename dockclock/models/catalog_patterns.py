@@ -15,6 +15,8 @@ from dockclock.functions.figures import UNKNOWN_FREQUENCY
 from dockclock.functions.paths import extension, file_stem, logged_map_key, map_key
 from dockclock.functions.text import ColumnOrName, is_blank
 from dockclock.functions.wildcards import as_literal
+from dockclock.operators.catalog import index_catalog, match_catalog
+from dockclock.sources.scratch import stage
 
 ENTRY = ["tenant", "map_name", "file_ext", "file_pattern"]
 
@@ -35,26 +37,50 @@ def learn_pattern(stem: ColumnOrName) -> Column:
 def suggest_catalog_patterns(fact_counts: DataFrame, catalog: DataFrame) -> DataFrame:
     """One proposal per tenant, map, extension and pattern, with the loads that it would cover.
 
-    ``action`` says what is needed beside the pattern:
+    Each proposal is also tried on the files that do have a frequency. ``n_known_files`` counts
+    those it matches, and their commonest frequency is the proposed ``schedule``; without any, it is
+    told from the rhythm of the loads. ``action`` says what is needed beside the pattern:
 
     - ``add_pattern``: nothing, as the map is active in the catalog;
     - ``add_map``: the map must be registered or reactivated;
     - ``fix_logged_map``: the loader logs the map under no name, or one that cannot be looked up.
     """
-    files = (
-        fact_counts.filter(is_blank("frequency"))
-        .withColumn("file_ext", extension("path"))
+    loads = stage(fact_counts.select("tenant", "path", "map_name", "load_end", "frequency", "n"))
+    proposals = stage(_proposals(loads.filter(is_blank("frequency"))))
+    known_files = _known_files(proposals, loads.filter(~is_blank("frequency")))
+    known_maps = catalog.select("tenant", map_key("map_name").alias("map_name")).distinct()
+    action = (
+        F.when(F.isnull("map_name") | ~F.col("can_look_up"), "fix_logged_map")
+        .when(F.col("active"), "add_pattern")
+        .otherwise("add_map")
+    )
+    return (
+        proposals.join(known_files, ENTRY, "left")
+        .join(known_maps.withColumn("active", F.lit(True)), ["tenant", "map_name"], "left")
+        .fillna(0, "n_known_files")
         .select(
-            "tenant",
-            F.nullif(map_key("map_name"), F.lit("")).alias("map_name"),
-            "file_ext",
-            learn_pattern(file_stem("path", "file_ext")).alias("file_pattern"),
-            (logged_map_key("map_name") == map_key("map_name")).alias("can_look_up"),
-            "path",
-            F.to_date("load_end").alias("load_day"),
+            *ENTRY,
+            F.coalesce("known_schedule", _likely_schedule()).alias("schedule"),
+            action.alias("action"),
+            "n_files",
+            "n_facts",
+            "n_load_days",
+            "n_known_files",
+            "example_path",
         )
     )
-    proposals = files.groupBy(*ENTRY).agg(
+
+
+def _proposals(loads: DataFrame) -> DataFrame:
+    described = loads.withColumn("file_ext", extension("path")).withColumns(
+        {
+            "map_name": F.nullif(map_key("map_name"), F.lit("")),
+            "file_pattern": learn_pattern(file_stem("path", "file_ext")),
+            "can_look_up": logged_map_key("map_name") == map_key("map_name"),
+            "load_day": F.to_date("load_end"),
+        }
+    )
+    return described.groupBy(*ENTRY).agg(
         F.count_distinct("path").alias("n_files"),
         F.sum("n").alias("n_facts"),
         F.count_distinct("load_day").alias("n_load_days"),
@@ -62,21 +88,21 @@ def suggest_catalog_patterns(fact_counts: DataFrame, catalog: DataFrame) -> Data
         F.bool_or("can_look_up").alias("can_look_up"),
         F.min("path").alias("example_path"),
     )
-    known_maps = catalog.select("tenant", map_key("map_name").alias("map_name")).distinct()
-    active = known_maps.withColumn("active", F.lit(True))
-    action = (
-        F.when(F.isnull("map_name") | ~F.col("can_look_up"), "fix_logged_map")
-        .when(F.col("active"), "add_pattern")
-        .otherwise("add_map")
-    )
-    return proposals.join(active, ["tenant", "map_name"], "left").select(
-        *ENTRY,
-        _likely_schedule().alias("schedule"),
-        action.alias("action"),
-        "n_files",
-        "n_facts",
-        "n_load_days",
-        "example_path",
+
+
+def _known_files(proposals: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per proposal, how many of these files it would match and their commonest frequency."""
+    index = index_catalog(proposals.withColumn("proposal", F.struct(*ENTRY)), ["proposal"])
+    return (
+        match_catalog(loads, index)
+        .select("entry.proposal.*", "path", "frequency")
+        .groupBy(*ENTRY, "path")
+        .agg(F.min("frequency").alias("frequency"))
+        .groupBy(*ENTRY)
+        .agg(
+            F.count("*").alias("n_known_files"),
+            F.mode("frequency", deterministic=True).alias("known_schedule"),
+        )
     )
 
 

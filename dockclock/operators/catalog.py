@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -84,15 +85,18 @@ class PatternIndex:
     has_busy_map: bool
 
 
-def index_catalog(catalog: DataFrame) -> PatternIndex:
-    """Translate every pattern once, and find out whether some map name has many entries."""
+def index_catalog(
+    catalog: DataFrame, passed_on: Sequence[str] = ("dataset_id", "map_id", "schedule")
+) -> PatternIndex:
+    """Translate every pattern once, and find out whether some map name has many entries.
+
+    ``passed_on`` names the columns that an entry gives to the loads it matches.
+    """
     pattern = fold("file_pattern")
     entries = stage(
         catalog.select(
             "tenant",
-            "dataset_id",
-            "map_id",
-            "schedule",
+            *passed_on,
             map_key("map_name").alias("map_key"),
             fold("file_ext").alias("file_ext"),
             literal_prefix(pattern, ANY_RUN).alias("prefix"),
@@ -106,7 +110,7 @@ def index_catalog(catalog: DataFrame) -> PatternIndex:
 def match_catalog(loads: DataFrame, index: PatternIndex, how: str = "inner") -> DataFrame:
     """Join loads to the catalog entries that have their map and a pattern for their file name.
 
-    Adds ``entry``, a struct of the entry's other columns, such as its ``schedule``.
+    Adds ``entry``, a struct of the columns that the entry passes on, such as its ``schedule``.
     """
     keyed = loads.withColumn("map_key", logged_map_key("map_name"))
     entry = F.struct(*(name for name in index.entries.columns if name not in MATCHED_ON))

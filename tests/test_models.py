@@ -10,6 +10,7 @@ from dockclock import Period, Settings, Tables
 from dockclock.models import arrival_forecast, late_loads, load_seconds, schedules
 from dockclock.models.arrival_profiles import arrival_profiles, cluster_profiles
 from dockclock.models.catalog_patterns import suggest_catalog_patterns
+from dockclock.operators.catalog import index_catalog, match_catalog
 from dockclock.operators.counting import once_each
 from dockclock.queries import models
 from dockclock.queries.definitions import standalone
@@ -139,6 +140,24 @@ def test_suggested_patterns_keep_the_feed_name_and_generalise_the_rest(spark):
     }
 
 
+def test_suggested_entries_give_held_out_files_their_frequency_back(spark, data_dir):
+    files = standalone("""
+        SELECT tenant, path, map_name, min(load_end) AS load_end, min(frequency) AS truth, 1 AS n
+        FROM build_facts
+        WHERE frequency <> ''
+        GROUP BY 1, 2, 3
+    """)
+    held_out = F.pmod(F.xxhash64("path"), F.lit(5)) == 0
+    facts = spark.createDataFrame(run_sql(data_dir, files))
+    proposals = suggest_catalog_patterns(
+        facts.withColumn("frequency", F.when(~held_out, F.col("truth"))), table(spark, "maps", [])
+    )
+    matched = match_catalog(facts.filter(held_out), index_catalog(proposals, ["schedule"]))
+    verdicts = bag(matched, F.lower("entry.schedule") == F.lower("truth"))
+    assert verdicts.total() >= 0.8 * facts.filter(held_out).count()
+    assert verdicts[(True,)] >= 0.8 * verdicts.total()
+
+
 def test_suggested_patterns_cover_every_load_without_a_frequency(spark, data_dir):
     proposals = models.suggest_catalog_patterns(spark, data_dir).collect()
     lacking = standalone("SELECT tenant, path FROM build_facts WHERE coalesce(frequency, '') = ''")
