@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import calendar
+import json
 import tomllib
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, fields
 from datetime import date, timedelta
 
 
@@ -89,12 +90,22 @@ class Rules:
     # Periods are cut off at 00:00 on their last day unless this is set.
     include_last_day: bool = False
 
+    def __post_init__(self) -> None:
+        # A single word in place of a list would otherwise be taken letter by letter.
+        for rule in fields(self):
+            if isinstance(getattr(self, rule.name), str) != isinstance(rule.default, str):
+                raise TypeError(f"{rule.name} must be of the same kind as {rule.default!r}")
+
     @classmethod
     def from_toml(cls, path: str) -> Rules:
         """Rules from a TOML file whose keys are field names; other fields keep their defaults."""
         with open(path, "rb") as file:
             return cls(**{name: _frozen(value) for name, value in tomllib.load(file).items()})
 
+    def as_json(self) -> str:
+        """The rules as text, to be kept with what was built under them."""
+        return json.dumps(asdict(self), sort_keys=True)
+
 
 def _frozen(value):
     return tuple(_frozen(item) for item in value) if isinstance(value, list) else value

@@ -27,6 +27,7 @@ def restate(
     have come to form a loop since the month was published keeps its published facts.
     """
     spark = tables.spark
+    published.check_rules(rules)
     late = stage(prepare_inventory(late_rows, published.period, rules))
     done = published.status().filter(F.col("status") == DONE)
     tenants = list_tenants(late.select("tenant").distinct().join(done, "tenant", "left_semi"))
@@ -47,7 +48,7 @@ def restate(
     changes = stage(changed_figures(before.join(affected, FILE, "left_semi"), rebuilt))
     published.store.append(f"restatements/{published.partition}", changes)
     if tenants:
-        published.replace_tenants(tenants, rebuilt.unionByName(kept))
+        published.replace_tenants(tenants, rebuilt.unionByName(kept), rules)
     return changes
 
 

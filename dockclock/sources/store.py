@@ -24,6 +24,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Readers tell a finished table from a half-written one by this marker, which clusters may turn off.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class Store:
@@ -58,7 +61,7 @@ class Store:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace a table, and return it as stored."""
-        frame.write.mode("overwrite").parquet(self.path(name))
+        frame.write.mode("overwrite").option(MARK_SUCCESS, True).parquet(self.path(name))
         return self.read(name, frame.schema)
 
     def write_all(

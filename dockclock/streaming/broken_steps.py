@@ -43,7 +43,7 @@ class BrokenSteps(StreamJob):
             with_step_paths(broken.filter(~untraceable), self.rules)
             .withColumn("function_name", fold("function_name"))
             .select(*TICKET_KEY)
-            .dropDuplicates()
+            .transform(self.feed.first_sightings)
             .join(names, DATASET, "left")
         )
         return {

@@ -10,7 +10,7 @@ from dockclock.functions.clock import hour_start, plus_hours
 from dockclock.functions.text import fold
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import LONG, TEXT, TIME, schema_of
-from dockclock.streaming.job import StreamJob, first_sightings, updating
+from dockclock.streaming.job import StreamJob, updating
 
 KEYS = ["tenant", "zone_name", "hour_start"]
 SCHEMA = schema_of(
@@ -27,9 +27,10 @@ class HourlyArrivals(StreamJob):
     name = "hourly_arrivals"
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        dated = self.feed["file_inventory"].filter(F.isnotnull("created_at"))
         is_late = F.col("recorded_at") > plus_hours("created_at", LATE_AFTER_HOURS)
         hours = (
-            first_sightings(self.feed["file_inventory"].filter(F.isnotnull("created_at")))
+            self.feed.first_sightings(dated)
             .withColumns({"zone_name": fold("zone_name"), "hour_start": hour_start("created_at")})
             .groupBy(*KEYS)
             .agg(

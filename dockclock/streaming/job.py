@@ -1,8 +1,8 @@
 """What the streaming jobs share: their file feed, their saved progress and their sinks.
 
-Log rows come weeks late and must still count, so no job sets a watermark. State is kept in RocksDB,
-where it can outgrow the executors' memory, and is saved with the progress, so that a stopped job or
-a lost executor goes on from the last finished batch.
+Log rows come weeks late and must still count, so no job sets a watermark on their times. State is
+kept in RocksDB, where it can outgrow the executors' memory, and is saved with the progress, so that
+a stopped job or a lost executor goes on from the last finished batch.
 """
 
 from __future__ import annotations
@@ -31,6 +31,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default Spark passes over a file whose modified time is a week behind the newest one's.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -42,10 +45,30 @@ class Feed:
     bytes_per_batch: int = 2**31
     # Fixed for good when a job first starts; by default the session's shuffle partitions.
     state_partitions: int | None = None
+    # How long after its arrival a row's repeats are recognised, such as "90 days". This bounds the
+    # state; by default they are recognised for good.
+    remember_repeats: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self.tables.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch)
-        return reader.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}")
+        return (
+            self.tables.spark.readStream.schema(SCHEMAS[name])
+            .options(maxBytesPerTrigger=self.bytes_per_batch, maxFileAge=ANY_FILE_AGE)
+            .parquet(f"{self.folder}/{name}")
+        )
+
+    def first_sightings(self, rows: DataFrame) -> DataFrame:
+        """Drop rows that equal an earlier one. The state holds only a 32-byte digest of each."""
+        as_text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        digested = rows.withColumn("_digest", F.unhex(F.sha2(as_text, 256)))
+        if self.remember_repeats is None:
+            return digested.dropDuplicates(["_digest"]).select(rows.columns)
+        # The watermark follows the time of the batch, by which no row can be late.
+        return (
+            digested.withColumn("_read_at", F.current_timestamp())
+            .withWatermark("_read_at", self.remember_repeats)
+            .dropDuplicatesWithinWatermark(["_digest"])
+            .select(rows.columns)
+        )
 
 
 class StreamJob(ABC):
@@ -62,6 +85,10 @@ class StreamJob(ABC):
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's queries, not yet started, by the names under which they save their progress."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's table, as of its last finished batch."""
+
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start from the saved progress; ``trigger`` is, say, ``processingTime="1 minute"``."""
         conf = self.store.spark.conf
@@ -117,13 +144,6 @@ def updating(
     return rows.writeStream.outputMode("update").foreachBatch(on_batch)
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Drop rows that equal an earlier one. The state holds only a 32-byte digest of each."""
-    as_text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    digested = rows.withColumn("_digest", F.unhex(F.sha2(as_text, 256)))
-    return digested.dropDuplicates(["_digest"]).drop("_digest")
-
-
 @contextmanager
 def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query keeps the settings that it was started with, so the session gets its own back."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dockclock.operators.staging import attempt_failed
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import LONG, TEXT, TIME, schema_of
-from dockclock.streaming.job import StreamJob, first_sightings, updating
+from dockclock.streaming.job import StreamJob, updating
 
 SCHEMA = schema_of(tenant=TEXT, window_start=TIME, n_attempts=LONG, n_failed=LONG)
 
@@ -25,9 +25,10 @@ class LoadFailures(StreamJob):
     name = "load_failures"
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        started = self.feed["load_log"].filter(F.isnotnull("load_start"))
         # Failures are never taken back, so a window with too few has never had an alert either.
         windows = (
-            first_sightings(self.feed["load_log"].filter(F.isnotnull("load_start")))
+            self.feed.first_sightings(started)
             .groupBy("tenant", F.window("load_start", WINDOW, SLIDE))
             .agg(F.count("*").alias("n_attempts"), F.count_if(attempt_failed()).alias("n_failed"))
             .filter(F.col("n_failed") >= MIN_FAILURES)

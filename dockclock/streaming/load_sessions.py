@@ -16,7 +16,7 @@ from dockclock.functions.text import fold
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import LONG, TEXT, TIME, schema_of
 from dockclock.sources.scratch import stage_measured
-from dockclock.streaming.job import StreamJob, first_sightings, updating
+from dockclock.streaming.job import StreamJob, updating
 
 MAP = ["tenant", "map_name"]
 TOTALS = ("n_attempts", "n_unfinished", "total_records")
@@ -34,7 +34,7 @@ class LoadSessions(StreamJob):
     name = "load_sessions"
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        attempts = first_sightings(self.feed["load_log"].filter(F.isnotnull("load_start")))
+        started = self.feed["load_log"].filter(F.isnotnull("load_start"))
         table = self._table()
 
         def merge(batch: DataFrame) -> None:
@@ -43,7 +43,7 @@ class LoadSessions(StreamJob):
             stored = table.lookup(pieces.select(*MAP), F.col("last_start") >= within_reach)
             table.upsert(session_changes(stored, pieces), removed=F.col("superseded"))
 
-        return {"sessions": updating(attempts, table, merge)}
+        return {"sessions": updating(self.feed.first_sightings(started), table, merge)}
 
     def result(self) -> DataFrame:
         """All sessions so far."""

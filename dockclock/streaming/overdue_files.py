@@ -52,10 +52,10 @@ class OverdueFiles(StreamJob):
 
         return {"alerts": updating(events, firsts, merge)}
 
-    def result(self, now: datetime) -> DataFrame:
-        """The files that are overdue at a given moment: still ``open``, or ``cleared_late``."""
+    def result(self, now: datetime | None = None) -> DataFrame:
+        """The files overdue at a moment, by default the present: ``open`` or ``cleared_late``."""
         status = F.when(F.isnull("cleared_at"), "open").otherwise("cleared_late")
-        due = F.col("due_at") <= wall_clock(now)
+        due = F.col("due_at") <= wall_clock(now or datetime.now())
         return self._alerts().read().filter(due).withColumn("status", status)
 
     def _revised_alerts(self, known: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from dockclock import Period, Store, Tables
+from dockclock import Period, Rules, Store, Tables
 from dockclock.plans.fact_build import FactBuild
 from dockclock.plans.fact_store import AFRESH, RESUME, FactStore, Pace, backfill, store_facts
 from dockclock.plans.monthly_review import write_review
@@ -48,7 +48,7 @@ def published(whole_run, store):
     return FactStore(store, JANUARY)
 
 
-def lose_power(*_):
+def lose_power(*_, **__):
     raise RuntimeError("stopped")
 
 
@@ -110,6 +110,19 @@ def test_a_stop_between_facts_and_status_loses_and_repeats_nothing(
     assert bag(report_cells(resumed.reports)) == bag(report_cells(whole_run.reports))
 
 
+def test_a_month_is_not_resumed_or_restated_under_other_rules(tables, published):
+    from_monday = Rules(weekend_to_monday=True)
+    with pytest.raises(ValueError, match="other rules"):
+        published.build(tables, from_monday, RESUME)
+    with pytest.raises(ValueError, match="other rules"):
+        restate(published, tables, tables["file_inventory"], from_monday)
+
+
+def test_a_single_word_is_not_taken_for_a_list_of_letters():
+    with pytest.raises(TypeError, match="excluded_words"):
+        Rules(excluded_words="sunset")
+
+
 def test_a_rerun_leaves_no_stale_tenant(tables, published):
     one_left = tables.replace(tenants=tables["tenants"].filter("tenant = '007'"))
     rerun = store_facts(one_left, published.store, JANUARY)
@@ -127,7 +140,7 @@ def test_a_stop_while_facts_are_replaced_is_made_good_by_resuming(tables, publis
     expected = bag(published.facts())
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(Store, "write_by_tenant", lose_power)
-        published.replace_tenants(["007"], published.facts())
+        published.replace_tenants(["007"], published.facts(), Rules())
     assert ("007",) not in bag(published.facts(), "tenant")
     assert bag(store_facts(tables, published.store, JANUARY, pace=RESUME).facts()) == expected
 

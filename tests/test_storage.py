@@ -18,6 +18,7 @@ from dockclock.session import few_rows, side_by_side
 from dockclock.sources import scratch
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import LONG, TEXT, schema_of
+from dockclock.sources.store import MARK_SUCCESS
 from tests.support import at, bag, files_below, frame, table
 
 PAIR = "key string, value long"
@@ -108,6 +109,13 @@ def test_a_large_table_is_sieved_for_a_lookup_without_losing_a_key(spark, store)
     assert sieve(rows, wanted, ["key"]).count() == 3
 
 
+def test_versions_are_marked_as_finished_where_the_cluster_would_not(spark, store):
+    session = spark.newSession()
+    session.conf.set(MARK_SUCCESS, "false")
+    open_pairs(store).upsert(frame(session, PAIR, [("a", 1)]))
+    assert open_pairs(store).version == 0
+
+
 def test_a_half_written_version_is_ignored_and_then_replaced(spark, store):
     open_pairs(store).upsert(frame(spark, PAIR, [("a", 1)]))
     open_pairs(store).upsert(frame(spark, PAIR, [("a", 2)]))
