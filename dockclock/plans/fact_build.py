@@ -100,25 +100,19 @@ class FactBuild:
 
     @computed_once
     def lineage(self) -> lineage.Lineage:
-        """The traced chains, and the tenants that fail."""
-        return lineage.trace_chains(self.steps, self.rules)
+        """The traced steps, and the tenants that fail."""
+        return lineage.deepest_chain(self.steps, self.rules)
 
     @computed_once
-    def unlogged_steps(self) -> DataFrame:
-        """The steps that logged no output, traced back to their roots."""
-        return stage(lineage.deepest_chain(self.steps.filter("out_path IS NULL"), self.lineage))
-
-    @computed_once
-    def repairs(self) -> DataFrame:
-        """The same steps, with their outputs filled in where the loads tell them."""
-        self.prepare("unlogged_steps", "loads")
-        return lineage.repair_outputs(self.unlogged_steps, self.loads, self.rules)
+    def repaired_steps(self) -> DataFrame:
+        """The traced steps, with unlogged outputs filled in."""
+        self.prepare("lineage", "loads")
+        return lineage.repair_outputs(self.lineage.steps, self.loads, self.rules)
 
     @computed_once
     def producers(self) -> DataFrame:
         """The dataset, input and output of the steps whose output was logged or filled in."""
-        logged = self.steps.select(lineage.STEP_KEY).distinct()
-        return logged.union(self.repairs.select(lineage.STEP_KEY)).filter("out_path IS NOT NULL")
+        return self.repaired_steps.select(lineage.STEP_KEY).filter(F.isnotnull("out_path"))
 
     @computed_once
     def patterns(self) -> catalog.PatternIndex:
@@ -139,10 +133,10 @@ class FactBuild:
     @computed_once
     def step_crowds(self) -> Crowds:
         """The paths that very many steps wrote, or are taken to have written."""
-        crowds = find_crowds(OUTPUT, self.steps, skip_nulls=True)
-        if find_crowds(["tenant", "root_name"], self.unlogged_steps):
-            crowds |= find_crowds(OUTPUT, self.repairs, skip_nulls=True)
-        return crowds
+        steps = self.lineage.steps
+        if find_crowds(["tenant", "root_name"], steps.filter(F.isnull("out_path"))):
+            steps = self.repaired_steps
+        return find_crowds(OUTPUT, steps, skip_nulls=True)
 
     @computed_once
     def job_crowds(self) -> Crowds:
@@ -153,12 +147,6 @@ class FactBuild:
         """Compute the named stages at the same time."""
         side_by_side(self.tables.spark, *(partial(getattr, self, name) for name in stages))
 
-    def repaired_steps(self) -> DataFrame:
-        """All traced steps, with unlogged outputs filled in."""
-        repairs = self.repairs
-        logged = lineage.deepest_chain(self.steps.filter("out_path IS NOT NULL"), self.lineage)
-        return logged.withColumn("repaired", F.lit(False)).unionByName(repairs)
-
     def landings(self) -> DataFrame:
         """Each load with its landing time and the source of that time."""
         loads = self._while_tracing(lambda: self._scanned(self.loads), "step_crowds")
