@@ -58,7 +58,7 @@ def running(
         return _scan(frame, keys, order, figures)
     crowded = crowds.holds(keys)
     ordinary = _scan(frame.filter(~crowded), keys, order, figures)
-    return ordinary.unionByName(_scan_in_slices(frame.filter(crowded), keys, order, figures))
+    return ordinary.unionByName(running_in_slices(frame.filter(crowded), keys, order, **figures))
 
 
 def _scan(
@@ -74,9 +74,10 @@ def _scan(
     return frame.withColumns({name: over_group(figure) for name, figure in figures.items()})
 
 
-def _scan_in_slices(
-    frame: DataFrame, keys: list[str], order: list[str], figures: dict[str, Figure]
+def running_in_slices(
+    frame: DataFrame, keys: list[str], order: list[str], **figures: Figure
 ) -> DataFrame:
+    """``running`` for a frame in which any group may be crowded."""
     # The serial number lets a slice end inside a run of equal rows. It and the slice number are
     # written down, because neither would come out the same if it were computed again.
     numbered = stage(frame.withColumn("_serial", F.monotonically_increasing_id()))
@@ -92,8 +93,7 @@ def _scan_in_slices(
         *(figure.aggregate(figure.value).alias(name) for name, figure in carried.items())
     )
     over_slices = {name: replace(figure, value=name) for name, figure in carried.items()}
-    # At most one row per crowded key plus one per shuffle partition.
-    offsets = F.broadcast(_scan(per_slice, ["_group"], ["_slice"], over_slices))
+    offsets = _scan(per_slice, ["_group"], ["_slice"], over_slices)
 
     def completed(name: str, figure: Figure) -> Column:
         offset = F.col(f"_carried_{name}")

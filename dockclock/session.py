@@ -32,6 +32,11 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list[Any]:
     """Submit independent Spark actions together, so that one's tail leaves no executor idle."""
     with ThreadPoolExecutor(at_once) as pool:

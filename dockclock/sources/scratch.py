@@ -12,18 +12,15 @@ import threading
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from dockclock.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Adaptive execution leaves a table this small in one partition anyway. Saying so in advance spares
-# the shuffles with which it would find out.
-TINY_BYTES = 2**20
-
 _choosing_folder = threading.Lock()
 _open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
 
@@ -60,15 +57,14 @@ def stage(frame: DataFrame) -> DataFrame:
         system.deleteOnExit(just_made)
     else:
         scope.callback(system.delete, just_made, True)
-    table = spark.read.schema(frame.schema).parquet(folder)
-    return table.coalesce(1) if filesystem.total_bytes(spark, folder) <= TINY_BYTES else table
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
-def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
-    """``stage``, together with a few aggregates over the whole table that steer what comes next."""
-    table = stage(frame)
-    (measured,) = table.agg(*(measure.alias(name) for name, measure in measures.items())).collect()
-    return table, measured
+def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``stage``, together with a few aggregates of the whole table, taken while it is written."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    return stage(frame.observe(observation, *named)), observation.get
 
 
 @contextmanager
