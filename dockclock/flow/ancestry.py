@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.clock import hour_boundaries
 from dockclock.functions.paths import strip_fixed
-from dockclock.keys import FILE, INPUT
+from dockclock.keys import FILE
 from dockclock.operators import graph
-from dockclock.operators.reach import first_hops, total_over_reach
+from dockclock.operators.reach import total_over_reach
 from dockclock.operators.skew import equi_join
 from dockclock.operators.staging import with_step_paths
 from dockclock.session import side_by_side
@@ -52,18 +52,19 @@ def downstream_impact(
 ) -> DataFrame:
     """For each file that no step wrote: the files and loaded records that derive from it."""
     links = stage(graph.step_links(steps))
-    written = links.selectExpr("tenant", "out_path AS in_path").distinct()
-    starts = first_hops(equi_join(links, written, INPUT, "left_anti"))
     loaded = loads.groupBy("tenant", strip_fixed("path", rules).alias("path")).agg(
-        F.sum("records_written").alias("records"), F.lit(1).alias("loaded")
+        F.sum("records_written").alias("total_records"), F.lit(1).alias("n_loaded")
     )
-    return total_over_reach(starts, links, loaded, {"loaded": F.sum, "records": F.sum}).selectExpr(
+    read, written = (links.select("tenant", end).toDF(*FILE) for end in ("in_path", "out_path"))
+    sources = stage(equi_join(read.distinct(), written.distinct(), FILE, "left_anti"))
+    derived = equi_join(loaded, sources, FILE, "left_anti")
+    return total_over_reach(sources, links, derived, ["n_loaded", "total_records"]).selectExpr(
         "tenant",
-        "origin AS source_path",
-        "n_paths AS n_descendants",
-        "hops + 1 AS max_hops",
-        "coalesce(loaded, 0) AS n_loaded",
-        "coalesce(records, 0) AS total_records",
+        "path AS source_path",
+        "n_paths - 1 AS n_descendants",
+        "hops AS max_hops",
+        "n_loaded",
+        "total_records",
     )
 
 
@@ -76,14 +77,20 @@ def end_to_end_turnaround(
         lambda: stage(loads.groupBy(FILE).agg(F.min("load_end").alias("load_end"))),
         lambda: stage(graph.reverse(graph.step_links(steps))),
     )
-    own_paths = F.explode(F.array("path", strip_fixed("path", rules)))
-    starts = files.select("tenant", F.col("path").alias("origin"), own_paths.alias("path"))
+    # A corrected file starts from a made-up path that leads both to it and to its original. Real
+    # paths are in lower case, so none can be the same.
+    corrected = F.col("path") != strip_fixed("path", rules)
+    start = F.when(corrected, F.concat(F.lit("CORRECTED "), "path")).otherwise(F.col("path"))
+    both = F.explode(F.array("path", strip_fixed("path", rules)))
+    links = links.union(files.filter(corrected).select("tenant", start, both))
+    files = files.withColumn("start", start)
     landed = inventory.groupBy(FILE).agg(F.expr("struct(min(landed_at) AS time, path) AS first"))
-    origins = total_over_reach(starts, links, landed, {"first": F.min})
-    return files.join(origins.withColumnRenamed("origin", "path"), FILE).select(
+    starts = files.selectExpr("tenant", "start AS path")
+    origins = total_over_reach(starts, links, landed, minima=["first"])
+    return files.join(origins.withColumnRenamed("path", "start"), ["tenant", "start"]).select(
         *FILE,
         "load_end",
-        F.col("n_paths").alias("n_origins"),
+        (F.col("n_paths") - corrected.cast("int")).alias("n_origins"),
         F.col("first.path").alias("first_path"),
         F.col("first.time").alias("first_landed_at"),
         hour_boundaries("first.time", "load_end").alias("turnaround_hours"),

@@ -59,7 +59,7 @@ def file_stem(path: ColumnOrName, file_ext: ColumnOrName) -> Column:
 
     A bare name keeps its extension, and a full path has no stem under a null extension.
     """
-    stem = F.replace(basename(path), F.concat(F.lit("."), file_ext))
+    stem = F.rtrim(F.replace(basename(path), F.concat(F.lit("."), file_ext)))
     return F.when(has_folder(path), stem).otherwise(as_column(path))
 
 
@@ -68,16 +68,26 @@ def strip_fixed(path: ColumnOrName, rules: Rules = DEFAULT_RULES) -> Column:
     return without(path, rules.fixed_suffix.lower())
 
 
-def map_key(map_name: ColumnOrName) -> Column:
+def original_hash(rules: Rules = DEFAULT_RULES) -> Column:
+    """A hash of ``tenant`` and ``path`` that a file shares with its hand-corrected versions."""
+    return F.xxhash64("tenant", strip_fixed("path", rules))
+
+
+def short_map_name(map_name: ColumnOrName) -> Column:
     """A map's folded name without folder and file ending."""
     return without(basename(fold(map_name)), *MAP_ENDINGS)
 
 
+def map_key(map_name: ColumnOrName) -> Column:
+    """The short name as loads and catalog compare it: without spaces left before the ending."""
+    return F.rtrim(short_map_name(map_name))
+
+
 def logged_map_key(map_name: ColumnOrName) -> Column:
     """The key under which a load looks its map up in the catalog.
 
     A logged name with a folder keeps ``.map.xml``, and so usually finds no catalog entry. The
     published figures depend on this; ``unknown_frequency_maps`` shows the loads that it affects.
     """
-    with_folder = without(basename(fold(map_name)), *MAP_ENDINGS[:-1])
+    with_folder = F.rtrim(without(basename(fold(map_name)), *MAP_ENDINGS[:-1]))
     return F.when(has_folder(map_name), with_folder).otherwise(map_key(map_name))

@@ -16,6 +16,7 @@ import math
 import re
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -33,7 +34,8 @@ from dockclock.llm.frames import add_derived
 ID_TYPE = np.dtype("<u4")
 # A word's last symbol differs from the same symbol elsewhere. It is spelt this many code points on.
 WORD_END_SHIFT = 0x1000
-REMEMBERED_WORDS = 2**18
+REMEMBERED_WORDS = 2**19
+REMEMBERED_PAIRS = 2**17
 LONGEST_REMEMBERED = 64
 
 
@@ -101,16 +103,16 @@ class Vocabulary:
                 return True
         return False
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str, compatible: Callable | None = None) -> list[int]:
         """The ids of one word, given as the splitter spells it."""
-        last, back = [None] * (len(word) + 1), [0] * (len(word) + 1)
+        compatible = compatible or self._compatible
+        # For the prefix that ends at each symbol: its last token, and where the one before ends.
+        last, back = [None] * len(word), [None] * len(word)
         for end, (token, length) in self._suffixes.iter(_as_word(word)):
-            if last[end + 1] is None:
-                start = end + 1 - length
-                if start == 0 or self._compatible(last[start], token):
-                    last[end + 1], back[end + 1] = token, start
-        ids, end = [], len(word)
-        while end:
+            if last[end] is None and (length > end or compatible(last[end - length], token)):
+                last[end], back[end] = token, end - length
+        ids, end = [], len(word) - 1
+        while end >= 0:
             ids.append(last[end])
             end = back[end]
         return ids[::-1]
@@ -119,7 +121,8 @@ class Vocabulary:
         """A function from a text in UTF-8 to its packed ids, with a memory of its own."""
         longest_first = sorted(self.special, key=len, reverse=True)
         around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        words = _Memory(lambda word: _packed(self.encode_word(word)))
+        compatible = lru_cache(REMEMBERED_PAIRS)(self._compatible)
+        words = _Memory(lambda word: _packed(self.encode_word(word, compatible)))
 
         def encode_stretch(stretch: bytes) -> bytes:
             packed = []
@@ -135,7 +138,10 @@ class Vocabulary:
 
 
 class _Memory(dict):
-    """The results of a function for short arguments; it starts afresh when it is full."""
+    """The results of a function for short arguments.
+
+    When it is full it forgets its newer half: frequent words are among the first to be seen.
+    """
 
     def __init__(self, compute: Callable):
         self._compute = compute
@@ -143,7 +149,8 @@ class _Memory(dict):
     def __missing__(self, key: str | bytes) -> bytes:
         value = self._compute(key)
         if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+            for _ in range(REMEMBERED_WORDS // 2):
+                self.popitem()
         if len(key) <= LONGEST_REMEMBERED:
             self[key] = value
         return value

@@ -131,6 +131,10 @@ class Outline(HTMLParser):
             else:
                 element.prose += n_chars
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![`` for a comment; the standard parser may raise an error on it."""
+        return self.parse_bogus_comment(i, report)
+
     def _weigh(self) -> None:
         """Settle what is furniture, and pass prose and headlines up through all that is not."""
         page_chars = sum(element.n_chars for element in self._elements)
@@ -174,7 +178,11 @@ class Outline(HTMLParser):
         return " ".join(reversed(steps))
 
     def text_at(self, path: str) -> str | None:
-        """The blocks in the containers with that path, less furniture; None if there is none."""
+        """The blocks in the containers with that path, less furniture; None if there is none.
+
+        Sections, and containers of one class, are parts of one article. Other containers that share
+        a path have nothing in common, so only the best of them counts.
+        """
         steps = path.split(" ")
         depth = {self._elements[0]: 1}
         for element in self._elements:
@@ -184,10 +192,12 @@ class Outline(HTMLParser):
                     depth[element] = matched
                 elif steps[matched : matched + 1] == [element.step]:
                     depth[element] = matched + 1
-        inside = self._outside_furniture([e for e, n in depth.items() if n == len(steps)])
-        if not inside:
+        found = [e for e, matched in depth.items() if matched == len(steps) and e.step == steps[-1]]
+        if not found:
             return None
-        blocks = [[]]
+        if steps[-1] in CONTAINERS - {"section"}:
+            found = [max(found, key=_score)]
+        inside, blocks = self._outside_furniture(found), [[]]
         for piece in self._pieces:
             if piece is None:
                 blocks.append([])

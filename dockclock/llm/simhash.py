@@ -92,9 +92,8 @@ def drop_near_duplicates(
     """Just one row of each of the ``near_duplicate_groups``: that of the smallest id, null last."""
     _, leaders = _leaders(docs, shingle_words, max_distance, id_col, text_col)
     key, place = unused_name(), unused_name()
-    others = [name for name in docs.columns if name not in (id_col, text_col)]
     # Rows that agree in id and text are told apart by the rest, so that reruns keep the same one.
-    rest = F.struct(F.lit(0), *(docs[docs.columns.index(name)] for name in others)).cast("string")
+    rest = F.struct(docs.drop(text_col)["*"]).cast("string")
     return (
         docs.withColumn(key, row_key(id_col, text_col))
         .withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(rest)))

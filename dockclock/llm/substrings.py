@@ -29,13 +29,13 @@ from dockclock.sources.scratch import stage
 
 # A text is known by its id and, as ids may repeat, by a checksum.
 TEXT_KEY = ["doc", "version"]
-# A row is either one hashed run of words, or the ``marks``: starts of runs that are decided.
-RUNS = "digest long, check int, doc long, version int, start int, marks array<int>"
+RUN_KEY = ["digest", "check"]
+# A row has the places at which a text holds one run of words or, if ``decided``, any marked runs.
+RUNS = "digest long, check int, doc long, version int, starts array<int>, decided boolean"
 CUT = "text string, n_words long, n_removed long, spans array<struct<start: long, stop: long>>"
 
 # Odd multipliers of the two polynomial hashes that make a digest.
 BASES = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-MARKS_PER_FLUSH = 500_000
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -137,7 +137,6 @@ class _Words:
                 "check": check.astype(np.int32),
                 **{name: self._texts[name].take(self._owner[at]) for name in TEXT_KEY},
                 "start": self.position[at].astype(np.int32),
-                "marks": pa.nulls(len(at), pa.list_(pa.int32())),
             }
         )
 
@@ -180,24 +179,22 @@ def _mark_equal_runs(
     def within_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                runs = runs_of(batch[part])
-                marked, earliest = _compare(runs, mark_first)
-                yield from (runs.filter(earliest), _as_marks(runs.filter(marked)))
+                runs = _sorted(runs_of(batch[part]))
+                marked, earliest = _judge(runs, mark_first)
+                yield _gathered(runs.filter(earliest), decided=False)
+                # Decided runs need not meet their equals again, so they travel by their text's id.
+                settled = runs.filter(marked).sort_by([(name, "ascending") for name in TEXT_KEY])
+                yield _gathered(settled.set_column(0, "digest", settled["doc"]), decided=True)
 
     def across_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished, found = [], []
+        unfinished = []
         for batch in batches:
-            yield batch.filter(batch["marks"].is_valid())
-            runs = pa.concat_batches([*unfinished, batch.filter(batch["marks"].is_null())])
-            marked, earliest = _compare(runs, mark_first)
+            decided = np.array(batch["decided"])
+            runs = _sorted(pa.concat_batches([*unfinished, batch.filter(~decided)]))
+            marked, earliest = _judge(runs, mark_first)
+            yield from (batch.filter(decided), runs.filter(marked))
             digest = runs["digest"].to_numpy()
             unfinished = [runs.filter(earliest & (digest == digest[-1:]))]
-            if sum(map(len, found)) >= MARKS_PER_FLUSH:
-                yield _as_marks(pa.concat_batches(found))
-                found = []
-            found.append(runs.filter(marked))
-        if found:
-            yield _as_marks(pa.concat_batches(found))
 
     return (
         texts.mapInArrow(within_slices, RUNS)
@@ -205,34 +202,41 @@ def _mark_equal_runs(
         .sortWithinPartitions("digest")
         .mapInArrow(across_slices, RUNS)
         .groupBy(TEXT_KEY)
-        .agg(F.flatten(F.collect_set("marks")).alias("marks"))
+        .agg(F.flatten(F.collect_list("starts")).alias("marks"))
     )
 
 
-def _compare(runs: pa.RecordBatch, mark_first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Which runs get a mark, and which belong to the earliest document among their equals."""
-    digest, check, doc, version, start = (column.to_numpy() for column in runs.columns[:5])
-    order = np.argsort(digest)
-    opens = run_starts(digest[order])
-    rows = order[~(opens & np.roll(opens, -1))]
-    rows = rows[np.lexsort([column[rows] for column in (start, version, doc, check, digest)])]
-    opens = run_starts(digest[rows], check[rows])
+def _columns(runs: pa.RecordBatch, names: list[str]) -> list[np.ndarray]:
+    return [runs[name].to_numpy() for name in names]
+
+
+def _sorted(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """The runs by run and text. Most digests occur once, so only ties are sorted on all columns."""
+    keys = _columns(runs, RUN_KEY + TEXT_KEY)
+    order = np.argsort(keys[0])
+    opens = run_starts(keys[0][order])
+    tied = ~(opens & np.roll(opens, -1))
+    order[tied] = order[tied][np.lexsort([key[order[tied]] for key in reversed(keys)])]
+    return runs.take(order)
+
+
+def _judge(runs: pa.RecordBatch, mark_first: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Which sorted runs get a mark, and which belong to the earliest document among equals."""
+    doc, opens = runs["doc"].to_numpy(), run_starts(*_columns(runs, RUN_KEY))
     group = np.cumsum(opens) - 1
-    first_doc, last_doc = doc[rows[opens]][group], doc[rows[np.roll(opens, -1)]][group]
-    marked, earliest = np.zeros(len(runs), bool), np.ones(len(runs), bool)
-    marked[rows] = first_doc != (last_doc if mark_first else doc[rows])
-    earliest[rows] = (doc[rows] == first_doc) & (opens | run_starts(version[rows], start[rows]))
-    return marked, earliest
-
-
-def _as_marks(runs: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per text with the starts of its runs. It is shuffled by its id, not by a digest."""
-    runs = runs.sort_by([(name, "ascending") for name in (*TEXT_KEY, "start")])
-    runs = runs.filter(run_starts(*(runs[name].to_numpy() for name in (*TEXT_KEY, "start"))))
-    opens = np.flatnonzero(run_starts(*(runs[name].to_numpy() for name in TEXT_KEY)))
-    marks = lists_of(runs["start"], np.diff(opens, append=len(runs)))
-    texts = runs.take(opens)
-    return pa.record_batch([texts["doc"], *texts.columns[1:5], marks], names=runs.schema.names)
+    first_doc, last_doc = doc[opens][group], doc[np.roll(opens, -1)][group]
+    return first_doc != (last_doc if mark_first else doc), first_doc == doc
+
+
+def _gathered(runs: pa.RecordBatch, decided: bool) -> pa.RecordBatch:
+    """Sorted runs in the form of ``RUNS``: one row for all that differ only in their start."""
+    opens = np.flatnonzero(run_starts(*_columns(runs, RUN_KEY + TEXT_KEY)))
+    return (
+        runs.select(RUN_KEY + TEXT_KEY)
+        .take(opens)
+        .append_column("starts", lists_of(runs["start"], np.diff(opens, append=len(runs))))
+        .append_column("decided", pa.repeat(decided, len(opens)))
+    )
 
 
 def _cut(texts: pa.Array, marks: pa.Array, window: int) -> pa.StructArray:

@@ -9,7 +9,7 @@ first centres. Each refinement is then one aggregation over all folders.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -25,9 +25,10 @@ HOURS = range(HOURS_PER_DAY)
 MEANS_SCHEMA = schema_of(cluster_no=INT, n_folders=LONG, mean_profile=ArrayType(DoubleType()))
 
 N_STARTS = 200
-MAX_REFINEMENTS = 50
-# Refinement ends when no share of any centre moves by more than this.
-SETTLED = 1e-4
+SWEEPS_PER_START = 50
+# Refinement ends when at most this share of the folders is nearer to another cluster's mean.
+MISPLACED_SHARE = 0.002
+ROUNDING = 1e-9
 
 
 def arrival_profiles(file_inventory: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -55,14 +56,15 @@ def cluster_profiles(profiles: DataFrame, store: Store, n_clusters: int = 4) ->
     cell = F.expr("peak_hour * 2 + int(array_max(profile) > 0.5)")
     cell_sums, cell_sizes = _totals(profiles, cell, 2 * HOURS_PER_DAY)
     means = _means(*_group_cells(cell_sums, cell_sizes, n_clusters))
-    for _ in range(MAX_REFINEMENTS):
-        centres = means
-        cluster = _nearest(centres)
+    while True:
+        cluster = _nearest(means)
         sums, sizes = _totals(profiles, cluster, n_clusters)
         means = _means(sums, sizes)
-        if sizes.any() and not sizes.all():
-            means[sizes.argmin()] = _worst_served(profiles, means[sizes > 0])
-        if np.abs(means - centres).max() <= SETTLED:
+        n_misplaced, worst_served = _misfit(profiles, cluster, means)
+        # Either step lowers the sum of squared distances, so the loop ends.
+        if not sizes.all() and worst_served:
+            means[sizes.argmin()] = worst_served
+        elif n_misplaced <= MISPLACED_SHARE * sizes.sum():
             break
 
     found = [(no, int(sizes[no]), means[no].tolist()) for no in range(n_clusters) if sizes[no]]
@@ -101,7 +103,7 @@ def _group_cells(sums: np.ndarray, sizes: np.ndarray, n_groups: int) -> tuple[np
         return ((total**2).sum(axis=-1) / np.maximum(size, 1)).sum(axis=-1)
 
     choices = np.random.default_rng(0).integers(n_groups, size=(N_STARTS, len(sizes)))
-    for _ in range(MAX_REFINEMENTS):
+    for _ in range(SWEEPS_PER_START):
         before = choices.copy()
         for cell in np.flatnonzero(sizes):
             moves = np.repeat(choices[:, None], n_groups, axis=1)
@@ -112,9 +114,13 @@ def _group_cells(sums: np.ndarray, sizes: np.ndarray, n_groups: int) -> tuple[np
     return totals(choices[tightness(choices).argmax()])
 
 
-def _worst_served(profiles: DataFrame, means: np.ndarray) -> list[float]:
-    """The profile farthest from all means, with which an empty cluster starts again."""
-    return profiles.agg(F.max_by("profile", F.array_min(F.array(_distances(means))))).first()[0]
+def _misfit(profiles: DataFrame, cluster: Column, means: np.ndarray) -> Row:
+    """How many folders are nearer to another mean; and the profile farthest from all, if any is."""
+    measured = profiles.withColumns({"own": cluster, "away": F.array(_distances(means))})
+    return measured.selectExpr(
+        f"count_if(away[own] > array_min(away) + {ROUNDING})",
+        f"max_by(profile, array_min(away)) FILTER (WHERE array_min(away) > {ROUNDING})",
+    ).first()
 
 
 def _distances(centres: np.ndarray) -> list[Column]:

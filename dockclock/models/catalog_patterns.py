@@ -1,9 +1,12 @@
-"""Catalog entries proposed for the loads that have no frequency.
+"""Changes to the catalog that would give a frequency to the loads that lack one.
+
+A new pattern helps only a load that no entry matches yet, and whose step and job name no blank
+schedule, because a blank one outranks any pattern. For all other loads the dataset that is to blame
+must have its schedule filled in.
 
 File names of one feed differ in dates and serial numbers. A number that stands on its own, or is as
 long as a date, is taken to vary; a short one that is attached to a word is part of the feed's name.
-Names that agree up to their first varying number share a pattern, which thereby also covers the
-remarks that resent files often carry at their end.
+Everything else is kept, and so is each number's length, so that no name fits two learned patterns.
 """
 
 from __future__ import annotations
@@ -18,9 +21,11 @@ from dockclock.functions.wildcards import as_literal
 from dockclock.operators.catalog import index_catalog, match_catalog
 from dockclock.sources.scratch import stage
 
-ENTRY = ["tenant", "map_name", "file_ext", "file_pattern"]
+FILL_SCHEDULE, ADD_PATTERN, ADD_MAP = "fill_schedule", "add_pattern", "add_map"
+FIX_LOGGED_MAP, REVIEW_OVERLAP = "fix_logged_map", "review_overlap"
 
-VARYING_NUMBER = r"(?<![\p{L}0-9])[0-9]|[0-9]{6}"
+# A digit that begins a varying number, or follows the one matched just before.
+VARYING_DIGIT = r"(?:(?<![\p{L}0-9])|(?=[0-9]{6})|\G)[0-9]"
 
 # Loads spread over at least this many days get the first schedule that allows their mean gap.
 MIN_SPAN_DAYS = 7
@@ -28,80 +33,112 @@ LONGEST_MEAN_GAP = {"Daily": 3.5, "Weekly": 10, "BiWeekly": 20, "Monthly": 45}
 
 
 def learn_pattern(stem: ColumnOrName) -> Column:
-    """The stem up to its first varying number, if any, and then "a digit and anything"."""
-    varies_from = F.regexp_instr(stem, F.lit(VARYING_NUMBER))
-    general = F.concat(as_literal(F.left(stem, varies_from - 1)), F.lit("[0-9]*"))
-    return F.when(varies_from > 0, general).otherwise(as_literal(stem))
+    """A pattern for the stem in which each digit of a varying number may be any digit."""
+    return F.regexp_replace(as_literal(stem), VARYING_DIGIT, "[0-9]")
 
 
 def suggest_catalog_patterns(fact_counts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One proposal per tenant, map, extension and pattern, with the loads that it would cover.
+    """One proposal per dataset to be filled in or entry to be added, with the facts that it is for.
 
-    Each proposal is also tried on the files that do have a frequency. ``n_known_files`` counts
-    those it matches, and their commonest frequency is the proposed ``schedule``; without any, it is
-    told from the rhythm of the loads. ``action`` says what is needed beside the pattern:
+    ``fact_counts`` must be counted by map name and dataset. ``action`` says what to do:
 
-    - ``add_pattern``: nothing, as the map is active in the catalog;
-    - ``add_map``: the map must be registered or reactivated;
+    - ``fill_schedule``: put ``schedule`` in the place of the blank or null one of ``dataset_id``;
+    - ``add_pattern``: add the entry; its map is active in the catalog;
+    - ``add_map``: add the entry, and register or reactivate its map;
+    - ``review_overlap``: the entry would also match ``n_overlapping`` files that another one does,
+      and make them count twice;
     - ``fix_logged_map``: the loader logs the map under no name, or one that cannot be looked up.
+
+    After the first three, their loads have a frequency and no load has a fact more. The proposed
+    ``schedule`` is the commonest among the ``n_known_files`` that fit the proposal and have a
+    frequency; without any, it is told from the rhythm of the loads.
     """
-    loads = stage(fact_counts.select("tenant", "path", "map_name", "load_end", "frequency", "n"))
-    proposals = stage(_proposals(loads.filter(is_blank("frequency"))))
-    known_files = _known_files(proposals, loads.filter(~is_blank("frequency")))
+    kept = "tenant", "path", "map_name", "load_end", "frequency", "pattern_dataset", "n"
+    needed = F.when(is_blank("frequency"), _remedy()).alias("proposal")
+    loads = stage(fact_counts.select(*kept, needed))
+    load_day = F.to_date("load_end")
+    proposals = stage(
+        loads.filter(F.isnotnull("proposal"))
+        .groupBy("proposal")
+        .agg(
+            F.count_distinct("path").alias("n_files"),
+            F.sum("n").alias("n_facts"),
+            F.count_distinct(load_day).alias("n_load_days"),
+            F.datediff(F.max(load_day), F.min(load_day)).alias("span_days"),
+            F.min("path").alias("example_path"),
+        )
+    )
     known_maps = catalog.select("tenant", map_key("map_name").alias("map_name")).distinct()
     action = (
-        F.when(F.isnull("map_name") | ~F.col("can_look_up"), "fix_logged_map")
-        .when(F.col("active"), "add_pattern")
-        .otherwise("add_map")
+        F.when(F.col("action") != ADD_PATTERN, F.col("action"))
+        .when(F.col("n_overlapping") > 0, REVIEW_OVERLAP)
+        .when(F.col("active"), ADD_PATTERN)
+        .otherwise(ADD_MAP)
     )
     return (
-        proposals.join(known_files, ENTRY, "left")
+        proposals.join(_trials(proposals, loads), "proposal", "left")
+        .select("*", "proposal.*")
         .join(known_maps.withColumn("active", F.lit(True)), ["tenant", "map_name"], "left")
-        .fillna(0, "n_known_files")
+        .fillna(0, ["n_known_files", "n_overlapping"])
         .select(
-            *ENTRY,
-            F.coalesce("known_schedule", _likely_schedule()).alias("schedule"),
+            "tenant",
             action.alias("action"),
+            "dataset_id",
+            "map_name",
+            "file_ext",
+            "file_pattern",
+            F.coalesce("known_schedule", _likely_schedule()).alias("schedule"),
             "n_files",
             "n_facts",
             "n_load_days",
             "n_known_files",
+            "n_overlapping",
             "example_path",
         )
     )
 
 
-def _proposals(loads: DataFrame) -> DataFrame:
-    described = loads.withColumn("file_ext", extension("path")).withColumns(
-        {
-            "map_name": F.nullif(map_key("map_name"), F.lit("")),
-            "file_pattern": learn_pattern(file_stem("path", "file_ext")),
-            "can_look_up": logged_map_key("map_name") == map_key("map_name"),
-            "load_day": F.to_date("load_end"),
-        }
+def _remedy() -> Column:
+    """What would give a fact a frequency: the dataset that withholds one, or else a new entry."""
+    blamed = F.expr(
+        "CASE frequency_source WHEN 'step' THEN step_dataset WHEN 'job' THEN job_dataset "
+        "ELSE pattern_dataset END"
     )
-    return described.groupBy(*ENTRY).agg(
-        F.count_distinct("path").alias("n_files"),
-        F.sum("n").alias("n_facts"),
-        F.count_distinct("load_day").alias("n_load_days"),
-        F.datediff(F.max("load_day"), F.min("load_day")).alias("span_days"),
-        F.bool_or("can_look_up").alias("can_look_up"),
-        F.min("path").alias("example_path"),
+    own_map = F.nullif(map_key("map_name"), F.lit(""))
+    action = (
+        F.when(blamed.isNotNull(), FILL_SCHEDULE)
+        .when(logged_map_key("map_name") == own_map, ADD_PATTERN)
+        .otherwise(FIX_LOGGED_MAP)
     )
-
-
-def _known_files(proposals: DataFrame, loads: DataFrame) -> DataFrame:
-    """Per proposal, how many of these files it would match and their commonest frequency."""
-    index = index_catalog(proposals.withColumn("proposal", F.struct(*ENTRY)), ["proposal"])
+    entry = {
+        "map_name": own_map,
+        "file_ext": extension("path"),
+        "file_pattern": learn_pattern(file_stem("path", extension("path"))),
+    }
+    unless_blamed = (F.when(blamed.isNull(), value).alias(name) for name, value in entry.items())
+    return F.struct("tenant", action.alias("action"), blamed.alias("dataset_id"), *unless_blamed)
+
+
+def _trials(proposals: DataFrame, loads: DataFrame) -> DataFrame:
+    """Try each proposal on all loads: the frequencies of those it fits, and how many it doubles."""
+    tried = proposals.selectExpr("proposal.*", "proposal AS tried")
+    index = index_catalog(tried.filter(F.col("action") == ADD_PATTERN), ["tried"])
+    doubled = F.isnotnull("pattern_dataset") | F.expr(
+        f"proposal.action = '{ADD_PATTERN}' AND proposal != entry.tried"
+    )
+    by_entry = match_catalog(loads, index).select("entry.tried", "path", "frequency", doubled)
+    datasets = tried.selectExpr("tenant", "dataset_id AS pattern_dataset", "tried")
+    by_dataset = loads.join(datasets, ["tenant", "pattern_dataset"])
     return (
-        match_catalog(loads, index)
-        .select("entry.proposal.*", "path", "frequency")
-        .groupBy(*ENTRY, "path")
-        .agg(F.min("frequency").alias("frequency"))
-        .groupBy(*ENTRY)
+        by_entry.union(by_dataset.selectExpr("tried", "path", "frequency", "false"))
+        .toDF("proposal", "path", "frequency", "doubled")
+        .groupBy("proposal", "path")
+        .agg(F.expr("min(nullif(frequency, '')) AS frequency"), F.expr("any(doubled) AS doubled"))
+        .groupBy("proposal")
         .agg(
-            F.count("*").alias("n_known_files"),
+            F.count("frequency").alias("n_known_files"),
             F.mode("frequency", deterministic=True).alias("known_schedule"),
+            F.count_if("doubled").alias("n_overlapping"),
         )
     )
 

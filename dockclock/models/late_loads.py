@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
@@ -19,6 +19,7 @@ from dockclock.functions.clock import hour_boundaries, midnight
 from dockclock.functions.figures import hours_until_missed
 from dockclock.functions.paths import parent_folder
 from dockclock.models.training import Weights, features, report, stable
+from dockclock.operators.ordered import running_in_slices, sum_before
 from dockclock.session import side_by_side
 from dockclock.sources.scratch import stage
 from dockclock.sources.store import Store
@@ -122,13 +123,13 @@ def predict_late_loads(files: DataFrame, split_day: date, store: Store) -> DataF
 
 
 def area_under_roc(scored: DataFrame) -> DataFrame:
-    """The chance that a late file has a higher risk than a punctual one, in 1001 steps of risk."""
-    steps = scored.groupBy(F.round("risk", 3).alias("risk")).agg(
+    """The chance that a late file has a higher risk than a punctual one; a tie counts half."""
+    steps = scored.groupBy(F.lit("all").alias("files"), "risk").agg(
         F.count_if("late").cast("double").alias("late"),
         F.count_if(~F.col("late")).cast("double").alias("punctual"),
     )
-    up_to_here = F.sum("punctual").over(Window.partitionBy(F.isnull("risk")).orderBy("risk"))
-    outranked = steps.withColumn("wins", F.col("late") * (up_to_here - F.col("punctual") / 2))
+    ranked = running_in_slices(steps, ["files"], ["risk"], below=sum_before("punctual"))
+    outranked = ranked.withColumn("wins", F.expr("late * (below + punctual / 2)"))
     return outranked.agg(
         F.sum(F.col("late") + F.col("punctual")).cast("long").alias("n_files"),
         F.try_divide(F.sum("wins"), F.sum("late") * F.sum("punctual")).alias("area_under_roc"),

@@ -17,8 +17,10 @@ from dockclock.functions.clock import elapsed_seconds, midnight
 from dockclock.functions.paths import MAP_ENDINGS, basename
 from dockclock.functions.text import fold
 from dockclock.models.training import Weights, features, report, stable
+from dockclock.operators.quantiles import cumulate, tally, twice_median
+from dockclock.operators.skew import find_crowds
 from dockclock.session import side_by_side
-from dockclock.sources.scratch import stage, stage_measured
+from dockclock.sources.scratch import stage
 from dockclock.sources.store import Store
 
 MAP = ["tenant", "map_file"]
@@ -88,12 +90,11 @@ def predict_load_seconds(runs: DataFrame, split_day: date, store: Store) -> Data
     The quality report compares it with always predicting the median of the training runs.
     """
     is_training = F.col("load_start") < midnight(split_day)
-    runs, seen = stage_measured(
-        runs, median=F.percentile_approx(F.when(is_training, F.col("actual_seconds")), 0.5, 1000)
-    )
+    runs = stage(runs)
     model = RunTimeModel.train(runs.filter(is_training))
-    scored, _ = side_by_side(
+    median, scored, _ = side_by_side(
         store.spark,
+        lambda: _median_seconds(runs.filter(is_training)),
         lambda: store.write("predictions", model.score(runs.filter(~is_training))),
         lambda: model.save(store.section("model")),
     )
@@ -102,11 +103,17 @@ def predict_load_seconds(runs: DataFrame, split_day: date, store: Store) -> Data
         scored.agg(
             F.count("*").alias("n_runs"),
             _log_error(F.col("predicted_seconds")).alias("model_error"),
-            _log_error(F.lit(seen["median"])).alias("baseline_error"),
+            _log_error(F.lit(median)).alias("baseline_error"),
         ),
     )
     return scored
 
 
+def _median_seconds(runs: DataFrame) -> float | None:
+    counts = tally(runs, F.lit("all").alias("runs"), "actual_seconds")
+    ranked = cumulate(counts, ["runs"], "actual_seconds", find_crowds(["runs"], counts))
+    return ranked.agg(twice_median("actual_seconds") / 2).first()[0]
+
+
 def _log_error(predicted: Column) -> Column:
     return F.avg(F.abs(F.log(predicted / F.col("actual_seconds"))))

@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockclock.functions.paths import file_stem, logged_map_key, map_key
+from dockclock.config import Rules
+from dockclock.functions.paths import file_stem, logged_map_key, map_key, original_hash
 from dockclock.functions.text import fold
 from dockclock.functions.wildcards import literal_prefix, matches_regex, to_regex
 from dockclock.keys import DATASET, FILE
 from dockclock.operators.quantiles import tally
-from dockclock.operators.skew import NO_CROWDS, Crowds, attach
+from dockclock.operators.skew import Match, equi_join
 from dockclock.sources.scratch import stage
 
 # Catalog patterns may write any run of characters in either way.
 ANY_RUN = "%*"
 
-# Up to this many entries under one map name, a load is simply tried against each of them.
-FEW_ENTRIES = 64
-
 # Where a load's schedule may come from, most trusted first.
 SCHEDULE_SOURCES = ("step", "job", "pattern")
 
 # The columns of an indexed entry that decide which loads it matches.
 MATCHED_ON = ("tenant", "map_key", "file_ext", "prefix", "regex")
+MAP = ["tenant", "map_key"]
+MAPPED_FILE = [*MAP, "path"]
 
 CATALOG_COLUMNS = [
     "tenant",
@@ -77,23 +76,15 @@ def sole_schedules(datasets: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class PatternIndex:
-    """Catalog entries with their map keys and translated patterns, ready to be matched."""
-
-    entries: DataFrame
-    has_busy_map: bool
-
-
 def index_catalog(
     catalog: DataFrame, passed_on: Sequence[str] = ("dataset_id", "map_id", "schedule")
-) -> PatternIndex:
-    """Translate every pattern once, and find out whether some map name has many entries.
+) -> DataFrame:
+    """The entries with their map keys and translated patterns, ready to be matched.
 
     ``passed_on`` names the columns that an entry gives to the loads it matches.
     """
     pattern = fold("file_pattern")
-    entries = stage(
+    return stage(
         catalog.select(
             "tenant",
             *passed_on,
@@ -103,78 +94,78 @@ def index_catalog(
             to_regex(pattern, ANY_RUN).alias("regex"),
         )
     )
-    per_map = entries.dropna(subset=["map_key", "regex"]).groupBy("tenant", "map_key").count()
-    return PatternIndex(entries, not per_map.filter(F.col("count") > FEW_ENTRIES).isEmpty())
-
-
-def match_catalog(loads: DataFrame, index: PatternIndex, how: str = "inner") -> DataFrame:
-    """Join loads to the catalog entries that have their map and a pattern for their file name.
-
-    Adds ``entry``, a struct of the columns that the entry passes on, such as its ``schedule``.
-    """
-    keyed = loads.withColumn("map_key", logged_map_key("map_name"))
-    entry = F.struct(*(name for name in index.entries.columns if name not in MATCHED_ON))
-    usable = index.entries.dropna(subset=["map_key", "regex"])
-    entries = usable.select(*MATCHED_ON, entry.alias("entry"))
-    join = _join_by_prefix if index.has_busy_map else _join_by_map
-    return join(keyed, entries, how).select(*loads.columns, "entry")
 
 
-def _join_by_map(loads: DataFrame, entries: DataFrame, how: str) -> DataFrame:
-    entries = entries.withColumnsRenamed({"tenant": "entry_tenant", "map_key": "entry_map_key"})
-    stem = file_stem("path", "file_ext")
-    same_map = F.expr("tenant = entry_tenant AND map_key = entry_map_key")
-    fits = F.startswith(stem, "prefix") & matches_regex(stem, "regex")
-    return loads.join(entries, same_map & fits, how)
+def with_map_key(loads: DataFrame) -> DataFrame:
+    """Add the key under which each load looks its map up."""
+    return loads.withColumn("map_key", logged_map_key("map_name"))
 
 
-def _join_by_prefix(loads: DataFrame, entries: DataFrame, how: str) -> DataFrame:
-    """Make the pattern's literal beginning part of the join key.
+def fitting_entries(loads: DataFrame, index: DataFrame) -> DataFrame:
+    """Each loaded ``MAPPED_FILE`` with every ``entry`` of its map that has a pattern for its name.
 
-    A file is cut once per length of beginning that occurs under its map, so the work no longer
-    grows with the number of entries that share the map.
+    An entry is a struct of the columns that it passes on. The pattern's literal beginning is part
+    of the join key. A file is cut once per length of beginning that occurs under its map, so the
+    work does not grow with the number of entries that share the map.
     """
-    by_map = ["tenant", "map_key"]
-    entries = entries.withColumn("cut", F.struct("file_ext", F.length("prefix").alias("length")))
-    matches = (
-        loads.select(*by_map, "path")
+    entry = F.struct(*(name for name in index.columns if name not in MATCHED_ON))
+    cut = F.struct("file_ext", F.length("prefix").alias("length"))
+    entries = index.dropna(subset=["map_key", "regex"]).select(
+        *MAP, "prefix", "regex", cut.alias("cut"), entry.alias("entry")
+    )
+    return (
+        with_map_key(loads)
+        .select(MAPPED_FILE)
         .distinct()
-        .join(entries.select(*by_map, "cut").distinct(), by_map)
+        .join(entries.select(*MAP, "cut").distinct(), MAP)
         .withColumn("stem", file_stem("path", "cut.file_ext"))
         .withColumn("prefix", F.left("stem", "cut.length"))
-        .join(entries, [*by_map, "cut", "prefix"])
+        .join(entries, [*MAP, "cut", "prefix"])
         .filter(matches_regex("stem", "regex"))
+        .select(*MAPPED_FILE, "entry")
     )
-    return loads.join(matches.select(*by_map, "path", "entry"), [*by_map, "path"], how)
+
+
+def match_catalog(loads: DataFrame, index: DataFrame, how: str = "inner") -> DataFrame:
+    """Join loads to their ``fitting_entries``, which adds ``entry``."""
+    matched = equi_join(with_map_key(loads), fitting_entries(loads, index), MAPPED_FILE, how)
+    return matched.drop("map_key")
 
 
 def schedule_via_lineage(steps: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Add ``step_schedule``: the schedule of the dataset that a step was run for."""
-    renamed = schedules.withColumnRenamed("schedule", "step_schedule")
-    return steps.join(renamed, DATASET, "left")
+    """Add ``step_dataset``, for which a step was run, and its ``step_schedule``."""
+    return steps.join(_offered_by("step", schedules), DATASET, "left")
 
 
 def job_schedules(jobs: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Each job's loaded path, with the schedule of its dataset as ``job_schedule``."""
-    return jobs.join(schedules, DATASET, "left").selectExpr(*FILE, "schedule AS job_schedule")
+    """Each job's loaded path, with its ``job_dataset`` and that one's ``job_schedule``."""
+    return jobs.join(_offered_by("job", schedules), DATASET, "left").drop("dataset_id")
 
 
-def schedule_via_jobs(
-    loads: DataFrame, jobs: DataFrame, schedules: DataFrame, crowds: Crowds = NO_CROWDS
-) -> DataFrame:
-    """Add ``job_schedule``: the schedule of the dataset of each job that loaded the path."""
-    return attach(loads, job_schedules(jobs, schedules), FILE, crowds)
+def _offered_by(source: str, schedules: DataFrame) -> DataFrame:
+    offered = f"dataset_id AS {source}_dataset", f"schedule AS {source}_schedule"
+    return schedules.selectExpr(*DATASET, *offered)
+
+
+def schedule_via_jobs(jobs: DataFrame, schedules: DataFrame, rules: Rules) -> Match:
+    """Gives a load ``job_schedule``: that of the dataset of each job that loaded the path."""
+    scheduled = stage(job_schedules(jobs, schedules).drop("job_dataset"))
+    return Match(scheduled, FILE, original_hash(rules))
 
 
-def schedule_via_pattern(loads: DataFrame, index: PatternIndex) -> DataFrame:
-    """Add ``pattern_schedule``: the schedule of each catalog entry that matches the load."""
-    matched = match_catalog(loads, index, "left")
-    return matched.withColumn("pattern_schedule", F.col("entry.schedule")).drop("entry")
+def schedule_via_pattern(loads: DataFrame, index: DataFrame, rules: Rules) -> Match:
+    """Gives a load ``with_map_key`` the ``pattern_schedule`` of each entry that matches it."""
+    fitting = fitting_entries(loads, index)
+    scheduled = stage(fitting.selectExpr(*MAPPED_FILE, "entry.schedule AS pattern_schedule"))
+    return Match(scheduled, MAPPED_FILE, original_hash(rules))
 
 
-def count_via_pattern(loads: DataFrame, index: PatternIndex) -> DataFrame:
-    """``schedule_via_pattern``, with entries that are alike tried once and counted in ``n``."""
-    alike = replace(index, entries=tally(index.entries, *MATCHED_ON, "schedule"))
+def count_via_pattern(loads: DataFrame, index: DataFrame) -> DataFrame:
+    """Add ``pattern_dataset`` and ``pattern_schedule``; entries that are alike count in ``n``."""
+    alike = tally(index, *MATCHED_ON, "dataset_id", "schedule")
     return match_catalog(loads, alike, "left").selectExpr(
-        *loads.columns, "entry.schedule AS pattern_schedule", "coalesce(entry.n, 1) AS n"
+        *loads.columns,
+        "entry.dataset_id AS pattern_dataset",
+        "entry.schedule AS pattern_schedule",
+        "coalesce(entry.n, 1) AS n",
     )

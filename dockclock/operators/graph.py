@@ -43,26 +43,22 @@ def reverse(links: DataFrame) -> DataFrame:
     return links.selectExpr("tenant", "out_path AS in_path", "in_path AS out_path")
 
 
-def search(starts: DataFrame, links: DataFrame, every_length: bool = False) -> DataFrame:
-    """Search breadth-first from all origins at once.
+def routes(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Walk from all origins at once, over links that have no loop.
 
-    ``starts`` holds ``(tenant, origin, path)``: the paths at which an origin's search begins. The
-    result has each path that an origin reaches once, with the fewest ``hops`` that lead there. With
-    ``every_length`` it has a row for each length of route instead, and the links must have no loop.
+    ``starts`` holds ``(tenant, origin, path)``: the paths at which an origin's walks begin. The
+    result has each path that an origin reaches, once for each number of ``hops`` that leads there.
     """
     onward = links.select(LINK).filter("out_path IS NOT NULL").withColumnRenamed("in_path", "path")
     frontier = starts.select(VISIT).filter("path IS NOT NULL").distinct()
     found, levels, hops, stride = [], [frontier.withColumn("hops", F.lit(0))], 0, SHORT_STRIDE
     while True:
-        searching = frontier.select("tenant", "origin").distinct()
         for _ in range(stride):
             hops += 1
             moved = equi_join(frontier, onward, FILE)
             frontier = moved.selectExpr("tenant", "origin", "out_path AS path").distinct()
             levels.append(frontier.withColumn("hops", F.lit(hops)))
         visits = reduce(DataFrame.union, levels)
-        if not every_length:
-            visits = _first_visits(visits, found, searching)
         visits, seen = stage_measured(visits, n_left=F.expr(f"count_if(hops = {hops})"))
         found.append(visits)
         if not seen["n_left"]:
@@ -71,14 +67,6 @@ def search(starts: DataFrame, links: DataFrame, every_length: bool = False) -> D
         stride = LONGEST_SEARCH_STRIDE
 
 
-def _first_visits(visits: DataFrame, earlier: list[DataFrame], searching: DataFrame) -> DataFrame:
-    shortest = visits.groupBy(VISIT).agg(F.min("hops").alias("hops"))
-    if not earlier:
-        return shortest
-    known = reduce(DataFrame.union, earlier).join(searching, searching.columns, "left_semi")
-    return shortest.join(known, VISIT, "left_anti")
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked path with a ``component`` label, direction aside, and whether it ``is_source``.
 

@@ -6,14 +6,16 @@ reports count those rows. ``quality.coverage.fact_fanout`` shows where that happ
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
-from dockclock.functions.paths import strip_fixed
+from dockclock.functions.paths import original_hash, strip_fixed
 from dockclock.functions.text import first_known
 from dockclock.keys import FILE, INPUT, OUTPUT
-from dockclock.operators.skew import NO_CROWDS, Crowds, attach, equi_join
+from dockclock.operators.skew import Match, attach, equi_join
 from dockclock.operators.staging import RAW, SPLIT, zone_twins
 
 # The witnesses of a landing, most trusted first.
@@ -37,61 +39,50 @@ LANDING_COLUMNS = [
 ]
 
 
-def match_own_scans(
-    loads: DataFrame, inventory: DataFrame, crowds: Crowds = NO_CROWDS
-) -> DataFrame:
-    """Attach the three witnesses that need no step log: the twin, the RAW and the SPLIT scans."""
-    with_twin = match_twin(loads, zone_twins(inventory))
-    return match_split(match_raw(with_twin, inventory, crowds), inventory, crowds)
-
-
 def load_landings(
-    scanned_loads: DataFrame,
-    steps: DataFrame,
-    inventory: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    crowds: Crowds = NO_CROWDS,
-) -> DataFrame:
-    """Add the producing step to rows of ``match_own_scans``, and choose among the four witnesses.
-
-    The choice is returned as ``landed_at`` and ``landing_source``; other columns pass through.
+    loads: DataFrame, producers: DataFrame, inventory: DataFrame, rules: Rules, *more: Match
+) -> list[DataFrame]:
+    """Attach the four witnesses and any further matches, in the parts that ``attach`` gives.
+
+    ``producers`` comes from ``match_input_landing``. The best witness is returned as ``landed_at``
+    and ``landing_source``; other columns pass through.
     """
-    # Steps meet the inventory before they meet the loads. Most loads have no step, and joining
-    # their null inputs afterwards would send them all to one task.
-    producers = match_input_landing(steps.filter(F.isnotnull("out_path")), inventory, crowds)
-    times = {source: f"{source}_landed_at" for source in LANDING_SOURCES}
-    landed_at, source = first_known(times)
-    return (
-        match_lineage(scanned_loads, producers, rules, crowds)
-        .withColumns({"landed_at": landed_at, "landing_source": source})
-        .drop(*times.values())
+    parts = attach(
+        match_twin(loads, zone_twins(inventory)).withColumn("out_path", strip_fixed("path", rules)),
+        original_hash(rules),
+        *more,
+        match_raw(inventory, rules),
+        match_split(inventory, rules),
+        match_lineage(producers),
     )
+    times = {source: f"{source}_landed_at" for source in LANDING_SOURCES}
+    chosen = dict(zip(("landed_at", "landing_source"), first_known(times), strict=True))
+    return [part.withColumns(chosen).drop("out_path", *times.values()) for part in parts]
+
 
+def match_lineage(steps: DataFrame) -> Match:
+    """The steps that wrote the loaded file or, if it was corrected by hand, its original."""
+    return Match(steps, OUTPUT, F.xxhash64(*OUTPUT))
 
-def match_lineage(
-    loads: DataFrame, steps: DataFrame, rules: Rules = DEFAULT_RULES, crowds: Crowds = NO_CROWDS
-) -> DataFrame:
-    """Attach the steps that wrote the loaded file or, if it was corrected by hand, its original."""
-    keyed = loads.withColumn("out_path", strip_fixed("path", rules))
-    return attach(keyed, steps, OUTPUT, crowds).drop("out_path")
 
+def match_input_landing(steps: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Attach the scans, in any zone, of each step's input.
 
-def match_input_landing(
-    steps: DataFrame, inventory: DataFrame, crowds: Crowds = NO_CROWDS
-) -> DataFrame:
-    """Attach the scans, in any zone, of each step's input."""
-    scans = _scans_as("input", inventory).withColumnRenamed("path", "in_path")
-    return attach(steps, scans, INPUT, crowds)
+    Steps meet the inventory before they meet the loads. Most loads have no step, and joining their
+    null inputs afterwards would send them all to one task.
+    """
+    scans, group = _scans_as("input", inventory, "in_path"), F.xxhash64(*INPUT)
+    return reduce(DataFrame.union, attach(steps, group, Match(scans, INPUT, group)))
 
 
-def match_raw(loads: DataFrame, inventory: DataFrame, crowds: Crowds = NO_CROWDS) -> DataFrame:
-    """Attach the RAW scans of the loaded path itself."""
-    return _match_zone(loads, inventory, RAW, crowds)
+def match_raw(inventory: DataFrame, rules: Rules = DEFAULT_RULES) -> Match:
+    """The RAW scans of the loaded path itself."""
+    return _match_zone(inventory, RAW, rules)
 
 
-def match_split(loads: DataFrame, inventory: DataFrame, crowds: Crowds = NO_CROWDS) -> DataFrame:
-    """Attach the SPLIT scans of the loaded path itself."""
-    return _match_zone(loads, inventory, SPLIT, crowds)
+def match_split(inventory: DataFrame, rules: Rules = DEFAULT_RULES) -> Match:
+    """The SPLIT scans of the loaded path itself."""
+    return _match_zone(inventory, SPLIT, rules)
 
 
 def match_twin(loads: DataFrame, twins: DataFrame) -> DataFrame:
@@ -106,12 +97,11 @@ def match_twin(loads: DataFrame, twins: DataFrame) -> DataFrame:
     return equi_join(loads, by_name, ["tenant", "source_file_name", "file_size"], "left")
 
 
-def _match_zone(loads: DataFrame, inventory: DataFrame, zone: str, crowds: Crowds) -> DataFrame:
-    scans = _scans_as(zone, inventory.filter(F.col("zone_name") == zone))
-    return attach(loads, scans, FILE, crowds)
+def _match_zone(inventory: DataFrame, zone: str, rules: Rules) -> Match:
+    scans = _scans_as(zone, inventory.filter(F.col("zone_name") == zone), "path")
+    return Match(scans, FILE, original_hash(rules))
 
 
-def _scans_as(source: str, inventory: DataFrame) -> DataFrame:
-    return inventory.selectExpr(
-        "tenant", "path", f"created_at AS {source}_created_at", f"landed_at AS {source}_landed_at"
-    )
+def _scans_as(source: str, inventory: DataFrame, path: str) -> DataFrame:
+    scans = inventory.select(*FILE, "created_at", "landed_at")
+    return scans.toDF("tenant", path, f"{source}_created_at", f"{source}_landed_at")

@@ -6,22 +6,19 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.text import is_one_of
 from dockclock.keys import INPUT
-from dockclock.operators.graph import search, stride_for
+from dockclock.operators.graph import routes, stride_for
 from dockclock.operators.skew import equi_join
 from dockclock.operators.substring_join import smallest_path_containing
-from dockclock.operators.tenants import MAX_REGISTRY_SIZE
-from dockclock.session import few_rows
-from dockclock.sources.schemas import TEXT, schema_of, small_frame
-from dockclock.sources.scratch import stage
+from dockclock.operators.tenants import without_tenants
+from dockclock.sources.scratch import stage, stage_measured
 
 STEP_KEY = ["tenant", "dataset_id", "in_path", "out_path"]
-FAILURE_SCHEMA = schema_of(tenant=TEXT, error_text=TEXT)
 
 
 @dataclass(frozen=True)
@@ -29,20 +26,16 @@ class Lineage:
     """The result of following all chains.
 
     ``steps`` has a row per dataset, input and output, with the ``function_name``, ``root_name``
-    and ``depth`` of the deepest chain that ends there. The tenants in ``errors`` have chains that
-    are too deep, and no steps.
+    and ``depth`` of the deepest chain that ends there. The tenants in ``failures`` have chains that
+    are too deep, an ``error_text`` that says so, and no steps.
     """
 
     steps: DataFrame
-    errors: dict[str, str]
-
-    def failures(self) -> DataFrame:
-        """The failed tenants, each with its ``error_text``."""
-        return small_frame(self.steps.sparkSession, FAILURE_SCHEMA, self.errors.items())
+    failures: DataFrame
 
     def without_failed(self, frame: DataFrame) -> DataFrame:
         """The rows of tenants that did not fail."""
-        return _without(self.errors, frame)
+        return without_tenants(frame, self.failures)
 
 
 def deepest_chain(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> Lineage:
@@ -57,34 +50,26 @@ def deepest_chain(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> Lineage:
     traced, reach, settled, failed = stage(_first_hop(steps)), 2, [], []
     while True:
         settled.append(traced.filter(f"depth < {reach}"))
-        going_on = {}
-        for tenant, n_left, n_just_below in _unsettled_tenants(traced, reach):
-            if n_just_below and reach <= rules.max_chain_depth:
-                going_on[tenant] = n_left
-            else:
-                failed.append(tenant)
-        if not going_on:
+        unsettled, seen = stage_measured(
+            _unsettled_tenants(traced, reach, rules), n_left=F.expr("sum(if(hopeless, 0, n_left))")
+        )
+        failed.append(unsettled.filter("hopeless"))
+        if not seen["n_left"]:
             break
-        stride = stride_for(sum(going_on.values()), reach - 1)
-        hops = min(stride, rules.max_chain_depth + 1 - reach)
-        left = _without(failed, traced.filter(f"depth = {reach}"))
+        hops = min(stride_for(seen["n_left"], reach - 1), rules.max_chain_depth + 1 - reach)
+        left = without_tenants(traced.filter(f"depth = {reach}"), failed[-1])
         traced, reach = stage(_look_back(left, hops)), reach + hops
 
     error = f"steps form a loop or a chain beyond the depth limit of {rules.max_chain_depth}"
-    sound = _without(failed, reduce(DataFrame.union, settled))
-    return Lineage(sound, dict.fromkeys(sorted(failed), error))
-
+    failures = reduce(DataFrame.union, failed).select("tenant", F.lit(error).alias("error_text"))
+    return Lineage(without_tenants(reduce(DataFrame.union, settled), failures), failures)
 
-def _without(tenants: Iterable[str], frame: DataFrame) -> DataFrame:
-    return frame.filter(~F.col("tenant").isin(*tenants))
 
-
-def _unsettled_tenants(traced: DataFrame, reach: int) -> list[Row]:
-    """The tenants that have steps at the depth reached: how many, and how many just below it."""
-    counts = traced.groupBy("tenant").agg(
-        F.expr(f"count_if(depth = {reach}) AS n_left"), F.expr(f"count_if(depth = {reach - 1})")
-    )
-    return few_rows(counts.filter("n_left > 0"), MAX_REGISTRY_SIZE, "tenants")
+def _unsettled_tenants(traced: DataFrame, reach: int, rules: Rules) -> DataFrame:
+    """The tenants that have steps at the depth reached: how many, and whether to give up."""
+    hopeless = f"count_if(depth = {reach - 1}) = 0 OR {reach > rules.max_chain_depth} AS hopeless"
+    n_left = f"count_if(depth = {reach}) AS n_left"
+    return traced.groupBy("tenant").agg(F.expr(n_left), F.expr(hopeless)).filter("n_left > 0")
 
 
 def _first_hop(steps: DataFrame) -> DataFrame:
@@ -133,7 +118,7 @@ def all_chains(steps: DataFrame, lineage: Lineage) -> DataFrame:
     first_steps = lineage.without_failed(steps).select(root.alias("origin"), *STEP_KEY)
     later_steps = lineage.steps.filter("depth > 1").select(*STEP_KEY)
     starts = first_steps.withColumnRenamed("out_path", "path")
-    reached = search(starts, later_steps, every_length=True)
+    reached = routes(starts, later_steps)
     longer = reached.withColumnRenamed("path", "in_path").join(later_steps, INPUT)
     columns = ["tenant", "origin.*", "dataset_id", "in_path", "out_path"]
     return (

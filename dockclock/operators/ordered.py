@@ -56,9 +56,9 @@ def running(
     """Add the figures to every row. Rows that tie in ``order`` follow each other in any order."""
     if not crowds:
         return _scan(frame, keys, order, figures)
-    crowded = crowds.holds(keys)
-    ordinary = _scan(frame.filter(~crowded), keys, order, figures)
-    return ordinary.unionByName(running_in_slices(frame.filter(crowded), keys, order, **figures))
+    ordinary, crowded = crowds.split(frame, F.xxhash64(*keys))
+    sliced = running_in_slices(crowded, keys, order, **figures)
+    return _scan(ordinary, keys, order, figures).unionByName(sliced)
 
 
 def _scan(

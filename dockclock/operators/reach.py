@@ -1,84 +1,181 @@
 """Totals over everything that an origin reaches in a graph of files, each file counted once.
 
-If many origins lead into a hub from which many files derive, listing each origin's reach would pair
-all of the former with all of the latter. What lies beyond a hub is therefore totalled once, and
-added to every origin for which that is exact: one that meets a single hub, and nothing beyond it by
-any other way. The remaining origins are searched in full.
+Listing each origin's reach would pair all files before a merge with all files after it. Instead the
+graph is reduced in three exact steps, and totals are added up along the way.
+
+1. A file with one link in is reached just when its parent is. It folds into the nearest *head*
+   above it: an origin, or a file with several links in. This removes copies and unpacked archives.
+2. A head that leads to one other head shares that one's totals. This removes merges.
+3. Heads that lead to the same set of heads, their *frontier*, share one search.
+
+The first two steps double pointers, so their passes grow with the logarithm of a chain's length.
+Only the search lists pairs, and only of distinct frontiers and the heads that they reach.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockclock.keys import FILE, INPUT
-from dockclock.operators.graph import search
-from dockclock.operators.skew import crowded_rows, equi_join, find_crowds
+from dockclock.keys import FILE, OUTPUT
+from dockclock.operators.skew import equi_join
 from dockclock.session import side_by_side
-from dockclock.sources.scratch import stage
+from dockclock.sources.scratch import stage, stage_measured
+
+FRONTIER = ["tenant", "frontier"]
+VISIT = [*FRONTIER, "path"]
+
 
-ORIGIN = ["tenant", "origin"]
-HUB = ["tenant", "hub"]
+@dataclass(frozen=True)
+class Totals:
+    """The columns that are summed and those of which the least counts. ``hops`` is a maximum."""
 
-# A file with about this many links out is a hub.
-HUB_LINKS = 1_000
+    sums: Sequence[str]
+    minima: Sequence[str]
+
+    @property
+    def names(self) -> list[str]:
+        return [*self.sums, *self.minima, "hops"]
+
+    def of_group(self, hops: str) -> list[Column]:
+        """The totals of a group of rows."""
+        sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self.sums]
+        return [*sums, *(F.min(name).alias(name) for name in self.minima), F.expr(f"{hops} AS hops")]
+
+    def with_ahead(self) -> dict[str, Column]:
+        """The totals of a row together with its struct ``ahead``, which is ``lead`` hops away."""
+        return {
+            **{name: F.expr(f"nvl({name}, 0) + nvl(ahead.{name}, 0)") for name in self.sums},
+            **{name: F.least(name, f"ahead.{name}") for name in self.minima},
+            "hops": F.expr("greatest(hops, lead + ahead.hops)"),
+        }
 
 
 def total_over_reach(
-    starts: DataFrame,
+    origins: DataFrame,
     links: DataFrame,
     values: DataFrame,
-    aggregates: Mapping[str, Callable[[str], Column]],
+    sums: Sequence[str] = (),
+    minima: Sequence[str] = (),
 ) -> DataFrame:
-    """Per origin of ``graph.search``: ``n_paths``, the most ``hops``, and aggregates of values.
+    """For each distinct ``(tenant, path)`` in ``origins``: totals over itself and all it reaches.
 
-    ``values`` has at most one row per ``(tenant, path)``. Its columns are aggregated in several
-    steps, so each needs a function such as ``sum`` or ``min`` that can be applied to its results.
+    They are ``n_paths``, the ``hops`` to the farthest path by its shortest route, and the ``sums``
+    and ``minima`` of the columns of ``values``, which has at most one row per path.
     """
-    combined = [how(name).alias(name) for name, how in aggregates.items()]
-
-    def valued(visits: DataFrame) -> DataFrame:
-        return equi_join(visits, values, FILE, "left").withColumn("n_paths", F.lit(1)).drop("path")
-
-    def total(rows: DataFrame) -> DataFrame:
-        counted = [F.sum("n_paths").alias("n_paths"), F.max("hops").alias("hops")]
-        return rows.groupBy(ORIGIN).agg(*counted, *combined)
-
-    spark = links.sparkSession
-    hubs = find_crowds(INPUT, links, min_rows=min(HUB_LINKS, crowded_rows(spark)))
-    if not hubs:
-        return total(valued(search(starts, links)))
-
-    leaves_hub = hubs.holds(INPUT)
-    near, beyond = side_by_side(
-        spark,
-        lambda: search(starts, links.filter(~leaves_hub)),
-        lambda: search(first_hops(links.filter(leaves_hub)), links),
+    totals = Totals(["n_paths", *sums], minima)
+    members = _under_heads(origins, links)
+    valued = equi_join(members, values, FILE, "left").withColumn("n_paths", F.lit(1))
+    by_head = valued.groupBy("tenant", F.col("head").alias("path"))
+    heads, between = side_by_side(
+        links.sparkSession,
+        lambda: stage(by_head.agg(*totals.of_group("max(depth)"))),
+        lambda: stage(_links_between_heads(members, links)),
+    )
+    exits = stage(heads.join(_exits(between), FILE, "left").fillna(0, "lead"))
+    along = {"lead": F.expr("lead + ahead.lead"), "frontier": F.col("ahead.frontier")}
+    funnels = _follow(exits, totals.with_ahead() | along)
+
+    examples = exits.dropna(subset="frontier").groupBy(FRONTIER).agg(F.min("path").alias("path"))
+    first_hops = equi_join(examples, between, FILE).selectExpr(*FRONTIER, "out_path", "length")
+    visits = _search(first_hops, between)
+
+    # A head that its own frontier leads back to would count twice, so it is searched from itself.
+    sound = equi_join(funnels, visits, VISIT, "left_anti").select(FILE)
+    looped, seen = stage_measured(heads.select(FILE).join(sound, FILE, "left_anti"), n=F.count("*"))
+    if seen["n"]:
+        alone = looped.select(*FILE, F.sha2("path", 256).alias("frontier"), F.lit(0).alias("lead"))
+        others = exits.join(looped, FILE, "left_anti")
+        rerouted = others.unionByName(alone, allowMissingColumns=True)
+        funnels, own_visits = side_by_side(
+            links.sparkSession,
+            lambda: _follow(rerouted, totals.with_ahead() | along),
+            lambda: _search(alone.select(*VISIT, "lead"), between),
+        )
+        visits = visits.union(own_visits)
+
+    searched = equi_join(visits, heads, FILE).groupBy(FRONTIER)
+    beyond = searched.agg(F.struct(*totals.of_group("max(distance + hops)")).alias("ahead"))
+    whole = equi_join(funnels.join(origins, FILE, "left_semi"), beyond, FRONTIER, "left")
+    return whole.withColumns(totals.with_ahead()).select(*FILE, *totals.names)
+
+
+def _under_heads(origins: DataFrame, links: DataFrame) -> DataFrame:
+    """Each path with its ``head``, and its ``depth`` below it."""
+    # An origin counts as two links in, which makes it a head.
+    both_ends = F.expr("stack(2, out_path, in_path, 1, in_path, NULL, 0) AS (path, parent, n_in)")
+    parents = (
+        links.select("tenant", both_ends)
+        .union(origins.selectExpr(*FILE, "NULL", "2"))
+        .groupBy(FILE)
+        .agg(F.expr("if(sum(n_in) = 1, min(parent), NULL) AS next"))
+        .selectExpr("*", "if(next IS NULL, path, NULL) AS head", "int(next IS NOT NULL) AS depth")
     )
-    meetings = near.filter(hubs.holds(FILE)).selectExpr(*ORIGIN, "path AS hub", "hops AS lead")
-    tangled = stage(_tangled_origins(meetings, near, beyond))
-    shared = equi_join(meetings, total(valued(beyond)).withColumnRenamed("origin", "hub"), HUB)
-    in_two_parts = valued(near).unionByName(
-        shared.withColumn("hops", F.expr("lead + 1 + hops")).drop("hub", "lead")
+    return _follow(parents, {"head": F.col("ahead.head"), "depth": F.expr("depth + ahead.depth")})
+
+
+def _links_between_heads(members: DataFrame, links: DataFrame) -> DataFrame:
+    """From a head's ``path`` to each other head, ``out_path``, that it reaches first."""
+    heads = members.filter("depth = 0").selectExpr("tenant", "path AS out_path")
+    entering = equi_join(links, heads, OUTPUT).withColumnRenamed("in_path", "path")
+    return (
+        equi_join(entering, members, FILE)
+        .filter("head != out_path")
+        .groupBy("tenant", F.col("head").alias("path"), "out_path")
+        .agg(F.expr("min(depth) + 1 AS length"))
     )
-    in_full = valued(search(starts.join(tangled, ORIGIN, "left_semi"), links))
-    return total(equi_join(in_two_parts, tangled, ORIGIN, "left_anti").unionByName(in_full))
 
 
-def first_hops(links: DataFrame) -> DataFrame:
-    """Starts for a search from each link's input that leaves the input itself out."""
-    return links.selectExpr("tenant", "in_path AS origin", "out_path AS path")
+def _exits(between: DataFrame) -> DataFrame:
+    """Per head, the ``next`` one if there is just one, and otherwise a digest of its frontier."""
+    halves = (f"hex(bit_xor(xxhash64({half}, out_path, length)))" for half in (0, 1))
+    return between.groupBy(FILE).agg(
+        F.expr("if(count(*) = 1, min(out_path), NULL) AS next"),
+        F.expr("if(count(*) = 1, min(length), 0) AS lead"),
+        F.expr(f"if(count(*) > 1, concat_ws('-', {', '.join(halves)}), NULL) AS frontier"),
+    )
 
 
-def _tangled_origins(meetings: DataFrame, near: DataFrame, beyond: DataFrame) -> DataFrame:
-    """The origins for which adding up the near and the shared part might count a file twice."""
-    met = meetings.groupBy(ORIGIN).agg(F.count("*").alias("n_hubs"), F.min("hub").alias("hub"))
-    also_beyond = equi_join(
-        equi_join(near, met, ORIGIN),
-        beyond.withColumnRenamed("origin", "hub"),
-        [*HUB, "path"],
-        "left_semi",
-    )
-    return met.filter("n_hubs > 1").select(ORIGIN).union(also_beyond.select(ORIGIN)).distinct()
+def _follow(rows: DataFrame, merged: Mapping[str, Column]) -> DataFrame:
+    """Merge each row with the one ``ahead``, at its ``next`` path, until there is none.
+
+    Every pass doubles the distance covered. Rows whose way never ends are left out.
+    """
+    finished, n_before = [], None
+    while True:
+        rows, seen = stage_measured(rows, n_open=F.count("next"))
+        known = reduce(DataFrame.union, finished, rows)
+        finished.append(rows.filter("next IS NULL"))
+        if seen["n_open"] in (0, n_before):
+            return reduce(DataFrame.union, finished).drop("next")
+        ahead = known.select("tenant", F.col("path").alias("next"), F.struct("*").alias("ahead"))
+        jumped = equi_join(rows, ahead, ["tenant", "next"])
+        rows = jumped.withColumns({**merged, "next": F.col("ahead.next")}).drop("ahead")
+        n_before = seen["n_open"]
+
+
+def _search(starts: DataFrame, between: DataFrame) -> DataFrame:
+    """The shortest ``distance`` from each frontier to each head that it reaches."""
+    shortest = F.min("distance").alias("distance")
+    found, news = [], starts.toDF(*VISIT, "distance")
+    while True:
+        news, seen = stage_measured(news, n=F.count("*"))
+        found.append(news)
+        known = reduce(DataFrame.union, found)
+        if not seen["n"]:
+            return known.groupBy(VISIT).agg(shortest)
+        onward = equi_join(news, between, FILE)
+        moved = onward.selectExpr(*FRONTIER, "out_path", "distance + length", "NULL")
+        open_searches = known.join(news.select(FRONTIER).distinct(), FRONTIER, "left_semi")
+        news = (
+            open_searches.withColumn("before", F.col("distance"))
+            .union(moved)
+            .groupBy(VISIT)
+            .agg(shortest, F.min("before").alias("before"))
+            .filter("distance IS DISTINCT FROM before")
+            .drop("before")
+        )

@@ -1,74 +1,72 @@
-"""Finding keys with too many rows for one task, and joins that spread them.
+"""Finding keys with too much work for one task, and joins that spread it.
 
-Adaptive execution splits a skewed inner join and the left side of a left join. It cannot split the
-right side of a left join, or a window. Those are handled here and in ``ordered``.
+Adaptive execution splits a join whose inputs are skewed. It cannot split a window or the right side
+of a left join, and it does not see that a few thousand rows on each side give millions. Those cases
+are handled here and in ``ordered``.
 """
 
 from __future__ import annotations
 
+import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockclock.sources.scratch import stage_measured
+from dockclock.session import shuffle_partitions, side_by_side
+from dockclock.sources.scratch import stage, stage_measured
 
 CROWDED_ROWS_SETTING = "spark.dockclock.crowdedRows"
 DEFAULT_CROWDED_ROWS = 200_000
-MAX_CROWDED_KEYS = 10_000
 SIGHTINGS_PER_CROWD = 50
-PAIRS_PER_TASK = 500_000
+PAIRS_PER_TASK = 250_000
 MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
 class Crowds:
-    """Hashes of the crowded keys of a table. They choose a route for rows, never a result."""
+    """A table of the hashes of crowded keys. They choose a route for rows, never a result."""
 
-    hashes: tuple[int, ...] = ()
+    hashes: DataFrame | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.hashes is not None
 
-    def __or__(self, other: Crowds) -> Crowds:
-        return Crowds(self.hashes + other.hashes)
-
-    def holds(self, keys: Sequence[str]) -> Column:
-        """Whether a row's key is one of the crowded ones."""
-        return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, self.hashes))})")
+    def split(self, rows: DataFrame, key_hash: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of crowded ones."""
+        hashes, listed = self.hashes.select("_crowd"), key_hash == F.col("_crowd")
+        return rows.join(hashes, listed, "left_anti"), rows.join(hashes, listed, "left_semi")
 
 
 NO_CROWDS = Crowds()
 
 
+class Match(NamedTuple):
+    """The right side of a left join. Rows that match have the same ``group`` hash."""
+
+    rows: DataFrame
+    keys: list[str]
+    group: Column
+
+
 def crowded_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key is spread over several tasks."""
+    """The number of rows, read or made, from which a key is spread over several tasks."""
     return int(spark.conf.get(CROWDED_ROWS_SETTING, str(DEFAULT_CROWDED_ROWS)))
 
 
-def find_crowds(
-    keys: Sequence[str], *frames: DataFrame, skip_nulls: bool = False, min_rows: int | None = None
-) -> Crowds:
-    """Estimate the crowded keys from a thin sample, which costs a scan but next to no shuffle.
-
-    A key that the bounded list has no room for holds under 0.01% of the rows, and is processed in
-    the ordinary way.
-    """
-    min_rows = min_rows or crowded_rows(frames[0].sparkSession)
+def find_crowds(keys: Sequence[str], *frames: DataFrame, skip_nulls: bool = False) -> Crowds:
+    """Estimate the crowded keys from a thin sample, which costs a scan but next to no shuffle."""
+    min_rows = crowded_rows(frames[0].sparkSession)
     sightings = min(SIGHTINGS_PER_CROWD, min_rows)
     samples = (frame.sample(sightings / min_rows, seed=0).select(*keys) for frame in frames)
     sample = reduce(DataFrame.union, samples)
-    heaviest = (
-        (sample.dropna() if skip_nulls else sample)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .filter(F.col("count") >= sightings)
-        .orderBy(F.desc("count"))
-        .take(MAX_CROWDED_KEYS)
-    )
-    return Crowds(tuple(row.key_hash for row in heaviest))
+    sighted = (sample.dropna() if skip_nulls else sample).groupBy(F.xxhash64(*keys).alias("_crowd"))
+    crowded, seen = stage_measured(sighted.count().filter(f"count >= {sightings}"), n=F.count("*"))
+    return Crowds(crowded) if seen["n"] else NO_CROWDS
 
 
 def equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -88,48 +86,77 @@ def equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
     return joined.drop(*theirs.values())
 
 
-def attach(left: DataFrame, right: DataFrame, keys: list[str], crowds: Crowds) -> DataFrame:
-    """``left.join(right, keys, "left")``, with the right rows of a crowded key dealt into shares.
+def attach(rows: DataFrame, group: Column, *matches: Match) -> list[DataFrame]:
+    """Left-join the rows with every match. The result is the union of the frames returned.
 
-    A left row visits every share of its key. As each share yields many result rows, the copies
-    cost little beside the result itself.
+    Each input is first counted per ``group``, so it should be cheap to read twice. The product of
+    the counts is the most that a group can give. Ordinary groups are joined as usual, and make the
+    first frame. Any others are joined in tiles, and make a second one that is evenly spread.
     """
-    if not crowds:
-        return equi_join(left, right, keys, "left")
-
-    # One row per crowded key, and their list is bounded.
-    n_shares = F.ceil(F.count("*") / crowded_rows(left.sparkSession))
-    shares = F.broadcast(
-        right.filter(crowds.holds(keys)).groupBy(*keys).agg(n_shares.alias("_n_shares"))
+    matches = [match._replace(rows=match.rows.dropna(subset=match.keys)) for match in matches]
+    members = (
+        side.rows.select(side.group.alias("_crowd"), F.lit(number).alias("side"))
+        for number, side in enumerate([*matches, Match(rows, [], group)])
     )
-    size = F.coalesce("_n_shares", F.lit(1))
-    # The partition number parts exact copies and, unlike a random number, is the same on a retry.
-    own_share = F.pmod(F.xxhash64(*right.columns, F.spark_partition_id()), size)
-    dealt = right.join(shares, keys, "left").select(
-        *right.columns, own_share.alias("_share"), F.lit(True).alias("_matched")
+    counts = {f"n_{n}": F.count_if(F.col("side") == n) for n in range(len(matches) + 1)}
+    product = reduce(operator.mul, (F.greatest(name, F.lit(1.0)) for name in counts))
+    crowded, seen = stage_measured(
+        reduce(DataFrame.union, members)
+        .groupBy("_crowd")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .filter(product > crowded_rows(rows.sparkSession)),
+        n=F.count("*"),
+        **{name: F.sum(name) for name in counts},
     )
-    visitors = left.join(shares, keys, "left").withColumn(
-        "_share", F.explode(F.sequence(F.lit(0), size - 1))
+    if not seen["n"]:
+        return [reduce(_left_join, matches, rows)]
+
+    crowds, waiting = Crowds(crowded), []
+    ordinary, tiled = crowds.split(rows, group)
+    for number, match in enumerate(matches):
+        few, many = crowds.split(match.rows, match.group)
+        ordinary = _left_join(ordinary, match._replace(rows=few))
+        waiting.append((seen[f"n_{number}"], match._replace(rows=many)))
+    # The largest factor comes last, since all products before it are written down.
+    for n_rows, match in sorted(waiting, key=operator.itemgetter(0)):
+        if n_rows:
+            tiled = _left_join_in_tiles(tiled, match)
+    return [ordinary, ordinary.limit(0).unionByName(tiled, allowMissingColumns=True)]
+
+
+def _left_join(rows: DataFrame, match: Match) -> DataFrame:
+    return equi_join(rows, match.rows, match.keys, "left")
+
+
+def _left_join_in_tiles(rows: DataFrame, match: Match) -> DataFrame:
+    # Serial numbers part exact copies. They are written down, so that a retry sees the same ones.
+    left, right = side_by_side(
+        rows.sparkSession,
+        lambda: stage(rows.withColumn("_left_serial", F.monotonically_increasing_id())),
+        lambda: stage(match.rows.withColumn("_right_serial", F.monotonically_increasing_id())),
     )
+    tile_rows = math.isqrt(crowded_rows(rows.sparkSession)) // 2 + 1
+    unmatched = equi_join(left, right.select(match.keys).distinct(), match.keys, "left_anti")
     return (
-        equi_join(visitors, dealt, [*keys, "_share"], "left")
-        .filter(F.col("_matched") | F.isnull("_n_shares"))
-        .drop("_share", "_n_shares", "_matched")
+        tiled_join(left, right, match.keys, tile_rows)
+        .unionByName(unmatched, allowMissingColumns=True)
+        .drop("_left_serial", "_right_serial")
     )
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
     """An inner join whose work is cut into tiles of about ``tile_rows`` rows from each side.
 
-    It is for joins whose result is filtered at once. Their inputs are too small for adaptive
-    execution to see the work, so the number of tasks is set from the number of pairs.
+    Adaptive execution would judge the work by the inputs, so the number of tasks is set from the
+    number of pairs. Rows that are exactly alike stay together.
     """
     left_sizes = left.groupBy(keys).agg(F.count("*").alias("_n_left"))
     right_sizes = right.groupBy(keys).agg(F.count("*").alias("_n_right"))
     sizes, seen = stage_measured(
         left_sizes.join(right_sizes, keys), n_pairs=F.expr("sum(double(_n_left) * _n_right)")
     )
-    n_tasks = min(int(seen["n_pairs"] or 0) // PAIRS_PER_TASK + 1, MAX_TASKS)
+    n_tasks = min(int(seen["n_pairs"] or 0) // PAIRS_PER_TASK, MAX_TASKS)
+    n_tasks = max(n_tasks, shuffle_partitions(left.sparkSession))
     tile = [*keys, "_left", "_right"]
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:

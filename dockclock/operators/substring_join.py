@@ -1,10 +1,10 @@
 """Finding wildcard names anywhere inside paths, without trying every name on every path.
 
-A name's *core* is its most telling stretch without ``%``, its *anchor* is a few literal characters
-of the core, and its *layout* says where the anchor and the one-character wildcards stand. Wherever
-a path holds an anchor, the layouts known for that anchor are laid over it: the surrounding text is
-cut out and the wildcard positions are blanked. That equals a name's core exactly where the core
-fits, so an equi-join finds the candidates.
+A name's *core* is the stretch between its ``%`` signs that the fewest other names share, its
+*anchor* is a few literal characters of the core, and its *layout* says where the anchor and the
+one-character wildcards stand. Wherever a path holds an anchor, the layouts known for that anchor are
+laid over it: the surrounding text is cut out and the wildcard positions are blanked. That equals a
+name's core exactly where the core fits, so an equi-join finds the candidates.
 
 Names of one feed differ in dates and serial numbers but share a layout. A path therefore yields a
 few keys however many names look alike, and no match is missed.
@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 from dockclock.functions.text import without
 from dockclock.functions.wildcards import matches_regex, to_regex, widen_classes
 from dockclock.operators.sieve import sieve
-from dockclock.sources.scratch import stage_measured
+from dockclock.operators.skew import equi_join, tiled_join
+from dockclock.sources.scratch import stage, stage_measured
 
 # An anchor has as many bytes as its name allows; 0 is for names that are nothing but wildcards.
 ANCHOR_WIDTHS = [0, 1, 2, 4, 8]
+# ``tested_on`` is what a name is tried against once its core fits: nothing, the text under the
+# core, or the whole path.
+CORE = ["tenant", "core", "tested_on"]
+# The names of a core that more of them share than this meet their candidates in tiles.
+TILE_ROWS = 100
 
 
 def smallest_path_containing(names: DataFrame, paths: DataFrame) -> DataFrame:
@@ -29,45 +35,70 @@ def smallest_path_containing(names: DataFrame, paths: DataFrame) -> DataFrame:
 
     Names without any match are left out.
     """
+    return (
+        candidate_pairs(names, paths)
+        .filter(F.isnull("regex") | matches_regex("tested", "regex"))
+        .groupBy("tenant", "name")
+        .agg(F.min("path").alias("path"))
+    )
+
+
+def candidate_pairs(names: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each name with each distinct text ``tested`` on it, and the smallest path that gave that."""
     wanted, seen = stage_measured(
-        _with_layouts(names.select("tenant", "name").dropna().distinct()),
+        _with_layouts(_with_cores(names.select("tenant", "name").dropna().distinct())),
         widths=F.collect_set(F.length("anchor")),
+        n_crowded=F.count_if("crowded"),
     )
-    layouts = wanted.select("tenant", "anchor", "lead", "span", "blanks").distinct()
-    anchor_end = F.expr("length(string(substring(binary(path), 1, last_byte)))")
-    around_anchor = F.substring("path", anchor_end - F.col("lead") + 1, F.col("span"))
-    blanked = F.aggregate("blanks", around_anchor, lambda text, at: F.overlay(text, F.lit("_"), at))
-    return (
+    layouts = wanted.select("tenant", "anchor", "lead", "span", "blanks", "tested_on").distinct()
+    start = F.expr("length(string(substring(binary(path), 1, last_byte))) - lead + 1")
+    blanked = F.aggregate("blanks", "cut", lambda text, at: F.overlay(text, F.lit("_"), at))
+    tested = F.expr("CASE tested_on WHEN 'path' THEN path WHEN 'cut' THEN cut END AS tested")
+    offered = (
         _possible_anchors(paths.select("tenant", "path"), wanted, seen["widths"])
         .join(layouts, ["tenant", "anchor"])
-        .select("tenant", "path", F.coalesce(blanked, F.lit("")).alias("core"))
-        .join(wanted.select("tenant", "core", "name", "regex"), ["tenant", "core"])
-        .filter(F.isnull("regex") | matches_regex("path", "regex"))
-        .groupBy("tenant", "name")
+        .withColumn("cut", F.substring("path", F.greatest(start, F.lit(1)), F.col("span")))
+        .filter("length(cut) = span")
+        .groupBy("tenant", F.coalesce(blanked, F.lit("")).alias("core"), "tested_on", tested)
         .agg(F.min("path").alias("path"))
     )
+    asking = wanted.select(*CORE, "name", "regex", "crowded")
+    few, many = asking.filter("NOT crowded"), asking.filter("crowded")
+    if not seen["n_crowded"]:
+        return offered.join(few, CORE)
+    offered = stage(offered)
+    return offered.join(few, CORE).unionByName(tiled_join(many, offered, CORE, TILE_ROWS))
+
+
+def _with_cores(names: DataFrame) -> DataFrame:
+    """Each name's rarest stretch, or of equally rare ones the most literal."""
+    stretches = F.filter(F.split(widen_classes("name"), "%"), lambda it: without(it, "_") != "")
+    listed = names.withColumn("core", F.explode_outer(F.array_distinct(stretches))).fillna("")
+    counted = equi_join(listed, listed.groupBy("tenant", "core").count(), ["tenant", "core"])
+    rarest = F.min(F.struct("count", -F.length(without("core", "_")), "core"))
+    return counted.groupBy("tenant", "name").agg(
+        rarest["core"].alias("core"), (rarest["count"] > TILE_ROWS).alias("crowded")
+    )
 
 
 def _with_layouts(names: DataFrame) -> DataFrame:
-    """Core, anchor and layout of each name, and a ``regex`` unless the core says it all."""
-    stretches = F.regexp_extract_all(widen_classes("name"), F.lit("[^%_](?:[^%]*[^%_])?"), 0)
+    """Anchor and layout of each name, and a ``regex`` unless the core says it all."""
     width = F.array_max(F.filter(F.lit(ANCHOR_WIDTHS), lambda w: w <= F.octet_length("run")))
     positions = F.sequence(F.lit(1), F.length("core"))
+    tested_on = (
+        F.when(widen_classes("name") != F.col("core"), "path")
+        .when(F.col("name").contains("["), "cut")
+        .otherwise("nothing")
+    )
     anywhere = to_regex(F.format_string("%%%s%%", "name"))
-    return (
-        names.withColumn("core", _most_literal(stretches))
-        .withColumn("run", _most_literal(F.split("core", "_")))
-        .withColumn("anchor", F.substring(F.col("run").cast("binary"), -width, width))
-        .select(
-            "tenant",
-            "name",
-            "core",
-            "anchor",
-            F.expr("position(run, core) + length(run) - 1 AS lead"),
-            F.length("core").alias("span"),
-            F.filter(positions, lambda at: F.substring("core", at, 1) == "_").alias("blanks"),
-            F.when(F.expr("name != core OR contains(name, '[')"), anywhere).alias("regex"),
-        )
+    return names.withColumn("run", _most_literal(F.split("core", "_"))).select(
+        *names.columns,
+        F.substring(F.col("run").cast("binary"), -width, width).alias("anchor"),
+        F.expr("position(run, core) + length(run) - 1 AS lead"),
+        F.length("core").alias("span"),
+        F.filter(positions, lambda at: F.substring("core", at, 1) == "_").alias("blanks"),
+        tested_on.alias("tested_on"),
+        F.when(tested_on != "nothing", anywhere).alias("regex"),
     )
 
 

@@ -10,25 +10,27 @@ from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.text import is_one_of
-from dockclock.session import few_rows
 
-MAX_REGISTRY_SIZE = 100_000
 
+def active_names(tenants: DataFrame) -> DataFrame:
+    """Each ``tenant`` with an active registry entry, once."""
+    return tenants.filter("active").select("tenant").distinct()
 
-def list_tenants(entries: DataFrame) -> list[str]:
-    """The names in a table with about one row per tenant, for filters that reach the scans."""
-    rows = few_rows(entries.select("tenant"), MAX_REGISTRY_SIZE, "tenants")
-    return sorted({row.tenant for row in rows})
 
+def of_tenants(frame: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of the tenants in a small table. Of rows stored by tenant, no others are read."""
+    # Spark prunes folders by a join only if the other side has a comparison, even a needless one.
+    return frame.join(chosen.select("tenant").filter("tenant >= ''"), "tenant", "left_semi")
 
-def active_names(tenants: DataFrame) -> list[str]:
-    """Each tenant with an active registry entry, once."""
-    return list_tenants(tenants.filter("active"))
+
+def without_tenants(frame: DataFrame, excluded: DataFrame) -> DataFrame:
+    """The rows of all tenants but those in a table."""
+    return frame.join(excluded.select("tenant"), "tenant", "left_anti")
 
 
 def active_tenants(frame: DataFrame, tenants: DataFrame) -> DataFrame:
     """The rows of tenants that have an active registry entry."""
-    return frame.join(tenants.filter("active").select("tenant"), "tenant", "left_semi")
+    return of_tenants(frame, tenants.filter("active"))
 
 
 def union_tenants(frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -48,12 +48,12 @@ SCAN_PRECEDENCE = ("recorded_at", "inventory_id", "created_at", "file_size", "zo
 
 def current_loads(store: Store) -> KeyedTable:
     """The table of collapsed loads: one row per file, over all its attempts so far."""
-    return KeyedTable(store, "current_loads", LOAD_SCHEMA, LOAD_KEY)
+    return KeyedTable(store, "current_loads", LOAD_SCHEMA, LOAD_KEY, by_tenant=True)
 
 
 def current_inventory(store: Store) -> KeyedTable:
     """The table of files: one row per path, from its newest scan so far."""
-    return KeyedTable(store, "current_inventory", FILE_SCHEMA, ["tenant", "path"])
+    return KeyedTable(store, "current_inventory", FILE_SCHEMA, ["tenant", "path"], by_tenant=True)
 
 
 def merge_load_batch(store: Store, attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from dockclock.config import DEFAULT_RULES, Period, Rules
 from dockclock.functions.clock import hour_boundaries, hour_start, roll_weekend
 from dockclock.functions.text import ColumnOrName, first_known
-from dockclock.keys import FILE, OUTPUT
+from dockclock.keys import FILE
 from dockclock.operators import catalog, counting, landings, lineage, staging
 from dockclock.operators.quantiles import tally
-from dockclock.operators.skew import Crowds, find_crowds
-from dockclock.operators.tenants import active_names
+from dockclock.operators.skew import Match
+from dockclock.operators.tenants import of_tenants
 from dockclock.session import computed_once, side_by_side
 from dockclock.sources.schemas import LONG, TEXT, TIME, schema_of
 from dockclock.sources.scratch import stage
@@ -57,15 +57,14 @@ class FactBuild:
         cls, tables: Tables, period: Period, rules: Rules = DEFAULT_RULES
     ) -> FactBuild:
         """A build that leaves out inactive and unregistered tenants before any shuffle."""
-        return cls.for_tenants(active_names(tables["tenants"]), tables, period, rules)
+        return cls.for_tenants(tables["tenants"].filter("active"), tables, period, rules)
 
     @classmethod
     def for_tenants(
-        cls, names: list[str], tables: Tables, period: Period, rules: Rules = DEFAULT_RULES
+        cls, chosen: DataFrame, tables: Tables, period: Period, rules: Rules = DEFAULT_RULES
     ) -> FactBuild:
         """A build for some tenants. Of logs stored by tenant, only their folders are read."""
-        chosen = F.col("tenant").isin(names)
-        logs = {name: tables[name].filter(chosen) for name in LOG_TABLES}
+        logs = {name: of_tenants(tables[name], chosen) for name in LOG_TABLES}
         return cls(tables.replace(**logs), period, rules)
 
     @computed_once
@@ -115,7 +114,7 @@ class FactBuild:
         return self.repaired_steps.select(lineage.STEP_KEY).filter(F.isnotnull("out_path"))
 
     @computed_once
-    def patterns(self) -> catalog.PatternIndex:
+    def patterns(self) -> DataFrame:
         """The catalog, ready to be matched against loads."""
         flat = catalog.dataset_catalog(*(self.tables[name] for name in CATALOG_TABLES))
         return catalog.index_catalog(flat)
@@ -123,25 +122,17 @@ class FactBuild:
     @computed_once
     def schedules(self) -> DataFrame:
         """The schedules of each dataset."""
-        return stage(catalog.dataset_schedules(self.patterns.entries))
+        return stage(catalog.dataset_schedules(self.patterns))
 
     @computed_once
-    def scan_crowds(self) -> Crowds:
-        """The paths that very many scans or loads name."""
-        return find_crowds(FILE, self.inventory, self.loads, skip_nulls=True)
+    def job_match(self) -> Match:
+        """The schedules that loads get from the job log."""
+        return catalog.schedule_via_jobs(self.jobs, self.schedules, self.rules)
 
     @computed_once
-    def step_crowds(self) -> Crowds:
-        """The paths that very many steps wrote, or are taken to have written."""
-        steps = self.lineage.steps
-        if find_crowds(["tenant", "root_name"], steps.filter(F.isnull("out_path"))):
-            steps = self.repaired_steps
-        return find_crowds(OUTPUT, steps, skip_nulls=True)
-
-    @computed_once
-    def job_crowds(self) -> Crowds:
-        """The paths that very many jobs or loads name."""
-        return find_crowds(FILE, self.jobs, self.loads, skip_nulls=True)
+    def pattern_match(self) -> Match:
+        """The schedules that loads get from the catalog's patterns."""
+        return catalog.schedule_via_pattern(self.loads, self.patterns, self.rules)
 
     def prepare(self, *stages: str) -> None:
         """Compute the named stages at the same time."""
@@ -149,14 +140,26 @@ class FactBuild:
 
     def landings(self) -> DataFrame:
         """Each load with its landing time and the source of that time."""
-        loads = self._while_tracing(lambda: self._scanned(self.loads), "step_crowds")
-        return self._landed(loads, self.producers).select(landings.LANDING_COLUMNS)
+        self.prepare("producers", "inventory")
+        parts = self._landed(self.loads, self._with_inputs(self.producers))
+        return reduce(DataFrame.union, parts).select(landings.LANDING_COLUMNS)
 
     def facts(self, only_paths: DataFrame | None = None) -> DataFrame:
         """The fact table; ``only_paths`` limits it to the loads of some ``(tenant, path)``."""
-        loads = self._while_tracing(lambda: self._described_loads(only_paths), "step_crowds")
-        landed = self._landed(loads, catalog.schedule_via_lineage(self.producers, self.schedules))
-        return self._timed(_with_frequency(landed)).select(FACT_SCHEMA.names)
+        return reduce(DataFrame.union, self.fact_parts(only_paths))
+
+    def fact_parts(self, only_paths: DataFrame | None = None) -> list[DataFrame]:
+        """The facts of ordinary paths and, evenly spread, those of any path with very many."""
+        producers = self._while_tracing(
+            lambda: self._with_inputs(catalog.schedule_via_lineage(self.producers, self.schedules)),
+            "inventory",
+            "job_match",
+            "pattern_match",
+        )
+        loads = self.loads if only_paths is None else self.loads.join(only_paths, FILE, "left_semi")
+        schedules = self.pattern_match, self.job_match
+        parts = self._landed(catalog.with_map_key(loads), producers, *schedules)
+        return [self._timed(_with_frequency(part)).select(FACT_SCHEMA.names) for part in parts]
 
     def landing_counts(self, *load_columns: str) -> DataFrame:
         """The number ``n`` of landings per path, the given columns of the load, and source."""
@@ -165,22 +168,26 @@ class FactBuild:
         )
         return self._count_landings(loads, self.producers)
 
-    def fact_counts(self, *load_columns: str) -> DataFrame:
+    def fact_counts(self, *load_columns: str, by_dataset: bool = False) -> DataFrame:
         """The number ``n`` of facts, as in ``landing_counts`` and by their schedules.
 
-        Each row also has its ``frequency``, and the clock hour of its ``load_end``.
+        Each row also has its ``frequency``, the clock hour of its ``load_end`` and, if asked for,
+        the datasets that the schedules come from.
         """
 
+        def offered(source: str) -> list[str]:
+            return [f"{source}_schedule", *[f"{source}_dataset"] * by_dataset]
+
         def count_loads() -> DataFrame:
             self.prepare("schedules", "loads")
             matched = catalog.count_via_pattern(self.loads, self.patterns)
             end_hour = hour_start("load_end").alias("load_end")
-            return self._counted(matched, "pattern_schedule", end_hour, *load_columns)
+            return self._counted(matched, *offered("pattern"), end_hour, *load_columns)
 
         loads = self._while_tracing(count_loads, "scan_counts")
         steps = catalog.schedule_via_lineage(self.producers, self.schedules)
-        jobs = tally(catalog.job_schedules(self.jobs, self.schedules), *FILE, "job_schedule")
-        landed = self._count_landings(loads, steps, "step_schedule")
+        jobs = tally(catalog.job_schedules(self.jobs, self.schedules), *FILE, *offered("job"))
+        landed = self._count_landings(loads, steps, *offered("step"))
         return _with_frequency(counting.multiply(landed, jobs, FILE))
 
     def timed_counts(self, *load_columns: str) -> DataFrame:
@@ -188,22 +195,15 @@ class FactBuild:
         return self._timed(counting.by_landing_hour(self.fact_counts(*load_columns)))
 
     def _while_tracing(self, work: Callable[[], DataFrame], *stages: str) -> DataFrame:
-        """Do work that needs no step log while the producers and other stages are computed."""
+        """Do some work while the producers and other stages are computed."""
         return side_by_side(self.tables.spark, work, lambda: self.prepare("producers", *stages))[0]
 
-    def _described_loads(self, only_paths: DataFrame | None) -> DataFrame:
-        self.prepare("schedules", "scan_crowds", "job_crowds")
-        loads = self.loads if only_paths is None else self.loads.join(only_paths, FILE, "left_semi")
-        scanned = self._scanned(catalog.schedule_via_pattern(loads, self.patterns))
-        return catalog.schedule_via_jobs(scanned, self.jobs, self.schedules, self.job_crowds)
-
-    def _scanned(self, loads: DataFrame) -> DataFrame:
-        return landings.match_own_scans(loads, self.inventory, self.scan_crowds)
+    def _with_inputs(self, steps: DataFrame) -> DataFrame:
+        return stage(landings.match_input_landing(stage(steps), self.inventory))
 
-    def _landed(self, loads: DataFrame, steps: DataFrame) -> DataFrame:
+    def _landed(self, loads: DataFrame, producers: DataFrame, *more: Match) -> list[DataFrame]:
         sound = self.lineage.without_failed(loads)
-        crowds = self.scan_crowds | self.step_crowds
-        return landings.load_landings(sound, steps, self.inventory, self.rules, crowds)
+        return landings.load_landings(sound, producers, self.inventory, self.rules, *more)
 
     def _counted(self, loads: DataFrame, *by: ColumnOrName) -> DataFrame:
         return counting.count_loads(loads, staging.zone_twins(self.scans), by)

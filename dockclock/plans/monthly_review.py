@@ -5,36 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dockclock.config import DEFAULT_RULES, Rules
-from dockclock.operators.counting import as_counts
 from dockclock.operators.tenants import active_tenants
 from dockclock.plans.fact_store import FactStore
+from dockclock.plans.stored_reports import Month
 from dockclock.quality.catalog_gaps import unknown_frequency_maps
-from dockclock.quality.coverage import coverage_counts
-from dockclock.reports import review, summaries, targets
-from dockclock.sources.scratch import scratch_scope, stage
+from dockclock.sources.scratch import scratch_scope
+from dockclock.sources.store import Store
 from dockclock.sources.tables import Tables
 
+REVIEWED = (
+    "compliance_totals",
+    "target_what_if",
+    "raw_summary",
+    "ola_misses",
+    "misses_by_map",
+    "slowest_files",
+    "coverage_counts",
+)
+
+
+def review_folder(stored: FactStore) -> Store:
+    """Where a month's review tables lie."""
+    period = stored.period
+    return stored.store.section(f"reports/review_{period.first_day}_{period.last_day}")
+
 
 def write_review(
     stored: FactStore, tables: Tables, rules: Rules = DEFAULT_RULES, also_csv: bool = False
 ) -> dict[str, DataFrame]:
     """Replace the month's review tables, and return them as stored. The month must be finished."""
     tables.check("tenants", "ola", "maps")
-    period, ola = stored.period, tables["ola"]
-    if pending := stored.pending(tables["tenants"]):
-        raise RuntimeError(f"{period.label} is not built yet for {', '.join(pending)}")
-    facts = as_counts(active_tenants(stored.facts(), tables["tenants"]))
+    stored.require_published()
+    facts = active_tenants(stored.facts(), tables["tenants"])
     with scratch_scope():
-        counts = stage(summaries.hour_counts(facts))
-        reviewed = {
-            "compliance_totals": targets.compliance_totals(counts, ola, rules),
-            "target_what_if": targets.target_what_if(counts),
-            "raw_summary": summaries.order_by_frequency(summaries.raw_summary(counts)),
-            "ola_misses": targets.ola_misses(facts, ola, rules),
-            "misses_by_map": targets.misses_by_map(facts, ola, rules),
-            "slowest_files": review.slowest_files(facts),
-            "coverage_counts": coverage_counts(facts),
-            "unknown_frequency_maps": unknown_frequency_maps(facts, tables["maps"]),
-        }
-        folder = stored.store.section(f"reports/review_{period.first_day}_{period.last_day}")
-        return folder.write_all(reviewed, also_csv)
+        month = Month(facts, tables["ola"], stored.period, rules)
+        gaps = {"unknown_frequency_maps": unknown_frequency_maps(month.facts, tables["maps"])}
+        return review_folder(stored).write_all(month.reports(REVIEWED) | gaps, also_csv)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.keys import FILE
 from dockclock.operators.staging import prepare_inventory
-from dockclock.operators.tenants import list_tenants
+from dockclock.operators.tenants import of_tenants
 from dockclock.plans.fact_build import FactBuild
 from dockclock.plans.fact_store import DONE, FactStore
+from dockclock.plans.monthly_review import review_folder, write_review
+from dockclock.plans.monthly_run import bundle_folder, write_report_bundle
 from dockclock.session import side_by_side
-from dockclock.sources.scratch import stage
+from dockclock.sources import filesystem
+from dockclock.sources.scratch import stage, stage_measured
 from dockclock.sources.tables import Tables
 
 
@@ -22,33 +25,39 @@ def restate(
     """Rebuild the facts that late inventory rows can touch; return the files whose figures changed.
 
     The inventory in ``tables`` must already hold the late rows. They only say what to rebuild, so
-    applying them twice is harmless. The changes are added to ``restatements/`` before the facts are
-    replaced: a stop in between can list a change twice, but cannot lose it. A tenant whose steps
-    have come to form a loop since the month was published keeps its published facts.
+    applying them twice is harmless. The published facts stay readable throughout, and after a stop
+    at any point this job alone, run again, finishes the work. Report tables that were stored for
+    the month are written anew.
+
+    The changes are added to ``restatements/`` before the facts are replaced: a stop in between can
+    list a change twice, but cannot lose it. A tenant whose steps have come to form a loop since the
+    month was published keeps its published facts.
     """
     spark = tables.spark
+    published.require_published()
     published.check_rules(rules)
     late = stage(prepare_inventory(late_rows, published.period, rules))
     done = published.status().filter(F.col("status") == DONE)
-    tenants = list_tenants(late.select("tenant").distinct().join(done, "tenant", "left_semi"))
-    before = published.facts().filter(F.col("tenant").isin(tenants))
+    concerned = of_tenants(late.select("tenant").distinct(), done)
+    tenants, seen = stage_measured(concerned, n=F.count("*"))
+    before = of_tenants(published.facts(), tenants)
 
     build = FactBuild.for_tenants(tenants, tables, published.period, rules)
     affected, _ = side_by_side(
         spark,
         lambda: stage(_affected_paths(late, before, build.loads)),
-        lambda: build.prepare("producers", "step_crowds", "schedules", "scan_crowds", "job_crowds"),
+        lambda: build.prepare("producers", "inventory", "job_match", "pattern_match"),
     )
     affected = build.lineage.without_failed(affected)
-    rebuilt, kept = side_by_side(
-        spark,
-        lambda: stage(build.facts(only_paths=affected)),
-        lambda: stage(before.join(affected, FILE, "left_anti")),
-    )
+    rebuilt = stage(build.facts(only_paths=affected))
     changes = stage(changed_figures(before.join(affected, FILE, "left_semi"), rebuilt))
     published.store.append(f"restatements/{published.partition}", changes)
-    if tenants:
+    if seen["n"]:
+        kept = before.join(affected, FILE, "left_anti")
         published.replace_tenants(tenants, rebuilt.unionByName(kept), rules)
+    for locate, write in ((bundle_folder, write_report_bundle), (review_folder, write_review)):
+        if filesystem.exists(spark, locate(published).folder):
+            write(published, tables, rules, locate(published).has("csv"))
     return changes
 
 

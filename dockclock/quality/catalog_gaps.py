@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockclock.functions.paths import map_key
+from dockclock.functions.paths import short_map_name
 from dockclock.functions.text import fold, is_blank
 from dockclock.keys import DATASET
 
@@ -47,7 +47,7 @@ def catalog_audit(
 
 def unknown_frequency_maps(fact_counts: DataFrame, maps: DataFrame) -> DataFrame:
     """The maps behind facts without a frequency, and whether the catalog knows each of them."""
-    states = maps.groupBy("tenant", map_key("map_name").alias("map_key")).agg(
+    states = maps.groupBy("tenant", short_map_name("map_name").alias("short_name")).agg(
         F.when(F.bool_or("active"), "active").otherwise("inactive").alias("map_state")
     )
     return (
@@ -58,8 +58,8 @@ def unknown_frequency_maps(fact_counts: DataFrame, maps: DataFrame) -> DataFrame
             F.count_distinct("path").alias("n_files"),
             F.min("path").alias("example_path"),
         )
-        .withColumn("map_key", map_key("map_name"))
-        .join(states, ["tenant", "map_key"], "left")
+        .withColumn("short_name", short_map_name("map_name"))
+        .join(states, ["tenant", "short_name"], "left")
         .fillna("unknown", "map_state")
         .select("tenant", "map_name", "map_state", "n_facts", "n_files", "example_path")
     )

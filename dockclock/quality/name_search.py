@@ -1,20 +1,27 @@
 """The file names nearest to a load's by edit distance, in blocks too large to compare one by one.
 
-Names at most one edit away are looked up by an equi-join. For the other loads the search is a
-branch and bound over *blurred* names, in which some digits are written alike. Blurring never
-increases an edit distance, so if a blurred name is farther away than a real name already found, so
-are all names behind it. With every digit blurred, one comparison rules out a whole feed; the
-following levels sharpen the digits and rule out most of the rest. Nothing is missed.
+Names at most one edit away are looked up by an equi-join. For the loads that are still open, the
+allowed distance ``k`` then rises step by step. Each scanned name is cut into ``k + 1`` segments, of
+which ``k`` edits must leave one whole and nearly in its place, so an equi-join finds the candidates.
+That suits names with a long random part, such as a hexadecimal id.
+
+Names of numbered feeds share too many segments. For them the search is a branch and bound over
+*blurred* names, in which some digits are written alike. Blurring never increases an edit distance,
+so if a blurred name is farther away than a real name already found, so are all names behind it.
+With every digit blurred, one comparison rules out a whole feed; the following levels sharpen the
+digits and rule out most of the rest. Each load takes the way with fewer pairs; neither misses any.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
 from string import digits
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockclock.operators.quantiles import tally
 from dockclock.operators.skew import equi_join, tiled_join
 from dockclock.sources.scratch import stage, stage_measured
 
@@ -22,6 +29,9 @@ LOAD = ["tenant", "path", "file_size", "load_end"]
 BLOCK = ["tenant", "file_size", "block"]
 SEARCH = [*LOAD, "block", "name", "earliest"]
 BRANCH = [*BLOCK, "branch"]
+LENGTH = [*BLOCK, "length"]
+SEGMENT = [*BLOCK, "segment"]
+DISTANCE_STEP = 3
 
 # What the ten digits become at each level. Each level splits the groups of the one before.
 BLURRED_DIGITS = ("0000000000", "0101010101", "0123012301", digits)
@@ -39,7 +49,9 @@ def nearest_names(
     found = _one_edit_away(searches, scans)
     far, seen = stage_measured(searches.join(found, LOAD, "left_anti"), n=F.count("*"))
     if seen["n"]:
-        found = found.unionByName(_descend(_with_first_guess(far, scans), scans, tile_rows))
+        by_segments, unselective = _by_segments(far, scans, max_distance, tile_rows)
+        by_blurring = _descend(_with_first_guess(unselective, scans), scans, tile_rows)
+        found = reduce(DataFrame.unionByName, [found, *by_segments, by_blurring])
     return found.selectExpr(*LOAD, "block", "earliest", "branch AS file_name", "bound AS distance")
 
 
@@ -52,6 +64,90 @@ def _one_edit_away(searches: DataFrame, scans: DataFrame) -> DataFrame:
     return _promising(pairs.withColumns(strict)).distinct()
 
 
+def _by_segments(
+    searches: DataFrame, scans: DataFrame, max_distance: int, tile_rows: int
+) -> tuple[list[DataFrame], DataFrame]:
+    """What the segments find at each step, and the searches for which they give too many pairs."""
+    layouts = stage(_layouts(scans))
+    names = _groups(scans, F.col("file_name").alias("child"))
+    names = equi_join(names.withColumn("length", F.length("child")), layouts, LENGTH)
+    shapes = layouts.groupBy(BLOCK).agg(F.sum("n_shapes").alias("n_shapes"))
+    found, unselective = [], [searches.limit(0)]
+    for k in sorted(range(max_distance, 1, -DISTANCE_STEP)):
+        offered = stage(_with_segments(names, "child", k, shifts="array(0)"))
+        asked = stage(equi_join(_probes(searches, layouts, k), tally(offered, *SEGMENT), SEGMENT))
+        too_many = stage(
+            asked.select(*LOAD, "n")
+            .union(equi_join(searches, shapes, BLOCK).selectExpr(*LOAD, "-n_shapes"))
+            .groupBy(LOAD)
+            .agg(F.sum("n").alias("extra_pairs"))
+            .filter("extra_pairs > 0")
+            .select(LOAD)
+        )
+        unselective.append(searches.join(too_many, LOAD, "left_semi"))
+
+        visitors = asked.join(too_many, LOAD, "left_anti")
+        visitors = visitors.selectExpr(*SEARCH, "segment", f"{k} AS allowed", "name AS blurred")
+        children = offered.select(*SEGMENT, "child", "first", "last")
+        found.append(_promising(tiled_join(visitors, children, SEGMENT, tile_rows)).distinct())
+        settled = too_many.union(found[-1].select(LOAD))
+        searches, seen = stage_measured(searches.join(settled, LOAD, "left_anti"), n=F.count("*"))
+        if not seen["n"]:
+            break
+    return found, reduce(DataFrame.unionByName, unselective)
+
+
+def _probes(searches: DataFrame, layouts: DataFrame, k: int) -> DataFrame:
+    """The segments that a name within ``k`` edits might share with each load's name.
+
+    Some whole segment has at most as many edits before and after it as it has segments there (Li
+    and others, 2011), which limits how far it can have moved.
+    """
+    fitting = equi_join(searches, layouts, BLOCK).withColumn("gap", F.expr("len(name) - length"))
+    shifts = f"sequence(greatest(-part, gap - {k} + part), least(part, gap + {k} - part))"
+    probes = _with_segments(fitting.filter(f"abs(gap) <= {k}"), "name", k, shifts)
+    return probes.select(*SEARCH, "segment")
+
+
+def _layouts(scans: DataFrame) -> DataFrame:
+    """Per block and length of name: its ``n_shapes``, and how far names vary up to each position.
+
+    Segments are cut so that each holds an even share of that ``variety``. A beginning or an ending
+    that all names have in common then makes no segment of its own.
+    """
+    names = scans.select(*BLOCK, "file_name", F.length("file_name").alias("length")).distinct()
+    letters = names.select(*LENGTH, F.posexplode(F.split("file_name", "")).alias("at", "letter"))
+    surprise = F.expr("ln(pow(sum(n), 2) / sum(pow(n, 2))) + 0.001 AS surprise")
+    so_far = F.sum("surprise").over(Window.partitionBy(LENGTH).orderBy("at"))
+    varieties = (
+        tally(letters, *LENGTH, "at", "letter")
+        .groupBy(*LENGTH, "at")
+        .agg(surprise)
+        .withColumn("so_far", so_far)
+        .groupBy(LENGTH)
+        .agg(F.sort_array(F.collect_list("so_far")).alias("variety"))
+    )
+    n_shapes = F.count_distinct(_blur("file_name", BLURRED_DIGITS[0])).alias("n_shapes")
+    return names.groupBy(LENGTH).agg(n_shapes).join(varieties, LENGTH)
+
+
+def _with_segments(rows: DataFrame, name: str, k: int, shifts: str) -> DataFrame:
+    """A row for each of a layout's ``k + 1`` segments, cut from the name at each of the shifts."""
+
+    def cut(part: str) -> str:
+        share = f"array_max(variety) * (({part}) / {k + 1})"
+        return f"least(size(filter(variety, so_far -> so_far <= {share})), length)"
+
+    text = f"substring({name}, greatest(start + shift, 0) + 1, stop - start)"
+    return (
+        rows.withColumn("part", F.explode(F.lit(list(range(k + 1)))))
+        .withColumns({"start": F.expr(cut("part")), "stop": F.expr(cut("part + 1"))})
+        .withColumn("shift", F.explode(F.expr(shifts)))
+        .withColumn("segment", F.expr(f"xxhash64(length, part, {text})"))
+        .drop("variety")
+    )
+
+
 def _with_first_guess(searches: DataFrame, scans: DataFrame) -> DataFrame:
     """Lower the ``allowed`` distance by trying one name for each beginning that a load shares."""
     beginnings = _groups(_with_beginnings(scans, "file_name"), "branch")

@@ -97,12 +97,11 @@ def path_spellings(tables: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     on_drive = _starts_with_any("spelling", [alias for alias, _ in rules.path_aliases])
     on_share = _starts_with_any("spelling", [share for _, share in rules.path_aliases])
     beginnings = {"n_drive": on_drive, "n_share": on_share, "n_other": ~(on_drive | on_share)}
-    digest = F.xxhash64("spelling")
     files = (
         logged.filter(F.isnotnull("spelling"))
         .groupBy("log_name", "tenant", canonical_path("spelling", rules))
         .agg(
-            (F.min(digest) != F.max(digest)).alias("ambiguous"),
+            (F.min("spelling") != F.max("spelling")).alias("ambiguous"),
             *(F.count_if(begins_so).alias(name) for name, begins_so in beginnings.items()),
         )
     )

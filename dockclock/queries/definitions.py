@@ -44,20 +44,20 @@ def standalone(sql: str, **replaced: str) -> str:
     return f"WITH {parts}\nSELECT * FROM (\n{sql}\n)"
 
 
-def _facts_of(month: Period) -> str:
-    return standalone(
-        f"""
-        SELECT DATE '{month.first_day}' AS period_start,
-            tenant, path, map_name, frequency, turnaround_hours, load_end
-        FROM build_facts
-        """,
-        reporting_period=(
-            f"SELECT TIMESTAMP '{month.first_day}' AS first_day, "
-            f"TIMESTAMP '{month.last_day}' AS last_day"
-        ),
-    )
-
-
-DEFINITIONS["backfill_facts"] = "\nUNION ALL\n".join(
-    f"({_facts_of(month)})" for month in DEFAULT_SETTINGS.history.months()
+def _for_each_month(sql: str) -> str:
+    """A statement's rows for every month of the history, each marked with its ``period_start``."""
+
+    def of_month(month: Period) -> str:
+        first, last = month.first_day, month.last_day
+        bounds = f"TIMESTAMP '{first}' AS first_day, TIMESTAMP '{last}' AS last_day"
+        marked = f"SELECT DATE '{month.first_day}' AS period_start, * FROM ({sql})"
+        return standalone(marked, reporting_period=f"SELECT {bounds}")
+
+    months = DEFAULT_SETTINGS.history.months()
+    return "\nUNION ALL\n".join(f"({of_month(month)})" for month in months)
+
+
+DEFINITIONS["backfill_facts"] = _for_each_month(
+    "SELECT tenant, path, map_name, frequency, turnaround_hours, load_end FROM build_facts"
 )
+DEFINITIONS["report_stored_facts"] = _for_each_month("SELECT * FROM report_figures")

@@ -73,7 +73,8 @@ def forecast_daily_arrivals(
 def suggest_catalog_patterns(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Catalog entries that would give a frequency to the loads that lack one."""
+    """Changes to the catalog that would give a frequency to the loads that lack one."""
     build = FactBuild.for_active_tenants(Tables(spark, data_dir), settings.period, settings.rules)
     catalog = stages.dataset_catalog(spark, data_dir, settings)
-    return catalog_patterns.suggest_catalog_patterns(build.fact_counts("map_name"), catalog)
+    counts = build.fact_counts("map_name", by_dataset=True)
+    return catalog_patterns.suggest_catalog_patterns(counts, catalog)

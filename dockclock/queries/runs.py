@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockclock.config import DEFAULT_SETTINGS, Settings
+from dockclock.config import DEFAULT_SETTINGS, Period, Settings
 from dockclock.operators.tenants import active_names
 from dockclock.plans import fact_store, monthly_run
 from dockclock.plans.fact_store import RESUME, Pace
+from dockclock.plans.stored_reports import numeric_cells, stored_reports
+from dockclock.session import side_by_side
 from dockclock.sources.store import Store
 from dockclock.sources.tables import Tables
 
@@ -42,6 +45,23 @@ def backfill_facts(
     )
 
 
+def report_stored_facts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Every figure of four reports for each month of the history, from facts that are built once."""
+    tables, store = Tables(spark, data_dir), Store.at(spark, settings.output)
+    names = "frequency_summary", "ola_summary", "raw_summary", "coverage_counts"
+
+    def figures(month: Period) -> DataFrame:
+        if not fact_store.FactStore(store, month).is_published:
+            fact_store.store_facts(tables, store, month, settings.rules, RESUME)
+        return numeric_cells(stored_reports(store, month, names, tables["ola"], settings.rules))
+
+    months = settings.history.months()
+    cells = side_by_side(spark, *(partial(figures, month) for month in months))
+    return fact_store.stack_periods(dict(zip(months, cells, strict=True)))
+
+
 def monthly_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -56,10 +76,10 @@ def resume_monthly_report(
 ) -> DataFrame:
     """Do the monthly run in two sittings of half the tenants each, and return its run status."""
     tables, store = Tables(spark, data_dir), Store.at(spark, settings.output)
-    half = max(len(active_names(tables["tenants"])) // 2, 1)
+    half = max(active_names(tables["tenants"]).count() // 2, 1)
     for pace in (Pace(tenants_per_wave=half, max_waves=1), RESUME):
         run = monthly_run.run_monthly_report(tables, store, settings.as_of, settings.rules, pace)
-    return run.facts.status()
+    return run.facts.status().drop("failed_stage")
 
 
 def tenant_readiness(

@@ -16,7 +16,7 @@ def _build(spark: SparkSession, data_dir: str, settings: Settings) -> FactBuild:
 
 
 def _list_failures(build: FactBuild, settings: Settings) -> None:
-    Store.at(build.tables.spark, settings.output).write("failed_tenants", build.lineage.failures())
+    Store.at(build.tables.spark, settings.output).write("failed_tenants", build.lineage.failures)
 
 
 def dataset_catalog(
@@ -84,7 +84,7 @@ def failed_tenants(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The tenants that a run would leave out for their loops or overlong chains, with the error."""
-    return _build(spark, data_dir, settings).lineage.failures()
+    return _build(spark, data_dir, settings).lineage.failures
 
 
 def trace_lineage(

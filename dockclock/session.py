@@ -8,9 +8,14 @@ from contextvars import copy_context
 from functools import wraps
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 
+# What a failed Spark action raises.
+SPARK_ERRORS = (Py4JJavaError, PySparkException)
+
 # None of these changes a result: every job also runs in a session that someone else configured.
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -63,6 +68,11 @@ def computed_once(compute: Callable[[Any], Any]) -> property:
     return property(get)
 
 
+def error_text(error: Exception) -> str:
+    """What went wrong, in one line and without the stack trace."""
+    return str(getattr(error, "java_exception", error)).strip().partition("\n")[0] or repr(error)
+
+
 def few_rows(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a frame that is small by nature; an error, never a cut list, if it is not."""
     rows = frame.take(limit + 1)

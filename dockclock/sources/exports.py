@@ -7,25 +7,22 @@ folder name cannot hold are percent-encoded, as Spark does when it writes by par
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from functools import partial
 from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.operators.tenants import active_names
-from dockclock.session import side_by_side
+from dockclock.session import SPARK_ERRORS, side_by_side
 from dockclock.sources import filesystem
-from dockclock.sources.schemas import SCHEMAS, TEXT, empty_frame, schema_of, small_frame
+from dockclock.sources.schemas import SCHEMAS, empty_frame, small_frame
 from dockclock.sources.store import Store
+from dockclock.sources.tables import FAILURE_SCHEMA, READ, SOURCE_FAILURES
 
 log = logging.getLogger(__name__)
 
 FOLDER_PREFIX = "tenant="
 NAMELESS_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-PROBLEM_SCHEMA = schema_of(tenant=TEXT, problem=TEXT)
 READ_FAILURE = "FAILED_READ_FILE"
 
 
@@ -33,8 +30,8 @@ def combine_exports(folder: str, name: str, tenants: DataFrame, store: Store) ->
     """Store the active tenants' exports of the input table ``name`` as one table, and return it.
 
     An export that is missing, or that cannot be read to its end, adds no rows and is listed in
-    ``export_problems/<name>``. All exports are read in one scan; only if that fails is each tried
-    on its own, to find the culprits.
+    ``source_failures/<name>``, so that a run on this folder records the tenant as failed. All
+    exports are read in one scan; only if that fails is each tried on its own, to find the culprits.
     """
     spark = store.spark
     present = {
@@ -42,7 +39,7 @@ def combine_exports(folder: str, name: str, tenants: DataFrame, store: Store) ->
         for child in filesystem.children(spark, folder)
         if child.startswith(FOLDER_PREFIX)
     }
-    active = active_names(tenants)
+    active = sorted(row.tenant for row in active_names(tenants).toLocalIterator())
     problems = {tenant: "missing" for tenant in active if tenant not in present}
     read = partial(_read_exports, spark, folder, name)
 
@@ -53,27 +50,23 @@ def combine_exports(folder: str, name: str, tenants: DataFrame, store: Store) ->
     def try_export(tenant: str) -> None:
         try:
             read([present[tenant]]).write.format("noop").mode("overwrite").save()
-        except (Py4JJavaError, PySparkException) as error:
+        except SPARK_ERRORS as error:
             if READ_FAILURE not in str(error):
                 raise
             problems[tenant] = "unreadable"
 
     try:
         combined = store_the_rest()
-    except (Py4JJavaError, PySparkException):
+    except SPARK_ERRORS:
         side_by_side(spark, *(partial(try_export, tenant) for tenant in present.keys() & active))
         combined = store_the_rest()
-    report_problems(store, f"export_problems/{name}", problems)
+    failures = [(who, READ, f"the export of {name} is {how}") for who, how in problems.items()]
+    for tenant, _, error in failures:
+        log.warning("%s: %s", tenant, error)
+    store.write(f"{SOURCE_FAILURES}/{name}", small_frame(spark, FAILURE_SCHEMA, failures))
     return combined
 
 
-def report_problems(store: Store, name: str, problems: Mapping[str, str]) -> None:
-    """Log why some tenants' rows are absent, and store the list under a name."""
-    for tenant, problem in problems.items():
-        log.warning("%s: %s: %s", name, tenant, problem)
-    store.write(name, small_frame(store.spark, PROBLEM_SCHEMA, problems.items()))
-
-
 def _tenant_of(child: str) -> str:
     name = unquote(child.removeprefix(FOLDER_PREFIX))
     return "" if name == NAMELESS_FOLDER else name

@@ -20,10 +20,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(located)]
 
 
-def total_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files below a folder."""
-    system, located = locate(spark, folder)
-    return system.getContentSummary(located).getLength()
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark takes it to mean, which need not be the local one."""
+    system, located = locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
+def tenant_folder(spark: SparkSession, tenant: str) -> str:
+    """The name that Spark gives a tenant's folder in a table that is stored by tenant."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return names.getPartitionPathString("tenant", tenant)
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from dockclock.operators.sieve import sieve
+from dockclock.operators.tenants import of_tenants
 from dockclock.sources import filesystem
 from dockclock.sources.schemas import FLAG, empty_frame
+from dockclock.sources.scratch import stage_measured
 from dockclock.sources.store import Store
 
 REMOVED, VERSION = "_removed", "_version"
@@ -38,7 +40,8 @@ class Part(NamedTuple):
 class KeyedTable:
     """One row per key, null keys being equal. A table has one writer at a time.
 
-    Without ``keys``, rows are only ever added, and the writer sees to it that they are new.
+    Without ``keys``, rows are only ever added, and the writer sees to it that they are new. A table
+    that is looked up should be kept ``by_tenant``: in a folder per tenant, in the order of its keys.
     """
 
     def __init__(
@@ -48,7 +51,7 @@ class KeyedTable:
         schema: StructType,
         keys: list[str] | None = None,
         fan_in: int = 8,
-        large_bytes: int = 2**28,
+        by_tenant: bool = False,
     ):
         self.schema = schema
         self.keys = keys or []
@@ -56,7 +59,7 @@ class KeyedTable:
         self._stored_schema = StructType([*schema, StructField(REMOVED, FLAG)])
         self._store = store.section(name)
         self._fan_in = fan_in
-        self._large_bytes = large_bytes
+        self._by_tenant = by_tenant
         self._parts = self._committed_parts()
 
     @property
@@ -72,11 +75,12 @@ class KeyedTable:
         """The current rows that agree with a row of ``wanted``, which holds some key columns.
 
         ``where`` lets the scan skip files. If it holds for one version of a row, it must hold for
-        all later ones. Of a large table, hardly any other rows than those wanted are shuffled.
+        all later ones. Hardly any other rows than those wanted are shuffled.
         """
         history = self._history(self._parts).filter(F.lit(where))
-        if self._total_bytes() >= self._large_bytes:
-            history = sieve(history, wanted, wanted.columns)
+        if self._by_tenant and self._parts:
+            history = _within_reach(history, wanted, self.keys[1])
+        history = sieve(history, wanted, wanted.columns)
         as_key = F.struct(*wanted.columns)
         keys = wanted.distinct().select(as_key.alias("_wanted"))
         return self._current(history.join(keys, as_key == F.col("_wanted"), "left_semi"))
@@ -91,20 +95,22 @@ class KeyedTable:
             changes = self._net_effect(self._history(taken_in).union(newest))
         self._commit(changes, Part(version, taken_in[0].first if taken_in else version))
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        everything = rows.select(*self.schema.names, F.lit(False).alias(REMOVED))
+        self._commit(everything, Part(self.version + 1, 0))
+
     def clear(self) -> None:
         """Make the table empty."""
-        if self._parts:
-            nothing = empty_frame(self._store.spark, self._stored_schema)
-            self._commit(nothing, Part(self.version + 1, 0))
+        self.replace(empty_frame(self._store.spark, self.schema))
 
     def _commit(self, rows: DataFrame, new: Part) -> None:
-        self._store.write(new.name, rows)
+        if self._by_tenant:
+            self._store.write_by_tenant(new.name, rows, order=self.keys[1:])
+        else:
+            self._store.write(new.name, rows)
         self._parts = [*(part for part in self._parts if part.last < new.first), new]
 
-    def _total_bytes(self) -> int:
-        folders = (self._store.path(part.name) for part in self._parts)
-        return sum(filesystem.total_bytes(self._store.spark, folder) for folder in folders)
-
     def _due_for_merging(self) -> list[Part]:
         """Parts merge as the digits of a counter carry, so a row is seldom written again."""
         sizes = [part.last - part.first + 1 for part in self._parts]
@@ -116,8 +122,9 @@ class KeyedTable:
     def _history(self, parts: list[Part]) -> DataFrame:
         if not parts:
             return empty_frame(self._store.spark, self._stored_schema)
+        read = self._store.read_by_tenant if self._by_tenant else self._store.read
         frames = (
-            self._store.read(part.name, self._stored_schema).withColumn(VERSION, F.lit(part.last))
+            read(part.name, self._stored_schema).withColumn(VERSION, F.lit(part.last))
             for part in parts
         )
         return reduce(DataFrame.union, frames)
@@ -141,3 +148,11 @@ class KeyedTable:
             if still_needed and filesystem.is_committed(spark, self._store.path(part.name)):
                 parts.insert(0, part)
         return parts
+
+
+def _within_reach(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Leaves unread the folders of other tenants, and the row groups beyond the wanted keys."""
+    ranges = wanted.groupBy("tenant").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    tenants, seen = stage_measured(ranges, low=F.min("low"), high=F.max("high"))
+    in_range = F.col(key).between(seen["low"], seen["high"]) | F.isnull(key)
+    return of_tenants(stored.filter(in_range), tenants)

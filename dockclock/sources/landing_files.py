@@ -7,10 +7,11 @@ share through Arrow's file systems (a shared mount, HDFS, S3 or GCS).
 
 from __future__ import annotations
 
+import os
 import posixpath
 import sys
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
+from contextlib import closing, suppress
 from functools import partial, reduce
 from itertools import batched
 from typing import BinaryIO
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
+from dockclock.sources import filesystem
 from dockclock.sources.schemas import FLAG, LONG, TEXT, schema_of
 from dockclock.sources.scratch import stage_measured
 from dockclock.sources.store import Store
@@ -69,14 +71,16 @@ def convert_newlines(
 
     No other byte changes, and files are streamed, so their size doesn't matter. The outcome is
     stored as ``newline_conversions`` and returned: each file's new size and number of changed
-    endings, or the ``error_text`` of a file that had to be passed over.
+    endings, or the ``error_text`` of a file that could not be read. A file that cannot be written
+    fails its task, so that Spark tries again, and in the end the job.
     """
-    outer, inner = sorted(posixpath.join(open_folder(place)[1], "") for place in (source, target))
+    folders = [open_folder(store.spark, place) for place in (source, target)]
+    outer, inner = sorted(posixpath.join(path, "") for _, path in folders)
     if inner.startswith(outer):
         raise ValueError("the target must be another folder, neither inside nor around the source")
     entries = list_files(store.spark, source)
     chosen = entries.filter(F.isnull("error_text") & F.col("file_path").endswith(suffix))
-    convert = partial(_convert_file, target=open_folder(target), ending=ending)
+    convert = partial(_convert_file, target=folders[1], ending=ending)
     outcomes = _for_each_path(_dealt_out(chosen), source, convert, OUTCOME_SCHEMA)
     unlisted = entries.filter(F.isnotnull("error_text"))
     outcomes = outcomes.unionByName(unlisted, allowMissingColumns=True)
@@ -98,11 +102,11 @@ def copy_with_endings(
     return n_read, n_written + target.write(held_back)
 
 
-def open_folder(location: str) -> Folder:
-    """The file system that holds a folder, and the folder's path within it."""
-    if location.startswith("file:") or "://" not in location:
-        local = "/" + location[5:].lstrip("/") if location.startswith("file:") else location
-        return fs.LocalFileSystem(), posixpath.abspath(local)
+def open_folder(spark: SparkSession, location: str) -> Folder:
+    """The file system that holds a folder, as Spark resolves it, and the folder's path there."""
+    location = filesystem.qualified(spark, location)
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
     system, path = fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
     return system, path.rstrip("/")
 
@@ -121,7 +125,7 @@ def _for_each_path(
     schema: StructType,
     rows_per_batch: int = 4096,
 ) -> DataFrame:
-    folder, arrow_schema = open_folder(root), to_arrow_schema(schema)
+    folder, arrow_schema = open_folder(paths.sparkSession, root), to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = (name for batch in batches for name in batch["file_path"].to_pylist())
@@ -134,13 +138,20 @@ def _for_each_path(
 def _list_folder(folder: Folder, relative: str) -> Iterator[tuple]:
     system, root = folder
     try:
-        entries = system.get_file_info(fs.FileSelector(posixpath.join(root, relative)))
+        for name, is_folder in _entries(system, posixpath.join(root, relative)):
+            yield posixpath.join(relative, name), is_folder, None
     except OSError as error:
         yield relative, False, str(error)
+
+
+def _entries(system: fs.FileSystem, path: str) -> Iterator[tuple[str, bool]]:
+    """A mounted folder is listed as a stream. For other stores, Arrow only gives whole listings."""
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(path) as listing:
+            yield from ((entry.name, entry.is_dir()) for entry in listing)
     else:
-        for entry in entries:
-            is_folder = entry.type == fs.FileType.Directory
-            yield posixpath.join(relative, entry.base_name), is_folder, None
+        listing = system.get_file_info(fs.FileSelector(path))
+        yield from ((entry.base_name, entry.type == fs.FileType.Directory) for entry in listing)
 
 
 def _read_file(folder: Folder, relative: str) -> Iterator[tuple]:
@@ -149,20 +160,41 @@ def _read_file(folder: Folder, relative: str) -> Iterator[tuple]:
         yield relative, stream.read()
 
 
+class _Unreadable(Exception):
+    """A source file cannot be opened, or not read to its end."""
+
+
+class _Source:
+    """A file to read, whose errors cannot be mistaken for those of the file being written."""
+
+    def __init__(self, system: fs.FileSystem, path: str):
+        self._stream = self._guarded(system.open_input_stream, path, None)
+        self.read, self.close = partial(self._guarded, self._stream.read), self._stream.close
+
+    @staticmethod
+    def _guarded(action: Callable, *arguments):
+        try:
+            return action(*arguments)
+        except OSError as error:
+            raise _Unreadable(error) from error
+
+
 def _convert_file(source: Folder, relative: str, target: Folder, ending: bytes) -> Iterator[tuple]:
     """Write under a private name and then rename, so that a lost task leaves no half of a file."""
     (source_system, source_root), (target_system, target_root) = source, target
     final = f"{target_root}/{relative}"
     unfinished = f"{posixpath.dirname(final)}/.{uuid4().hex}.part"
     try:
-        with source_system.open_input_stream(f"{source_root}/{relative}", compression=None) as old:
+        with closing(_Source(source_system, f"{source_root}/{relative}")) as old:
             target_system.create_dir(posixpath.dirname(final))
             with target_system.open_output_stream(unfinished, compression=None) as new:
                 n_read, n_written = copy_with_endings(old, new, ending)
         target_system.move(unfinished, final)
-    except OSError as error:
+    except (_Unreadable, OSError) as error:
         with suppress(OSError):
             target_system.delete_file(unfinished)
+        if isinstance(error, OSError):
+            raise
         yield relative, None, None, str(error)
     else:
         yield relative, n_written, abs(n_written - n_read), None

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,15 +87,18 @@ class Store:
         tenant = F.coalesce("tenant", F.lit(""))
         return self.read(name, schema).withColumn("tenant", tenant).select(*schema.names)
 
-    def write_by_tenant(self, name: str, frame: DataFrame, keep_others: bool = False) -> DataFrame:
+    def write_by_tenant(
+        self, name: str, frame: DataFrame, *spread: DataFrame, order: Sequence[str] = ()
+    ) -> DataFrame:
         """Replace a table that has a folder per tenant, and return it as stored.
 
-        With ``keep_others``, tenants that have no row in the frame keep what they had.
+        Further rows that are evenly ``spread`` already are written by the tasks that make them.
         """
+        sized = _sized_by_tenant(frame).sortWithinPartitions("tenant", *order)
         (
-            _sized_by_tenant(frame)
+            reduce(DataFrame.union, spread, sized)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+            .options(**{"partitionOverwriteMode": "static", MARK_SUCCESS: True})
             .partitionBy("tenant")
             .parquet(self.path(name))
         )

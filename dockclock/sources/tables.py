@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockclock.session import side_by_side
-from dockclock.sources.schemas import SCHEMAS, check_schema
+from dockclock.sources import filesystem
+from dockclock.sources.schemas import SCHEMAS, TEXT, check_schema, empty_frame, schema_of
+
+# Where a job that gathers the tenants' rows lists, per table, the tenants whose rows it lacks.
+SOURCE_FAILURES = "source_failures"
+FAILURE_SCHEMA = schema_of(tenant=TEXT, failed_stage=TEXT, error_text=TEXT)
+CONNECT, READ, BUILD = "connect", "read", "build"
 
 
 class Tables:
@@ -33,6 +39,15 @@ class Tables:
         """The same inputs with some tables exchanged."""
         return Tables(self.spark, self._folder, **(self._given | given))
 
+    def source_failures(self, *names: str) -> DataFrame:
+        """The tenants whose rows of one of these tables could not be fetched, and why."""
+        lists = [self._given.get(SOURCE_FAILURES) or empty_frame(self.spark, FAILURE_SCHEMA)]
+        for name in names:
+            path = f"{self._folder}/{SOURCE_FAILURES}/{name}"
+            if self._folder and name not in self._given and filesystem.exists(self.spark, path):
+                lists.append(self.spark.read.schema(FAILURE_SCHEMA).parquet(path))
+        return reduce(DataFrame.union, lists)
+
     def check(self, *names: str) -> None:
         """Fail unless the tables have their declared columns; a missing one would read as nulls."""
         side_by_side(self.spark, *(partial(self._check, name) for name in names))

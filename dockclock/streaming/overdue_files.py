@@ -42,7 +42,8 @@ class OverdueFiles(StreamJob):
         )
         cleared = clearings(self.feed["load_log"], self.feed["step_log"], self.rules)
         events = arrivals.union(cleared.selectExpr(*NAME, "NULL", "cleared_at"))
-        firsts, alerts = KeyedTable(self.store, "firsts", FIRST_SCHEMA, FIRST_KEYS), self._alerts()
+        firsts = KeyedTable(self.store, "firsts", FIRST_SCHEMA, FIRST_KEYS, by_tenant=True)
+        alerts = self._alerts()
 
         def merge(batch: DataFrame) -> None:
             known = stage(_earliest(firsts.lookup(batch.select(*NAME)), batch))

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dockclock import Store, build_session
 from dockclock.operators.skew import CROWDED_ROWS_SETTING
@@ -34,6 +35,8 @@ def strained_spark(spark):
 
 @pytest.fixture(scope="session")
 def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,3 +48,16 @@ def data_dir(samples):
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "results"))
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """Every frame that is written as Parquet during the test, with its folder."""
+    seen, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        seen.append((writer._df, path))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return seen

@@ -85,3 +85,8 @@ def assert_same(found, expected):
 def files_below(folder):
     """The data files below a folder. Spark never reuses a name, so a rewrite shows."""
     return set(Path(folder).rglob("part-*"))
+
+
+def rows_per_file(folder):
+    """The number of rows in each Parquet file below a folder, which is what one task wrote."""
+    return [pq.read_metadata(file).num_rows for file in files_below(folder.removeprefix("file:"))]

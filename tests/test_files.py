@@ -8,6 +8,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from dockclock import Tables
+from dockclock.session import SPARK_ERRORS
+from dockclock.sources import filesystem, landing_files
 from dockclock.sources.exports import combine_exports
 from dockclock.sources.landing_files import CRLF, LF, convert_newlines, copy_with_endings
 from tests.support import at, bag, table
@@ -66,6 +69,21 @@ def test_newlines_are_converted_and_all_else_is_kept(store, tmp_path):
     assert contents(again) == contents(target)
 
 
+def test_a_file_that_cannot_be_written_fails_the_job(store, tmp_path):
+    (tmp_path / "in/day").mkdir(parents=True)
+    (tmp_path / "in/day/a.csv").write_text("a\n")
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out/day").write_text("a file where a folder is needed")
+    with pytest.raises(SPARK_ERRORS):
+        convert_newlines(str(tmp_path / "in"), str(tmp_path / "out"), store)
+
+
+def test_a_path_without_a_scheme_means_the_default_file_system(spark, monkeypatch):
+    assert filesystem.qualified(spark, "/in box") == "file:/in box"
+    monkeypatch.setattr(filesystem, "qualified", lambda _, path: f"mock://{path}")
+    assert landing_files.open_folder(spark, "/landing")[0].type_name == "mock"
+
+
 @pytest.mark.parametrize("relative", ["", "converted", ".."])
 def test_files_are_never_converted_in_place(store, tmp_path, relative):
     with pytest.raises(ValueError, match="another folder"):
@@ -85,5 +103,7 @@ def test_exports_are_combined_and_bad_ones_reported(spark, store, tmp_path):
     active = [dict(tenant=name, active=True) for name in [*good, "007", "Garbled", "Silent"]]
     combined = combine_exports(str(exports), "job_log", table(spark, "tenants", active), store)
     assert bag(combined) == bag(jobs.filter(jobs.tenant.isin(good)))
-    problems = bag(store.read("export_problems/job_log"))
-    assert set(problems) == {("Garbled", "unreadable"), ("Silent", "missing")}
+    assert set(bag(Tables(spark, store.folder).source_failures("job_log"))) == {
+        ("Garbled", "read", "the export of job_log is unreadable"),
+        ("Silent", "read", "the export of job_log is missing"),
+    }

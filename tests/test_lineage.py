@@ -15,6 +15,10 @@ STEP = (
 )
 
 
+def errors(traced):
+    return dict(sorted(traced.failures.collect()))
+
+
 def link(source, target, tenant="A", function="copy-file"):
     return tenant, 1, source, target, function, source
 
@@ -70,7 +74,7 @@ def test_chains_agree_with_listing_them_all(strained_spark, tangle):
         rank = (-depth, first[5] is None, first[5] or "", last[4])
         if last[:4] not in best or rank < best[last[:4]][0]:
             best[last[:4]] = rank, (*last[:5], first[5], depth)
-    assert traced.errors == {}
+    assert traced.failures.isEmpty()
     assert bag(traced.steps) == Counter(row for _, row in best.values())
 
     chains = {(f[0], f[5], f[2], *last[1:4], depth) for f, last, depth in every_chain(tangle)}
@@ -80,8 +84,8 @@ def test_chains_agree_with_listing_them_all(strained_spark, tangle):
 def test_a_loop_fails_only_its_own_tenant(spark):
     steps = [*chain("A", 3), link("a", "a", "B"), *chain("C", 4), link("f4", "f2", "C")]
     traced = lineage.deepest_chain(frame(spark, STEP, steps))
-    assert list(traced.errors) == ["B", "C"]
-    assert "depth limit of 101" in traced.errors["B"]
+    assert list(errors(traced)) == ["B", "C"]
+    assert "depth limit of 101" in errors(traced)["B"]
     assert bag(traced.steps, "tenant", "root_name", "depth") == Counter(
         ("A", "f0", depth) for depth in (1, 2, 3)
     )
@@ -90,13 +94,13 @@ def test_a_loop_fails_only_its_own_tenant(spark):
 def test_the_depth_limit_is_exact(spark):
     steps = [*chain("fits", 101), *chain("over", 101), link("f101", None, "over")]
     traced = lineage.deepest_chain(frame(spark, STEP, steps))
-    assert list(traced.errors) == ["over"]
+    assert list(errors(traced)) == ["over"]
     assert bag(traced.steps, "tenant", "depth") == Counter(("fits", n) for n in range(1, 102))
 
 
 def test_the_depth_limit_is_a_rule(spark):
     steps = frame(spark, STEP, [*chain("A", 1), *chain("B", 2)])
-    assert list(lineage.deepest_chain(steps, Rules(max_chain_depth=1)).errors) == ["B"]
+    assert list(errors(lineage.deepest_chain(steps, Rules(max_chain_depth=1)))) == ["B"]
 
 
 def test_repair_takes_the_smallest_loaded_path_that_holds_the_root_name(spark):

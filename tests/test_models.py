@@ -9,12 +9,8 @@ from pyspark.sql import functions as F
 from dockclock import Period, Settings, Tables
 from dockclock.models import arrival_forecast, late_loads, load_seconds, schedules
 from dockclock.models.arrival_profiles import arrival_profiles, cluster_profiles
-from dockclock.models.catalog_patterns import suggest_catalog_patterns
-from dockclock.operators.catalog import index_catalog, match_catalog
-from dockclock.operators.counting import once_each
 from dockclock.queries import models
 from dockclock.queries.definitions import standalone
-from tests.brute_force import wildcard_match
 from tests.support import at, bag, frame, run_sql, table
 
 
@@ -124,49 +120,7 @@ def test_forecast_beats_the_daily_mean_without_seeing_the_future(spark, data_dir
     assert bag(blind.drop("actual_rows")) == bag(forecast.drop("actual_rows"))
 
 
-def test_suggested_patterns_keep_the_feed_name_and_generalise_the_rest(spark):
-    weekly = [(f"x\\sales10_202401{day}.csv", "m.dtsx", at(f"01-{day}")) for day in (10, 17, 24)]
-    others = [(r"x\100%.txt", None, at("01-02")), (r"x\notes[1].txt", "new.dtsx", None)]
-    columns = "path string, map_name string, load_end timestamp_ntz"
-    facts = once_each(frame(spark, columns, weekly + others))
-    found = suggest_catalog_patterns(
-        facts.withColumns({"tenant": F.lit("Acme"), "frequency": F.lit(None).cast("string")}),
-        table(spark, "maps", [dict(map_name=r"C:\M.tf.xml")]),
-    )
-    assert set(bag(found, "file_pattern", "schedule", "action", "n_files")) == {
-        ("sales10[_][0-9]*", "Weekly", "add_pattern", 3),
-        ("[0-9]*", "Adhoc", "fix_logged_map", 1),
-        ("notes[[][0-9]*", "Adhoc", "add_map", 1),
-    }
-
-
-def test_suggested_entries_give_held_out_files_their_frequency_back(spark, data_dir):
-    files = standalone("""
-        SELECT tenant, path, map_name, min(load_end) AS load_end, min(frequency) AS truth, 1 AS n
-        FROM build_facts
-        WHERE frequency <> ''
-        GROUP BY 1, 2, 3
-    """)
-    held_out = F.pmod(F.xxhash64("path"), F.lit(5)) == 0
-    facts = spark.createDataFrame(run_sql(data_dir, files))
-    proposals = suggest_catalog_patterns(
-        facts.withColumn("frequency", F.when(~held_out, F.col("truth"))), table(spark, "maps", [])
-    )
-    matched = match_catalog(facts.filter(held_out), index_catalog(proposals, ["schedule"]))
-    verdicts = bag(matched, F.lower("entry.schedule") == F.lower("truth"))
-    assert verdicts.total() >= 0.8 * facts.filter(held_out).count()
-    assert verdicts[(True,)] >= 0.8 * verdicts.total()
-
-
-def test_suggested_patterns_cover_every_load_without_a_frequency(spark, data_dir):
-    proposals = models.suggest_catalog_patterns(spark, data_dir).collect()
-    lacking = standalone("SELECT tenant, path FROM build_facts WHERE coalesce(frequency, '') = ''")
-    facts = bag(run_sql(data_dir, lacking))
-    assert sum(proposal.n_facts for proposal in proposals) == facts.total()
-    assert len(proposals) < len(facts) / 2
-    for tenant, path in facts:
-        folder, _, name = path.rpartition("\\")
-        extension = name.rpartition(".")[2]
-        stem = name.replace(f".{extension}", "") if folder else name
-        own = [p.file_pattern for p in proposals if (p.tenant, p.file_ext) == (tenant, extension)]
-        assert any(wildcard_match(pattern, stem, "%*") for pattern in own)
+def test_the_area_under_the_curve_tells_close_risks_apart(spark):
+    risks = [(0.50001, False), (0.50002, True), (0.50003, True), (0.50003, False)]
+    found = late_loads.area_under_roc(frame(spark, "risk double, late boolean", risks))
+    assert list(bag(found)) == [(4, 0.625)]

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from dockclock.functions.wildcards import as_literal, matches_regex, to_regex
 from dockclock.operators import catalog
-from dockclock.operators.substring_join import smallest_path_containing
+from dockclock.operators.substring_join import candidate_pairs, smallest_path_containing
 from tests.brute_force import wildcard_match
 from tests.support import bag, evaluate, frame
 
 PAIR = "pattern string, text string"
+NAMES, PATHS = "tenant string, name string", "tenant string, path string"
 LETTERS = "aab-^]\\.*é在😀\n&"
 WILDCARDS = ["%", "_", "_", "[", "[a-b]", "[^a]", "[b-a]", "[]", "[^]", "[a&&b]", "[\\]", "[a-]"]
 
@@ -61,14 +62,45 @@ def test_substring_join_agrees_with_trying_every_pair(strained_spark):
         expected.update([(tenant, name, min(fitting))] if fitting else [])
 
     found = smallest_path_containing(
-        frame(strained_spark, "tenant string, name string", [*names, ("A", None)]),
-        frame(strained_spark, "tenant string, path string", paths),
+        frame(strained_spark, NAMES, [*names, ("A", None)]),
+        frame(strained_spark, PATHS, paths),
     )
     assert len(expected) > 100
     assert bag(found) == expected
 
 
-@pytest.mark.parametrize("n_entries", [20, 4 * catalog.FEW_ENTRIES])
+@pytest.mark.parametrize(
+    "feed", ["weekly_discount_10%_{:05}.csv", "%{:05}_[a-z]%.csv", "sales [{:05}]"]
+)
+def test_candidates_grow_in_step_with_a_feed_whose_names_have_wildcards(spark, feed):
+    for n_files in (500, 2000):
+        names = [("A", feed.format(number)) for number in range(n_files)]
+        paths = [(tenant, f"x\\{name}") for tenant, name in names]
+        pairs = candidate_pairs(frame(spark, NAMES, names), frame(spark, PATHS, paths))
+        assert pairs.count() <= n_files
+
+
+def test_names_that_share_all_their_stretches_are_still_matched_exactly(spark):
+    names = [("A", f"feed%[{n}]_[{n % 7}].csv") for n in range(300)]
+    paths = [("A", f"x\\feed{n // 10}-{n % 10}.csv") for n in range(30, 230)]
+    expected = Counter(
+        ("A", name, min(path for _, path in paths if wildcard_match(f"%{name}%", path)))
+        for _, name in names
+    )
+    found = smallest_path_containing(frame(spark, NAMES, names), frame(spark, PATHS, paths))
+    assert bag(found) == expected
+
+
+def test_spaces_left_before_an_ending_do_not_count(spark):
+    entry = [("A", 7, "M .dtsx", "csv", "sales")]
+    columns = "tenant string, map_id long, map_name string, file_ext string, file_pattern string"
+    index = catalog.index_catalog(frame(spark, columns, entry), ["map_id"])
+    loads = [(r"x\sales .csv", "m.dtsx"), (r"x\sales.csv", r"c:\m  .dtsx"), (r"x\ sales.csv", "m")]
+    rows = frame(spark, "path string, map_name string", loads).withColumn("tenant", F.lit("A"))
+    assert set(bag(catalog.match_catalog(rows, index), "path", "map_name")) == set(loads[:2])
+
+
+@pytest.mark.parametrize("n_entries", [20, 256])
 def test_catalog_match_is_the_same_however_many_entries_share_a_map(spark, n_entries):
     rng = random.Random(3)
     stems = ["".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(40)]
@@ -94,5 +126,4 @@ def test_catalog_match_is_the_same_however_many_entries_share_a_map(spark, n_ent
         flat.withColumns(shared | {"dataset_id": F.lit(1), "schedule": F.lit("Daily")})
     )
     loads = frame(spark, "path string", zip(paths)).withColumns(shared)
-    assert index.has_busy_map == (n_entries > catalog.FEW_ENTRIES)
     assert bag(catalog.match_catalog(loads, index, "left"), "path", "entry.map_id") == expected

@@ -5,17 +5,23 @@ import re
 import pytest
 
 from dockclock import Tables
-from dockclock.plans.fact_build import FactBuild
+from dockclock.operators.tenants import of_tenants
 from dockclock.queries.registry import QUERIES
-from tests.support import JANUARY
+from dockclock.sources.scratch import stage
+from tests import scenario
+from tests.support import files_below, frame, table
 
 PAIRWISE_OR_PYTHON = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
 @pytest.fixture
-def plan_of(spark, samples, capsys):
+def plan_of(spark, samples, capsys, writes):
+    """The plans of a query's result and of every table that it writes on the way."""
+
     def explain(name):
         QUERIES[name](spark, str(samples / "sf0.001")).explain("formatted")
+        for written, _ in writes:
+            written.explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -39,6 +45,9 @@ def test_periods_and_columns_reach_the_scan(plan_of, name, time_column, unused_c
     "name",
     [
         "ola_summary",
+        "rank_facts",
+        "trace_lineage",
+        "downstream_impact",
         "wait_and_run_times",
         "step_handoffs",
         "peak_load_concurrency",
@@ -54,9 +63,11 @@ def test_a_top_ten_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of("slowest_files"))
 
 
-def test_of_logs_stored_by_tenant_only_the_chosen_folders_are_read(spark, samples, store, capsys):
-    tables = Tables(spark, str(samples / "sf0.001"))
-    store.write_by_tenant("job_log.parquet", tables["job_log"])
-    by_tenant = tables.replace(job_log=Tables(spark, store.folder)["job_log"])
-    FactBuild.for_tenants(["A", "B"], by_tenant, JANUARY).jobs.explain()
-    assert re.search(r"PartitionFilters: \[tenant#\d+ IN \(A,B\)\]", capsys.readouterr().out)
+def test_of_logs_stored_by_tenant_only_the_chosen_folders_are_read(spark, store):
+    jobs = table(spark, "job_log", [scenario.JOB | {"tenant": name} for name in "ABC"])
+    store.write_by_tenant("job_log.parquet", jobs)
+    # One tenant's file is spoiled on purpose, so that reading it would fail.
+    for file in files_below(store.path("job_log.parquet/tenant=B")):
+        file.write_text("not Parquet")
+    chosen = stage(frame(spark, "tenant string", zip("AC")))
+    assert of_tenants(Tables(spark, store.folder)["job_log"], chosen).toArrow().num_rows == 2

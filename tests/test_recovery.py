@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from dockclock.quality import name_search
 from dockclock.quality.recovery import recover_unknown_landings
 from tests.brute_force import edit_distance
 from tests.support import at, bag, frame
@@ -71,3 +72,25 @@ def test_numbered_names_are_searched_without_missing_a_nearer_or_earlier_one(spa
     expected = expected_matches(loads, scans, 10)
     assert {0, 2, 5, 10} <= {row[2] for row in expected} and len(expected) < len(set(loads))
     assert found_matches(spark, loads, scans, scans_per_share=7) == expected
+
+
+def test_names_with_a_random_part_form_few_pairs_and_miss_none(spark, monkeypatch):
+    rng = random.Random(9)
+
+    def edited(name, n_edits):
+        for _ in range(n_edits):
+            at_letter = rng.randrange(len(name))
+            name = name[:at_letter] + rng.choice(["", "x"]) + name[at_letter + rng.randint(0, 1) :]
+        return name
+
+    scans = [(f"export_{rng.getrandbits(128):032x}.csv", at("01-10 00:00")) for _ in range(600)]
+    loads = [(edited(scans[n][0], n), at("01-10 06:00")) for n in range(24)]
+    expected = expected_matches(loads, scans, 10)
+    assert len({row[2] for row in expected}) > 8 and len(expected) < len(loads)
+
+    formed, tiled_join = [], name_search.tiled_join
+    monkeypatch.setattr(
+        name_search, "tiled_join", lambda *sides: formed.append(tiled_join(*sides)) or formed[-1]
+    )
+    assert found_matches(spark, loads, scans) == expected
+    assert sum(pairs.count() for pairs in formed) < 0.1 * len(loads) * len(scans)

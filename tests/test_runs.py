@@ -2,18 +2,24 @@
 
 import csv
 import shutil
+from collections import Counter
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from dockclock import Period, Rules, Store, Tables
 from dockclock.plans.fact_build import FactBuild
 from dockclock.plans.fact_store import AFRESH, RESUME, FactStore, Pace, backfill, store_facts
 from dockclock.plans.monthly_review import write_review
-from dockclock.plans.monthly_run import report_cells, run_monthly_report
+from dockclock.plans.monthly_run import bundle_folder, report_cells, run_monthly_report
 from dockclock.plans.restatement import restate
+from dockclock.plans.stored_reports import REPORTS, stored_reports
+from dockclock.session import SPARK_ERRORS
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import SchemaError
 from tests import scenario
@@ -52,18 +58,35 @@ def lose_power(*_, **__):
     raise RuntimeError("stopped")
 
 
+@contextmanager
+def stopping_in(monkeypatch, folder):
+    """Stop at the first write below a folder of that name, after its files and before its mark."""
+    parquet = DataFrameWriter.parquet
+
+    def write(writer, path):
+        parquet(writer, path)
+        if folder in path:
+            Path(path, "_SUCCESS").unlink()
+            lose_power()
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(DataFrameWriter, "parquet", write)
+        yield
+
+
 def csv_rows(folder):
     texts = [file.read_text() for file in files_below(folder)]
     return [row for text in texts for row in csv.DictReader(text.splitlines())]
 
 
 def test_every_active_tenant_gets_a_status(whole_run):
-    assert set(bag(whole_run.facts.status().drop("error_text"))) == {
+    assert set(bag(whole_run.facts.status().drop("failed_stage", "error_text"))) == {
         *((name, "done", 13, 11, 753) for name in SOUND),
         ("Looping", "failed", 0, 0, 0),
         ("Idle", "empty", 0, 0, 0),
     }
-    assert whole_run.message == "Turnaround report for January 2024: success (without Looping)"
+    assert list(bag(whole_run.facts.failures(), "tenant", "failed_stage")) == [("Looping", "build")]
+    assert whole_run.message.endswith("January 2024: partial success (without Looping)")
 
 
 def test_the_run_stores_six_reports_and_the_readiness_list(whole_run):
@@ -86,7 +109,7 @@ def test_the_review_is_made_from_the_stored_facts_alone(tables, published):
 
 
 def test_an_unfinished_month_is_not_reviewed(tables, store):
-    with pytest.raises(RuntimeError, match="January 2024 is not built yet for .*Idle"):
+    with pytest.raises(RuntimeError, match="January 2024 is not built yet"):
         write_review(FactStore(store, JANUARY), tables)
 
 
@@ -98,10 +121,12 @@ def test_a_stop_between_facts_and_status_loses_and_repeats_nothing(
     assert not first_sitting.reports and not store.has("reports")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(KeyedTable, "upsert", lose_power)
+        patch.setattr(KeyedTable, "replace", lose_power)
         run_monthly_report(tables, store, AS_OF, pace=RESUME)
     assert files_below(store.path(FACTS)) > finished_files
     assert set(bag(FactStore(store, JANUARY).facts(), "tenant")) == {("",), ("007",)}
+    with pytest.raises(RuntimeError, match="not for all tenants"):
+        stored_reports(store, JANUARY, ["ola_summary"], tables["ola"])
 
     resumed = run_monthly_report(tables, store, AS_OF, pace=RESUME)
     assert files_below(store.path(FACTS)) > finished_files
@@ -127,6 +152,8 @@ def test_a_rerun_leaves_no_stale_tenant(tables, published):
     one_left = tables.replace(tenants=tables["tenants"].filter("tenant = '007'"))
     rerun = store_facts(one_left, published.store, JANUARY)
     assert list(bag(rerun.status(), "tenant", "n_facts")) == [("007", 13)]
+    assert bag(rerun.facts(), "tenant") == {("007",): 13}
+    store_facts(one_left, published.store, JANUARY)
     assert {file.parent.name for file in files_below(rerun.store.path(FACTS))} == {"tenant=007"}
 
 
@@ -136,13 +163,38 @@ def test_a_tenant_retired_between_sittings_is_in_no_report(tables, published):
     assert set(bag(report_cells(run.reports), "tenant")) == {("007",), (None,)}
 
 
-def test_a_stop_while_facts_are_replaced_is_made_good_by_resuming(tables, published, monkeypatch):
-    expected = bag(published.facts())
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(Store, "write_by_tenant", lose_power)
-        published.replace_tenants(["007"], published.facts(), Rules())
-    assert ("007",) not in bag(published.facts(), "tenant")
-    assert bag(store_facts(tables, published.store, JANUARY, pace=RESUME).facts()) == expected
+def test_every_named_report_is_made_from_stored_facts_and_current_targets(spark, published):
+    strict = table(spark, "ola", [dict(frequency="Daily", target_days=0)])
+    reports = stored_reports(published.store, JANUARY, REPORTS, strict)
+    assert not any(report.isEmpty() for report in reports.values())
+    daily = reports["ola_summary"].filter("frequency = 'Daily'")
+    assert bag(daily, "n_files", "met_pct") == {(4, 50.0): len(SOUND)}
+
+
+def test_a_month_stays_published_until_its_rerun_is_complete(tables, published, monkeypatch):
+    before, from_monday = bag(published.facts()), Rules(weekend_to_monday=True)
+    with stopping_in(monkeypatch, "/facts/"):
+        published.build(tables, from_monday)
+    assert not published.build(tables, from_monday, Pace(True, tenants_per_wave=2, max_waves=1))
+    assert bag(FactStore(published.store, JANUARY).facts()) == before
+
+    assert published.build(tables, from_monday, RESUME)
+    expected = [(hours,) for _, _, hours, _ in scenario.EXPECTED_FACTS] * len(SOUND)
+    assert bag(FactStore(published.store, JANUARY).facts(), "turnaround_hours") == Counter(expected)
+
+
+def test_a_tenant_whose_rows_fail_the_build_stops_no_other(tables, published):
+    def unreadable_for(*names):
+        fault = F.when(F.col("tenant").isin(*names), F.raise_error("bad block"))
+        jobs = tables["job_log"].withColumn("dataset_id", fault.otherwise(F.col("dataset_id")))
+        return tables.replace(job_log=jobs, tenants=tables["tenants"].filter("tenant < 'A'"))
+
+    with pytest.raises(SPARK_ERRORS, match="bad block"):
+        published.build(unreadable_for("", "007"))
+    assert published.failures().count() == 1
+    assert published.build(unreadable_for("007"))
+    outcomes = bag(published.status(), "tenant", "failed_stage", "n_facts")
+    assert set(outcomes) == {("", None, 13), ("007", "build", 0)}
 
 
 def test_a_wrong_input_stops_the_run_before_any_write(spark, store, tmp_path):
@@ -164,8 +216,9 @@ def test_backfill_builds_only_what_is_unfinished_or_asked_for(tables, published)
     assert [month.failures().count() for month in months] == [1, 0]
 
     february_files = files_below(store.path("run_status/period_start=2024-02-01"))
-    backfill(tables, store, JANUARY, pace=AFRESH)
-    assert files_below(store.path(FACTS)).isdisjoint(january_files)
+    earlier_files = set(published.facts().inputFiles())
+    (rebuilt,) = backfill(tables, store, JANUARY, pace=AFRESH)
+    assert earlier_files.isdisjoint(rebuilt.facts().inputFiles())
     assert files_below(store.path("run_status/period_start=2024-02-01")) == february_files
 
 
@@ -193,3 +246,25 @@ def test_restatement_follows_own_scans_inputs_and_twins(spark, tables, published
     assert restate(published, complete, late).isEmpty()
     assert bag(published.facts()) == expected
     assert bag(published.store.read("restatements/period_start=2024-01-01")) == bag(changes)
+
+
+def test_a_restatement_that_stops_at_any_write_is_finished_by_running_it_again(
+    spark, tables, published, tmp_path, monkeypatch
+):
+    scan = scenario.scan("RAW", r"Y:\raw\gl2.csv", 11, "01-19 00:00")
+    late = table(spark, "file_inventory", [scan | {"tenant": "007"}])
+    complete = tables.replace(file_inventory=tables["file_inventory"].union(late))
+    at_once = run_monthly_report(complete, Store(spark, str(tmp_path / "at_once")), AS_OF)
+    old, new = bag(published.facts()), bag(at_once.facts.facts())
+    assert old != new
+
+    for folder, readable in (("/facts/", old), ("/run_status/", old), ("/reports/", new)):
+        with stopping_in(monkeypatch, folder):
+            restate(FactStore(published.store, JANUARY), complete, late)
+        assert bag(FactStore(published.store, JANUARY).facts()) == readable
+
+    restated = FactStore(published.store, JANUARY)
+    restate(restated, complete, late)
+    assert bag(restated.facts()) == new
+    reports = {name: bundle_folder(restated).read(name) for name in at_once.reports}
+    assert bag(report_cells(reports)) == bag(report_cells(at_once.reports))

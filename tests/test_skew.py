@@ -4,12 +4,15 @@ import math
 import random
 import statistics
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from dockclock import Tables
 from dockclock.operators import ordered, quantiles, skew
-from tests.support import bag, frame
+from dockclock.plans.fact_store import store_facts
+from tests.support import JANUARY, at, bag, frame, rows_per_file, write_inputs
 
 KEYED = "key string, value long"
 
@@ -41,12 +44,30 @@ def test_attach_is_a_left_join_that_spreads_the_hot_key(strained_spark, rows):
     right = frame(strained_spark, KEYED, rows)
     keys = ["hot", "hot", None, "k1", "absent", *["only on the left"] * 9]
     left = frame(strained_spark, "key string", zip(keys))
-    joined = skew.attach(left, right, ["key"], skew.find_crowds(["key"], left, right))
+    group = F.xxhash64("key")
+    ordinary, tiled = skew.attach(left, group, skew.Match(right, ["key"], group))
+    joined = ordinary.union(tiled)
     assert bag(joined) == bag(left.join(right, "key", "left"))
     tasks = bag(joined.select("key", F.spark_partition_id()))
     assert len([task for key, task in tasks if key == "hot"]) > 1
 
 
+def test_millions_of_facts_of_one_path_are_joined_and_written_by_many_tasks(spark, store, tmp_path):
+    ended = at("01-11 00:00")
+    times = [ended - timedelta(minutes=n) for n in range(1, 2001)]
+    job = dict(log_folder="x", loaded_file="a", function_name="Load", started_at=ended)
+    records = {
+        "tenants": [dict(active=True)],
+        "file_inventory": [dict(zone_name="RAW", path=r"x\a", created_at=time) for time in times],
+        "load_log": [dict(file_name=f"x\\{n}", load_start=ended, load_end=ended) for n in "ab"],
+        "job_log": [job] * 2000,
+    }
+    stored = store_facts(Tables(spark, write_inputs(tmp_path / "logs", records)), store, JANUARY)
+    total_hours = 2000 * sum(math.ceil(n / 60) for n in range(1, 2001))
+    assert list(bag(stored.status(), "n_facts", "total_hours")) == [(4_000_001, total_hours)]
+    assert max(rows_per_file(store.path("facts"))) < 800_000
+
+
 def test_a_join_with_an_aggregate_is_split_on_its_hot_key(spark, capsys):
     session = spark.newSession()
     for setting, value in {

@@ -19,7 +19,7 @@ from dockclock.sources import scratch
 from dockclock.sources.keyed_table import KeyedTable
 from dockclock.sources.schemas import LONG, TEXT, schema_of
 from dockclock.sources.store import MARK_SUCCESS
-from tests.support import at, bag, files_below, frame, table
+from tests.support import at, bag, files_below, frame, rows_per_file, table
 
 PAIR = "key string, value long"
 
@@ -99,10 +99,10 @@ def test_keyed_table_updates_removes_and_merges_its_parts(spark, store):
     assert open_pairs(store).read().isEmpty()
 
 
-def test_a_large_table_is_sieved_for_a_lookup_without_losing_a_key(spark, store):
+def test_a_table_is_sieved_for_a_lookup_without_losing_a_key(spark, store):
     rows = spark.range(5000).selectExpr("nullif(string(id), '0') AS key", "id AS value")
     wanted = frame(spark, "key string", [(None,), ("7",), ("7",), ("8",), ("absent",)])
-    pairs = open_pairs(store, large_bytes=0)
+    pairs = open_pairs(store)
     pairs.upsert(rows)
     pairs.upsert(frame(spark, PAIR, [("7", 70), ("8", 8)]), removed=F.col("key") == "8")
     assert bag(pairs.lookup(wanted)) == Counter([(None, 0), ("7", 70)])
@@ -132,7 +132,22 @@ def test_merged_batches_equal_one_collapse_and_a_replay_writes_no_row(spark, sam
         current_state.merge_load_batch(store, batch)
     at_once = collapse_loads(attempts_as_loads(log))
     assert bag(current_state.current_loads(store).read()) == bag(at_once)
-    assert spark.read.parquet(str(max(Path(store.path("current_loads")).iterdir()))).isEmpty()
+    assert sum(rows_per_file(str(max(Path(store.path("current_loads")).iterdir())))) == 0
+
+
+def test_a_batch_reads_only_the_stored_files_of_its_own_tenants(spark, store):
+    def scans(size, *tenants):
+        rows = [dict(tenant=tenant, path="a", file_size=size) for tenant in tenants]
+        return table(spark, "file_inventory", rows)
+
+    for size in (1, 2):
+        current_state.merge_scan_batch(store, scans(size, "", "M", "Z"), str(size))
+    # The middle tenant's files are spoiled on purpose, so that reading any of them would fail.
+    for file in Path(store.path("current_inventory")).glob("*/tenant=M/part-*"):
+        file.write_text("not Parquet")
+    current_state.merge_scan_batch(store, scans(1, "").union(scans(3, "Z")), "third")
+    found = current_state.current_inventory(store).lookup(scans(0, "", "Z").select("tenant", "path"))
+    assert set(bag(found, "tenant", "file_size")) == {("", 2), ("Z", 3)}
 
 
 def test_an_older_scan_never_overwrites_a_newer_one(spark, store):
