@@ -50,8 +50,8 @@ def job(dataset, day):
 
 
 def test_rank_facts(run):
-    assert run("rank_facts", **timed(b=143, a=143, late=144, early=-30, zero=0)) == rows(
-        (None, 1, "early", -30, 5, True, 4, 0, 2, 3, 3),
+    assert run("rank_facts", **timed(b=143, a=143, late=144, early=-20, zero=0)) == rows(
+        (None, 1, "early", -20, 5, True, 4, 0, 2, 3, 3),
         (None, 2, "a", 143, 5, True, 4, 0, 2, 3, 3),
         (None, 3, "b", 143, 5, True, 4, 0, 2, 3, 3),
         (None, 4, "late", 144, 5, False, 4, 0, 2, 3, 0),
