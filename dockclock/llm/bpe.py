@@ -38,11 +38,27 @@ REMEMBERED_WORDS = 2**19
 REMEMBERED_PAIRS = 2**17
 LONGEST_REMEMBERED = 64
 
+# Printable Latin-1 in UTF-8, and the normalisers that do nothing to it but lower its case.
+LATIN = re.compile(rb"(?:[!-~]++|\xc2[\xa1-\xbf]|\xc3[\x80-\xbf])++")
+LOWERING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+# The usual word pattern, and what it comes to on printable Latin-1 in lower case.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LETTERS, NUMBERS = "a-zªµºß-öø-ÿ", "0-9¹²³¼½¾"
+LATIN_WORD = re.compile(WORD_PATTERN.replace(r"\p{L}", LETTERS).replace(r"\p{N}", NUMBERS))
+# A byte-level vocabulary spells printable bytes as themselves, and the others from U+0100 on.
+UNPRINTABLE = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+BYTE_SYMBOLS = [256 + UNPRINTABLE.index(b) if b in UNPRINTABLE else b for b in range(256)]
+
 
 class Vocabulary:
     """A byte-level BPE with word ends, read from a file of the ``tokenizers`` library.
 
     The file's own normaliser and word splitter are used, so that Unicode is treated as it says.
+    They track offsets, which is slow, so Latin-1 text is split by the file's pattern directly.
     """
 
     def __init__(self, path: str | Path):
@@ -50,6 +66,7 @@ class Vocabulary:
         settings, tokenizer = json.loads(text), Tokenizer.from_str(text)
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._require_supported(settings)
+        self._splits_plainly = _splits_plainly(settings)
         model = settings["model"]
         ids, word_end = model["vocab"], model["end_of_word_suffix"]
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
@@ -125,8 +142,14 @@ class Vocabulary:
         words = _Memory(lambda word: _packed(self.encode_word(word, compatible)))
 
         def encode_stretch(stretch: bytes) -> bytes:
+            text = stretch.decode(errors="replace")
+            is_plain = self._splits_plainly and LATIN.fullmatch(stretch)
+            if is_plain and not around_special.search(text):
+                found = LATIN_WORD.findall(text.lower())
+                spelt = found if text.isascii() else map(_as_symbols, found)
+                return b"".join(map(words.__getitem__, spelt))
             packed = []
-            for part in around_special.split(stretch.decode(errors="replace")):
+            for part in around_special.split(text):
                 if part in self.special:
                     packed.append(_packed([self.special[part]]))
                 else:
@@ -156,6 +179,21 @@ class _Memory(dict):
         return value
 
 
+def _splits_plainly(settings: dict) -> bool:
+    """Whether lowering the case and matching ``LATIN_WORD`` is all that Latin-1 text needs."""
+    match settings["pre_tokenizer"].get("pretokenizers"):
+        case [
+            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+            {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+        ] if settings["normalizer"].get("normalizers") == LOWERING:
+            return pattern == WORD_PATTERN
+    return False
+
+
+def _as_symbols(word: str) -> str:
+    return word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+
+
 def _as_word(symbols: str) -> str:
     return symbols[:-1] + chr(ord(symbols[-1]) + WORD_END_SHIFT)
 

@@ -61,6 +61,13 @@ def test_any_text_gets_the_ids_of_the_library(vocabulary, library, pieces):
     assert vocabulary.encoder()(text.encode()) == packed(round_trip(library, text)[0])
 
 
+def test_every_pair_of_latin_characters(vocabulary, library):
+    encode_text = vocabulary.encoder()
+    for first in map(chr, range(256)):
+        text = " ".join(f"{first}{second} A{first}{second}'S" for second in map(chr, range(256)))
+        assert encode_text(text.encode()) == packed(round_trip(library, text)[0])
+
+
 def test_every_token_alone_and_run_together_with_others(vocabulary, library):
     rng = random.Random(1)
     spellings = [name.removesuffix("</w>") for name in vocabulary.names[:-2]]
