@@ -4,14 +4,12 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from dockclock import Period, Settings, Tables
 from dockclock.models import arrival_forecast, late_loads, load_seconds, schedules
 from dockclock.models.arrival_profiles import arrival_profiles, cluster_profiles
 from dockclock.queries import models
-from dockclock.queries.definitions import standalone
-from tests.support import at, bag, frame, run_sql, table
+from tests.support import at, bag, frame, table
 
 
 @pytest.fixture

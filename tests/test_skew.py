@@ -36,7 +36,7 @@ def by_key(rows):
 def test_only_crowded_keys_are_found(spark, strained_spark, rows):
     assert not skew.find_crowds(["key"], frame(spark, KEYED, rows))
     keyed = frame(strained_spark, KEYED, rows)
-    crowded = keyed.filter(skew.find_crowds(["key"], keyed).holds(["key"]))
+    _, crowded = skew.find_crowds(["key"], keyed).split(keyed, F.xxhash64("key"))
     assert set(bag(crowded, "key")) == {("hot",), (None,)}
 
 
