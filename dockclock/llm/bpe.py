@@ -209,6 +209,23 @@ def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(rows), ID_TYPE), counts
 
 
+def _encoded(texts: pa.Array, encode_text: Callable[[bytes], bytes]) -> pa.Array:
+    return pa.array(map(encode_text, utf8(texts)), pa.binary())
+
+
+def _decoded(packed: pa.Array, names: pa.Array) -> pa.Array:
+    """Each row's token names, joined. ``names`` ends with a null, which stands for unknown ids."""
+    ids, counts = _unpacked(packed)
+    tokens = names.take(np.minimum(ids, len(names) - 1))
+    unknown = np.searchsorted(np.cumsum(counts), np.flatnonzero(tokens.is_null()), "right")
+    counts -= np.bincount(unknown, minlength=len(counts))
+    return pc.binary_join(lists_of(tokens.drop_null(), counts), " ")
+
+
+def _id_columns(ids: Column) -> dict[str, Column]:
+    return {"token_ids": ids, "n_tokens": (F.length(ids) / ID_TYPE.itemsize).cast("long")}
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """Add ``n_tokens``, and ``token_ids`` as little-endian unsigned 32-bit integers in one binary.
 
@@ -221,13 +238,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_text = vocabulary.encoder()
         for texts in in_slices(batches):
-            yield pa.array(map(encode_text, utf8(texts)), pa.binary())
+            yield _encoded(texts, encode_text)
 
-    return add_derived(
-        docs,
-        token_ids(text_col),
-        lambda ids: {"token_ids": ids, "n_tokens": (F.length(ids) / ID_TYPE.itemsize).cast("long")},
-    )
+    return add_derived(docs, token_ids(text_col), _id_columns)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -242,15 +255,32 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = pa.array(names, pa.string())
         for packed in in_slices(batches):
-            ids, counts = _unpacked(packed)
-            tokens = table.take(np.minimum(ids, len(names) - 1))
-            unknown = np.searchsorted(np.cumsum(counts), np.flatnonzero(tokens.is_null()), "right")
-            counts -= np.bincount(unknown, minlength=len(counts))
-            yield pc.binary_join(lists_of(tokens.drop_null(), counts), " ")
+            yield _decoded(packed, table)
 
     return docs.withColumn("decoded", decoded(ids_col))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, in one Python process per task.
+
+    Called one after the other they take two. Spark reuses either process for either job, so both
+    come to hold as much memory as an encoder.
+    """
+
+    @F.arrow_udf("struct<token_ids: binary, decoded: string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode_text, table = vocabulary.encoder(), pa.array([*vocabulary.names, None], pa.string())
+        for texts in in_slices(batches):
+            ids = _encoded(texts, encode_text)
+            yield pa.StructArray.from_arrays([ids, _decoded(ids, table)], ["token_ids", "decoded"])
+
+    return add_derived(
+        docs,
+        there_and_back(text_col),
+        lambda both: _id_columns(both["token_ids"]) | {"decoded": both["decoded"]},
+    )
+
+
 def id_array(packed_ids: Column | str) -> Column:
     """Packed ids as an array of integers."""
 

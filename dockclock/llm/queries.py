@@ -160,7 +160,7 @@ def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode with the word-level vocabulary; by default that in ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = bpe.Vocabulary(os.path.join(folder, VOCABULARY_FILE))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumns(
+    return bpe.round_trip(docs, vocabulary).withColumns(
         {"ids_sha256": F.sha2("token_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
     )
 

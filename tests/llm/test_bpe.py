@@ -105,6 +105,20 @@ def test_odd_rows_and_clashing_columns(spark, vocabulary, library):
     assert_passed_through(found, "token_ids")
 
 
+def test_a_round_trip_gives_what_encoding_and_then_decoding_gives(spark, vocabulary):
+    texts = [None, "", " \n", "twice", "twice", "Many words. " * 200_000, *AWKWARD]
+    docs = with_clashes(documents(spark, [(None, text) for text in texts])).coalesce(1)
+    in_turn = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    at_once = bpe.round_trip(docs, vocabulary)
+    assert at_once.dtypes == in_turn.dtypes
+    assert bag(at_once) == bag(in_turn)
+
+
+def test_tokenizing_takes_one_python_process_per_task(spark, capsys):
+    queries.with_tokens(documents(spark, [(1, "some words")])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_unknown_ids_are_passed_over(spark, vocabulary):
     rows = [[None], [packed([2**32 - 1])], [packed([512, 60_000, 513])], [packed([70_000, 514])]]
     found = bpe.decode(frame(spark, "token_ids binary", rows).coalesce(1), vocabulary)
