@@ -26,6 +26,7 @@ SCHEDULE_SOURCES = ("step", "job", "pattern")
 MATCHED_ON = ("tenant", "map_key", "file_ext", "prefix", "regex")
 MAP = ["tenant", "map_key"]
 MAPPED_FILE = [*MAP, "path"]
+LOAD_ID = "load_id"
 
 CATALOG_COLUMNS = [
     "tenant",
@@ -108,21 +109,22 @@ def fitting_entries(loads: DataFrame, index: DataFrame) -> DataFrame:
     of the join key. A file is cut once per length of beginning that occurs under its map, so the
     work does not grow with the number of entries that share the map.
     """
+    return _with_entries(with_map_key(loads).select(MAPPED_FILE).distinct(), index)
+
+
+def _with_entries(files: DataFrame, index: DataFrame) -> DataFrame:
     entry = F.struct(*(name for name in index.columns if name not in MATCHED_ON))
     cut = F.struct("file_ext", F.length("prefix").alias("length"))
     entries = index.dropna(subset=["map_key", "regex"]).select(
         *MAP, "prefix", "regex", cut.alias("cut"), entry.alias("entry")
     )
     return (
-        with_map_key(loads)
-        .select(MAPPED_FILE)
-        .distinct()
-        .join(entries.select(*MAP, "cut").distinct(), MAP)
+        files.join(entries.select(*MAP, "cut").distinct(), MAP)
         .withColumn("stem", file_stem("path", "cut.file_ext"))
         .withColumn("prefix", F.left("stem", "cut.length"))
         .join(entries, [*MAP, "cut", "prefix"])
         .filter(matches_regex("stem", "regex"))
-        .select(*MAPPED_FILE, "entry")
+        .select(*files.columns, "entry")
     )
 
 
@@ -154,10 +156,11 @@ def schedule_via_jobs(jobs: DataFrame, schedules: DataFrame, rules: Rules) -> Ma
 
 
 def schedule_via_pattern(loads: DataFrame, index: DataFrame, rules: Rules) -> Match:
-    """Gives a load ``with_map_key`` the ``pattern_schedule`` of each entry that matches it."""
-    fitting = fitting_entries(loads, index)
-    scheduled = stage(fitting.selectExpr(*MAPPED_FILE, "entry.schedule AS pattern_schedule"))
-    return Match(scheduled, MAPPED_FILE, original_hash(rules))
+    """Gives a load the ``pattern_schedule`` of each entry that matches it, by its ``LOAD_ID``."""
+    fitting = _with_entries(with_map_key(loads).select(LOAD_ID, *MAPPED_FILE), index)
+    schedule = F.col("entry.schedule").alias("pattern_schedule")
+    scheduled = stage(fitting.select(LOAD_ID, original_hash(rules).alias("original"), schedule))
+    return Match(scheduled, [LOAD_ID], F.col("original"))
 
 
 def count_via_pattern(loads: DataFrame, index: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from dockclock.functions.clock import hour_start
 from dockclock.functions.paths import strip_fixed
 from dockclock.functions.text import ColumnOrName, first_known
 from dockclock.keys import FILE, INPUT, OUTPUT
-from dockclock.operators.landings import LANDING_SOURCES, match_twin
+from dockclock.operators.landings import LANDING_SOURCES, Twins, match_twin
 from dockclock.operators.quantiles import retally, tally
 from dockclock.operators.skew import equi_join
 from dockclock.operators.staging import RAW, SPLIT
@@ -49,7 +49,7 @@ def count_scans(inventory: DataFrame) -> DataFrame:
     return tally(located, *FILE, "zone_name", hour_start("landed_at").alias("landed_at"))
 
 
-def count_loads(loads: DataFrame, twins: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
+def count_loads(loads: DataFrame, twins: Twins, by: Sequence[ColumnOrName]) -> DataFrame:
     """Counted loads per path, hour at which their twin landed, and the further values ``by``."""
     twin_hour = hour_start("twin_landed_at").alias("twin_landed_at")
     return retally(match_twin(loads, twins), *FILE, twin_hour, *by)

@@ -7,6 +7,7 @@ reports count those rows. ``quality.coverage.fact_fanout`` shows where that happ
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.paths import original_hash, strip_fixed
 from dockclock.functions.text import first_known
 from dockclock.keys import FILE, INPUT, OUTPUT
+from dockclock.operators.sieve import Sieve
 from dockclock.operators.skew import Match, attach, equi_join
 from dockclock.operators.staging import RAW, SPLIT, zone_twins
+from dockclock.sources.scratch import stage
 
 # The witnesses of a landing, most trusted first.
 LANDING_SOURCES = ("input", "raw", "twin", "split")
@@ -39,8 +42,28 @@ LANDING_COLUMNS = [
 ]
 
 
+class Twins(NamedTuple):
+    """The ``zone_twins``, and a sieve for their tenants, names and sizes."""
+
+    rows: DataFrame
+    names: Sieve
+
+
+def find_twins(inventory: DataFrame) -> Twins:
+    """The twins of an inventory. Few scans are shuffled unless a SPLIT file shares their name."""
+    name = F.xxhash64("tenant", "file_name", "file_size")
+    in_split = Sieve.of(inventory.filter(F.col("zone_name") == SPLIT), name)
+    twins = stage(zone_twins(in_split.passing(inventory, name)))
+    return Twins(twins, Sieve.of(twins, name, bits_per_key=64))
+
+
 def load_landings(
-    loads: DataFrame, producers: DataFrame, inventory: DataFrame, rules: Rules, *more: Match
+    loads: DataFrame,
+    producers: DataFrame,
+    inventory: DataFrame,
+    twins: Twins,
+    rules: Rules,
+    *more: Match,
 ) -> list[DataFrame]:
     """Attach the four witnesses and any further matches, in the parts that ``attach`` gives.
 
@@ -48,7 +71,7 @@ def load_landings(
     and ``landing_source``; other columns pass through.
     """
     parts = attach(
-        match_twin(loads, zone_twins(inventory)).withColumn("out_path", strip_fixed("path", rules)),
+        match_twin(loads, twins).withColumn("out_path", strip_fixed("path", rules)),
         original_hash(rules),
         *more,
         match_raw(inventory, rules),
@@ -85,16 +108,19 @@ def match_split(inventory: DataFrame, rules: Rules = DEFAULT_RULES) -> Match:
     return _match_zone(inventory, SPLIT, rules)
 
 
-def match_twin(loads: DataFrame, twins: DataFrame) -> DataFrame:
+def match_twin(loads: DataFrame, twins: Twins) -> DataFrame:
     """Attach the RAW and FTP landings of the twin that has the load's source name and size."""
-    by_name = twins.selectExpr(
+    by_name = twins.rows.selectExpr(
         "tenant",
         "file_name AS source_file_name",
         "file_size",
         "raw_landed_at AS twin_landed_at",
         "ftp_landed_at",
     )
-    return equi_join(loads, by_name, ["tenant", "source_file_name", "file_size"], "left")
+    keys = ["tenant", "source_file_name", "file_size"]
+    name = F.xxhash64(*keys)
+    matched = equi_join(twins.names.passing(loads, name), by_name, keys, "left")
+    return matched.unionByName(twins.names.held_back(loads, name), allowMissingColumns=True)
 
 
 def _match_zone(inventory: DataFrame, zone: str, rules: Rules) -> Match:

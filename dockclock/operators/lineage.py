@@ -13,7 +13,7 @@ from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.text import is_one_of
 from dockclock.keys import INPUT
 from dockclock.operators.graph import routes, stride_for
-from dockclock.operators.skew import equi_join
+from dockclock.operators.skew import equi_join, find_crowds
 from dockclock.operators.substring_join import smallest_path_containing
 from dockclock.operators.tenants import without_tenants
 from dockclock.sources.scratch import stage, stage_measured
@@ -47,7 +47,8 @@ def deepest_chain(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> Lineage:
     settled, and only the others go on. If none of a tenant's steps settles just below that depth,
     none ever will: what is left hangs on loops, and there is no need to walk on to the limit.
     """
-    traced, reach, settled, failed = stage(_first_hop(steps)), 2, [], []
+    crowded = bool(find_crowds(INPUT, steps))
+    traced, reach, settled, failed = stage(_first_hop(steps, crowded)), 2, [], []
     while True:
         settled.append(traced.filter(f"depth < {reach}"))
         unsettled, seen = stage_measured(
@@ -58,7 +59,7 @@ def deepest_chain(steps: DataFrame, rules: Rules = DEFAULT_RULES) -> Lineage:
             break
         hops = min(stride_for(seen["n_left"], reach - 1), rules.max_chain_depth + 1 - reach)
         left = without_tenants(traced.filter(f"depth = {reach}"), failed[-1])
-        traced, reach = stage(_look_back(left, hops)), reach + hops
+        traced, reach = stage(_look_back(left, hops, crowded)), reach + hops
 
     error = f"steps form a loop or a chain beyond the depth limit of {rules.max_chain_depth}"
     failures = reduce(DataFrame.union, failed).select("tenant", F.lit(error).alias("error_text"))
@@ -72,16 +73,17 @@ def _unsettled_tenants(traced: DataFrame, reach: int, rules: Rules) -> DataFrame
     return traced.groupBy("tenant").agg(F.expr(n_left), F.expr(hopeless)).filter("n_left > 0")
 
 
-def _first_hop(steps: DataFrame) -> DataFrame:
+def _first_hop(steps: DataFrame, crowded: bool) -> DataFrame:
     """The distinct steps, at depth 2 if another step wrote their input and else at depth 1."""
     written = steps.groupBy("tenant", F.col("out_path").alias("in_path")).agg(
         F.min("in_name").alias("earlier_name"), F.lit(True).alias("follows")
     )
-    distinct = steps.groupBy(*STEP_KEY).agg(
+    by_input = steps if crowded else steps.repartition(*INPUT)
+    distinct = by_input.groupBy(*STEP_KEY).agg(
         F.expr("min(struct(in_name IS NULL, in_name, function_name)) AS own"),
         F.min("function_name").alias("function_name"),
     )
-    return equi_join(distinct, written, INPUT, "left").selectExpr(
+    return _join_by_input(distinct, written, crowded).selectExpr(
         *STEP_KEY,
         "if(follows, function_name, own.function_name) AS function_name",
         "if(follows, earlier_name, own.in_name) AS root_name",
@@ -89,27 +91,31 @@ def _first_hop(steps: DataFrame) -> DataFrame:
     )
 
 
-def _look_back(steps: DataFrame, hops: int) -> DataFrame:
+def _look_back(steps: DataFrame, hops: int, crowded: bool) -> DataFrame:
     """Raise each step's ``depth`` and ``root_name`` by what up to ``hops`` steps before it add.
 
     Of the chains that end in one file only the best goes on, so there are never more rows than
-    steps, however files fan in and out. Inputs are listed too, so that each step finds its own.
+    steps, however files fan in and out.
     """
     depth = "coalesce(1 - before.shortness, depth)"
     root = "if(before IS NULL, root_name, before.root_name)"
-    best = F.expr("min(chain) AS before")
-    extended = _both_ends(depth, root)
-    ends = steps.select("tenant", _both_ends("depth", "root_name"))
+    traced, best = steps, _best_chain("depth", "root_name")
     for _ in range(hops):
-        traced = equi_join(ends.groupBy(INPUT).agg(best), steps, INPUT)
-        ends = traced.select("tenant", extended)
+        written = traced.groupBy("tenant", F.col("out_path").alias("in_path")).agg(best)
+        traced, best = _join_by_input(steps, written, crowded), _best_chain(depth, root)
     return traced.selectExpr(*STEP_KEY, "function_name", root, depth).toDF(*steps.columns)
 
 
-def _both_ends(depth: str, root: str) -> Column:
-    """A step's output with its chain, in a form that sorts the best first, and its bare input."""
+def _best_chain(depth: str, root: str) -> Column:
+    """The longest of a group's chains, or of equally long ones that with the smallest root name."""
     chain = f"struct(-{depth} AS shortness, {root} IS NULL AS nameless, {root} AS root_name)"
-    return F.expr(f"stack(2, out_path, {chain}, in_path, NULL) AS (in_path, chain)")
+    return F.expr(f"min({chain}) AS before")
+
+
+def _join_by_input(steps: DataFrame, written: DataFrame, crowded: bool) -> DataFrame:
+    """Shares the shuffles of the aggregations before it, unless a crowded input has to be split."""
+    join = equi_join if crowded else DataFrame.join
+    return join(steps, written, INPUT, "left")
 
 
 def all_chains(steps: DataFrame, lineage: Lineage) -> DataFrame:

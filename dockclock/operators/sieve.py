@@ -2,11 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockclock.sources.scratch import stage
+
 # The bitmap of wanted keys has at most 2**27 bits (16 MB), whatever the data.
 ADDRESS_BITS = 27
+# A job may hold several stored bitmaps at a time, so these are smaller.
+MAX_STORED_BITS = 2**26
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """A stored bitmap of key hashes. Every wanted key passes, and so do a few others."""
+
+    bitmap: DataFrame
+    n_bits: int
+
+    @classmethod
+    def of(cls, wanted: DataFrame, key_hash: Column, bits_per_key: int = 12) -> Sieve:
+        """Lets one other key in ``bits_per_key`` pass, or more once it has ``MAX_STORED_BITS``.
+
+        ``wanted`` is counted first, so it should be cheap to read twice.
+        """
+        n_bits = min(max(wanted.count(), 1) * bits_per_key, MAX_STORED_BITS)
+        return cls(stage(_bitmap(wanted, _slot(key_hash, n_bits))), n_bits)
+
+    def passing(self, rows: DataFrame, key_hash: Column) -> DataFrame:
+        """The rows whose key may be wanted."""
+        return self._join(rows, key_hash, "left_semi")
+
+    def held_back(self, rows: DataFrame, key_hash: Column) -> DataFrame:
+        """All other rows: their key is certainly not wanted."""
+        return self._join(rows, key_hash, "left_anti")
+
+    def _join(self, rows: DataFrame, key_hash: Column, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.bitmap), _is_set(_slot(key_hash, self.n_bits)), how)
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
@@ -16,10 +50,22 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     follow.
     """
     slot = F.shiftrightunsigned(F.xxhash64(*keys), 64 - ADDRESS_BITS)
-    bitmap = (
+    bitmap = F.broadcast(_bitmap(wanted, slot))
+    return rows.withColumn("_slot", slot).join(bitmap, _is_set(F.col("_slot"))).select(rows.columns)
+
+
+def _slot(key_hash: Column, n_bits: int) -> Column:
+    return F.shiftright(F.shiftrightunsigned(key_hash, 32) * n_bits, 32)
+
+
+def _bitmap(wanted: DataFrame, slot: Column) -> DataFrame:
+    return (
         wanted.select(slot.alias("_slot"))
         .groupBy(F.expr("_slot >> 6 AS _word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(_slot & 63))) AS _bits"))
     )
-    is_set = F.expr("_word = _slot >> 6 AND getbit(_bits, int(_slot & 63)) = 1")
-    return rows.withColumn("_slot", slot).join(F.broadcast(bitmap), is_set).select(rows.columns)
+
+
+def _is_set(slot: Column) -> Column:
+    bit = F.getbit("_bits", slot.bitwiseAND(63).cast("int"))
+    return (F.col("_word") == F.shiftright(slot, 6)) & (bit == 1)

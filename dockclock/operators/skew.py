@@ -25,6 +25,7 @@ DEFAULT_CROWDED_ROWS = 200_000
 SIGHTINGS_PER_CROWD = 50
 PAIRS_PER_TASK = 250_000
 MAX_TASKS = 100_000
+GROUP = "_group"
 
 
 @dataclass(frozen=True)
@@ -86,11 +87,24 @@ def equi_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "in
     return joined.drop(*theirs.values())
 
 
+def join_in_groups(rows: DataFrame, match: Match) -> DataFrame:
+    """A left join of rows that carry their ``GROUP`` hash. A series of them shuffles the rows once.
+
+    The keys are compared as ranges, because Spark would shuffle anew by any that it sees equated.
+    A group stays in one task, so none may be crowded.
+    """
+    theirs = {key: f"_right_{key}" for key in [GROUP, *match.keys]}
+    same = (f"{key} >= {theirs[key]} AND {key} <= {theirs[key]}" for key in match.keys)
+    condition = " AND ".join([f"{GROUP} = {theirs[GROUP]}", *same])
+    right = match.rows.withColumn(GROUP, match.group).withColumnsRenamed(theirs)
+    return rows.join(right, F.expr(condition), "left").drop(*theirs.values())
+
+
 def attach(rows: DataFrame, group: Column, *matches: Match) -> list[DataFrame]:
     """Left-join the rows with every match. The result is the union of the frames returned.
 
     Each input is first counted per ``group``, so it should be cheap to read twice. The product of
-    the counts is the most that a group can give. Ordinary groups are joined as usual, and make the
+    the counts is the most that a group can give. Ordinary groups are shuffled once, and make the
     first frame. Any others are joined in tiles, and make a second one that is evenly spread.
     """
     matches = [match._replace(rows=match.rows.dropna(subset=match.keys)) for match in matches]
@@ -109,14 +123,16 @@ def attach(rows: DataFrame, group: Column, *matches: Match) -> list[DataFrame]:
         **{name: F.sum(name) for name in counts},
     )
     if not seen["n"]:
-        return [reduce(_left_join, matches, rows)]
+        return [reduce(join_in_groups, matches, rows.withColumn(GROUP, group)).drop(GROUP)]
 
     crowds, waiting = Crowds(crowded), []
     ordinary, tiled = crowds.split(rows, group)
+    ordinary = ordinary.withColumn(GROUP, group)
     for number, match in enumerate(matches):
         few, many = crowds.split(match.rows, match.group)
-        ordinary = _left_join(ordinary, match._replace(rows=few))
+        ordinary = join_in_groups(ordinary, match._replace(rows=few))
         waiting.append((seen[f"n_{number}"], match._replace(rows=many)))
+    ordinary = ordinary.drop(GROUP)
     # The largest factor comes last, since all products before it are written down.
     for n_rows, match in sorted(waiting, key=operator.itemgetter(0)):
         if n_rows:
@@ -124,10 +140,6 @@ def attach(rows: DataFrame, group: Column, *matches: Match) -> list[DataFrame]:
     return [ordinary, ordinary.limit(0).unionByName(tiled, allowMissingColumns=True)]
 
 
-def _left_join(rows: DataFrame, match: Match) -> DataFrame:
-    return equi_join(rows, match.rows, match.keys, "left")
-
-
 def _left_join_in_tiles(rows: DataFrame, match: Match) -> DataFrame:
     # Serial numbers part exact copies. They are written down, so that a retry sees the same ones.
     left, right = side_by_side(

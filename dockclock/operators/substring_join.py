@@ -54,14 +54,14 @@ def candidate_pairs(names: DataFrame, paths: DataFrame) -> DataFrame:
     start = F.expr("length(string(substring(binary(path), 1, last_byte))) - lead + 1")
     blanked = F.aggregate("blanks", "cut", lambda text, at: F.overlay(text, F.lit("_"), at))
     tested = F.expr("CASE tested_on WHEN 'path' THEN path WHEN 'cut' THEN cut END AS tested")
-    offered = (
+    cuts = (
         _possible_anchors(paths.select("tenant", "path"), wanted, seen["widths"])
         .join(layouts, ["tenant", "anchor"])
         .withColumn("cut", F.substring("path", F.greatest(start, F.lit(1)), F.col("span")))
         .filter("length(cut) = span")
-        .groupBy("tenant", F.coalesce(blanked, F.lit("")).alias("core"), "tested_on", tested)
-        .agg(F.min("path").alias("path"))
+        .select("tenant", F.coalesce(blanked, F.lit("")).alias("core"), "tested_on", tested, "path")
     )
+    offered = sieve(cuts, wanted, CORE).groupBy(*CORE, "tested").agg(F.min("path").alias("path"))
     asking = wanted.select(*CORE, "name", "regex", "crowded")
     few, many = asking.filter("NOT crowded"), asking.filter("crowded")
     if not seen["n_crowded"]:

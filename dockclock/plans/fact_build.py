@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Period, Rules
 from dockclock.functions.clock import hour_boundaries, hour_start, roll_weekend
+from dockclock.functions.paths import original_hash
 from dockclock.functions.text import ColumnOrName, first_known
-from dockclock.keys import FILE
+from dockclock.keys import FILE, INPUT, OUTPUT
 from dockclock.operators import catalog, counting, landings, lineage, staging
 from dockclock.operators.quantiles import tally
+from dockclock.operators.sieve import Sieve
 from dockclock.operators.skew import Match
 from dockclock.operators.tenants import of_tenants
 from dockclock.session import computed_once, side_by_side
@@ -83,19 +85,30 @@ class FactBuild:
         return staging.prepare_inventory(self.tables["file_inventory"], self.period, self.rules)
 
     @computed_once
-    def inventory(self) -> DataFrame:
-        """The scans, cut down to what the joins need and written out for their repeated reads."""
-        return stage(self.scans.drop("inventory_id", "folder", "modified_at"))
+    def twins(self) -> landings.Twins:
+        """The files that were seen in both RAW and SPLIT."""
+        return landings.find_twins(self.scans)
 
     @computed_once
     def scan_counts(self) -> DataFrame:
         """The scans, counted per path, zone and hour."""
         return stage(counting.count_scans(self.scans))
 
+    @computed_once
+    def numbered_loads(self) -> DataFrame:
+        """The loads, with numbers that joins can carry in place of their paths."""
+        loads = staging.dedupe_loads(self.tables["load_log"], self.period, self.rules)
+        return stage(loads.withColumn(catalog.LOAD_ID, F.monotonically_increasing_id()))
+
     @computed_once
     def loads(self) -> DataFrame:
         """One load per file."""
-        return stage(staging.dedupe_loads(self.tables["load_log"], self.period, self.rules))
+        return self.numbered_loads.drop(catalog.LOAD_ID)
+
+    @computed_once
+    def loaded(self) -> Sieve:
+        """A sieve for the loaded files, each under the path of its original."""
+        return Sieve.of(self.loads, original_hash(self.rules))
 
     @computed_once
     def lineage(self) -> lineage.Lineage:
@@ -113,6 +126,18 @@ class FactBuild:
         """The dataset, input and output of the steps whose output was logged or filled in."""
         return self.repaired_steps.select(lineage.STEP_KEY).filter(F.isnotnull("out_path"))
 
+    @computed_once
+    def load_producers(self) -> DataFrame:
+        """The producers, without most of those whose output was not loaded in the period."""
+        self.prepare("producers", "loaded")
+        return stage(self.loaded.passing(self.producers, F.xxhash64(*OUTPUT)))
+
+    @computed_once
+    def input_scans(self) -> DataFrame:
+        """The scans, without most of those that show no input of the ``load_producers``."""
+        inputs = Sieve.of(self.load_producers, F.xxhash64(*INPUT))
+        return inputs.passing(self.scans, F.xxhash64(*FILE))
+
     @computed_once
     def patterns(self) -> DataFrame:
         """The catalog, ready to be matched against loads."""
@@ -127,12 +152,12 @@ class FactBuild:
     @computed_once
     def job_match(self) -> Match:
         """The schedules that loads get from the job log."""
-        return catalog.schedule_via_jobs(self.jobs, self.schedules, self.rules)
+        return catalog.schedule_via_jobs(self._near_loads(self.jobs), self.schedules, self.rules)
 
     @computed_once
     def pattern_match(self) -> Match:
         """The schedules that loads get from the catalog's patterns."""
-        return catalog.schedule_via_pattern(self.loads, self.patterns, self.rules)
+        return catalog.schedule_via_pattern(self.numbered_loads, self.patterns, self.rules)
 
     def prepare(self, *stages: str) -> None:
         """Compute the named stages at the same time."""
@@ -140,8 +165,8 @@ class FactBuild:
 
     def landings(self) -> DataFrame:
         """Each load with its landing time and the source of that time."""
-        self.prepare("producers", "inventory")
-        parts = self._landed(self.loads, self._with_inputs(self.producers))
+        self.prepare("input_scans", "twins")
+        parts = self._landed(self.loads, self._with_inputs(self.load_producers))
         return reduce(DataFrame.union, parts).select(landings.LANDING_COLUMNS)
 
     def facts(self, only_paths: DataFrame | None = None) -> DataFrame:
@@ -150,13 +175,15 @@ class FactBuild:
 
     def fact_parts(self, only_paths: DataFrame | None = None) -> list[DataFrame]:
         """The facts of ordinary paths and, evenly spread, those of any path with very many."""
-        producers = self._while_tracing(
-            lambda: self._with_inputs(catalog.schedule_via_lineage(self.producers, self.schedules)),
-            "inventory",
-            "job_match",
-            "pattern_match",
-        )
-        loads = self.loads if only_paths is None else self.loads.join(only_paths, FILE, "left_semi")
+
+        def scheduled_producers() -> DataFrame:
+            steps = catalog.schedule_via_lineage(self.load_producers, self.schedules)
+            return self._with_inputs(stage(steps))
+
+        producers = self._while_tracing(scheduled_producers, "twins", "job_match", "pattern_match")
+        loads = self.numbered_loads
+        if only_paths is not None:
+            loads = loads.join(only_paths, FILE, "left_semi")
         schedules = self.pattern_match, self.job_match
         parts = self._landed(catalog.with_map_key(loads), producers, *schedules)
         return [self._timed(_with_frequency(part)).select(FACT_SCHEMA.names) for part in parts]
@@ -196,17 +223,22 @@ class FactBuild:
 
     def _while_tracing(self, work: Callable[[], DataFrame], *stages: str) -> DataFrame:
         """Do some work while the producers and other stages are computed."""
-        return side_by_side(self.tables.spark, work, lambda: self.prepare("producers", *stages))[0]
+        tracing = partial(self.prepare, "input_scans", *stages)
+        return side_by_side(self.tables.spark, work, tracing)[0]
+
+    def _near_loads(self, rows: DataFrame) -> DataFrame:
+        """All rows whose ``path`` was loaded in the period, and a few others."""
+        return self.loaded.passing(rows, original_hash(self.rules))
 
     def _with_inputs(self, steps: DataFrame) -> DataFrame:
-        return stage(landings.match_input_landing(stage(steps), self.inventory))
+        return stage(landings.match_input_landing(steps, self.input_scans))
 
     def _landed(self, loads: DataFrame, producers: DataFrame, *more: Match) -> list[DataFrame]:
-        sound = self.lineage.without_failed(loads)
-        return landings.load_landings(sound, producers, self.inventory, self.rules, *more)
+        sound, scans = self.lineage.without_failed(loads), self._near_loads(self.scans)
+        return landings.load_landings(sound, producers, scans, self.twins, self.rules, *more)
 
     def _counted(self, loads: DataFrame, *by: ColumnOrName) -> DataFrame:
-        return counting.count_loads(loads, staging.zone_twins(self.scans), by)
+        return counting.count_loads(loads, self.twins, by)
 
     def _count_landings(self, loads: DataFrame, steps: DataFrame, *step_columns: str) -> DataFrame:
         producers = counting.count_producers(steps, self.scan_counts, step_columns)

@@ -46,7 +46,7 @@ def restate(
     affected, _ = side_by_side(
         spark,
         lambda: stage(_affected_paths(late, before, build.loads)),
-        lambda: build.prepare("producers", "inventory", "job_match", "pattern_match"),
+        lambda: build.prepare("input_scans", "twins", "job_match", "pattern_match"),
     )
     affected = build.lineage.without_failed(affected)
     rebuilt = stage(build.facts(only_paths=affected))

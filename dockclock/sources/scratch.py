@@ -51,7 +51,7 @@ def stage(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
-    frame.write.mode("errorifexists").parquet(folder)
+    frame.write.mode("errorifexists").option("compression", "zstd").parquet(folder)
     system, just_made = filesystem.locate(spark, folder)
     if (scope := _open_scope.get()) is None:
         system.deleteOnExit(just_made)
