@@ -55,3 +55,13 @@ def test_jobs_and_steps_of_files_that_were_not_loaded_are_not_joined(spark, tmp_
     build = FactBuild(Tables(spark, write_inputs(tmp_path, records)), JANUARY)
     assert 100 <= build.job_match.rows.count() < 400
     assert 100 <= build.load_producers.count() < 400
+
+
+def test_facts_are_stored_in_the_order_of_their_paths(spark, store, tmp_path):
+    records = {"tenants": [dict(active=True)], "load_log": loads_of(range(300))}
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store_facts(Tables(session, write_inputs(tmp_path / "logs", records)), store, JANUARY)
+    [file] = files_below(store.path("facts"))
+    paths = pq.ParquetFile(file).read()["path"].to_pylist()
+    assert paths == sorted(f"x\\{number}" for number in range(300))
