@@ -13,7 +13,7 @@ from dockclock.functions.text import fold
 from dockclock.functions.wildcards import literal_prefix, matches_regex, to_regex
 from dockclock.keys import DATASET, FILE
 from dockclock.operators.quantiles import tally
-from dockclock.operators.skew import Match, equi_join
+from dockclock.operators.skew import Match, equi_join, join_in_groups
 from dockclock.sources.scratch import stage
 
 # Catalog patterns may write any run of characters in either way.
@@ -163,10 +163,18 @@ def schedule_via_pattern(loads: DataFrame, index: DataFrame, rules: Rules) -> Ma
     return Match(scheduled, [LOAD_ID], F.col("original"))
 
 
-def count_via_pattern(loads: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``pattern_dataset`` and ``pattern_schedule``; entries that are alike count in ``n``."""
+def count_via_pattern(loads: DataFrame, index: DataFrame, rules: Rules, crowded: bool) -> DataFrame:
+    """Add ``pattern_dataset`` and ``pattern_schedule``; entries that are alike count in ``n``.
+
+    The loads carry their ``GROUP`` and are left shuffled by it, unless some path is ``crowded``.
+    """
     alike = tally(index, *MATCHED_ON, "dataset_id", "schedule")
-    return match_catalog(loads, alike, "left").selectExpr(
+    if crowded:
+        matched = match_catalog(loads, alike, "left")
+    else:
+        fitting = Match(fitting_entries(loads, alike), MAPPED_FILE, original_hash(rules))
+        matched = join_in_groups(with_map_key(loads), fitting)
+    return matched.selectExpr(
         *loads.columns,
         "entry.dataset_id AS pattern_dataset",
         "entry.schedule AS pattern_schedule",

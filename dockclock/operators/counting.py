@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.functions.clock import hour_start
-from dockclock.functions.paths import strip_fixed
+from dockclock.functions.paths import original_hash, strip_fixed
 from dockclock.functions.text import ColumnOrName, first_known
 from dockclock.keys import FILE, INPUT, OUTPUT
-from dockclock.operators.landings import LANDING_SOURCES, Twins, match_twin
+from dockclock.operators.landings import LANDING_SOURCES
 from dockclock.operators.quantiles import retally, tally
-from dockclock.operators.skew import equi_join
+from dockclock.operators.skew import GROUP, Match, equi_join, join_in_groups
 from dockclock.operators.staging import RAW, SPLIT
 
 
@@ -37,10 +37,9 @@ def as_counts(facts: DataFrame) -> DataFrame:
     return once_each(facts).withColumns(evidence)
 
 
-def multiply(counts: DataFrame, matches: DataFrame, keys: list[str]) -> DataFrame:
-    """The left join of two counted tables: its ``n`` is the number of joined rows it stands for."""
-    joined = equi_join(counts, matches.withColumnRenamed("n", "n_matches"), keys, "left")
-    return joined.withColumn("n", F.expr("n * coalesce(n_matches, 1)")).drop("n_matches")
+def multiply(counts: DataFrame, match: Match) -> DataFrame:
+    """``join_in_groups`` for counted tables: ``n`` is the number of joined rows it stands for."""
+    return _product(join_in_groups(counts, match._replace(rows=_as_factor(match.rows))))
 
 
 def count_scans(inventory: DataFrame) -> DataFrame:
@@ -49,17 +48,17 @@ def count_scans(inventory: DataFrame) -> DataFrame:
     return tally(located, *FILE, "zone_name", hour_start("landed_at").alias("landed_at"))
 
 
-def count_loads(loads: DataFrame, twins: Twins, by: Sequence[ColumnOrName]) -> DataFrame:
+def count_loads(loads: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
     """Counted loads per path, hour at which their twin landed, and the further values ``by``."""
     twin_hour = hour_start("twin_landed_at").alias("twin_landed_at")
-    return retally(match_twin(loads, twins), *FILE, twin_hour, *by)
+    return retally(loads, GROUP, *FILE, twin_hour, *by)
 
 
 def count_producers(steps: DataFrame, scans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Steps joined with the counted scans of their input, per output and the columns ``by``."""
     inputs = scans.selectExpr("tenant", "path AS in_path", "landed_at AS input_landed_at", "n")
     has_input = F.isnotnull("in_path").alias("has_input")
-    scanned = multiply(once_each(steps), inputs, INPUT)
+    scanned = _product(equi_join(once_each(steps), _as_factor(inputs), INPUT, "left"))
     return retally(scanned, *OUTPUT, has_input, "input_landed_at", *by)
 
 
@@ -71,13 +70,14 @@ def count_landings(
     Adds ``landing_source``, whether the step ``has_input``, and whether the file or that input
     ``was_scanned``. The landing times stay packed in ``witness`` until ``by_landing_hour``.
     """
-    produced = multiply(loads.withColumn("out_path", strip_fixed("path", rules)), producers, OUTPUT)
+    originals = loads.withColumn("out_path", strip_fixed("path", rules))
+    produced = multiply(originals, Match(producers, OUTPUT, F.xxhash64(*OUTPUT)))
     own_scans = (
         scans.filter(F.col("zone_name").isin(RAW, SPLIT))
         .groupBy(*FILE)
         .agg(_zone_witness(RAW).alias("raw"), _zone_witness(SPLIT).alias("split"))
     )
-    witnessed = equi_join(produced, own_scans, FILE, "left").withColumns(
+    witnessed = join_in_groups(produced, Match(own_scans, FILE, original_hash(rules))).withColumns(
         {source: _sole_witness(f"{source}_landed_at") for source in ("input", "twin")}
     )
     witness, source = first_known({source: source for source in LANDING_SOURCES})
@@ -101,6 +101,14 @@ def by_landing_hour(landings: DataFrame) -> DataFrame:
     )
 
 
+def _as_factor(counts: DataFrame) -> DataFrame:
+    return counts.withColumnRenamed("n", "n_matches")
+
+
+def _product(joined: DataFrame) -> DataFrame:
+    return joined.withColumn("n", F.expr("n * coalesce(n_matches, 1)")).drop("n_matches")
+
+
 def _zone_witness(zone: str) -> Column:
     """A path's scans in one zone; ``hours`` has at most one entry per hour of the period."""
     in_zone = f"FILTER (WHERE zone_name = '{zone}')"

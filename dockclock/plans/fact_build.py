@@ -16,7 +16,7 @@ from dockclock.keys import FILE, INPUT, OUTPUT
 from dockclock.operators import catalog, counting, landings, lineage, staging
 from dockclock.operators.quantiles import tally
 from dockclock.operators.sieve import Sieve
-from dockclock.operators.skew import Match
+from dockclock.operators.skew import GROUP, Match, find_crowds
 from dockclock.operators.tenants import of_tenants
 from dockclock.session import computed_once, side_by_side
 from dockclock.sources.schemas import LONG, TEXT, TIME, schema_of
@@ -89,11 +89,6 @@ class FactBuild:
         """The files that were seen in both RAW and SPLIT."""
         return landings.find_twins(self.scans)
 
-    @computed_once
-    def scan_counts(self) -> DataFrame:
-        """The scans, counted per path, zone and hour."""
-        return stage(counting.count_scans(self.scans))
-
     @computed_once
     def numbered_loads(self) -> DataFrame:
         """The loads, with numbers that joins can carry in place of their paths."""
@@ -190,10 +185,9 @@ class FactBuild:
 
     def landing_counts(self, *load_columns: str) -> DataFrame:
         """The number ``n`` of landings per path, the given columns of the load, and source."""
-        loads = self._while_tracing(
-            lambda: self._counted(counting.once_each(self.loads), *load_columns), "scan_counts"
-        )
-        return self._count_landings(loads, self.producers)
+        loads = counting.once_each(self._while_tracing(self._grouped_loads))
+        counted = counting.count_loads(loads, load_columns)
+        return self._count_landings(counted, self.load_producers).drop(GROUP)
 
     def fact_counts(self, *load_columns: str, by_dataset: bool = False) -> DataFrame:
         """The number ``n`` of facts, as in ``landing_counts`` and by their schedules.
@@ -206,16 +200,18 @@ class FactBuild:
             return [f"{source}_schedule", *[f"{source}_dataset"] * by_dataset]
 
         def count_loads() -> DataFrame:
-            self.prepare("schedules", "loads")
-            matched = catalog.count_via_pattern(self.loads, self.patterns)
+            self.prepare("schedules", "loads", "twins")
+            loads, crowded = self._grouped_loads(), bool(find_crowds(FILE, self.loads))
+            matched = catalog.count_via_pattern(loads, self.patterns, self.rules, crowded)
             end_hour = hour_start("load_end").alias("load_end")
-            return self._counted(matched, *offered("pattern"), end_hour, *load_columns)
+            return counting.count_loads(matched, [*offered("pattern"), end_hour, *load_columns])
 
-        loads = self._while_tracing(count_loads, "scan_counts")
-        steps = catalog.schedule_via_lineage(self.producers, self.schedules)
-        jobs = tally(catalog.job_schedules(self.jobs, self.schedules), *FILE, *offered("job"))
+        loads = self._while_tracing(count_loads)
+        steps = catalog.schedule_via_lineage(self.load_producers, self.schedules)
+        jobs = catalog.job_schedules(self._near_loads(self.jobs), self.schedules)
+        by_job = Match(tally(jobs, *FILE, *offered("job")), FILE, original_hash(self.rules))
         landed = self._count_landings(loads, steps, *offered("step"))
-        return _with_frequency(counting.multiply(landed, jobs, FILE))
+        return _with_frequency(counting.multiply(landed, by_job)).drop(GROUP)
 
     def timed_counts(self, *load_columns: str) -> DataFrame:
         """``fact_counts`` by clock hour of ``landed_at``, with their ``turnaround_hours``."""
@@ -237,13 +233,16 @@ class FactBuild:
         sound, scans = self.lineage.without_failed(loads), self._near_loads(self.scans)
         return landings.load_landings(sound, producers, scans, self.twins, self.rules, *more)
 
-    def _counted(self, loads: DataFrame, *by: ColumnOrName) -> DataFrame:
-        return counting.count_loads(loads, self.twins, by)
+    def _grouped_loads(self) -> DataFrame:
+        self.prepare("lineage", "loads", "twins")
+        with_twins = landings.match_twin(self.lineage.without_failed(self.loads), self.twins)
+        return with_twins.withColumn(GROUP, original_hash(self.rules))
 
     def _count_landings(self, loads: DataFrame, steps: DataFrame, *step_columns: str) -> DataFrame:
-        producers = counting.count_producers(steps, self.scan_counts, step_columns)
-        sound = self.lineage.without_failed(loads)
-        return counting.count_landings(sound, producers, self.scan_counts, self.rules)
+        inputs = counting.count_scans(self.input_scans)
+        producers = counting.count_producers(steps, inputs, step_columns)
+        scans = counting.count_scans(self._near_loads(self.scans))
+        return counting.count_landings(loads, producers, scans, self.rules)
 
     def _timed(self, landed: DataFrame) -> DataFrame:
         start = roll_weekend("landed_at") if self.rules.weekend_to_monday else "landed_at"

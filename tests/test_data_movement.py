@@ -57,6 +57,17 @@ def test_jobs_and_steps_of_files_that_were_not_loaded_are_not_joined(spark, tmp_
     assert 100 <= build.load_producers.count() < 400
 
 
+def test_counted_loads_are_shuffled_once_for_all_their_matches(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = Tables(session, write_inputs(tmp_path, {"load_log": loads_of("ab")}))
+    FactBuild(tables, JANUARY).timed_counts().explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    shuffles = [node for node in nodes if ") Exchange\n" in node and "load_end" in node]
+    assert len([node for node in shuffles if "hashpartitioning(_group" in node]) == 1
+    assert not [node for node in shuffles if "path#" in node.partition("Arguments:")[2]]
+
+
 def test_facts_are_stored_in_the_order_of_their_paths(spark, store, tmp_path):
     records = {"tenants": [dict(active=True)], "load_log": loads_of(range(300))}
     session = spark.newSession()
