@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dockclock.config import DEFAULT_RULES, Rules
 from dockclock.keys import FILE
+from dockclock.operators.sieve import Sieve
 from dockclock.operators.staging import prepare_inventory
 from dockclock.operators.tenants import of_tenants
 from dockclock.plans.fact_build import FactBuild
@@ -36,7 +37,8 @@ def restate(
     spark = tables.spark
     published.require_published()
     published.check_rules(rules)
-    late = stage(prepare_inventory(late_rows, published.period, rules))
+    scans = prepare_inventory(late_rows, published.period, rules)
+    late = stage(scans.select(*FILE, "file_name", "file_size"))
     done = published.status().filter(F.col("status") == DONE)
     concerned = of_tenants(late.select("tenant").distinct(), done)
     tenants, seen = stage_measured(concerned, n=F.count("*"))
@@ -50,10 +52,13 @@ def restate(
     )
     affected = build.lineage.without_failed(affected)
     rebuilt = stage(build.facts(only_paths=affected))
-    changes = stage(changed_figures(before.join(affected, FILE, "left_semi"), rebuilt))
+    file = F.xxhash64(*FILE)
+    touched = Sieve.of(affected, file)
+    in_doubt, untouched = touched.passing(before, file), touched.held_back(before, file)
+    changes = stage(changed_figures(in_doubt.join(affected, FILE, "left_semi"), rebuilt))
     published.store.append(f"restatements/{published.partition}", changes)
     if seen["n"]:
-        kept = before.join(affected, FILE, "left_anti")
+        kept = in_doubt.join(affected, FILE, "left_anti").unionByName(untouched)
         published.replace_tenants(tenants, rebuilt.unionByName(kept), rules)
     for locate, write in ((bundle_folder, write_report_bundle), (review_folder, write_review)):
         if filesystem.exists(spark, locate(published).folder):
@@ -63,12 +68,17 @@ def restate(
 
 def _affected_paths(late: DataFrame, facts: DataFrame, loads: DataFrame) -> DataFrame:
     """The loaded paths for which a late row shows the file itself, its input or a twin."""
-    scanned = late.select(*FILE).distinct()
-    namesakes = late.selectExpr("tenant", "file_name AS source_file_name", "file_size").distinct()
-    inputs = scanned.withColumnRenamed("path", "in_path")
-    by_input = facts.join(inputs, inputs.columns, "left_semi")
-    by_twin = loads.join(namesakes, namesakes.columns, "left_semi")
-    return scanned.union(by_input.select(*FILE)).union(by_twin.select(*FILE)).distinct()
+    scanned = late.select(*FILE)
+    namesakes = late.selectExpr("tenant", "file_name AS source_file_name", "file_size")
+    by_input = _paths_with(facts, scanned.withColumnRenamed("path", "in_path"))
+    return scanned.union(by_input).union(_paths_with(loads, namesakes)).distinct()
+
+
+def _paths_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The paths of the rows that have one of the keys. Few of the other rows are shuffled."""
+    key = F.xxhash64(*keys.columns)
+    likely = Sieve.of(keys, key).passing(rows, key)
+    return likely.join(keys.distinct(), keys.columns, "left_semi").select(*FILE)
 
 
 def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:

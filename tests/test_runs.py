@@ -248,6 +248,17 @@ def test_restatement_follows_own_scans_inputs_and_twins(spark, tables, published
     assert bag(published.store.read("restatements/period_start=2024-01-01")) == bag(changes)
 
 
+def test_a_restatement_sets_untouched_facts_aside_before_joining(
+    spark, tables, published, writes, capsys
+):
+    scan = scenario.scan("RAW", r"Y:\raw\gl2.csv", 11, "01-19 00:00")
+    late = table(spark, "file_inventory", [scan | {"tenant": "007"}])
+    restate(published, tables.replace(file_inventory=tables["file_inventory"].union(late)), late)
+    assert not any("folder" in written.columns for written, _ in writes)
+    [written for written, path in writes if "/facts/" in path][-1].explain()
+    assert any("LeftAnti" in row and "getbit" in row for row in capsys.readouterr().out.split("\n"))
+
+
 def test_a_restatement_that_stops_at_any_write_is_finished_by_running_it_again(
     spark, tables, published, tmp_path, monkeypatch
 ):
