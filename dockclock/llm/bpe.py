@@ -15,8 +15,10 @@ import json
 import math
 import re
 import struct
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import takewhile
 from pathlib import Path
 
 import ahocorasick
@@ -28,15 +30,21 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from dockclock.llm.arrays import in_slices, lists_of, utf8
+from dockclock.llm.arrays import in_slices, lists_of, slices_by_weight, utf8
 from dockclock.llm.frames import add_derived
 
 ID_TYPE = np.dtype("<u4")
+TEXT, BYTES = pa.string(), pa.binary()
 # A word's last symbol differs from the same symbol elsewhere. It is spelt this many code points on.
 WORD_END_SHIFT = 0x1000
+# Two ids make one number, which is smaller than a tuple. An odd base spreads its hashes evenly.
+PAIR_BASE = 0x9E3779B1
 REMEMBERED_WORDS = 2**19
 REMEMBERED_PAIRS = 2**17
 LONGEST_REMEMBERED = 64
+# New words become Python objects, many times their own size, so few are worked on together.
+NEW_BYTES_AT_ONCE = 2**18
+WORDS_PER_CHUNK = 2**14
 
 # Printable Latin-1 in UTF-8, and the normalisers that do nothing to it but lower its case.
 LATIN = re.compile(rb"(?:[!-~]++|\xc2[\xa1-\xbf]|\xc3[\x80-\xbf])++")
@@ -76,15 +84,16 @@ class Vocabulary:
         spellings = {ids[symbol]: symbol for symbol in ByteLevel.alphabet()}
         spellings |= {ids[symbol + word_end]: _as_word(symbol) for symbol in ByteLevel.alphabet()}
         # For each token, the rank of the merge that makes it, and its two halves.
-        self._origin = dict.fromkeys(spellings, (-1, None, None))
-        self._merge_rank: dict[tuple[int, int], int] = {}
+        self._rank, self._left, self._right = (array("i", [-1]) * len(self.names) for _ in range(3))
+        self._merge_rank: dict[int, int] = {}
         for rank, (first, second) in enumerate(model["merges"]):
             left, right, token = ids[first], ids[second], ids[first + second]
+            pair = left * PAIR_BASE + right
             # A merge never fires if an earlier one always takes symbols from both its halves.
-            if left in spellings and right in spellings and self._compatible(left, right):
+            if left in spellings and right in spellings and self._compatible(pair):
                 spellings[token] = spellings[left] + spellings[right]
-                self._origin[token] = rank, left, right
-                self._merge_rank[left, right] = rank
+                self._rank[token], self._left[token], self._right[token] = rank, left, right
+                self._merge_rank[pair] = rank
         self._suffixes = ahocorasick.Automaton()
         for token, spelling in spellings.items():
             self._suffixes.add_word(spelling, (token, len(spelling)))
@@ -105,17 +114,16 @@ class Vocabulary:
         normal = self._normalizer.normalize_str(text)
         return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
-    def _compatible(self, left: int, right: int) -> bool:
+    def _compatible(self, pair: int) -> bool:
         """Undo the two tokens' merges, latest first, and see if one across them had come sooner."""
-        deadline = math.inf
-        while self._merge_rank.get((left, right), math.inf) >= deadline:
-            left_rank, _, left_end = self._origin[left]
-            right_rank, right_start, _ = self._origin[right]
+        deadline, (left, right) = math.inf, divmod(pair, PAIR_BASE)
+        while self._merge_rank.get(left * PAIR_BASE + right, math.inf) >= deadline:
+            left_rank, right_rank = self._rank[left], self._rank[right]
             if left_rank > right_rank:
-                deadline, left = left_rank, left_end
+                deadline, left = left_rank, self._right[left]
             elif right_rank >= 0:
                 # Equal merges are made from left to right, so the one across would win a tie.
-                deadline, right = right_rank + 1, right_start
+                deadline, right = right_rank + 1, self._left[right]
             else:
                 return True
         return False
@@ -126,7 +134,9 @@ class Vocabulary:
         # For the prefix that ends at each symbol: its last token, and where the one before ends.
         last, back = [None] * len(word), [None] * len(word)
         for end, (token, length) in self._suffixes.iter(_as_word(word)):
-            if last[end] is None and (length > end or compatible(last[end - length], token)):
+            if last[end] is None and (
+                length > end or compatible(last[end - length] * PAIR_BASE + token)
+            ):
                 last[end], back[end] = token, end - length
         ids, end = [], len(word) - 1
         while end >= 0:
@@ -135,48 +145,86 @@ class Vocabulary:
         return ids[::-1]
 
     def encoder(self) -> Callable[[bytes], bytes]:
-        """A function from a text in UTF-8 to its packed ids, with a memory of its own."""
+        """A ``batch_encoder`` for one text in UTF-8 at a time."""
+        encode_texts = self.batch_encoder()
+        return lambda text: encode_texts(pa.array([text], BYTES))[0].as_py()
+
+    def batch_encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from texts to their packed ids, with a memory of its own."""
         longest_first = sorted(self.special, key=len, reverse=True)
         around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # No word holds a space, so one marks the special tokens among them.
+        marked = {f" {name}": [token] for name, token in self.special.items()}
         compatible = lru_cache(REMEMBERED_PAIRS)(self._compatible)
-        words = _Memory(lambda word: _packed(self.encode_word(word, compatible)))
 
-        def encode_stretch(stretch: bytes) -> bytes:
+        def words_of(stretch: bytes) -> list[str]:
             text = stretch.decode(errors="replace")
             is_plain = self._splits_plainly and LATIN.fullmatch(stretch)
             if is_plain and not around_special.search(text):
                 found = LATIN_WORD.findall(text.lower())
-                spelt = found if text.isascii() else map(_as_symbols, found)
-                return b"".join(map(words.__getitem__, spelt))
-            packed = []
+                return found if text.isascii() else list(map(_as_symbols, found))
+            found = []
             for part in around_special.split(text):
-                if part in self.special:
-                    packed.append(_packed([self.special[part]]))
-                else:
-                    packed += map(words.__getitem__, self._words(part))
-            return b"".join(packed)
+                found += [f" {part}"] if part in self.special else self._words(part)
+            return found
+
+        @_Memory
+        def encode_words(words: pa.Array) -> pa.Array:
+            ids = (marked.get(w) or self.encode_word(w, compatible) for w in words.to_pylist())
+            return pa.array(map(_packed, ids), BYTES)
+
+        @_Memory
+        def encode_stretches(stretches: pa.Array) -> pa.Array:
+            words = pa.array(map(words_of, utf8(stretches)), pa.list_(TEXT))
+            return _joined(words, encode_words)
+
+        def encode_texts(texts: pa.Array) -> pa.Array:
+            stretches = pc.ascii_split_whitespace(texts.cast(BYTES).fill_null(b"").view(TEXT))
+            return _joined(stretches, encode_stretches)
 
-        stretches = _Memory(encode_stretch)
-        return lambda text: b"".join(map(stretches.__getitem__, text.split()))
+        return encode_texts
 
 
-class _Memory(dict):
-    """The results of a function for short arguments.
+class _Memory:
+    """A function from an array of texts to one of bytes that keeps its results for short texts.
 
-    When it is full it forgets its newer half: frequent words are among the first to be seen.
+    They are kept in Arrow arrays, at a fraction of the size of as many Python objects. When it is
+    full it forgets its newer half: frequent words are among the first to be seen.
     """
 
-    def __init__(self, compute: Callable):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self._compute = compute
-
-    def __missing__(self, key: str | bytes) -> bytes:
-        value = self._compute(key)
-        if len(self) >= REMEMBERED_WORDS:
-            for _ in range(REMEMBERED_WORDS // 2):
-                self.popitem()
-        if len(key) <= LONGEST_REMEMBERED:
-            self[key] = value
-        return value
+        self._known = pa.schema({"key": TEXT, "value": BYTES}).empty_table()
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        coded = keys.dictionary_encode()
+        wanted = coded.dictionary
+        found = [self._known.filter(pc.is_in(self._known["key"], wanted))]
+        missing = wanted.filter(pc.invert(pc.is_in(wanted, found[0]["key"])))
+        for part in slices_by_weight(pc.binary_length(missing).to_numpy(), NEW_BYTES_AT_ONCE):
+            found.append(pa.table({"key": missing[part], "value": self._compute(missing[part])}))
+        if len(missing):
+            self._remember(pa.concat_tables(found[1:]))
+        results = pa.concat_tables(found)
+        places = pc.index_in(wanted, results["key"]).take(coded.indices)
+        return results["value"].combine_chunks().take(places)
+
+    def _remember(self, new: pa.Table) -> None:
+        short = new.filter(pc.less_equal(pc.binary_length(new["key"]), LONGEST_REMEMBERED))
+        known = pa.concat_tables([self._known, short])
+        if len(known) > REMEMBERED_WORDS:
+            known = known[: REMEMBERED_WORDS // 2]
+        # Only the last, small chunks are joined; joining all would hold everything twice.
+        chunks = known.to_batches()
+        full = list(takewhile(lambda chunk: len(chunk) >= WORDS_PER_CHUNK, chunks))
+        rest = pa.Table.from_batches(chunks[len(full) :], known.schema).combine_chunks()
+        self._known = pa.Table.from_batches(full + rest.to_batches(), known.schema)
+
+
+def _joined(pieces: pa.ListArray, encode_pieces: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The packed ids of each row's pieces, one after the other."""
+    packed = lists_of(encode_pieces(pieces.flatten()), pieces.value_lengths().to_numpy())
+    return pc.binary_join(packed, pa.scalar(b"", BYTES))
 
 
 def _splits_plainly(settings: dict) -> bool:
@@ -209,10 +257,6 @@ def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(rows), ID_TYPE), counts
 
 
-def _encoded(texts: pa.Array, encode_text: Callable[[bytes], bytes]) -> pa.Array:
-    return pa.array(map(encode_text, utf8(texts)), pa.binary())
-
-
 def _decoded(packed: pa.Array, names: pa.Array) -> pa.Array:
     """Each row's token names, joined. ``names`` ends with a null, which stands for unknown ids."""
     ids, counts = _unpacked(packed)
@@ -236,9 +280,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
 
     @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text = vocabulary.encoder()
-        for texts in in_slices(batches):
-            yield _encoded(texts, encode_text)
+        yield from map(vocabulary.batch_encoder(), in_slices(batches))
 
     return add_derived(docs, token_ids(text_col), _id_columns)
 
@@ -269,9 +311,8 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text")
 
     @F.arrow_udf("struct<token_ids: binary, decoded: string>")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_text, table = vocabulary.encoder(), pa.array([*vocabulary.names, None], pa.string())
-        for texts in in_slices(batches):
-            ids = _encoded(texts, encode_text)
+        table = pa.array([*vocabulary.names, None], pa.string())
+        for ids in map(vocabulary.batch_encoder(), in_slices(batches)):
             yield pa.StructArray.from_arrays([ids, _decoded(ids, table)], ["token_ids", "decoded"])
 
     return add_derived(

@@ -125,7 +125,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         for texts in in_slices(batches):
             yield pa.array(map(model.identify, utf8(texts)), result)
 
-    return add_derived(docs, identified(text_col), fields(["lang_pred", "score"]))
+    # Otherwise Spark copies the call into any filter on its result, with a second Python process.
+    once = identified.asNondeterministic()
+    return add_derived(docs, once(text_col), fields(["lang_pred", "score"]))
 
 
 def _features(text: bytes) -> Features:

@@ -4,10 +4,12 @@ import json
 import os
 import random
 import struct
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -119,6 +121,34 @@ def test_tokenizing_takes_one_python_process_per_task(spark, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_a_remembered_word_takes_little_memory(vocabulary):
+    rng, encode_text = random.Random(1), vocabulary.encoder()
+    words = {"".join(rng.choices("xqz", k=10)) for _ in range(20_000)}
+    text = " ".join(words).encode()
+    encode_text(b"first use")
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encode_text(text)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - in_arrow
+    finally:
+        tracemalloc.stop()
+    assert held < 120 * len(words)
+
+
+def test_batches_get_the_same_ids_while_words_are_forgotten(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 64)
+    monkeypatch.setattr(bpe, "WORDS_PER_CHUNK", 8)
+    monkeypatch.setattr(bpe, "NEW_BYTES_AT_ONCE", 32)
+    rng, encode_texts = random.Random(1), vocabulary.batch_encoder()
+    pieces = [*AWKWARD, *" \t\r\x0b\x0c", "long" * 20]
+    for _ in range(200):
+        texts = ["".join(rng.choices(pieces, k=rng.randrange(20))) for _ in range(6)]
+        texts = rng.sample([None, "", *texts], rng.randrange(9))
+        found = encode_texts(pa.array(["before", *texts])[1:])
+        assert found.to_pylist() == [packed(round_trip(library, text)[0]) for text in texts]
+
+
 def test_unknown_ids_are_passed_over(spark, vocabulary):
     rows = [[None], [packed([2**32 - 1])], [packed([512, 60_000, 513])], [packed([70_000, 514])]]
     found = bpe.decode(frame(spark, "token_ids binary", rows).coalesce(1), vocabulary)

@@ -69,3 +69,10 @@ def test_without_any_label_only_texts_without_a_letter_go(spark):
     rows = [(1, "Words", None, "a", 5), (2, "1 2 3", None, "a", 5)]
     kept = corpus_pipeline.keep_known_languages(spark, frame(spark, COLUMNS, rows), "unused")
     assert list(bag(kept)) == rows[:1]
+
+
+def test_filtering_by_language_takes_one_python_process_per_task(spark, capsys):
+    rng = random.Random(1)
+    rows = [(n, prose(rng, 50, lang), lang, "a", 0) for n, lang in enumerate(["north", "coast"])]
+    corpus_pipeline.keep_known_languages(spark, frame(spark, COLUMNS, rows), "unused").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
