Read the inventory and catalog once for the months of a backfill

Symptom: backfill_facts read the whole file inventory nine times for every month, and built the same catalog index once per month.
Evidence: On 3.1 million log rows, 27 inventory scans made up 31.9 of the 62.9 million rows read (Spark event log, one local run per side).
Fix: Months that are built together share one catalog index and one scratch table of scans, filed by month and zone. Partial waves, and a month whose shared build fails, read their own inputs as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3669 -> 3396 s, shuffle 6.00 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 13.43 -> 7.96 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 13735 -> 11535 s, shuffle 44.60 -> 44.40 GB, spill 0.05 -> 0.00 GB, read 80.59 -> 47.74 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 876 -> 876 MB; with hot keys, at 1 GB of input CPU 4267 -> 3774 s, shuffle 5.84 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 14.50 -> 8.49 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -44,14 +44,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the frame now, and return it as a table in a folder that did not exist before.
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
+    A filter on the columns ``partition_by`` reads only the subfolders that it matches.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
-    frame.write.mode("errorifexists").option("compression", "zstd").parquet(folder)
+    writer = frame.write.mode("errorifexists").option("compression", "zstd")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
     system, just_made = filesystem.locate(spark, folder)
     if (scope := _open_scope.get()) is None:
         system.deleteOnExit(just_made)
