@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockclock.config import DEFAULT_SETTINGS, Settings
 from dockclock.plans.fact_build import FactBuild
 from dockclock.plans.fact_store import stack_periods
+from dockclock.plans.history import History
 from dockclock.reports import pivots, review, rollup, summaries, targets
 from dockclock.session import side_by_side
 from dockclock.sources.scratch import stage
@@ -133,7 +134,8 @@ def monthly_trend(
 ) -> DataFrame:
     """Each tenant's turnaround by frequency from month to month."""
     tables, months = Tables(spark, data_dir), settings.history.months()
-    builds = [FactBuild.for_active_tenants(tables, month, settings.rules) for month in months]
+    history = History(tables, months, settings.rules)
+    builds = [history.build(month) for month in months]
     counts = side_by_side(spark, *(build.timed_counts for build in builds))
     return summaries.monthly_trend(stack_periods(dict(zip(months, counts, strict=True))))
 

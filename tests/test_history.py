@@ -20,7 +20,7 @@ WINTER = Period(date(2023, 12, 1), date(2024, 2, 29))
 DECEMBER, _, FEBRUARY = WINTER.months()
 
 
-@pytest.mark.parametrize("name", ["backfill_facts"])
+@pytest.mark.parametrize("name", ["backfill_facts", "monthly_trend"])
 def test_the_inventory_and_the_catalog_are_read_once_for_all_months(spark, tmp_path, writes, name):
     result = QUERIES[name](spark, write_inputs(tmp_path, scenario.records()))
     frames = [result, *(written for written, _ in writes)]
