Read the inventory and catalog once for the months a report must build

Symptom: report_stored_facts built each missing month apart, reading the whole file inventory nine times and the catalog once for each.
Evidence: On 3.1 million log rows, 27 inventory scans made up 31.9 of the 64.0 million rows read, and the stored facts only 2.5 million (Spark event log, one local run per side).
Fix: The missing months share one History, whose scratch tables are removed before the reports run. Stored months are still reported without touching the logs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3250 -> 2887 s, shuffle 6.23 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 13.53 -> 8.06 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 11945 -> 11844 s, shuffle 45.79 -> 45.58 GB, spill 0.05 -> 0.11 GB, read 81.07 -> 48.21 GB, longest task 28 -> 36 s, peak JVM execution memory of a task 876 -> 876 MB; with hot keys, at 1 GB of input CPU 3587 -> 3748 s, shuffle 6.07 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 14.60 -> 8.59 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -11,8 +11,10 @@ from dockclock.config import DEFAULT_SETTINGS, Period, Settings
 from dockclock.operators.tenants import active_names
 from dockclock.plans import fact_store, monthly_run
 from dockclock.plans.fact_store import RESUME, Pace
+from dockclock.plans.history import History
 from dockclock.plans.stored_reports import numeric_cells, stored_reports
 from dockclock.session import side_by_side
+from dockclock.sources.scratch import scratch_scope
 from dockclock.sources.store import Store
 from dockclock.sources.tables import Tables
 
@@ -53,11 +55,17 @@ def report_stored_facts(
     names = "frequency_summary", "ola_summary", "raw_summary", "coverage_counts"
 
     def figures(month: Period) -> DataFrame:
-        if not fact_store.FactStore(store, month).is_published:
-            fact_store.store_facts(tables, store, month, settings.rules, RESUME)
         return numeric_cells(stored_reports(store, month, names, tables["ola"], settings.rules))
 
     months = settings.history.months()
+    missing = [month for month in months if not fact_store.FactStore(store, month).is_published]
+    with scratch_scope():
+        history = History(tables, missing, settings.rules)
+        builds = (
+            partial(fact_store.store_facts, tables, store, month, settings.rules, RESUME, history)
+            for month in missing
+        )
+        side_by_side(spark, *builds)
     cells = side_by_side(spark, *(partial(figures, month) for month in months))
     return fact_store.stack_periods(dict(zip(months, cells, strict=True)))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockclock import Period, Rules, Tables
+from dockclock.config import Settings
 from dockclock.plans.fact_build import CATALOG_TABLES, FactBuild
 from dockclock.plans.fact_store import Pace, backfill
 from dockclock.plans.history import History
@@ -14,13 +15,13 @@ from dockclock.queries.registry import QUERIES
 from dockclock.sources import filesystem
 from dockclock.sources.scratch import scratch_scope
 from tests import messy_logs, scenario
-from tests.support import JANUARY, bag, write_inputs
+from tests.support import JANUARY, bag, write_inputs, write_table
 
 WINTER = Period(date(2023, 12, 1), date(2024, 2, 29))
 DECEMBER, _, FEBRUARY = WINTER.months()
 
 
-@pytest.mark.parametrize("name", ["backfill_facts", "monthly_trend"])
+@pytest.mark.parametrize("name", ["backfill_facts", "monthly_trend", "report_stored_facts"])
 def test_the_inventory_and_the_catalog_are_read_once_for_all_months(spark, tmp_path, writes, name):
     result = QUERIES[name](spark, write_inputs(tmp_path, scenario.records()))
     frames = [result, *(written for written, _ in writes)]
@@ -28,6 +29,14 @@ def test_the_inventory_and_the_catalog_are_read_once_for_all_months(spark, tmp_p
     assert [reads[f"{table}.parquet"] for table in ("file_inventory", *CATALOG_TABLES)] == [1] * 4
 
 
+def test_months_that_are_stored_are_reported_without_the_logs(spark, store, tmp_path):
+    records, settings = scenario.records(), Settings(output=store.folder)
+    report = QUERIES["report_stored_facts"]
+    built = bag(report(spark, write_inputs(tmp_path / "logs", records), settings))
+    write_table(tmp_path / "targets/ola.parquet", "ola", records["ola"])
+    assert built and bag(report(spark, str(tmp_path / "targets"), settings)) == built
+
+
 @pytest.mark.parametrize(
     ("months", "rules"),
     [
